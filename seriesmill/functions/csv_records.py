@@ -31,6 +31,11 @@ def raw_fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
 
 
+def header_fields(content: Column) -> Column:
+    """The ``raw_fields`` of the first record."""
+    return raw_fields(F.regexp_extract(content, rf"\A(?:\r?\n)*+({_RECORD})", 1))
+
+
 def field_value(field: Column) -> Column:
     """The text of a raw field, untrimmed; null if it is empty."""
     unquoted = F.replace(F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"', "$1"), F.lit('""'), F.lit('"'))

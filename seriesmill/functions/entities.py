@@ -1,7 +1,7 @@
 """Decode HTML entities in two steps, so that decoded text is never mistaken for markup.
 
-``decode_plain_entities`` runs once over a page and leaves only the five entities that stand for markup characters.
-``decode_markup_entities`` finishes a piece of text or an attribute value after it has been cut out of the page.
+``decode_rare_entities`` runs once over a page and leaves only the five entities that stand for markup characters.
+``decode_common_entities`` finishes a piece of text or an attribute value after it has been cut out of the page.
 """
 
 from __future__ import annotations
@@ -12,13 +12,14 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from seriesmill.functions.text import evaluated_once, replace_in_order
+from seriesmill.functions.evaluation import evaluated_once
+from seriesmill.functions.text import replace_in_order
 
 # The ampersand comes last, so that nothing is decoded twice.
-_MARKUP_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}
-_ESCAPES = {character: entity for entity, character in reversed(_MARKUP_ENTITIES.items())}
+_COMMON_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}
+_ESCAPES = {character: entity for entity, character in reversed(_COMMON_ENTITIES.items())}
 
-_PLAIN_ENTITY = r"&(?!(?:lt|gt|quot|#39|amp);)(?:#\d++|#[xX]\p{XDigit}++|[A-Za-z]\p{Alnum}*+);"
+RARE_ENTITY = r"&(?!(?:lt|gt|quot|#39|amp);)(?:#\d++|#[xX]\p{XDigit}++|[A-Za-z]\p{Alnum}*+);"
 _NAMED_ENTITIES = json.dumps({f"&{name}": text for name, text in html5.items() if name.endswith(";")})
 
 _REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
@@ -26,15 +27,15 @@ _REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 _WINDOWS_1252 = "".join(bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160))
 
 
-def decode_markup_entities(text: Column) -> Column:
-    return replace_in_order(text, _MARKUP_ENTITIES)
+def decode_common_entities(text: Column) -> Column:
+    return replace_in_order(text, _COMMON_ENTITIES)
 
 
-def decode_plain_entities(html: Column) -> Column:
-    """Decode every named or numbered entity, writing markup characters as one of the five usual entities."""
-    pieces = F.regexp_extract_all(html, F.lit(f"{_PLAIN_ENTITY}|&|[^&]+"), 0)
+def decode_rare_entities(html: Column) -> Column:
+    """Decode every named or numbered entity, writing markup characters as one of the five common entities."""
+    pieces = F.regexp_extract_all(html, F.lit(f"{RARE_ENTITY}|&|[^&]+"), 0)
     decoded = F.transform(pieces, lambda piece: F.coalesce(replace_in_order(_character(piece), _ESCAPES), piece))
-    return F.when(html.rlike(_PLAIN_ENTITY), F.array_join(decoded, "")).otherwise(html)
+    return F.array_join(decoded, "")
 
 
 def _character(piece: Column) -> Column:

@@ -1,11 +1,12 @@
 """Select elements of an HTML page with Spark's own regular expressions, so that pages never leave the JVM.
 
-A page first goes through ``clean_markup``. In its result every ``<`` starts a real tag, and comments, scripts and
-void elements have become the empty node ``<>``. A ``Selector`` then describes elements, the finders return them as
-source text, and ``text_of`` and ``attribute_of`` read them.
+A page first goes through ``clean_markup``. In its result every ``<`` starts a real tag, and comments and scripts have
+become the empty node ``<>``. A ``Selector`` then describes elements, the finders return them as source text, and
+``text_of`` and ``attribute_of`` read them.
 
 An element ends at the end tag that balances its start tag; only tags of its own name are counted, so faults in other
-tags don't matter. An element that is never closed ends at the next block boundary, much as in a browser.
+tags don't matter. An element that is never closed ends at the next block boundary, much as in a browser. Every
+repeated group is possessive, so matching uses no stack and doesn't backtrack however long a page is.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from seriesmill.functions.entities import decode_markup_entities, decode_plain_entities
-from seriesmill.functions.text import evaluated_once, squeeze_spaces
+from seriesmill.functions.entities import RARE_ENTITY, decode_common_entities, decode_rare_entities
+from seriesmill.functions.evaluation import evaluated_once
+from seriesmill.functions.text import squeeze_spaces
 
 # How many elements of its own name may be nested inside one selected element. Other names nest freely.
 SAME_NAME_NESTING = 16
@@ -27,10 +29,18 @@ _BLOCK_TAGS = "article|aside|body|dd|div|dl|dt|footer|form|h[1-6]|header|html|li
 
 _NAME = r"[A-Za-z][^\s/>]*+"
 _NAME_ENDS = r"(?=[\s/>])"
-_VALUE = r"""(?>"[^"]*"|'[^']*'|[^\s>]*)"""
-_REST_OF_TAG = rf"(?:[^>=]+|=\s*+{_VALUE})*+>"
-_ANY_TAG = f"<{_REST_OF_TAG}"
-_SECTION_MARK = "<|>"
+_VALUE = r"""(?>"[^"]*"|'[^']*'|(?!["'])[^\s>]*)"""
+_REST_OF_TAG = rf"(?:[^<>=]+|=\s*+{_VALUE})*+>"
+
+# What follows the "<" of a comment, a declaration or a script; they hold neither elements nor text.
+_HIDDEN = (
+    r"!--(?:-?>|(?:[^-]+|-(?!->))*+(?:-->)?)|[!?][^>]*>?"
+    rf"|(?i:script{_NAME_ENDS}(?:[^<]+|<(?!/script\s*>))*+(?:</script\s*>)?)"
+)
+_DOCTYPE = "(?i:<!doctype)[^>]*>"
+
+# Separates the pieces that one pass cuts out of a page. As in a browser, cleaned markup never contains it.
+_CUT = "\0"
 
 
 @dataclass(frozen=True)
@@ -46,16 +56,17 @@ class Selector:
     class_part: str | None = None
     says: str | None = None
 
-    def starts_here(self, group: str) -> str:
-        """A pattern that matches, without consuming anything, just after the ``<`` of such an element."""
+    def start(self, group: str) -> str:
+        """A pattern for what follows the ``<`` of such an element, as far as is needed to recognise it."""
         pattern = f"(?i:{self.tag}){_NAME_ENDS}" if self.tag else _NAME
         if self.css_class:
             pattern += _class_holds(rf"""(?<=[\s"'=]){re.escape(self.css_class)}(?=[\s"'>])""")
         if self.class_part:
             pattern += _class_holds(re.escape(self.class_part))
         if self.says:
-            pattern += f"{_REST_OF_TAG}(?:{_node(f'{group}Child')})*+[^<]*?{re.escape(self.says)}"
-        return f"(?={pattern})"
+            own_text = f"(?:{_node(f'{group}Child')})*+[^<]*?{re.escape(self.says)}"
+            pattern = f"(?={pattern}{_REST_OF_TAG}{own_text})(?!(?i:{_VOID_TAGS}){_NAME_ENDS})"
+        return pattern
 
 
 def _up_to_attribute(name: str) -> str:
@@ -73,30 +84,36 @@ def _class_holds(wanted: str) -> str:
 
 
 def _rest_of_element(group: str) -> str:
-    """An element from just after its ``<`` to its end. ``group`` must be unique within the whole pattern."""
+    """An element from just after its ``<`` to its end. ``group`` captures its name and must be unique in a pattern."""
     name = rf"\k<{group}>"
     end_tag = rf"</{name}\s*>"
     balanced = f"(?:[^<]+|(?!{end_tag})<)*+"
     for _ in range(SAME_NAME_NESTING):
         balanced = rf"(?:[^<]+|<(?!/?{name}[\s/>])|<{name}{balanced}{end_tag})*+"
     unclosed = rf"(?:[^<]+|<(?!/?(?:{name}|{_BLOCK_TAGS})[\s/>]))*+"
-    return f"(?<{group}>{_NAME}){_REST_OF_TAG}(?i:(?>{balanced}{end_tag}|{unclosed}))"
+    void = f"(?:{_VOID_TAGS}){_NAME_ENDS}{_REST_OF_TAG}"
+    return f"(?i:(?>{void}|(?<{group}>{_NAME}){_REST_OF_TAG}(?>{balanced}{end_tag}|{unclosed})))"
 
 
 def _node(group: str) -> str:
     """Any one node that isn't text: an empty node, a self-closing tag or an element."""
-    return f"<(?>>|{_NAME}{_REST_OF_TAG}(?<=/>)|{_rest_of_element(group)})"
+    self_closing = rf"""{_NAME}(?:/>|{_REST_OF_TAG}(?<=[\s"']/>))"""
+    return f"<(?>>|{self_closing}|{_rest_of_element(group)})"
+
 
+def _up_to_element(*selectors: Selector, then: str = "") -> str:
+    """Everything before the next element that a selector describes and at whose end ``then`` matches."""
+    starts = "|".join(selector.start(f"s{number}") for number, selector in enumerate(selectors))
+    wanted = f"(?={starts}){_rest_of_element('t')}{then}" if then else starts
+    return f"(?>[^<]*)(?:<(?!{wanted})[^<]*)*+"
 
-def _element(selectors: tuple[Selector, ...], group: str) -> str:
-    starts = "|".join(selector.starts_here(f"{group}{number}") for number, selector in enumerate(selectors))
-    return f"<(?>{starts}){_rest_of_element(group)}"
 
+def _up_to_sibling(sibling: Selector, group: str) -> str:
+    """From the end of an element to its first such later sibling; no match if it has none."""
+    return f"(?:[^<]+|(?!<{sibling.start(f'{group}Sibling')}){_node(group)})*+(?=<[A-Za-z])"
 
-def _later_sibling(sibling: Selector) -> str:
-    """From the end of an element to the end of its first matching sibling, which is the group ``found``."""
-    passed_over = f"(?:[^<]+|(?!<{sibling.starts_here('probe')}){_node('passed')})*+"
-    return f"{passed_over}(?<found><{_rest_of_element('sibling')})"
+
+_FOUND = f"(?<found><{_rest_of_element('f')})"
 
 
 def _found_group(pattern: str) -> int:
@@ -104,57 +121,85 @@ def _found_group(pattern: str) -> int:
     return re.findall(r"\(\?<(\w+)>", pattern).index("found") + 1
 
 
-def _first_found(markup: Column, pattern: str) -> Column:
-    return F.regexp_extract(markup, pattern, _found_group(pattern))
-
+def clean_markup(html: Column) -> Column:
+    """The page in the form that the finders expect; see the module's description.
 
-def _all_found(markup: Column, pattern: str) -> Column:
-    """Matches may overlap, as elements nest, so each consumes just its ``<`` and looks ahead from there."""
-    return F.regexp_extract_all(markup, F.lit(f"<(?<=(?={pattern})<)"), _found_group(pattern))
+    One pass serves most pages. It ends with an empty node unless it stops at a stray "<", at markup inside an
+    attribute value or at a rare entity; only such pages are tidied the long way.
+    """
+    regular = (
+        rf"""(?:[^<=&\x00]+|<(?=/[A-Za-z]|(?!(?i:script){_NAME_ENDS})[A-Za-z])"""
+        rf"""|=(?!\s*(?>"[^"<]*|'[^'<]*)<)|(?!{RARE_ENTITY})&)*+"""
+    )
+    pattern = rf"\G(?:\A\s*{_DOCTYPE})?+({regular})(?:\z|(?!{_DOCTYPE})<(?:{_HIDDEN}))"
+    one_pass = F.regexp_replace(F.concat(html, F.lit(" ")), pattern, "$1<>")
+    return evaluated_once(one_pass, lambda page: F.when(page.endswith("<>"), page).otherwise(_tidied(html)))
 
 
-def clean_markup(html: Column) -> Column:
-    """The page in the form that the finders expect; see the module's description."""
-    comment = r"!--(?:-?>|.*?(?:-->|\z))"
-    script = rf"(?i:script){_NAME_ENDS}{_REST_OF_TAG}.*?(?:</(?i:script)\s*>|\z)"
-    holds_nothing = rf"{comment}|[!?][^>]*>|{script}|/?(?i:{_VOID_TAGS}){_NAME_ENDS}{_REST_OF_TAG}"
+def _tidied(html: Column) -> Column:
     # A tag with markup inside an attribute value keeps only the two attributes that are ever read.
     quotes_markup = rf"""(?=(?:[^<>=]+|=\s*+(?:"[^"<]*"?|'[^'<]*'?)?)*+<)({_NAME})"""
     kept = "".join(f"(?={_up_to_attribute(name)}({_attribute(name)}{_VALUE})|)" for name in ("class", "href"))
-    escaped = F.regexp_replace(html, r"<(?![!?]|/?[A-Za-z])", "&lt;")
-    cleaned = F.regexp_replace(escaped, f"(?s)<(?:{holds_nothing}|{quotes_markup}{kept}{_REST_OF_TAG})", "<$1$2$3>")
-    return evaluated_once(cleaned, decode_plain_entities)
+    escaped = F.regexp_replace(F.regexp_replace(html, "<(?![!?]|/?[A-Za-z])", "&lt;"), _DOCTYPE, "")
+    tags_only = F.regexp_replace(escaped, f"<(?:{_HIDDEN}|{quotes_markup}{kept}{_REST_OF_TAG})", "<$1$2$3>")
+    return F.replace(decode_rare_entities(tags_only), F.lit(_CUT), F.lit("\N{REPLACEMENT CHARACTER}"))
 
 
 def first_element(markup: Column, *selectors: Selector) -> Column:
     """The first element in document order that any of the selectors describes; empty if there is none."""
-    return _first_found(markup, f"(?<found>{_element(selectors, 'element')})")
+    pattern = rf"\A{_up_to_element(*selectors)}{_FOUND}"
+    return F.regexp_extract(markup, pattern, _found_group(pattern))
 
 
 def all_elements(markup: Column, selector: Selector) -> Column:
-    """All such elements in document order, nested ones included."""
-    return _all_found(markup, f"(?<found>{_element((selector,), 'element')})")
+    """All such elements in document order. They may nest, so a match consumes only its ``<``."""
+    pattern = rf"\G{_up_to_element(selector)}(?:\z|(?={_FOUND}|)<)"
+    return F.array_remove(F.regexp_extract_all(markup, F.lit(pattern), _found_group(pattern)), "")
 
 
 def first_sibling(markup: Column, after: Selector, sibling: Selector) -> Column:
     """The first later ``sibling`` of the first ``after`` element that has one; empty if none has."""
-    return _first_found(markup, _element((after,), "element") + _later_sibling(sibling))
+    before = _up_to_element(after, then=_up_to_sibling(sibling, "q"))
+    pattern = rf"\A{before}<{_rest_of_element('a')}{_up_to_sibling(sibling, 'p')}{_FOUND}"
+    return F.regexp_extract(markup, pattern, _found_group(pattern))
+
+
+def texts_with_sibling(markup: Column, selector: Selector, sibling: Selector) -> Column:
+    """For each such element its ``text`` and the ``sibling_text`` of its first later ``sibling``, null without one."""
+    pair = f"(?<element><{_rest_of_element('a')})(?:{_up_to_sibling(sibling, 'p')}{_FOUND}|)"
+    pieces = F.regexp_replace(
+        markup, rf"\G{_up_to_element(selector)}(?:\z|(?={pair}|)<)", _CUT.join(["${a}", "${element}", "${f}", "${found}", ""])
+    )
+
+    def pairs(texts: Column) -> Column:
+        def pair_at(at: Column) -> Column:
+            sibling_text = F.when(texts[at + 2] != "", F.trim(texts[at + 3]))
+            return F.struct(F.trim(texts[at + 1]).alias("text"), sibling_text.alias("sibling_text"))
 
+        starts = F.sequence(F.lit(0), F.size(texts) - 1, F.lit(4))
+        return F.when(texts.isNotNull(), F.transform(F.filter(starts, lambda at: texts[at] != ""), pair_at))
 
-def all_siblings(markup: Column, after: Selector, sibling: Selector) -> Column:
-    """For each of ``all_elements(markup, after)`` its first later ``sibling``, or the empty text."""
-    return _all_found(markup, f"{_element((after,), 'element')}(?:{_later_sibling(sibling)}|)")
+    return evaluated_once(F.split(text_of(pieces), _CUT), pairs)
 
 
-def sections(markup: Column, selector: Selector) -> Column:
-    """The page cut around such elements: they stand at the odd indexes, what lies between them at the even ones."""
-    marked = F.regexp_replace(markup, _element((selector,), "element"), f"{_SECTION_MARK}$0{_SECTION_MARK}")
-    return F.split(marked, re.escape(_SECTION_MARK))
+def mark_inside(markup: Column, container: Selector) -> Column:
+    """The page with a mark on such elements and on all elements inside them, which ``is_marked`` recognises."""
+    pattern = rf"\G({_up_to_element(container)})(?:{_FOUND}|(?s:.*))"
+    outside_and_inside = F.split(F.regexp_replace(markup, pattern, f"$1{_CUT}${{found}}{_CUT}"), _CUT)
+
+    def marked(piece: Column, at: Column) -> Column:
+        return F.when(at % 2 == 1, F.regexp_replace(piece, f"<{_NAME}", f"$0 {_CUT}")).otherwise(piece)
+
+    return F.array_join(F.transform(outside_and_inside, marked), "")
+
+
+def is_marked(element: Column) -> Column:
+    return element.contains(_CUT) & element.rlike(rf"\A<{_NAME} \x00")
 
 
 def text_of(element: Column) -> Column:
     """An element's content without tags, with entities decoded and white space squeezed."""
-    return decode_markup_entities(squeeze_spaces(F.regexp_replace(element, _ANY_TAG, "")))
+    return decode_common_entities(squeeze_spaces(F.regexp_replace(element, f"<{_REST_OF_TAG}", "")))
 
 
 def has_attribute(element: Column, name: str) -> Column:
@@ -164,6 +209,5 @@ def has_attribute(element: Column, name: str) -> Column:
 def attribute_of(element: Column, name: str) -> Column:
     """The decoded value of an element's attribute; empty if it has none."""
     value = r"""["']?+((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
-    return decode_markup_entities(
-        F.regexp_extract(element, rf"\A<{_NAME}{_up_to_attribute(name)}{_attribute(name)}{value}", 1)
-    )
+    pattern = rf"\A<{_NAME}{_up_to_attribute(name)}{_attribute(name)}{value}"
+    return decode_common_entities(F.regexp_extract(element, pattern, 1))

@@ -7,7 +7,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from seriesmill.functions.text import ASCII_WHITE_SPACE, is_finite, null_if_empty, replace_in_order
+from seriesmill.functions.evaluation import evaluated_once
+from seriesmill.functions.text import ASCII_WHITE_SPACE, is_finite, replace_in_order
 from seriesmill.functions.times import ISO_DATE
 
 # Texts that say "this observation exists but has no value", besides the empty field.
@@ -37,7 +38,7 @@ WRAPPER_ENTITIES = {"&lt;": "<", "&gt;": ">", "&amp;": "&", "&quot;": '"', "&apo
 
 _NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 _MISSING = "|".join([*map(re.escape, MISSING_VALUE_TOKENS), ""])
-_LINE_END_AND_BLANK_LINES = r"\r?\n(?:[^\S\n]*+\n)*+"
+_LINE = r"\G([^\n]+)(?:(?<!\r)\n|\r\n|\z)(?:[^\S\n]*+\n)*+"
 _HEADER_WITH_TWO_FIELDS = r'\A(?:[^,"\n]++|"[^"\n]*+")*+,'
 
 
@@ -52,11 +53,17 @@ def csv_text(payload: Column) -> Column:
     def inside(tag: str) -> Column:
         return F.regexp_extract(payload, rf"(?s)\A(?>.*?<{tag})[^>]*+>((?:[^<]+|<(?!/{tag}>))*+)</{tag}>", 1)
 
-    wrapped = F.when(
-        payload.contains("<html"), F.when(payload.contains("<pre"), inside("pre")).otherwise(inside("body"))
-    )
-    decoded = replace_in_order(F.coalesce(null_if_empty(wrapped), payload), WRAPPER_ENTITIES)
-    return F.btrim(F.regexp_replace(decoded, "<[^>]++>", ""), F.lit(ASCII_WHITE_SPACE))
+    # Most downloads hold neither entities nor tags, and looking for one character is much cheaper than replacing.
+    def decoded(text: Column) -> Column:
+        return F.when(text.contains("&"), replace_in_order(text, WRAPPER_ENTITIES)).otherwise(text)
+
+    def without_tags(text: Column) -> Column:
+        return F.when(text.contains("<"), F.regexp_replace(text, "<[^>]++>", "")).otherwise(text)
+
+    content = F.when(payload.contains("<pre"), inside("pre")).otherwise(inside("body"))
+    wrapped = F.when(payload.contains("<html"), content)
+    unwrapped = evaluated_once(wrapped, lambda text: F.when(text != "", text).otherwise(payload))
+    return F.btrim(evaluated_once(evaluated_once(unwrapped, decoded), without_tags), F.lit(ASCII_WHITE_SPACE))
 
 
 def text_fault(text: Column) -> Column:
@@ -68,20 +75,21 @@ def text_fault(text: Column) -> Column:
 
 def text_lines(text: Column) -> Column:
     """The lines of a ``csv_text`` that aren't blank; the header is at index 0."""
-    return F.split(text, _LINE_END_AND_BLANK_LINES)
-
+    return F.regexp_extract_all(text, F.lit(_LINE), 1)
 
-def line_date(line: Column) -> Column:
-    """The first field if it is a real date written ``yyyy-MM-dd``, else null."""
-    return null_if_empty(F.regexp_extract(line, rf"\A{_field(ISO_DATE)}", 2)).try_cast("date")
 
+def line_fields(line: Column) -> Column:
+    """A line's ``date``, null unless real and written ``yyyy-MM-dd``, and its ``value``, null unless a plain number.
 
-def line_number(line: Column) -> Column:
-    """The second field if it is a plain decimal number, else null. A bare cast would also take ``1d`` or ``inf``."""
-    return null_if_empty(F.regexp_extract(line, rf"\A[^,]*+,{_field(_NUMBER)}", 2)).cast("double")
+    A bare cast would also take ``2020`` for a date, and ``1d`` or ``inf`` for a number.
+    """
+    date = F.regexp_extract(line, rf"\A{_field(ISO_DATE)}", 2).try_cast("date")
+    value = F.get(F.regexp_extract_all(line, F.lit(rf"\A[^,]*,{_field(_NUMBER)}"), 2), 0).cast("double")
+    return F.struct(date.alias("date"), value.alias("value"))
 
 
-def line_fault(line: Column, date: Column, number: Column) -> Column:
-    """Why a line with that ``line_date`` and ``line_number`` is invalid; null if it is valid."""
-    value_is_missing = line.rlike(rf"\A[^,]*+(?:\z|,{_field(_MISSING)})")
-    return F.when(date.isNull(), "bad_date").when(~F.coalesce(is_finite(number), value_is_missing), "bad_value")
+def line_fault(line: Column, fields: Column) -> Column:
+    """Why a line with these ``line_fields`` is invalid, ``bad_date`` or ``bad_value``; null if it is valid."""
+    is_missing = line.rlike(rf"\A[^,]*+(?:\z|,{_field(_MISSING)})")
+    has_value = F.coalesce(is_finite(fields["value"]), is_missing)
+    return F.when(fields["date"].isNull(), "bad_date").when(~has_value, "bad_value")

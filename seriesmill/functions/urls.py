@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from seriesmill.functions.text import evaluated_once
+from seriesmill.functions.evaluation import evaluated_once
 
 _SCHEME = r"[A-Za-z][A-Za-z0-9+.-]*+:"
 _ORIGIN = rf"(?:{_SCHEME})?+(?://[^/?#]*+)?+"

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.functions import csv_records
+from seriesmill.functions.evaluation import fenced
 from seriesmill.functions.text import has_text
 from seriesmill.operators.keyed import earliest, lookup, spread, stacked
 from seriesmill.sources.schemas import CATALOGUE_FIELDS
@@ -15,7 +16,7 @@ _WEAK_NAME = r"(?i)\A *(?:(?:not )?seasonally adjusted)? *\z"
 
 
 def _with_layout(list_files: DataFrame) -> DataFrame:
-    """Add each file's ``records``, the ``places`` of the wanted columns in them, from 1, and the file's ``fault``."""
+    """Add the ``places`` of the wanted columns in each file's records, from 1, and the file's ``fault``."""
     content, header = F.col("content"), F.col("header")
 
     def first_place(matches: Column) -> Column:
@@ -28,14 +29,12 @@ def _with_layout(list_files: DataFrame) -> DataFrame:
     like_an_id = first_place(F.transform(header, lambda title: title.rlike("(?i)id")))
     places["series_id"] = F.coalesce(places["series_id"], like_an_id)
     fault = (
-        F.when(content.isNull(), "no_content")
+        F.when(content.isNull() | ~content.rlike(r"\S"), "no_content")
         .when(csv_records.leaves_quote_open(content), "open_quote")
-        .when(header.isNull(), "no_content")
         .when(F.col("places.series_id").isNull(), "no_id_column")
     )
     return (
-        list_files.withColumn("records", csv_records.records(content))
-        .withColumn("header", F.transform(csv_records.raw_fields(F.get("records", 0)), csv_records.field_value))
+        list_files.withColumn("header", F.transform(csv_records.header_fields(content), csv_records.field_value))
         .withColumn("places", F.struct(*[place.alias(name) for name, place in places.items()]))
         .withColumn("fault", fault)
     )
@@ -43,14 +42,13 @@ def _with_layout(list_files: DataFrame) -> DataFrame:
 
 def unreadable_files(list_files: DataFrame) -> DataFrame:
     """The files that give no records, with the ``reason``: ``no_content``, ``open_quote`` or ``no_id_column``."""
-    return _with_layout(list_files).select(
-        *list_files.columns, F.explode(F.array_compact(F.array("fault"))).alias("reason")
-    )
+    judged = _with_layout(spread(list_files, "file_id"))
+    return judged.select(*list_files.columns, fenced(F.col("fault")).alias("reason")).where("reason IS NOT NULL")
 
 
 def file_records(list_files: DataFrame) -> DataFrame:
     """One row per record with an id in ``catalogue_files`` rows, whatever each file calls and orders its columns."""
-    readable = F.when(F.col("fault").isNull(), F.col("records"))
+    readable = F.when(F.col("fault").isNull(), csv_records.records(F.col("content")))
     values = [
         csv_records.field_value(F.try_element_at("fields", F.col("places")[name])).alias(name)
         for name in CATALOGUE_FIELDS
@@ -59,7 +57,7 @@ def file_records(list_files: DataFrame) -> DataFrame:
         _with_layout(spread(list_files, "file_id"))
         .select("file_id", "saved_at", "places", F.posexplode(readable).alias("row_no", "record"))
         .where("row_no > 0")
-        .withColumn("fields", F.explode(F.array(csv_records.raw_fields(F.col("record")))))
+        .withColumn("fields", fenced(csv_records.raw_fields(F.col("record"))))
         .select("file_id", "row_no", *values, "saved_at")
         .where("series_id IS NOT NULL")
     )

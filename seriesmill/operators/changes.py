@@ -11,10 +11,10 @@ from seriesmill.functions.text import has_text
 from seriesmill.functions.times import moment
 from seriesmill.operators.deliveries import DELIVERY_ORDER, valid_points, winning_points
 from seriesmill.operators.keyed import stacked
-from seriesmill.operators.pages import newest_pages, with_labels, with_markup
+from seriesmill.operators.pages import newest_pages, with_labels
 from seriesmill.operators.payloads import newest_payloads, parsed_lines, valid_lines
-from seriesmill.operators.screening import FETCH_ORDER, usable_markup
-from seriesmill.operators.timeline import runs
+from seriesmill.operators.screening import FETCH_ORDER, usable_markup, with_markup
+from seriesmill.operators.timeline import HotKeys, Timeline, runs
 from seriesmill.sources.scratch import materialize
 
 # The fields that describe a series. The update stamp changes with every release and isn't one of them.
@@ -64,19 +64,18 @@ def description_versions(pages: DataFrame) -> DataFrame:
     """One row per stretch of usable fetches in which a series' description stayed the same."""
     described = with_labels(usable_markup(pages)).select("series_id", *FETCH_ORDER, *DESCRIBING_FIELDS)
     fetches = materialize(described.distinct(), "descriptions")
-    versions = runs(fetches, ["series_id"], FETCH_ORDER, DESCRIBING_FIELDS, counts={"fetches": F.lit(True)})
+    versions = runs(Timeline.of(fetches, ["series_id"], FETCH_ORDER), DESCRIBING_FIELDS, {"fetches": F.lit(True)})
     return versions.withColumnRenamed("run_no", "version_no")
 
 
 def value_versions(points: DataFrame) -> DataFrame:
     """One row per value that an observation has had across deliveries, with the time in which it was the known one."""
-    key = ["series_id", "date"]
-    last_in_delivery = (
-        valid_points(points)
-        .groupBy(*key, "delivery_id")
-        .agg(F.max_by("fetched_at", "point_no").alias("fetched_at"), F.max_by("value", "point_no").alias("value"))
-    )
-    return runs(last_in_delivery, key, DELIVERY_ORDER, ["value"]).withColumnRenamed("run_no", "version_no")
+    key, valid = ["series_id", "date"], valid_points(points)
+    hot = HotKeys.find(valid, key)
+    # Without a hot observation, one shuffle by its key serves all steps.
+    per_delivery = (valid if hot.slices else valid.repartition(*key)).groupBy(*key, "delivery_id")
+    last_points = per_delivery.agg(*[F.max_by(name, "point_no").alias(name) for name in ("fetched_at", "value")])
+    return runs(Timeline.of(last_points, key, DELIVERY_ORDER, hot), ["value"]).withColumnRenamed("run_no", "version_no")
 
 
 def known_at(points: DataFrame, time: datetime) -> DataFrame:

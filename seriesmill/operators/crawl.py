@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmill.operators.graph import breadth_first, connected_components
-from seriesmill.operators.keyed import earliest, lookup, stacked
+from seriesmill.operators.keyed import lookup, stacked
 from seriesmill.operators.links import LINK_ORDER, category_links
 from seriesmill.operators.ordering import numbered
 from seriesmill.operators.screening import is_usable
-from seriesmill.portal import ROOT_URL
 
 
 def readable_pages(category_pages: DataFrame) -> DataFrame:
@@ -22,10 +21,10 @@ def readable_pages(category_pages: DataFrame) -> DataFrame:
     return category_pages.where(is_usable()).select("url").distinct()
 
 
-def link_graph(category_pages: DataFrame, root_url: str = ROOT_URL) -> DataFrame:
+def link_graph(category_pages: DataFrame) -> DataFrame:
     """One edge per linked pair of readable pages, however often they were fetched; ``hop`` is its first link."""
     pairs = (
-        category_links(category_pages, root_url)
+        category_links(category_pages)
         .groupBy("page_url", "url")
         .agg(F.min(F.struct(*LINK_ORDER)).alias("first"), F.bool_or(F.col("kind") == "next").alias("turns_page"))
     )

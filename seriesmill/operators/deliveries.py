@@ -7,11 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seriesmill.functions.evaluation import fenced
 from seriesmill.functions.text import has_text, is_finite
 from seriesmill.functions.times import strict_date
-from seriesmill.operators.keyed import latest, lookup, stacked
+from seriesmill.operators.keyed import latest, stacked
 from seriesmill.portal import SOURCE_NAME
 from seriesmill.sources.schemas import SERIES_METADATA, SERIES_VALUES
+from seriesmill.sources.scratch import materialize
 
 DELIVERY_ORDER = ("fetched_at", "delivery_id")
 POINT_ORDER = (*DELIVERY_ORDER, "point_no")
@@ -26,8 +28,7 @@ def _with_reason(points: DataFrame) -> DataFrame:
         .when(F.col("day").isNull(), "bad_date")
         .when(~is_finite(F.col("value")), "bad_value")
     )
-    # Filters can't be pushed through a generator, where they would parse every date a second time.
-    return points.withColumn("day", F.explode(F.array(strict_date(F.col("date"))))).withColumn("reason", reason)
+    return points.withColumn("day", fenced(strict_date(F.col("date")))).withColumn("reason", reason)
 
 
 def valid_points(points: DataFrame) -> DataFrame:
@@ -49,10 +50,14 @@ def winning_points(points: DataFrame) -> DataFrame:
 
 
 def points_beyond_stored(points: DataFrame, values: DataFrame) -> DataFrame:
-    """The ``winning_points`` dated after their series' latest stored date; all of them for a series without one."""
-    marks = values.groupBy("series_id").agg(F.max("date").alias("stored_until"))
-    beyond = lookup(valid_points(points), marks, ["series_id"]).where("stored_until IS NULL OR date > stored_until")
-    return latest(beyond, SERIES_VALUES.key, POINT_ORDER).select(SERIES_VALUES.columns)
+    """The ``winning_points`` dated after their series' latest stored date; all of them for a series without one.
+
+    The marks are written first so that Spark knows their size. If they are small it drops old points at the scan;
+    otherwise it joins them to the winners, of which even a hot series has only one per date.
+    """
+    marks = values.groupBy(F.col("series_id").alias("stored_id")).agg(F.max("date").alias("stored_until"))
+    is_old = F.expr("series_id = stored_id AND date <= stored_until")
+    return winning_points(points).join(materialize(marks, "marks"), is_old, "left_anti")
 
 
 def as_stored_metadata(descriptions: DataFrame, as_of: datetime) -> DataFrame:

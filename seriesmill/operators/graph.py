@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import itertools
 import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +13,9 @@ from seriesmill.sources.scratch import materialize, saved
 
 logger = logging.getLogger(__name__)
 
-# A job costs more than a level of most graphs, so each one advances several levels before it saves.
-LEVELS_PER_SNAPSHOT = 4
+# On a graph with up to this many edges a job costs more than a level, so a job advances several before it saves.
+SMALL_GRAPH_EDGES = 500_000
+SMALL_GRAPH_LEVELS = 6
 
 
 def breadth_first(start: DataFrame, edges: DataFrame, folder: str) -> DataFrame:
@@ -25,32 +25,45 @@ def breadth_first(start: DataFrame, edges: DataFrame, folder: str) -> DataFrame:
     trail is the array of hops from the start, so (depth, trail) is the order in which a first-in-first-out queue would
     visit the nodes, though no queue is kept. Progress is saved in ``folder``, and a walk finds and continues it.
     """
-    spark = edges.sparkSession
+    levels = SMALL_GRAPH_LEVELS if edges.count() <= SMALL_GRAPH_EDGES else 1
     no_hops = F.array().cast(f"array<{edges.schema['hop'].dataType.simpleString()}>")
     origin = start.select("node", F.lit(0).alias("depth"), no_hops.alias("trail"))
-    snapshots: list[str] = []
-    frontier, visited = origin, None
-    for depth in itertools.count(LEVELS_PER_SNAPSHOT, LEVELS_PER_SNAPSHOT):
-        snapshots.append(f"{folder}/up-to-depth-{depth:06d}")
-        reached = saved(_next_levels(frontier, edges, visited), snapshots[-1])
-        visited = spark.read.schema(reached.schema).parquet(*snapshots)
-        frontier = reached.where(F.col("depth") == depth)
+    frontier, visited, snapshots = origin, origin, []
+    for depth in itertools.count(0, levels):
+        reached = _next_level(frontier, edges, visited)
+        if levels > 1:
+            reached = _with_further_levels(reached, edges, visited, range(depth + 1, depth + levels))
+        snapshots.append(f"{folder}/depths-{depth:06d}-{depth + levels:06d}")
+        reached = saved(reached if depth else reached.union(origin), snapshots[-1])
+        visited = edges.sparkSession.read.schema(reached.schema).parquet(*snapshots)
+        frontier = reached.where(F.col("depth") == depth + levels)
         if frontier.isEmpty():
             return visited
-        logger.info("Walked to depth %d", depth)
-
-
-def _next_levels(frontier: DataFrame, edges: DataFrame, visited: DataFrame | None) -> DataFrame:
-    """The new nodes of the next levels. A node met on two of them is followed twice, and keeps its first trail."""
-    levels = [frontier] if visited is None else []
-    for _ in range(LEVELS_PER_SNAPSHOT):
-        arrivals = frontier.withColumnRenamed("node", "source").join(edges, "source")
-        arrivals = arrivals.selectExpr("target AS node", "depth + 1 AS depth", "concat(trail, array(hop)) AS trail")
-        frontier = earliest(arrivals, ["node"], ["depth", "trail"])
-        if visited is not None:
-            frontier = frontier.join(visited, "node", "left_anti")
-        levels.append(frontier)
-    return earliest(reduce(DataFrame.union, levels), ["node"], ["depth", "trail"])
+        logger.info("Walked to depth %d", depth + levels)
+
+
+_ARRIVAL = "target, depth + 1, concat(trail, array(hop))"
+
+
+def _first_arrivals(arrivals: DataFrame) -> DataFrame:
+    return earliest(arrivals, ["node"], ["depth", "trail"])
+
+
+def _next_level(frontier: DataFrame, edges: DataFrame, visited: DataFrame) -> DataFrame:
+    """Both sides are written tables, so Spark broadcasts a small frontier, or else splits the edges of a hub."""
+    followed = frontier.join(edges, F.expr("node = source"))
+    arrivals = followed.selectExpr(f"stack(1, {_ARRIVAL}) AS (node, depth, trail)")
+    return _first_arrivals(arrivals).join(visited, "node", "left_anti")
+
+
+def _with_further_levels(reached: DataFrame, edges: DataFrame, visited: DataFrame, depths: range) -> DataFrame:
+    """Follow the edges from each of ``depths`` in turn, carrying the nodes so far along: one shuffle per level."""
+    unspent = edges.join(visited, F.expr("target = node"), "left_anti")
+    for depth in depths:
+        followed = reached.join(unspent, F.expr(f"node = source AND depth = {depth}"), "left")
+        old_and_new = followed.selectExpr(f"stack(2, node, depth, trail, {_ARRIVAL}) AS (node, depth, trail)")
+        reached = _first_arrivals(old_and_new.where("node IS NOT NULL"))
+    return reached
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

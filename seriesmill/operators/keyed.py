@@ -11,18 +11,19 @@ from pyspark.sql import functions as F
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``order``. As an aggregate, it shuffles one row per key and task."""
-    return _extreme_row(F.max, rows, keys, order)
+    return _extreme_row("max", rows, keys, order)
 
 
 def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the least ``order``."""
-    return _extreme_row(F.min, rows, keys, order)
+    return _extreme_row("min", rows, keys, order)
 
 
-def _extreme_row(extreme, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _extreme_row(extreme: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     columns = rows.columns
     rest = [name for name in columns if name not in keys and name not in order]
-    picked = rows.groupBy(*keys).agg(extreme(F.struct(*order, *rest)).alias("_row"))
+    fields = ", ".join(f"`{name}`" for name in (*order, *rest))
+    picked = rows.groupBy(*keys).agg(F.expr(f"{extreme}(struct({fields})) AS _row"))
     return picked.selectExpr(*[f"`{name}`" if name in keys else f"_row.`{name}`" for name in columns])
 
 

@@ -5,9 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.functions.markup import Selector, all_elements, attribute_of, has_attribute, sections, text_of
+from seriesmill.functions.evaluation import fenced
+from seriesmill.functions.markup import (
+    Selector,
+    all_elements,
+    attribute_of,
+    has_attribute,
+    is_marked,
+    mark_inside,
+    text_of,
+)
 from seriesmill.functions.urls import last_segment, resolve_url
 from seriesmill.operators.screening import fetch_state, usable_markup
+from seriesmill.operators.steps import Steps, column_steps
 from seriesmill.portal import CATEGORY_PATH, ROOT_URL, SERIES_PATH
 
 ANCHOR = Selector(tag="a")
@@ -17,73 +27,69 @@ NEXT_PAGE_TEXT = "Next"
 LINK_ORDER = ("fetch_id", "link_no")
 
 
-def _href_contains(anchor: Column, part: str) -> Column:
-    return anchor.contains(part) & attribute_of(anchor, "href").contains(part)
+@column_steps
+def _with_series_link() -> Steps:
+    def leads_to_series(anchor: Column) -> Column:
+        return anchor.contains(SERIES_PATH) & attribute_of(anchor, "href").contains(SERIES_PATH)
+
+    anchors = F.filter(all_elements(F.col("markup"), ANCHOR), leads_to_series)
+    in_order = F.transform(anchors, lambda anchor, at: F.struct((at + 1).alias("link_no"), anchor.alias("anchor")))
+    yield {"_link": F.explode(in_order)}
+    yield {"_href": attribute_of(F.col("_link.anchor"), "href")}
+    yield {"url": resolve_url(F.col("page_url"), F.col("_href"))}
+    yield {
+        "link_no": F.col("_link.link_no"),
+        "series_id": fenced(last_segment(F.col("url"))),
+        "name": text_of(F.col("_link.anchor")),
+    }
+
+
+@column_steps
+def _with_category_link() -> Steps:
+    markup, page_url, links, next_at = map(F.col, ("markup", "page_url", "_links", "_next_at"))
+
+    def describe(anchor: Column) -> Column:
+        says_next = is_marked(anchor) & (text_of(anchor) == NEXT_PAGE_TEXT) & has_attribute(anchor, "href")
+        return F.struct(anchor.alias("anchor"), attribute_of(anchor, "href").alias("href"), says_next.alias("next"))
+
+    def is_subcategory(link: Column, at: Column) -> Column:
+        return (at != next_at) & link["href"].contains(CATEGORY_PATH) & ~link["url"].isin(page_url, F.lit(ROOT_URL))
+
+    with_pagers = F.when(markup.contains(PAGER.class_part), mark_inside(markup, PAGER)).otherwise(markup)
+    anchors = F.filter(all_elements(with_pagers, ANCHOR), lambda found: found.contains(CATEGORY_PATH) | is_marked(found))
+    described = F.transform(anchors, describe)
+    yield {"_links": F.transform(described, lambda link: link.withField("url", resolve_url(page_url, link["href"])))}
+    turns_page = F.transform(links, lambda link: link["next"] & (link["url"] != page_url))
+    yield {"_next_at": F.array_position(turns_page, True) - 1}
+    followed = F.concat(F.filter(links, lambda _, at: at == next_at), F.filter(links, is_subcategory))
+    yield {"_link": F.explode(F.transform(followed, lambda link, at: link.withField("link_no", at + 1)))}
+    yield {
+        "link_no": F.col("_link.link_no"),
+        "kind": F.when((F.col("_link.link_no") == 1) & (next_at >= 0), "next").otherwise("subcategory"),
+        "url": F.col("_link.url"),
+        "category_id": last_segment(F.col("_link.url")),
+        "name": text_of(F.col("_link.anchor")),
+    }
+
+
+def _listings(category_pages: DataFrame) -> DataFrame:
+    return usable_markup(category_pages).withColumnRenamed("url", "page_url")
 
 
 def series_links(category_pages: DataFrame) -> DataFrame:
     """One row per link to a series on a usable page, numbered within its fetch. A repeated row repeats its links."""
-    anchors = F.filter(all_elements(F.col("markup"), ANCHOR), lambda anchor: _href_contains(anchor, SERIES_PATH))
-    return (
-        usable_markup(category_pages)
-        .select("fetch_id", "fetched_at", F.col("url").alias("page_url"), F.posexplode(anchors).alias("at", "anchor"))
-        .withColumn("href", attribute_of(F.col("anchor"), "href"))
-        .withColumn("url", resolve_url(F.col("page_url"), F.col("href")))
-        .select(
-            "fetch_id",
-            (F.col("at") + 1).alias("link_no"),
-            "page_url",
-            last_segment(F.col("url")).alias("series_id"),
-            text_of(F.col("anchor")).alias("name"),
-            "url",
-            "fetched_at",
-        )
-    )
+    links = _with_series_link(_listings(category_pages))
+    return links.select(*LINK_ORDER, "page_url", "series_id", "name", "url", "fetched_at")
 
 
-def category_links(category_pages: DataFrame, root_url: str = ROOT_URL) -> DataFrame:
+def category_links(category_pages: DataFrame) -> DataFrame:
     """One row per link that a crawl follows from a usable page. A repeated row repeats its links.
 
     The ``next`` link, the first "Next" in a pagination list that leads elsewhere, has number 1. The ``subcategory``
     links follow in document order; they lead to any category but the root and the page itself.
     """
-    page_url = F.col("page_url")
-
-    def candidates(section: Column, index: Column) -> Column:
-        def describe(anchor: Column) -> Column:
-            says_next = (index % 2 == 1) & (text_of(anchor) == NEXT_PAGE_TEXT) & has_attribute(anchor, "href")
-            return F.struct(anchor.alias("anchor"), attribute_of(anchor, "href").alias("href"), says_next.alias("next"))
-
-        anchors = F.filter(all_elements(section, ANCHOR), lambda anchor: (index % 2 == 1) | anchor.contains(CATEGORY_PATH))
-        return F.transform(anchors, describe)
-
-    links = F.transform(
-        F.flatten(F.transform(sections(F.col("markup"), PAGER), candidates)),
-        lambda link: link.withField("url", resolve_url(page_url, link["href"])),
-    )
-    turns_page = F.transform("links", lambda link: link["next"] & (link["url"] != page_url))
-    next_at = F.col("next_at")
-
-    def is_subcategory(link: Column, index: Column) -> Column:
-        return (index != next_at) & link["href"].contains(CATEGORY_PATH) & ~link["url"].isin(page_url, F.lit(root_url))
-
-    in_order = F.concat(F.filter("links", lambda _, index: index == next_at), F.filter("links", is_subcategory))
-    return (
-        usable_markup(category_pages)
-        .withColumnRenamed("url", "page_url")
-        .withColumn("links", links)
-        .withColumn("next_at", F.array_position(turns_page, True) - 1)
-        .select("fetch_id", "page_url", "next_at", F.posexplode(in_order).alias("at", "link"))
-        .select(
-            "fetch_id",
-            (F.col("at") + 1).alias("link_no"),
-            "page_url",
-            F.when((F.col("at") == 0) & (next_at >= 0), "next").otherwise("subcategory").alias("kind"),
-            "link.url",
-            last_segment(F.col("link.url")).alias("category_id"),
-            text_of(F.col("link.anchor")).alias("name"),
-        )
-    )
+    links = _with_category_link(_listings(category_pages))
+    return links.select(*LINK_ORDER, "page_url", "kind", "url", "category_id", "name")
 
 
 def dangling_links(category_pages: DataFrame) -> DataFrame:

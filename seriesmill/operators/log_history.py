@@ -105,7 +105,7 @@ def failure_episodes(log: DataFrame) -> DataFrame:
     counts = {"errors": F.lit(True), "failed_retries": is_retry()}
     duration = F.floor(seconds_between(F.col("valid_from"), F.col("valid_to"))).cast("long")
     return (
-        runs(outcomes, ["series_id"], LOG_ORDER, ["status"], counts)
+        runs(Timeline.of(outcomes, ["series_id"], LOG_ORDER), ["status"], counts)
         .where(is_error())
         .select(
             "series_id",
@@ -230,7 +230,8 @@ def estimate_update_gaps(log: DataFrame, metadata: DataFrame) -> DataFrame:
     """Per class of frequency, estimates of the median, 90th and 99th percentile of the hours between two updates."""
     updates = log.where(is_stored_update() & F.col("series_id").isNotNull()).select("series_id", *LOG_ORDER)
     followed = Timeline.of(updates, ["series_id"], LOG_ORDER).looking_back(last={"previous": F.col("timestamp")}).rows
-    hours = seconds_between(F.col("previous"), F.col("timestamp")).cast("double") / 3600
+    microseconds = (seconds_between(F.col("previous"), F.col("timestamp")) * 1_000_000).cast("long")
+    hours = microseconds / 3_600_000_000
     classes = metadata.select("series_id", frequency_class(F.col("frequency")).alias("frequency_class"))
     percents = (50, 90, 99)
     return (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seriesmill.sources.scratch import materialize
 
 # Up to this many rows, the first ones are found by Spark's top-k, which ends in a single task.
-_TOP_K_ROWS = 100_000
+TOP_K_ROWS = 100_000
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -33,6 +33,6 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataF
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int, name: str) -> DataFrame:
     """The first ``count`` rows in ``order``, numbered from 1 in the column ``name``."""
-    if count > _TOP_K_ROWS:
+    if count > TOP_K_ROWS:
         return numbered(rows, order, name).where(F.col(name) <= count)
     return rows.orderBy(*order).limit(count).withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))

@@ -11,18 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.functions.frequency import is_frequent
-from seriesmill.functions.markup import (
-    Selector,
-    all_elements,
-    all_siblings,
-    clean_markup,
-    first_element,
-    first_sibling,
-    text_of,
-)
+from seriesmill.functions.markup import Selector, all_elements, first_element, first_sibling, text_of, texts_with_sibling
 from seriesmill.functions.text import first_contained, has_text, null_if_empty
 from seriesmill.operators.keyed import latest, lookup
-from seriesmill.operators.screening import FETCH_ORDER, is_usable
+from seriesmill.operators.screening import FETCH_ORDER, is_usable, with_markup
+from seriesmill.operators.steps import Steps, column_steps
 from seriesmill.portal import SOURCE_NAME
 from seriesmill.sources.schemas import DESCRIPTION_FIELDS
 
@@ -63,99 +56,90 @@ def _text_without(label: str, element: Column) -> Column:
     return F.trim(F.replace(text_of(element), F.lit(label)))
 
 
-def with_frequency(pages: DataFrame) -> DataFrame:
+@column_steps
+def with_frequency() -> Steps:
     """Add ``frequency`` and the ``tier`` that gave it: a label, a short text, a pattern in ``html``, or the default."""
     labelled, in_text, in_source = F.col("_labelled"), F.col("_in_text"), F.col("_in_source")
-    names = "|".join(FREQUENCIES_IN_TEXT)
+    yield {"_labelled": null_if_empty(_text_beside("Frequency:"))}
+
     texts = F.transform(all_elements(F.col("markup"), Selector()), text_of)
-    short_texts = F.filter(texts, lambda text: (F.length(text) < SHORT_TEXT_LENGTH) & text.rlike(names))
-    source_matches = [
-        F.when(F.col("html").contains(form.format(name)), name)
-        for name in FREQUENCIES_IN_SOURCE
-        for form in FREQUENCY_SOURCE_FORMS
-    ]
-    tier = (
-        F.when(labelled.isNotNull(), "label")
-        .when(in_text.isNotNull(), "text")
-        .when(in_source.isNotNull(), "pattern")
-        .otherwise("default")
-    )
-    return (
-        pages.withColumn("_labelled", null_if_empty(_text_beside("Frequency:")))
-        .withColumn("_short_texts", F.when(labelled.isNull(), F.array_join(short_texts, "\n")))
-        .withColumn("_in_text", first_contained(F.col("_short_texts"), FREQUENCIES_IN_TEXT))
-        .withColumn("_in_source", F.when(labelled.isNull() & in_text.isNull(), F.coalesce(*source_matches)))
-        .withColumns({"frequency": F.coalesce(labelled, in_text, in_source, F.lit(DEFAULT_FREQUENCY)), "tier": tier})
-        .drop("_labelled", "_short_texts", "_in_text", "_in_source")
-    )
+    short_texts = F.filter(texts, lambda text: F.length(text) < SHORT_TEXT_LENGTH)
+    yield {"_short_texts": F.when(labelled.isNull(), F.array_join(short_texts, "\n"))}
+    yield {"_in_text": first_contained(F.col("_short_texts"), FREQUENCIES_IN_TEXT)}
+
+    patterns = [(form.format(name), name) for name in FREQUENCIES_IN_SOURCE for form in FREQUENCY_SOURCE_FORMS]
+    matches = [F.when(F.col("html").contains(pattern), name) for pattern, name in patterns]
+    yield {"_in_source": F.when(labelled.isNull() & in_text.isNull(), F.coalesce(*matches))}
+
+    tiers = {"label": labelled, "text": in_text, "pattern": in_source, "default": F.lit(DEFAULT_FREQUENCY)}
+    yield {
+        "frequency": F.coalesce(*tiers.values()),
+        "tier": F.coalesce(*[F.when(found.isNotNull(), tier) for tier, found in tiers.items()]),
+    }
 
 
-def with_units(pages: DataFrame) -> DataFrame:
+@column_steps
+def with_units() -> Steps:
     """Add ``units`` and ``seasonal_adjustment``, from the labelled units or else from phrases anywhere in ``html``."""
-    found = {
+    yield {"_labelled": null_if_empty(_text_beside("Units:"))}
+    yield {
         "units": F.coalesce("_labelled", first_contained(F.col("html"), COMMON_UNITS)),
         "seasonal_adjustment": first_contained(F.coalesce("_labelled", "html"), ADJUSTMENTS),
     }
-    return pages.withColumn("_labelled", null_if_empty(_text_beside("Units:"))).withColumns(found).drop("_labelled")
 
 
-def with_descriptors(pages: DataFrame) -> DataFrame:
+@column_steps
+def with_descriptors() -> Steps:
     """Add ``title``, and ``last_updated`` and ``data_source``, which are null if no element says their label."""
-    markup = F.col("markup")
-    stamp_in_div, stamp_element, source_element = F.col("_stamp"), F.col("_stamp_element"), F.col("_source_element")
     updated, source = "Updated:", "Source:"
-    after_label = F.trim(F.split_part(text_of(stamp_element), F.lit(updated), F.lit(2)))
-    elements = {
-        "_stamp_element": F.when(stamp_in_div == "", first_element(markup, Selector(says=updated))),
-        "_source_element": first_element(markup, Selector(says=source)),
+    markup, in_div, stamp_element, source_element = map(F.col, ("markup", "_in_div", "_stamp", "_source"))
+    yield {"_in_div": _text_without(updated, first_element(markup, Selector(tag="div", says=updated)))}
+    yield {
+        "_stamp": F.when(in_div == "", first_element(markup, Selector(says=updated))),
+        "_source": first_element(markup, Selector(says=source)),
     }
-    found = {
+    after_label = F.trim(F.split_part(text_of(stamp_element), F.lit(updated), F.lit(2)))
+    yield {
         "title": text_of(first_element(markup, Selector(tag="h1"), TITLE)),
-        "last_updated": F.when(stamp_in_div != "", stamp_in_div).when(stamp_element != "", after_label),
+        "last_updated": F.when(in_div != "", in_div).when(stamp_element != "", after_label),
         "data_source": F.when(source_element != "", _text_without(source, source_element)),
     }
-    return (
-        pages.withColumn("_stamp", _text_without(updated, first_element(markup, Selector(tag="div", says=updated))))
-        .withColumns(elements)
-        .withColumns(found)
-        .drop("_stamp", *elements)
-    )
 
 
-def with_labels(pages: DataFrame) -> DataFrame:
+@column_steps
+def with_labels() -> Steps:
     """Add the ``DESCRIPTION_FIELDS`` and the ``stamp`` that change detection compares.
 
     A field takes the value of its last label and is null without one. The stamp comes from the first "last updated"
     label that has a value element, else from an item's plain text; it is null, never empty, if the page shows none.
     """
-    markup, labels = F.col("markup"), F.col("_labels")
+    markup, heading, labels, stamp = map(F.col, ("markup", "_heading", "_labels", "_stamp"))
 
-    def described(text: Column, value: Column) -> Column:
-        column = F.coalesce(*[F.when(text.rlike(f"(?i){word}"), name) for word, name in LABEL_COLUMNS.items()])
-        return F.struct(text.alias("text"), column.alias("column"), value.alias("value"))
+    def with_column(label: Column) -> Column:
+        columns = [F.when(label["text"].rlike(f"(?i){word}"), name) for word, name in LABEL_COLUMNS.items()]
+        return label.withField("column", F.coalesce(*columns))
 
     def last_value(name: str) -> Column:
-        return text_of(F.try_element_at(F.filter(labels, lambda label: label["column"] == name), F.lit(-1))["value"])
+        filling = F.filter(labels, lambda label: label["column"] == name)
+        values = F.transform(filling, lambda label: F.coalesce(label["sibling_text"], F.lit("")))
+        return F.try_element_at(values, F.lit(-1))
 
-    found = {
+    def gives_stamp(label: Column) -> Column:
+        return label["sibling_text"].isNotNull() & label["text"].rlike("(?i)last updated")
+
+    yield {
         "_heading": first_element(markup, Selector(tag="h1", css_class=TITLE.css_class)),
-        "_labels": F.zip_with(
-            F.transform(all_elements(markup, LABEL), text_of), all_siblings(markup, LABEL, LABEL_VALUE), described
-        ),
+        "_labels": F.transform(texts_with_sibling(markup, LABEL, LABEL_VALUE), with_column),
     }
-    title = F.when(F.col("_heading") != "", F.col("_heading")).otherwise(first_element(markup, TITLE))
-    stamp_labels = F.filter(labels, lambda label: (label["value"] != "") & label["text"].rlike("(?i)last updated"))
-    stamp_items = F.filter(
-        F.transform(all_elements(markup, LABELLED_ITEM), text_of), lambda item: item.contains("Last Updated:")
-    )
-    stamp_in_item = F.regexp_substr(F.get(stamp_items, 0), F.lit("(?s)(?<=Last Updated:).+"))
-    return (
-        pages.withColumns(found)
-        .withColumns({"title": text_of(title), **{name: last_value(name) for name in LABEL_COLUMNS.values()}})
-        .withColumn("stamp", text_of(F.get(stamp_labels, 0)["value"]))
-        .withColumn("stamp", F.when(has_text(F.col("stamp")), F.col("stamp")).otherwise(F.trim(stamp_in_item)))
-        .drop(*found)
-    )
+    yield {
+        "title": text_of(F.when(heading != "", heading).otherwise(first_element(markup, TITLE))),
+        **{name: last_value(name) for name in LABEL_COLUMNS.values()},
+        "_stamp": F.get(F.filter(labels, gives_stamp), 0)["sibling_text"],
+    }
+    items = F.transform(all_elements(markup, LABELLED_ITEM), text_of)
+    item = F.get(F.filter(items, lambda text: text.contains("Last Updated:")), 0)
+    in_item = F.trim(F.regexp_substr(item, F.lit("(?s)(?<=Last Updated:).+")))
+    yield {"stamp": F.when(has_text(stamp), stamp).otherwise(in_item)}
 
 
 def newest_pages(series_pages: DataFrame) -> DataFrame:
@@ -164,12 +148,6 @@ def newest_pages(series_pages: DataFrame) -> DataFrame:
     return latest(screened, ["series_id"], FETCH_ORDER).select("series_id", "html")
 
 
-def with_markup(pages: DataFrame, wanted: Column | None = None) -> DataFrame:
-    """Add the cleaned ``markup`` of ``html``; where a page isn't ``wanted`` it is null and nothing is parsed."""
-    html = F.col("html") if wanted is None else F.when(wanted, F.col("html"))
-    return pages.withColumn("markup", clean_markup(html))
-
-
 def inventory(lines: DataFrame, series_pages: DataFrame, frequent_only: bool) -> DataFrame:
     """The lines that have a ``series_id``, with the ``INVENTORY_FIELDS`` of that series' newest page.
 

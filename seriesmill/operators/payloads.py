@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.functions import payload
+from seriesmill.functions.evaluation import fenced
 from seriesmill.functions.frequency import is_frequent
 from seriesmill.operators.keyed import latest, spread
-from seriesmill.operators.pages import newest_pages, with_labels, with_markup
-from seriesmill.operators.screening import FETCH_ORDER
+from seriesmill.operators.pages import newest_pages, with_labels
+from seriesmill.operators.screening import FETCH_ORDER, with_markup
+from seriesmill.operators.steps import Steps, column_steps
 from seriesmill.sources.schemas import DESCRIPTION_FIELDS, REJECTED_PAYLOADS
 
 
@@ -35,16 +37,14 @@ def parsed_lines(payloads: DataFrame) -> DataFrame:
     fetch = ["fetch_id", "fetched_at", "series_id"]
     text, fault, line = F.col("csv_text"), F.col("fault"), F.col("line")
     lines = F.when(fault.isNull(), payload.text_lines(text)).otherwise(F.array(F.lit(None).cast("string")))
-    fields = F.struct(payload.line_date(line).alias("date"), payload.line_number(line).alias("value"))
     return (
         with_csv_text(payloads)
         .withColumn("fault", payload.text_fault(text))
         .select(*fetch, "fault", F.posexplode(lines).alias("line_no", "line"))
         .where("line_no > 0 OR fault IS NOT NULL")
-        # Filters can't be pushed through a generator, where they would parse every line a second time.
-        .select("*", F.inline(F.array(fields)))
-        .withColumn("reason", F.coalesce(fault, payload.line_fault(line, F.col("date"), F.col("value"))))
-        .select(*fetch, "line_no", "date", "value", "reason", F.when(F.col("reason").isNotNull(), line).alias("line"))
+        .withColumn("fields", fenced(payload.line_fields(line)))
+        .withColumn("reason", F.coalesce(fault, payload.line_fault(line, F.col("fields"))))
+        .select(*fetch, "line_no", "fields.*", "reason", F.when(F.col("reason").isNotNull(), line).alias("line"))
     )
 
 
@@ -57,44 +57,36 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return lines.where("reason IS NOT NULL").select(REJECTED_PAYLOADS.columns)
 
 
-def with_download(rows: DataFrame, wanted: Column | None = None) -> DataFrame:
+@column_steps
+def with_download() -> Steps:
     """Judge and parse each series' download, given its newest ``html``, that page's labels and its newest ``payload``.
 
     Adds ``status`` (``no_page``, ``infrequent``, ``no_data`` or ``ok``), the observations ``data`` of an ``ok``
-    download in line order with their number ``points``, and the download's ``rejects``. All are null where a download
-    isn't ``wanted``. The arrays stay in the row of the text they come from, so nothing is shuffled or grouped.
+    download in line order with their number ``points``, and the download's ``rejects``. All are null in rows that
+    aren't ``wanted``. The arrays stay in the row of the text they come from, so nothing is shuffled or grouped.
     """
-    status, text, fault, lines = F.col("status"), F.col("_text"), F.col("_fault"), F.col("_lines")
-    page_status = F.when(F.col("html").isNull(), "no_page").when(~is_frequent(F.col("frequency")), "infrequent")
-    page_status = page_status.otherwise("ok")
-
-    def fields(line: Column) -> Column:
-        return F.struct(line.alias("line"), payload.line_date(line).alias("date"), payload.line_number(line).alias("value"))
-
-    def judged(line: Column, index: Column) -> Column:
-        reason = payload.line_fault(line["line"], line["date"], line["value"])
-        return line.withField("line_no", index).withField("reason", reason)
-
-    parsed = F.transform(F.transform(payload.text_lines(text), fields), judged)
-    valid = F.filter(lines, lambda line: (line["line_no"] > 0) & line["reason"].isNull())
-    invalid = F.filter(lines, lambda line: (line["line_no"] > 0) & line["reason"].isNotNull())
-    whole_reject = F.struct(F.lit(0).alias("line_no"), fault.alias("reason"), F.lit(None).cast("string").alias("line"))
-    results = {
-        "data": F.transform(valid, lambda line: line.dropFields("line", "line_no", "reason")),
-        "rejects": F.when((status == "no_data") & F.col("fetch_id").isNotNull(), F.array(whole_reject)).otherwise(
-            F.transform(invalid, lambda line: F.struct(*[line[name].alias(name) for name in ("line_no", "reason", "line")]))
+    page, status, text, fault, lines, parsed = map(F.col, ("_page", "status", "_text", "_fault", "_lines", "_parsed"))
+    page_fault = F.when(F.col("html").isNull(), "no_page").when(~is_frequent(F.col("frequency")), "infrequent")
+    yield {"_page": F.when(F.col("wanted"), page_fault.otherwise("ok"))}
+    yield {"_text": F.when(page == "ok", payload.csv_text(F.col("payload")))}
+    yield {"_fault": payload.text_fault(text)}
+    yield {"status": F.when((page == "ok") & fault.isNotNull(), "no_data").otherwise(page)}
+    yield {"_lines": F.when(status == "ok", payload.text_lines(text))}
+    yield {"_parsed": F.transform(lines, payload.line_fields)}
+    yield {"data": F.filter(parsed, lambda fields, at: (at > 0) & payload.line_fault(lines[at], fields).isNull())}
+
+    def reject(line_no: Column, reason: Column, line: Column) -> Column:
+        return F.struct(line_no.alias("line_no"), reason.alias("reason"), line.alias("line"))
+
+    judged = F.transform(lines, lambda line, at: reject(at, payload.line_fault(line, parsed[at]), line))
+    invalid_lines = F.filter(judged, lambda line, at: (at > 0) & line["reason"].isNotNull())
+    whole = reject(F.lit(0), fault, F.lit(None).cast("string"))
+    yield {
+        "points": F.array_size("data").cast("long"),
+        "rejects": F.when(F.array_size("data") < F.array_size(lines) - 1, invalid_lines).when(
+            (status == "no_data") & F.col("fetch_id").isNotNull(), F.array(whole)
         ),
     }
-    return (
-        rows.withColumn("status", page_status if wanted is None else F.when(wanted, page_status))
-        .withColumn("_text", F.when(status == "ok", payload.csv_text(F.col("payload"))))
-        .withColumn("_fault", payload.text_fault(text))
-        .withColumn("status", F.when((status == "ok") & fault.isNotNull(), "no_data").otherwise(status))
-        .withColumn("_lines", F.when(status == "ok", parsed))
-        .withColumns(results)
-        .withColumn("points", F.array_size("data").cast("long"))
-        .drop("_text", "_fault", "_lines")
-    )
 
 
 def newest_fetches(pages: DataFrame, payloads: DataFrame, series: DataFrame | None = None) -> DataFrame:
@@ -108,7 +100,8 @@ def newest_fetches(pages: DataFrame, payloads: DataFrame, series: DataFrame | No
 
 def downloads(pages: DataFrame, payloads: DataFrame, series: DataFrame | None = None) -> DataFrame:
     """One record per series: its ``with_download`` columns, its payload's ``fetch_id`` and, if ``ok``, its labels."""
-    read = with_download(with_labels(with_markup(newest_fetches(pages, payloads, series))))
+    fetches = newest_fetches(pages, payloads, series).withColumn("wanted", F.lit(True))
+    read = with_download(with_labels(with_markup(fetches)))
     labels = [F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in DESCRIPTION_FIELDS]
     return read.select("series_id", "status", *labels, "points", "data", "fetch_id", "rejects")
 

@@ -13,8 +13,9 @@ from seriesmill.functions.times import moment, strict_time
 from seriesmill.operators.catalogue import listed_ids
 from seriesmill.operators.deliveries import as_stored_metadata
 from seriesmill.operators.ordering import first_rows
-from seriesmill.operators.pages import newest_pages, with_labels, with_markup
+from seriesmill.operators.pages import newest_pages, with_labels
 from seriesmill.operators.payloads import newest_fetches, with_download
+from seriesmill.operators.screening import with_markup
 from seriesmill.sources.schemas import DESCRIPTION_FIELDS, SERIES_METADATA
 
 OUTCOMES = ("updated", "skipped", "failed")
@@ -73,7 +74,8 @@ def _with_reason(series: DataFrame, as_of: datetime) -> DataFrame:
             "_checked": strict_time(F.col("stored.last_checked")),
         }
     )
-    return with_labels(with_markup(timed, wanted=~is_recent)).withColumn("reason", reason).drop("_checked")
+    due = timed.withColumn("html", F.when(~is_recent, F.col("html")))
+    return with_labels(with_markup(due)).withColumn("reason", reason).drop("_checked")
 
 
 def refresh_plan(metadata: DataFrame, series_list: DataFrame, pages: DataFrame, as_of: datetime) -> DataFrame:
@@ -92,7 +94,8 @@ def refresh_records(chosen: DataFrame, pages: DataFrame, payloads: DataFrame, as
     series and the payloads of changed ones are parsed.
     """
     status = F.col("status")
-    read = with_download(_with_reason(newest_fetches(pages, payloads, chosen), as_of), wanted=needs_update())
+    decided = _with_reason(newest_fetches(pages, payloads, chosen), as_of)
+    read = with_download(decided.withColumn("wanted", needs_update()))
     outcome = F.when(status == "ok", "updated").when(status.isin("no_page", "no_data"), "failed").otherwise("skipped")
     return read.select(
         *chosen.columns,

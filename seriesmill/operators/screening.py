@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.functions.markup import clean_markup
 from seriesmill.operators.keyed import latest, spread
+from seriesmill.operators.steps import Steps, column_steps
 from seriesmill.portal import REFUSAL_PHRASES
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
@@ -28,12 +29,18 @@ def fetch_state() -> Column:
     return F.when(F.col("html").isNull(), "failed").when(is_refusal(), "blocked").otherwise("usable")
 
 
+@column_steps
+def with_markup() -> Steps:
+    """Add the cleaned ``markup`` of ``html``. Where that is null, so is all that is read from it, at no cost."""
+    yield {"markup": clean_markup(F.col("html"))}
+
+
 def usable_markup(pages: DataFrame) -> DataFrame:
     """The usable fetches, with the cleaned ``markup`` of their ``html``.
 
     Repeated rows stay: removing them from what is parsed out shuffles far less than removing them from the pages.
     """
-    return spread(pages, "fetch_id").where(is_usable()).withColumn("markup", clean_markup(F.col("html")))
+    return with_markup(spread(pages, "fetch_id").where(is_usable()))
 
 
 def unusable_fetches(pages: DataFrame) -> DataFrame:

@@ -7,12 +7,11 @@ slice carries in what the earlier slices of the key amount to. Results are exact
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seriesmill.functions.times import moment
@@ -23,13 +22,34 @@ from seriesmill.sources.scratch import materialize
 HOT_ROWS_AT_LEAST = 1_000
 HOT_ROWS_AT_MOST = 10_000_000
 
+_BUCKET_BITS = 16
 _SLICE = "_slice"
 _WHOLE_KEY = -1
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """Which rows belong to a hot key, or share its hash bucket, and into how many slices they should be cut."""
+
+    condition: Column
+    slices: int
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """Count the rows in a fixed number of hash buckets, which bounds both the shuffle and the result."""
+        bucket = F.shiftrightunsigned(F.xxhash64(*keys), 64 - _BUCKET_BITS)
+        sizes = rows.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("rows"))
+        total = sizes.agg(F.sum("rows")).scalar()
+        share = total / rows.sparkSession.sparkContext.defaultParallelism
+        allowed = F.greatest(F.least(share, F.lit(HOT_ROWS_AT_MOST)), F.lit(HOT_ROWS_AT_LEAST))
+        stands_out = F.col("rows") - total / (1 << _BUCKET_BITS) > allowed
+        hot = sizes.where(stands_out).select("bucket", F.ceil(4 * F.col("rows") / allowed).alias("slices")).collect()
+        return cls(bucket.isin([row.bucket for row in hot]), sum(row.slices for row in hot))
+
+
 @dataclass(frozen=True)
 class Timeline:
-    """Rows seen per ``keys``, which are never null, in the ascending ``order``, which has no ties."""
+    """Rows seen per ``keys``, which are never null, in the ascending ``order``, in which only copies tie."""
 
     rows: DataFrame
     keys: Sequence[str]
@@ -37,17 +57,15 @@ class Timeline:
     is_sliced: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
-        digest = F.xxhash64(*keys)
-        hot = _hot_keys(rows, digest)
-        if not hot:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None = None) -> Timeline:
+        """Pass ``hot`` where the hot keys are cheaper to find in the input of ``rows`` than in the rows themselves."""
+        hot = hot or HotKeys.find(rows, keys)
+        if not hot.slices:
             return cls(rows, keys, order)
-        is_hot = digest.isin([key.digest for key in hot])
-        slice_count = math.ceil(sum(4 * key.rows / key.allowed for key in hot))
-        slices = rows.where(is_hot).repartitionByRange(slice_count, *keys, *order)
+        slices = rows.where(hot.condition).repartitionByRange(hot.slices, *keys, *order)
         # Range bounds come from a sample, so they are fixed by writing the slices before anything reads them twice.
         slices = materialize(slices.withColumn(_SLICE, F.spark_partition_id()), "slices")
-        return cls(rows.where(~is_hot).withColumn(_SLICE, F.lit(_WHOLE_KEY)).union(slices), keys, order, True)
+        return cls(rows.where(~hot.condition).withColumn(_SLICE, F.lit(_WHOLE_KEY)).union(slices), keys, order, True)
 
     def with_columns(self, columns: Mapping[str, Column]) -> Timeline:
         return replace(self, rows=self.rows.withColumns(dict(columns)))
@@ -66,47 +84,35 @@ class Timeline:
         ends = [F.max_by(value, F.when(value.isNotNull(), position)).alias(name) for name, value in last.items()]
         totals = [F.sum(amount).alias(name) for name, amount in sums.items()]
         per_slice = self.rows.where(F.col(_SLICE) != _WHOLE_KEY).groupBy(*group).agg(*ends, *totals)
-        before = _over_earlier_rows(
-            {name: F.col(name) for name in last},
-            {name: F.col(name) for name in sums},
-            Window.partitionBy(*self.keys).orderBy(_SLICE),
+        along_key = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        before = _over_earlier_rows({name: name for name in last}, {name: name for name in sums}, along_key)
+        # Only one key can reach into a slice from the one before, so this has fewer rows than there are slices.
+        carried = per_slice.select(
+            *group,
+            F.struct(*[value.alias(name) for name, value in before.items()]).alias("_in"),
+            F.row_number().over(along_key).alias("_part"),
         )
-        carried = per_slice.select(*group, F.struct(*[value.alias(name) for name, value in before.items()]).alias("_in"))
+        carried = carried.where("_part > 1").drop("_part")
         whole = {name: F.coalesce(within[name], F.col("_in")[name]) for name in last}
         whole |= {name: within[name] + F.coalesce(F.col("_in")[name], F.lit(0)) for name in sums}
         return replace(self, rows=self.rows.join(F.broadcast(carried), group, "left").withColumns(whole).drop("_in"))
 
 
-def _hot_keys(rows: DataFrame, digest: Column) -> list:
-    """There are fewer hot keys than cores, or than the rows fill partitions of ``HOT_ROWS_AT_MOST``."""
-    sizes = rows.groupBy(digest.alias("digest")).agg(F.count("*").alias("rows"))
-    share = sizes.agg(F.sum("rows")).scalar() / rows.sparkSession.sparkContext.defaultParallelism
-    allowed = F.greatest(F.least(share, F.lit(HOT_ROWS_AT_MOST)), F.lit(HOT_ROWS_AT_LEAST))
-    return sizes.withColumn("allowed", allowed).where("rows > allowed").collect()
-
-
-def _over_earlier_rows(last: dict[str, Column], sums: dict[str, Column], ordered) -> dict[str, Column]:
+def _over_earlier_rows(last: Mapping, sums: Mapping, ordered: WindowSpec) -> dict[str, Column]:
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     columns = {name: F.last(value, ignorenulls=True).over(earlier) for name, value in last.items()}
     return columns | {name: F.coalesce(F.sum(amount).over(earlier), F.lit(0)) for name, amount in sums.items()}
 
 
-def runs(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    values: Sequence[str],
-    counts: Mapping[str, Column] | None = None,
-) -> DataFrame:
+def runs(timeline: Timeline, values: Sequence[str], counts: Mapping[str, Column] | None = None) -> DataFrame:
     """One row per longest stretch of a key's consecutive rows with equal ``values``; null equals null.
 
     Besides keys and values it has ``run_no``, from 1, ``valid_from``, the first ``order`` column of the run's first
     row, ``valid_to``, that of the next run, and for each of ``counts`` the number of its rows that meet the condition.
     """
-    state = F.struct(*values)
+    state, time = F.struct(*values), F.col(timeline.order[0])
     marked = (
-        Timeline.of(rows, keys, order)
-        .looking_back(last={"_before": state})
+        timeline.looking_back(last={"_before": state})
         .with_columns({"_starts": (~state.eqNullSafe(F.col("_before"))).cast("int")})
         .looking_back(sums={"_earlier_runs": F.col("_starts")})
         .rows
@@ -116,10 +122,10 @@ def runs(
     roles = marked.withColumn("_closes", F.explode(F.when(closes_another, F.lit([0, 1])).otherwise(F.lit([0]))))
     is_member = F.col("_closes") == 0
     run_no = (F.col("_earlier_runs") + F.col("_starts") - F.col("_closes")).cast("int")
-    return roles.groupBy(*keys, run_no.alias("run_no")).agg(
+    return roles.groupBy(*timeline.keys, run_no.alias("run_no")).agg(
         *[F.max(F.when(is_member & (F.col("_starts") == 1), F.col(name))).alias(name) for name in values],
-        F.min(F.when(is_member, F.col(order[0]))).alias("valid_from"),
-        F.min(F.when(~is_member, F.col(order[0]))).alias("valid_to"),
+        F.min(F.when(is_member, time)).alias("valid_from"),
+        F.min(F.when(~is_member, time)).alias("valid_to"),
         *[F.count_if(is_member & condition).alias(name) for name, condition in (counts or {}).items()],
     )
 

@@ -10,7 +10,12 @@ from seriesmill.operators.ordering import numbered
 from seriesmill.sources import files
 from seriesmill.sources.schemas import CATALOGUE_FIELDS, SERIES_CATALOGUE
 
-_DIALECT = {"header": True, "escape": '"', "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 WRITE_OPTIONS = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Spark reads a quoted empty field as null unless the null marker is a text that never occurs.
 READ_OPTIONS = {**_DIALECT, "multiLine": True, "nullValue": "\ufdd0null\ufdd0"}

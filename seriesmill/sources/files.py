@@ -4,17 +4,26 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import lru_cache
 from urllib.parse import quote
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 # Spark's readers pass over names that start like this.
 _HIDDEN = ("_", ".")
 
 
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    """PySpark has no file API of its own, so Hadoop's is used, with the session's file systems and credentials."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+    hadoop_path, configuration = _hadoop(spark.sparkContext)
+    located = hadoop_path(path)
+    return located.getFileSystem(configuration), located
 
 
 def unique_name() -> str:
