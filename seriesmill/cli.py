@@ -57,7 +57,7 @@ _JOBS: dict[str, tuple[Callable[..., bool | None], tuple[str, ...]]] = {}
 
 
 def _job(*options: str):
-    """Offer a function as the command of its name. It gets the session and its options, and returns False on failure."""
+    """Offer a function as the command of its name. It gets the session and its options; False means failure."""
 
     def register(run: Callable[..., bool | None]):
         _JOBS[run.__name__.replace("_", "-")] = run, options
@@ -114,8 +114,9 @@ def statistics(spark: SparkSession, store: Store) -> None:
 
 @_job("store")
 def compact(spark: SparkSession, store: Store) -> None:
-    """Fold the store's layers of changes into its tables."""
+    """Fold the store's layers of changes into its tables, and list the folders that it no longer uses."""
     store.compact()
+    print(*store.unused_folders(), sep="\n")
 
 
 @_job("store", "landing", "output", "as_of", "start_url")

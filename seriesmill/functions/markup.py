@@ -167,9 +167,9 @@ def first_sibling(markup: Column, after: Selector, sibling: Selector) -> Column:
 def texts_with_sibling(markup: Column, selector: Selector, sibling: Selector) -> Column:
     """For each such element its ``text`` and the ``sibling_text`` of its first later ``sibling``, null without one."""
     pair = f"(?<element><{_rest_of_element('a')})(?:{_up_to_sibling(sibling, 'p')}{_FOUND}|)"
-    pieces = F.regexp_replace(
-        markup, rf"\G{_up_to_element(selector)}(?:\z|(?={pair}|)<)", _CUT.join(["${a}", "${element}", "${f}", "${found}", ""])
-    )
+    # One pass leaves four pieces per element: its tag name, itself, and the same two of its sibling.
+    four_pieces = "".join(f"${{{group}}}{_CUT}" for group in ("a", "element", "f", "found"))
+    pieces = F.regexp_replace(markup, rf"\G{_up_to_element(selector)}(?:\z|(?={pair}|)<)", four_pieces)
 
     def pairs(texts: Column) -> Column:
         def pair_at(at: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -18,6 +19,9 @@ _FEATURES = 1 << 12
 # Sums of doubles depend on the order in which tasks finish; these decimals don't.
 _DECIMALS = 6
 
+# The names of columns whose values get a weight as a combination.
+Trait = tuple[str, ...]
+
 
 @dataclass(frozen=True)
 class Predictions:
@@ -27,34 +31,37 @@ class Predictions:
     quality: dict[str, float | int | None]
 
 
-def traits(**parts: Column | tuple[Column, ...]) -> Column:
-    """An array with one text per trait. A tuple is a combination, whose values get a weight only together."""
-    texts = []
-    for name, part in parts.items():
-        values = part if isinstance(part, tuple) else (part,)
-        texts.append(F.concat_ws("|", F.lit(name), *[F.coalesce(value.cast("string"), F.lit("?")) for value in values]))
-    return F.array(*texts)
+def trait_texts(traits: Sequence[Trait]) -> Column:
+    """An array with one text per trait, made of its columns' names and values."""
+    texts = [", ".join(f"'{name}', coalesce(string({name}), '?')" for name in trait) for trait in traits]
+    return F.array(*[F.expr(f"concat_ws('|', {text})") for text in texts])
+
+
+def with_features(rows: DataFrame, texts: Column) -> DataFrame:
+    """Add the vector ``features``, which counts an array of texts."""
+    hashing = HashingTF(inputCol="texts", outputCol="features", numFeatures=_FEATURES)
+    return hashing.transform(rows.withColumn("texts", texts))
 
 
-def predict_chances(training: DataFrame, unseen: DataFrame, outcome: str) -> Predictions:
-    """Fit a logistic regression of the boolean ``outcome`` on ``traits``, and give ``unseen`` rows a ``probability``.
+def predict_chances(training: DataFrame, unseen: DataFrame, outcome: str, traits: Sequence[Trait]) -> Predictions:
+    """Fit a logistic regression of the boolean ``outcome``, and replace the traits of ``unseen`` by a ``probability``.
 
     Training rows with equal traits are counted first, so the iterations run over the combinations and not the log.
     With only one kind of outcome to learn from, every row gets the smoothed share of that outcome.
     """
-    label = F.col(outcome).cast("double")
-    combinations = materialize(training.groupBy("traits", label.alias("label")).count(), "training")
+    label, texts = F.col(outcome).cast("double"), trait_texts(traits)
+    trait_columns = sorted({name for trait in traits for name in trait})
+    combinations = materialize(training.groupBy(*trait_columns, label.alias("label")).count(), "training")
     seen = dict(combinations.groupBy("label").sum("count").collect())
     examples = sum(seen.values())
     if len(seen) < 2:
         scored = unseen.withColumn("chance", F.lit((seen.get(1.0, 0) + 1) / (examples + 2)))
     else:
-        hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_FEATURES)
         # The penalty amounts to a standard normal prior on each weight, so it fades as examples accumulate.
         regression = LogisticRegression(weightCol="count", regParam=1 / examples, standardization=False, maxIter=20)
-        model = regression.fit(hashing.transform(combinations))
-        scored = model.transform(hashing.transform(unseen)).withColumn("chance", vector_to_array("probability")[1])
-    kept = [name for name in unseen.columns if name != "traits"]
+        model = regression.fit(with_features(combinations, texts))
+        scored = model.transform(with_features(unseen, texts)).withColumn("chance", vector_to_array("probability")[1])
+    kept = [name for name in unseen.columns if name not in trait_columns]
     rows = materialize(scored.select(*kept, F.round("chance", _DECIMALS).alias("probability")), "predictions")
     return Predictions(rows, {"training_examples": examples, **_quality(rows, label)})
 

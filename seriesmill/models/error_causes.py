@@ -72,7 +72,9 @@ def _ranked(errors: DataFrame, *figures: Column) -> DataFrame:
 def message_causes(log: DataFrame) -> DataFrame:
     """Each error message with its ``errors`` and its ``cause``, and that cause's rank and errors in all."""
     errors = _errors_with_cause(log)
-    messages = errors.groupBy("cause", "message").agg(F.min("pattern").alias("pattern"), F.sum("errors").alias("errors"))
+    messages = errors.groupBy("cause", "message").agg(
+        F.min("pattern").alias("pattern"), F.sum("errors").alias("errors")
+    )
     return messages.join(_ranked(errors), "cause").select(
         "cause_rank", "cause", "cause_errors", "pattern", "message", "errors"
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmill.operators.quality import consecutive_values
@@ -11,21 +11,23 @@ from seriesmill.operators.quality import consecutive_values
 def next_values(values: DataFrame, min_pairs: int = 8) -> DataFrame:
     """Per series, the least-squares line of each value on the one before, and that line at the last value.
 
-    All series are fitted by one aggregate. Those with too few pairs, or whose earlier values are all equal, have no row.
+    One shuffle fits all series. Those with too few pairs, or whose earlier values are all equal, have no row.
     """
+    # Figures often move little at a high level, so they are centred first; otherwise the level swallows their digits.
+    centre = F.avg("previous_value").over(Window.partitionBy("series_id"))
+    earlier, later = F.col("previous_value") - F.col("centre"), F.col("value") - F.col("centre")
+    slope = F.regr_slope(later, earlier)
+    forecast = F.max("centre") + (F.avg(later) + slope * (F.max_by(later, "date") - F.avg(earlier)))
     fitted = (
         consecutive_values(values)
+        .withColumn("centre", centre)
         .groupBy("series_id")
         .agg(
             F.count("*").alias("pairs"),
             F.max("date").alias("last_date"),
-            F.regr_slope("value", "previous_value").alias("slope"),
-            F.avg("value").alias("mean_later"),
-            F.avg("previous_value").alias("mean_earlier"),
-            F.max_by("value", "date").alias("last_value"),
+            slope.alias("slope"),
+            forecast.alias("forecast"),
             (F.min("previous_value") < F.max("previous_value")).alias("varies"),
         )
     )
-    return fitted.where((F.col("pairs") >= min_pairs) & F.col("varies")).selectExpr(
-        "series_id", "pairs", "last_date", "slope", "mean_later + slope * (last_value - mean_earlier) AS forecast"
-    )
+    return fitted.where((F.col("pairs") >= min_pairs) & F.col("varies")).drop("varies")

@@ -5,12 +5,11 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.functions.frequency import ALL_CLASSES, class_of_step, frequency_class
-from seriesmill.models.chances import Predictions, traits
+from seriesmill.models.chances import Predictions, trait_texts, with_features
 from seriesmill.operators.keyed import stacked
 from seriesmill.operators.quality import typical_steps
 from seriesmill.session import concurrently
@@ -18,7 +17,6 @@ from seriesmill.sources.scratch import materialize
 
 FOLDS = 5
 
-_FEATURES = 1 << 12
 # Naive Bayes takes a title's words for independent evidence, so the one trait of the dates counts this many times.
 _SPACING_WEIGHT = 12
 
@@ -29,11 +27,11 @@ def predict_frequencies(metadata: DataFrame, values: DataFrame) -> Predictions:
     Series fall into folds by a hash of their id, and each fold is predicted by a naive Bayes model of the others. So
     no series' own frequency reaches its prediction, and the accuracy is that on series left out of training.
     """
-    spacing = traits(spacing=F.when(F.col("step_days").isNotNull(), class_of_step(F.col("step_days"))))[0]
+    spacing = F.concat(F.lit("spacing|"), class_of_step(F.col("step_days")))
     described = F.concat(
         F.array_repeat(spacing, F.when(F.col("step_days").isNull(), 0).otherwise(_SPACING_WEIGHT)),
         F.array_distinct(F.regexp_extract_all(F.coalesce("title", F.lit("")), F.lit(r"\p{L}+"), 0)),
-        traits(units=F.col("units"), adjustment=F.col("seasonal_adjustment"), source=F.col("data_source")),
+        trait_texts([("units",), ("seasonal_adjustment",), ("data_source",)]),
     )
     series = metadata.join(typical_steps(values), "series_id", "left").select(
         "series_id",
@@ -54,11 +52,12 @@ def predict_frequencies(metadata: DataFrame, values: DataFrame) -> Predictions:
 
 def _predict_fold(series: DataFrame, fold: int, labels: list[str]) -> DataFrame:
     """Predict one fold from the ``labels`` that the other folds have; null if they have none."""
-    hashed = HashingTF(inputCol="traits", outputCol="features", numFeatures=_FEATURES).transform(series)
+    hashed = with_features(series, F.col("traits"))
     held_out = hashed.where(F.col("fold") == fold)
     if not labels:
         return held_out.select("series_id", "label", F.lit(None).cast("string").alias("predicted"))
     training = hashed.where((F.col("fold") != fold) & F.col("label").isNotNull())
-    model = NaiveBayes(labelCol="class").fit(training.withColumn("class", F.array_position(F.lit(labels), F.col("label")) - 1))
+    class_no = F.array_position(F.lit(labels), F.col("label")) - 1
+    model = NaiveBayes(labelCol="class_no").fit(training.withColumn("class_no", class_no))
     predicted = F.get(F.lit(labels), F.col("prediction").cast("int"))
     return model.transform(held_out).select("series_id", "label", predicted.alias("predicted"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seriesmill.functions.frequency import frequency_class
 from seriesmill.functions.log import is_about_series, is_error, is_retry, is_success, message_pattern
 from seriesmill.functions.times import moment
-from seriesmill.models.chances import Predictions, predict_chances, traits
+from seriesmill.models.chances import Predictions, predict_chances
 from seriesmill.operators.keyed import stacked
 from seriesmill.operators.timeline import Timeline
 from seriesmill.sources.scratch import materialize
@@ -18,9 +18,12 @@ from seriesmill.sources.scratch import materialize
 # A successful retry logs an UPDATE row moments before its RETRY row, which would give the answer away.
 _BLIND_SPOT = "INTERVAL 1 MINUTE"
 
+# The series' last log row, the error that started the retries, how its earlier retries went, and its frequency.
+TRAITS = (("last_event",), ("last_cause",), ("experience", "record"), ("declared",))
+
 
 def retry_examples(log: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Each retry with whether it ``succeeded`` and the ``traits`` of its series' log up to a minute before it."""
+    """Each retry with whether it ``succeeded`` and the ``TRAITS`` of its series' log up to a minute before it."""
     rows = log.where(is_about_series())
     history = rows.select(
         "series_id",
@@ -44,16 +47,21 @@ def retry_examples(log: DataFrame, metadata: DataFrame) -> DataFrame:
         last={"last_event": F.col("event"), "last_cause": F.col("cause")},
         sums={"retries": F.col("retry"), "good_retries": F.col("good_retry")},
     )
-    described = traits(
-        event=F.col("last_event"),
-        cause=F.col("last_cause"),
-        record=(F.expr("least(floor(log2(retries + 1)), 4)"), F.expr("floor(5 * (good_retries + 1) / (retries + 2))")),
-        frequency=frequency_class(F.col("frequency")),
-    )
+    classes = metadata.select("series_id", frequency_class(F.col("frequency")).alias("declared"))
     return (
         known.rows.where("is_example")
-        .join(metadata, "series_id", "left")
-        .select("id", "series_id", "timestamp", "succeeded", described.alias("traits"))
+        .join(classes, "series_id", "left")
+        .selectExpr(
+            "id",
+            "series_id",
+            "timestamp",
+            "succeeded",
+            "last_event",
+            "last_cause",
+            "least(floor(log2(retries + 1)), 4) AS experience",
+            "floor(5 * (good_retries + 1) / (retries + 2)) AS record",
+            "declared",
+        )
     )
 
 
@@ -61,4 +69,5 @@ def predict_retry_success(log: DataFrame, metadata: DataFrame, split: datetime)
     """Learn from the retries before ``split`` and give each later one its ``probability`` of success."""
     examples = materialize(retry_examples(log, metadata), "retries")
     is_earlier = F.col("timestamp") < moment(split)
-    return predict_chances(examples.where(is_earlier), examples.where(~is_earlier).drop("timestamp"), "succeeded")
+    later = examples.where(~is_earlier).drop("timestamp")
+    return predict_chances(examples.where(is_earlier), later, "succeeded", TRAITS)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.functions.frequency import frequency_class
 from seriesmill.functions.log import is_recent, is_stored_update, log_day
-from seriesmill.models.chances import Predictions, predict_chances, traits
+from seriesmill.models.chances import Predictions, predict_chances
+from seriesmill.operators.keyed import spread
 from seriesmill.sources.scratch import materialize
 
 TRAINING_DAYS = 28
@@ -23,6 +24,7 @@ RHYTHM_LAGS = {
     "long_monthly": (31, 61),
     "quarterly": (91, 92),
 }
+TRAITS = (("declared", "weekday"), ("weekly", "biweekly"), *[("declared", rhythm) for rhythm in RHYTHM_LAGS])
 
 
 def predict_updates(log: DataFrame, metadata: DataFrame, first: date, last: date) -> Predictions:
@@ -33,24 +35,25 @@ def predict_updates(log: DataFrame, metadata: DataFrame, first: date, last: date
     start = first - timedelta(days=TRAINING_DAYS)
     longest_lag = max(map(max, RHYTHM_LAGS.values()))
     in_reach = is_recent(datetime.combine(start, time()), longest_lag) & (log_day() <= F.lit(last))
+    updates = log.where(is_stored_update() & in_reach)
     # A series' set holds at most the few months of days in reach, however many rows the series has.
-    update_days = log.where(is_stored_update() & in_reach).groupBy("series_id").agg(F.collect_set(log_day()).alias("days"))
+    update_days = updates.groupBy("series_id").agg(F.collect_set(log_day()).alias("days"))
     series = metadata.select("series_id", frequency_class(F.col("frequency")).alias("declared"))
     series = materialize(series.join(update_days, "series_id", "left"), "update-days")
+    series = spread(series, "series_id")
     training = _series_days(series, start, first - timedelta(days=1))
-    return predict_chances(training, _series_days(series, first, last), "updated")
+    return predict_chances(training, _series_days(series, first, last), "updated", TRAITS)
 
 
 def _series_days(series: DataFrame, first: date, last: date) -> DataFrame:
-    def updates(*lags: int) -> Column:
-        return F.expr(" + ".join(f"int(array_contains(days, day - {lag}) IS TRUE)" for lag in lags))
-
-    hits = {rhythm: updates(*lags) for rhythm, lags in RHYTHM_LAGS.items()}
-    declared = F.col("declared")
-    described = traits(
-        weekday=(declared, F.weekday("day")),
-        weeks=(hits["weekly"], hits["biweekly"]),
-        **{rhythm: (declared, count) for rhythm, count in hits.items()},
+    def updates(*lags: int) -> str:
+        return " + ".join(f"int(array_contains(days, day - {lag}) IS TRUE)" for lag in lags)
+
+    return series.withColumn("day", F.explode(F.sequence(F.lit(first), F.lit(last)))).selectExpr(
+        "series_id",
+        "day",
+        f"{updates(0)} = 1 AS updated",
+        "declared",
+        "weekday(day) AS weekday",
+        *[f"{updates(*lags)} AS {rhythm}" for rhythm, lags in RHYTHM_LAGS.items()],
     )
-    days = series.withColumn("day", F.explode(F.sequence(F.lit(first), F.lit(last))))
-    return days.select("series_id", "day", (updates(0) == 1).alias("updated"), described.alias("traits"))

@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.functions.text import has_text
 from seriesmill.functions.times import moment
 from seriesmill.operators.deliveries import DELIVERY_ORDER, valid_points, winning_points
 from seriesmill.operators.keyed import stacked
@@ -41,22 +40,19 @@ def pending_value_changes(values: DataFrame, payloads: DataFrame) -> DataFrame:
         .when(~F.col("is_published"), "withdrawn")
         .when(~F.col("old_value").eqNullSafe(F.col("new_value")), "revised")
     )
-    return compared.select("series_id", "date", change.alias("change"), "old_value", "new_value").dropna(subset="change")
+    judged = compared.select("series_id", "date", change.alias("change"), "old_value", "new_value")
+    return judged.where("change IS NOT NULL")
 
 
 def metadata_drift(metadata: DataFrame, pages: DataFrame) -> DataFrame:
     """One row per stored field that the series' newest page shows differently. Empty page fields say nothing."""
     shown = with_labels(with_markup(newest_pages(pages).dropna(subset="html")))
     stored = metadata.select("series_id", F.struct(*DESCRIBING_FIELDS).alias("stored"))
-    fields = [
-        F.struct(F.lit(name).alias("field"), F.col("stored")[name].alias("stored_value"), F.col(name).alias("page_value"))
-        for name in DESCRIBING_FIELDS
-    ]
-    page_value = F.col("page_value")
+    fields = ", ".join(f"'{name}', stored.{name}, {name}" for name in DESCRIBING_FIELDS)
     return (
         shown.join(stored, "series_id")
-        .select("series_id", F.inline(F.array(*fields)))
-        .where(has_text(page_value) & ~page_value.eqNullSafe(F.col("stored_value")))
+        .selectExpr("series_id", f"stack({len(DESCRIBING_FIELDS)}, {fields}) AS (field, stored_value, page_value)")
+        .where("page_value != '' AND page_value IS DISTINCT FROM stored_value")
     )
 
 

@@ -1,7 +1,7 @@
 """Walk the category graph, and derive the catalogue and reports on the portal's structure from the walk.
 
-A *walk* has one row per visited page: its ``url``, its ``depth`` and its ``trail``, the links that first led to it.
-Each hop of a trail has the ``fetch_id`` and ``link_no`` of a link, the ``page_url`` holding it, and ``turns_page``.
+A *walk* has one row per visited page: its ``url``, ``depth``, ``parent`` and ``trail``, which spells out the links
+that first led to it, one hop after another. A page's ancestors are the pages whose trails its own begins with.
 """
 
 from __future__ import annotations
@@ -14,6 +14,11 @@ from seriesmill.operators.keyed import lookup, stacked
 from seriesmill.operators.links import LINK_ORDER, category_links
 from seriesmill.operators.ordering import numbered
 from seriesmill.operators.screening import is_usable
+from seriesmill.sources.scratch import materialize
+
+# A hop is a link's fetch id and link number in 24 hexadecimal digits, and a sign for the kind of link.
+_HOP_LENGTH = 25
+_TURNS_PAGE, _ENTERS_CATEGORY = ">", "/"
 
 
 def readable_pages(category_pages: DataFrame) -> DataFrame:
@@ -22,15 +27,19 @@ def readable_pages(category_pages: DataFrame) -> DataFrame:
 
 
 def link_graph(category_pages: DataFrame) -> DataFrame:
-    """One edge per linked pair of readable pages, however often they were fetched; ``hop`` is its first link."""
+    """One edge per linked pair of readable pages, however often they were fetched; its ``hop`` is the first link."""
+    # With its sign bit flipped, a number's hexadecimal digits sort as the number does.
+    hop = F.concat(
+        F.expr("lpad(hex(first.fetch_id ^ shiftleft(1L, 63)), 16, '0') || lpad(hex(first.link_no), 8, '0')"),
+        F.when(F.col("turns_page"), _TURNS_PAGE).otherwise(_ENTERS_CATEGORY),
+    )
     pairs = (
         category_links(category_pages)
         .groupBy("page_url", "url")
         .agg(F.min(F.struct(*LINK_ORDER)).alias("first"), F.bool_or(F.col("kind") == "next").alias("turns_page"))
     )
-    return lookup(pairs, readable_pages(category_pages), ["url"], "inner").selectExpr(
-        "page_url AS source", "url AS target", "struct(first.fetch_id, first.link_no, page_url, turns_page) AS hop"
-    )
+    edges = lookup(pairs, readable_pages(category_pages), ["url"], "inner")
+    return edges.select("page_url", "url", hop).toDF("source", "target", "hop")
 
 
 def walk_categories(category_pages: DataFrame, graph: DataFrame, start_url: str, progress_folder: str) -> DataFrame:
@@ -41,19 +50,17 @@ def walk_categories(category_pages: DataFrame, graph: DataFrame, start_url: str,
 
 def visiting_order(walk: DataFrame) -> DataFrame:
     """Each visited page with its depth, its place in the first-in-first-out order, and the page that queued it."""
-    parent = F.try_element_at("trail", F.lit(-1))["page_url"]
-    return numbered(walk, ["depth", "trail"], "visit_no").select("url", "depth", "visit_no", parent.alias("parent_url"))
+    return numbered(walk, ["depth", "trail"], "visit_no").selectExpr("url", "depth", "visit_no", "parent AS parent_url")
 
 
 def visited_links(walk: DataFrame, links: DataFrame) -> DataFrame:
-    """The series links on visited pages, with their page's ``depth`` and a compact ``turn`` that orders a depth."""
-    pages = walk.selectExpr("url AS page_url", "depth", "flatten(transform(trail, h -> array(h.fetch_id, h.link_no))) turn")
-    return links.join(pages, "page_url")
+    """The series links on visited pages, with their page's ``depth`` and ``trail``."""
+    return links.join(walk.selectExpr("url AS page_url", "depth", "trail"), "page_url")
 
 
 def first_discoveries(walk: DataFrame, links: DataFrame) -> DataFrame:
-    """The catalogue: each series once, as the first link to it that the walk meets, with its number of ``addresses``."""
-    link = F.struct("depth", "turn", *LINK_ORDER, "name", "url", "page_url")
+    """The catalogue: each series as the first link to it that the walk meets, with its number of ``addresses``."""
+    link = F.struct("depth", "trail", *LINK_ORDER, "name", "url", "page_url")
     return (
         visited_links(walk, links)
         .groupBy("series_id")
@@ -65,10 +72,10 @@ def first_discoveries(walk: DataFrame, links: DataFrame) -> DataFrame:
 def progress_by_depth(walk: DataFrame, links: DataFrame) -> DataFrame:
     """Per depth, the pages done and to come, the series links met, and the distinct addresses and ids so far."""
     found = visited_links(walk, links.select(*LINK_ORDER, "page_url", "series_id", "url").distinct())
-    per_url = found.groupBy("series_id", "url", "depth").agg(F.count("*").alias("links"))
+    per_url = materialize(found.groupBy("series_id", "url", "depth").agg(F.count("*").alias("links")), "links")
 
     def first_met(column: str, name: str) -> DataFrame:
-        return per_url.where("links > 0").groupBy(column).agg(F.min("depth").alias("depth")).select("depth", F.lit(1).alias(name))
+        return per_url.groupBy(column).agg(F.min("depth").alias("depth")).select("depth", F.lit(1).alias(name))
 
     parts = stacked(
         walk.select("depth", F.lit(1).alias("pages")),
@@ -93,39 +100,47 @@ def progress_by_depth(walk: DataFrame, links: DataFrame) -> DataFrame:
 
 def listing_roots(walk: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each visited page with the first page of its listing, its page number, and the series first found on it."""
-    hops_back = F.concat(F.reverse("trail.turns_page"), F.lit([False]))
-    way = F.concat("trail.page_url", F.array("url"))
+    turns = F.length(F.regexp_extract(F.reverse("trail"), rf"\A(?:{_TURNS_PAGE}\w+)*+", 0))
+    pages = walk.select(
+        "url",
+        F.left("trail", F.length("trail") - turns).alias("trail"),
+        (turns / _HOP_LENGTH + 1).cast("int").alias("page_no"),
+    )
     found = catalogue.groupBy(F.col("source_category").alias("url")).count()
     return (
-        walk.withColumn("page_no", F.array_position(hops_back, False).cast("int"))
-        .select("url", F.element_at(way, -F.col("page_no")).alias("root_category"), "page_no")
+        pages.join(walk.selectExpr("trail", "url AS root_category"), "trail")
         .join(found, "url", "left")
         .select("url", "root_category", "page_no", F.zeroifnull("count").alias("series_found"))
     )
 
 
 def subtree_totals(walk: DataFrame, links: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Per visited page, the pages and the distinct series at or below it, and how many of those series are stored."""
-    way = walk.select(F.col("url").alias("page_url"), F.concat("trail.page_url", F.array("url")).alias("way"))
-    listed = links.where("series_id != ''").select("page_url", "series_id").distinct()
-    listed = listed.join(metadata.selectExpr("series_id", "true AS stored"), "series_id", "left")
-    series_below = (
-        listed.join(way, "page_url")
-        .select("page_url", "series_id", "stored", F.posexplode("way").alias("depth", "url"))
-        .groupBy("url", "depth", "series_id", "stored")
-        .agg(F.bool_or(F.col("page_url") == F.col("url")).alias("own"))
+    """Per visited page, the pages and the distinct series at or below it, and how many of those series are stored.
+
+    Only a series that stands on several pages must be told apart on its way up, so that it counts once. All others are
+    summed per page first, and what is handed to a page's ancestors is one row.
+    """
+    listed = visited_links(walk, links.where("series_id != ''")).select("series_id", "depth", "trail").distinct()
+    listed = materialize(listed, "listed")
+    places = listed.groupBy("series_id").count()
+    places = places.join(metadata.selectExpr("series_id", "true AS stored"), "series_id", "left")
+    per_page = (
+        lookup(listed, places, ["series_id"])
+        .groupBy("depth", "trail", F.when(F.col("count") > 1, F.col("series_id")).alias("shared_id"))
+        .agg(F.count("*").alias("series"), F.count("stored").alias("stored"))
     )
-    pages_below = way.select(F.posexplode("way").alias("depth", "url"))
-    return (
-        stacked(series_below, pages_below)
-        .groupBy("url", "depth")
-        .agg(
-            F.count_if(F.col("series_id").isNull()).alias("pages"),
-            F.count_if("own").alias("own_series"),
-            F.count("series_id").alias("total_series"),
-            F.count_if("stored").alias("stored_series"),
-        )
+    handed_up = (
+        stacked(per_page, walk.selectExpr("depth", "trail", "1 AS pages"))
+        .withColumn("level", F.explode(F.sequence(F.lit(0), "depth")))
+        .withColumn("own", F.when(F.col("level") == F.col("depth"), F.col("series")))
+        .groupBy(F.left("trail", F.col("level") * _HOP_LENGTH).alias("trail"), "shared_id")
+    )
+    counts = {"pages": "pages", "own_series": "own", "total_series": "series", "stored_series": "stored"}
+    sums = handed_up.agg(*[F.zeroifnull(F.sum(part)).alias(name) for name, part in counts.items()])
+    totals = sums.groupBy("trail").agg(
+        *[F.expr(f"sum(if(shared_id IS NULL, {name}, least({name}, 1))) AS {name}") for name in counts]
     )
+    return walk.join(totals, "trail").select("url", "depth", *counts)
 
 
 def islands(category_pages: DataFrame, graph: DataFrame, walk: DataFrame, links: DataFrame) -> DataFrame:
@@ -135,11 +150,13 @@ def islands(category_pages: DataFrame, graph: DataFrame, walk: DataFrame, links:
     among_missed = graph.join(walk.selectExpr("url AS target"), "target", "left_anti")
     components = connected_components(among_missed).withColumnRenamed("node", "url")
     placed = missed.join(components, "url", "left").select("url", F.coalesce("component", "url").alias("island"))
-    sizes = placed.groupBy("island").agg(F.count("url").alias("island_size"))
+    placed = materialize(placed, "islands")
+    sizes = placed.groupBy("island").agg(F.count("*").alias("island_size"))
 
-    listed = links.where("series_id != ''").selectExpr("page_url AS url", "series_id").distinct()
-    catalogued = listed.join(walk, "url", "left_semi").selectExpr("series_id", "true AS catalogued").distinct()
-    lost = lookup(listed, catalogued, ["series_id"]).where("catalogued IS NULL").groupBy("url").count()
+    # All visited pages count as one place, with a null url.
+    places = links.where("series_id != ''").drop("url").join(placed, F.expr("page_url = url"), "left")
+    places = materialize(places.select("series_id", "url").distinct(), "places")
+    lost = places.join(places.where("url IS NULL").select("series_id"), "series_id", "left_anti").groupBy("url").count()
     return (
         lookup(placed, sizes, ["island"])
         .join(lost, "url", "left")

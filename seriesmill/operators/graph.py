@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.operators.keyed import earliest, lookup
+from seriesmill.session import concurrently
 from seriesmill.sources.scratch import materialize, saved
 
 logger = logging.getLogger(__name__)
@@ -19,30 +20,33 @@ SMALL_GRAPH_LEVELS = 6
 
 
 def breadth_first(start: DataFrame, edges: DataFrame, folder: str) -> DataFrame:
-    """Every ``node`` reachable from the nodes of ``start``, with its ``depth`` and the ``trail`` that found it first.
+    """Every ``node`` reachable from those of ``start``, with the ``depth``, ``trail`` and ``parent`` it is found by.
 
-    ``edges`` has one row per ``source`` and ``target`` with a sortable ``hop``, which orders the edges of a source. A
-    trail is the array of hops from the start, so (depth, trail) is the order in which a first-in-first-out queue would
-    visit the nodes, though no queue is kept. Progress is saved in ``folder``, and a walk finds and continues it.
+    ``edges`` has one row per ``source`` and ``target`` with a ``hop``, a text of fixed length that orders the edges of
+    a source. A trail is the hops from the start in a row, so (depth, trail) is the order in which a first-in-first-out
+    queue would visit the nodes, though no queue is kept. Progress is saved in ``folder``, where a walk takes it up.
     """
-    levels = SMALL_GRAPH_LEVELS if edges.count() <= SMALL_GRAPH_EDGES else 1
-    no_hops = F.array().cast(f"array<{edges.schema['hop'].dataType.simpleString()}>")
-    origin = start.select("node", F.lit(0).alias("depth"), no_hops.alias("trail"))
-    frontier, visited, snapshots = origin, origin, []
+    spark = edges.sparkSession
+    snapshots = [f"{folder}/start"]
+    origin = start.selectExpr("node", "0 AS depth", "'' AS trail", "string(NULL) AS parent", "true AS is_frontier")
+    frontier, edge_count = concurrently(spark, lambda: saved(origin, snapshots[0]), edges.count)
+    levels = SMALL_GRAPH_LEVELS if edge_count <= SMALL_GRAPH_EDGES else 1
     for depth in itertools.count(0, levels):
+        visited = spark.read.schema(origin.schema).parquet(*snapshots)
+        frontier = frontier.where("is_frontier")
+        if frontier.isEmpty():
+            return visited.drop("is_frontier")
+        logger.info("Walking on from depth %d", depth)
         reached = _next_level(frontier, edges, visited)
         if levels > 1:
-            reached = _with_further_levels(reached, edges, visited, range(depth + 1, depth + levels))
-        snapshots.append(f"{folder}/depths-{depth:06d}-{depth + levels:06d}")
-        reached = saved(reached if depth else reached.union(origin), snapshots[-1])
-        visited = edges.sparkSession.read.schema(reached.schema).parquet(*snapshots)
-        frontier = reached.where(F.col("depth") == depth + levels)
-        if frontier.isEmpty():
-            return visited
-        logger.info("Walked to depth %d", depth + levels)
+            reached = _with_further_levels(reached, edges, visited, levels - 1)
+        snapshots.append(f"{folder}/depths-{depth + 1:06d}-{depth + levels:06d}")
+        frontier = saved(reached, snapshots[-1])
 
 
-_ARRIVAL = "target, depth + 1, concat(trail, array(hop))"
+_FIELDS = "node, depth, trail, parent, is_frontier"
+_ARRIVAL = "target, depth + 1, concat(trail, hop), source, true"
+_STAY = "node, depth, trail, parent, false"
 
 
 def _first_arrivals(arrivals: DataFrame) -> DataFrame:
@@ -51,17 +55,16 @@ def _first_arrivals(arrivals: DataFrame) -> DataFrame:
 
 def _next_level(frontier: DataFrame, edges: DataFrame, visited: DataFrame) -> DataFrame:
     """Both sides are written tables, so Spark broadcasts a small frontier, or else splits the edges of a hub."""
-    followed = frontier.join(edges, F.expr("node = source"))
-    arrivals = followed.selectExpr(f"stack(1, {_ARRIVAL}) AS (node, depth, trail)")
+    arrivals = frontier.join(edges, F.expr("node = source")).selectExpr(f"stack(1, {_ARRIVAL}) AS ({_FIELDS})")
     return _first_arrivals(arrivals).join(visited, "node", "left_anti")
 
 
-def _with_further_levels(reached: DataFrame, edges: DataFrame, visited: DataFrame, depths: range) -> DataFrame:
-    """Follow the edges from each of ``depths`` in turn, carrying the nodes so far along: one shuffle per level."""
+def _with_further_levels(reached: DataFrame, edges: DataFrame, visited: DataFrame, levels: int) -> DataFrame:
+    """Follow the frontier's edges again and again, carrying the nodes so far along: one shuffle per level."""
     unspent = edges.join(visited, F.expr("target = node"), "left_anti")
-    for depth in depths:
-        followed = reached.join(unspent, F.expr(f"node = source AND depth = {depth}"), "left")
-        old_and_new = followed.selectExpr(f"stack(2, node, depth, trail, {_ARRIVAL}) AS (node, depth, trail)")
+    for _ in range(levels):
+        followed = reached.join(unspent, F.expr("node = source AND is_frontier"), "left")
+        old_and_new = followed.selectExpr(f"stack(2, {_STAY}, {_ARRIVAL}) AS ({_FIELDS})")
         reached = _first_arrivals(old_and_new.where("node IS NOT NULL"))
     return reached
 

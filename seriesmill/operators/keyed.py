@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesmill.sources.files import input_file_count
+
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``order``. As an aggregate, it shuffles one row per key and task."""
@@ -39,7 +41,7 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Ahead of costly parsing, deal an input of fewer files than cores out by ``key``. Others aren't shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or not 0 < len(rows.inputFiles()) < cores:
+    if rows.isStreaming or not 0 < input_file_count(rows) < cores:
         return rows
     return rows.repartition(cores, key)
 

@@ -56,8 +56,8 @@ def _with_category_link() -> Steps:
         return (at != next_at) & link["href"].contains(CATEGORY_PATH) & ~link["url"].isin(page_url, F.lit(ROOT_URL))
 
     with_pagers = F.when(markup.contains(PAGER.class_part), mark_inside(markup, PAGER)).otherwise(markup)
-    anchors = F.filter(all_elements(with_pagers, ANCHOR), lambda found: found.contains(CATEGORY_PATH) | is_marked(found))
-    described = F.transform(anchors, describe)
+    anchors = all_elements(with_pagers, ANCHOR)
+    described = F.transform(F.filter(anchors, lambda found: found.contains(CATEGORY_PATH) | is_marked(found)), describe)
     yield {"_links": F.transform(described, lambda link: link.withField("url", resolve_url(page_url, link["href"])))}
     turns_page = F.transform(links, lambda link: link["next"] & (link["url"] != page_url))
     yield {"_next_at": F.array_position(turns_page, True) - 1}
@@ -113,5 +113,6 @@ def dangling_links(category_pages: DataFrame) -> DataFrame:
     return (
         linked.join(fetched, "url", "left")
         .where("usable IS NOT TRUE")
-        .select("url", reason.alias("reason"), F.zeroifnull("attempts").alias("attempts"), "referrers", "first_referrer")
+        .select("url", reason.alias("reason"), "attempts", "referrers", "first_referrer")
+        .fillna(0, "attempts")
     )

@@ -21,7 +21,8 @@ def of_downloads(records: DataFrame) -> DataFrame:
     """An UPDATE entry for each download that was stored or has failed. The failures are what a later retry finds."""
     message = F.coalesce(*[F.when(F.col("status") == status, text) for status, text in FAILURE_MESSAGES.items()])
     failed = records.where(F.col("status").isin(*FAILURE_MESSAGES))
-    return stored(records.where("status = 'ok'")).union(failed.select(*entry(F.col("series_id"), UPDATE, ERROR, message)))
+    errors = failed.select(*entry(F.col("series_id"), UPDATE, ERROR, message))
+    return stored(records.where("status = 'ok'")).union(errors)
 
 
 def of_retries(records: DataFrame) -> DataFrame:

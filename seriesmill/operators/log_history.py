@@ -32,19 +32,22 @@ from seriesmill.operators.keyed import stacked
 from seriesmill.operators.refresh import OUTCOMES
 from seriesmill.operators.screening import FETCH_ORDER, fetch_state
 from seriesmill.operators.timeline import Timeline, nearest_match, runs
+from seriesmill.sources.scratch import materialize
 
 LOG_ORDER = ("timestamp", "id")
 
+_SKETCHES_PER_MERGE = 1_000
 _RUN_SUMMARY = r"\Aupdated=(\d{1,9}) skipped=(\d{1,9}) failed=(\d{1,9})\z"
 
 
 def _trailing_weeks(daily: DataFrame, own: Sequence[str], *weekly: Column) -> DataFrame:
-    """Per row of a table by ``day``, its ``own`` columns and the ``weekly`` aggregates of that day and the six before."""
+    """Each ``day`` of a daily table with its ``own`` columns and ``weekly`` aggregates of the seven days up to it."""
     is_own_day = F.col("later") == 0
+    own_values = [F.max(F.when(is_own_day, F.col(name))).alias(name) for name in own]
     return (
         daily.withColumn("later", F.explode(F.sequence(F.lit(0), F.lit(6))))
         .groupBy(F.date_add("day", "later").alias("day"))
-        .agg(F.bool_or(is_own_day).alias("occurs"), *[F.max(F.when(is_own_day, F.col(n))).alias(n) for n in own], *weekly)
+        .agg(F.bool_or(is_own_day).alias("occurs"), *own_values, *weekly)
         .where("occurs")
         .drop("occurs")
     )
@@ -79,7 +82,11 @@ def patterned_errors(log: DataFrame) -> DataFrame:
     return (
         log.where(is_error() & F.col("message").isNotNull())
         .groupBy("message", "series_id")
-        .agg(F.count("*").alias("errors"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+        .agg(
+            F.count("*").alias("errors"),
+            F.min("timestamp").alias("first_seen"),
+            F.max("timestamp").alias("last_seen"),
+        )
         .withColumn("pattern", message_pattern())
     )
 
@@ -188,7 +195,7 @@ def error_rates_by_source(log: DataFrame, metadata: DataFrame) -> DataFrame:
 
 
 def attribute_errors(log: DataFrame, pages: DataFrame, within: timedelta = timedelta(hours=24)) -> DataFrame:
-    """Each error of a series with the last fetch of its page before it, and that fetch's ``page_state``, or ``none``."""
+    """Each error of a series with the last fetch of its page before it and its ``page_state``, or ``none``."""
     errors = log.where(is_error() & is_about_series()).select("id", "series_id", "timestamp")
     fetches = pages.select("series_id", *FETCH_ORDER, fetch_state().alias("state")).distinct()
     return nearest_match(errors, fetches, ["series_id"], LOG_ORDER, FETCH_ORDER, within).select(
@@ -212,16 +219,24 @@ def estimate_updated_series(log: DataFrame) -> DataFrame:
 
 
 def estimate_frequent_errors(log: DataFrame, share: float = 0.01) -> DataFrame:
-    """All messages that make up ``share`` of the errors, and none below half of it, from a sketch of bounded size.
+    """All messages that make up ``share`` of the errors, and none below half of it, from sketches of bounded size.
 
-    A frequent-items sketch of n counters is off by at most 3.5/n of the total. With n = 20/share that is less than a
-    quarter of the share, so cutting at three quarters of it keeps both promises.
+    A frequent-items sketch of n counters is off by at most 3.5/n of its rows. With n = 40/share that is far less than a
+    quarter of the share, so cutting at three quarters of it keeps both promises. The tasks' sketches are merged in
+    groups, so that no task merges them all; the groups' estimates add up, and so do their bounds.
     """
-    kept, counters = math.ceil(2 / share), math.ceil(20 / share)
-    return (
+    counters = math.ceil(40 / share)
+    sketches = (
         log.where(is_error() & F.col("message").isNotNull())
-        .agg(F.expr(f"approx_top_k(message, {kept}, {counters}) AS top"), F.count("*").alias("total_errors"))
-        .select(F.inline("top").alias("message", "estimated_count"), "total_errors")
+        .groupBy(F.expr(f"spark_partition_id() DIV {_SKETCHES_PER_MERGE}"))
+        .agg(F.expr(f"approx_top_k(message, {counters}, {counters}) AS top"), F.count("*").alias("errors"))
+    )
+    sketches = materialize(sketches.select("top", "errors"), "sketches")
+    return (
+        sketches.select(F.inline("top").alias("message", "estimate"))
+        .groupBy("message")
+        .agg(F.sum("estimate").alias("estimated_count"))
+        .withColumn("total_errors", sketches.agg(F.sum("errors")).scalar())
         .where(F.col("estimated_count") >= 0.75 * share * F.col("total_errors"))
     )
 

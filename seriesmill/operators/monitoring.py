@@ -70,7 +70,7 @@ def integrity_record(issues: list[str], metadata: DataFrame, values: DataFrame)
 
 
 def frequency_counts(metadata: DataFrame) -> DataFrame:
-    """The ``count`` of series per exact frequency text, with its display ``label`` and its ``rank``, commonest first."""
+    """The ``count`` of series per exact frequency text, with its ``label`` and its ``rank``, commonest first."""
     # The window sees one row per spelling of a frequency, of which a portal has a few dozen.
     rank = F.row_number().over(Window.orderBy(F.desc("count"), F.asc_nulls_last("frequency")))
     label = F.coalesce(null_if_empty(F.col("frequency")), F.lit("unknown"))
@@ -139,7 +139,7 @@ def alert_record(log: DataFrame, as_of: datetime, threshold: int = ALERT_THRESHO
 
 
 def retry_budgets(log: DataFrame, as_of: datetime, days: int = 1, retry_limit: int = RETRY_LIMIT) -> DataFrame:
-    """Each series with a recent error: whether it is still ``eligible`` for a retry, and whether it has ``recovered``."""
+    """Each series with a recent error: whether it is ``eligible`` for a retry, and whether it has ``recovered``."""
     last_error, last_success = (F.max(F.when(status, log_position())) for status in (is_error(), is_success()))
     return (
         log.where(is_recent(as_of, days) & is_about_series())
@@ -177,7 +177,9 @@ def _report_summary(metadata: DataFrame, values: DataFrame, log: DataFrame, as_o
     )
 
 
-def report_lines(metadata: DataFrame, values: DataFrame, log: DataFrame, issues: list[str], as_of: datetime) -> DataFrame:
+def report_lines(
+    metadata: DataFrame, values: DataFrame, log: DataFrame, issues: list[str], as_of: datetime
+) -> DataFrame:
     """The daily report as rows of ``REPORT_SCHEMA``. A section with nothing to say has no rows."""
     is_recent_error = is_error() & is_recent(as_of, 1)
     is_update = is_success() & is_about_series()
@@ -188,8 +190,8 @@ def report_lines(metadata: DataFrame, values: DataFrame, log: DataFrame, issues:
     )
     sections = [
         _report_summary(metadata, values, log, as_of),
-        top_lists.selectExpr("list AS section", "rank", "item", "double(count) AS value"),
-        frequency_counts(metadata).selectExpr("'frequencies' section", "rank", "label AS item", "double(count) AS value"),
+        top_lists.selectExpr("list AS section", "rank", "item", "count AS value"),
+        frequency_counts(metadata).selectExpr("'frequencies' AS section", "rank", "label AS item", "count AS value"),
     ]
     if issues:
         listed = log.sparkSession.range(1, numPartitions=1).select(F.posexplode(F.lit(issues)))

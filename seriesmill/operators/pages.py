@@ -11,7 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.functions.frequency import is_frequent
-from seriesmill.functions.markup import Selector, all_elements, first_element, first_sibling, text_of, texts_with_sibling
+from seriesmill.functions.markup import (
+    Selector,
+    all_elements,
+    first_element,
+    first_sibling,
+    text_of,
+    texts_with_sibling,
+)
 from seriesmill.functions.text import first_contained, has_text, null_if_empty
 from seriesmill.operators.keyed import latest, lookup
 from seriesmill.operators.screening import FETCH_ORDER, is_usable, with_markup

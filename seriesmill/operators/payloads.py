@@ -91,10 +91,13 @@ def with_download() -> Steps:
 
 def newest_fetches(pages: DataFrame, payloads: DataFrame, series: DataFrame | None = None) -> DataFrame:
     """The rows of ``series``, one per id, or else all fetched series, with their newest ``html`` and ``payload``."""
-    # Compressed pages look small enough to broadcast long after they aren't, so the joins are kept as merges.
-    page, download = newest_pages(pages).hint("merge"), newest_payloads(payloads).hint("merge")
+    page, download = newest_pages(pages), newest_payloads(payloads)
     if series is None:
         return page.join(download, "series_id", "full")
+    # If the ids are few enough to broadcast, Spark moves the semi-join down to the scan and shuffles no other fetch.
+    # Compressed pages look small enough to broadcast long after they aren't, so the outer joins are kept as merges.
+    ids = series.select("series_id")
+    page, download = (newest.join(ids, "series_id", "left_semi").hint("merge") for newest in (page, download))
     return series.join(page, "series_id", "left").join(download, "series_id", "left")
 
 

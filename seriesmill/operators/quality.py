@@ -6,9 +6,10 @@ The store holds one row per series and date, so the calendar bounds a series: a
 
 from __future__ import annotations
 
+import itertools
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seriesmill.functions import frequency
@@ -16,6 +17,7 @@ from seriesmill.functions.log import is_about_series, is_success
 from seriesmill.functions.text import has_text, is_finite
 from seriesmill.functions.times import moment, strict_time
 from seriesmill.operators.keyed import lookup, stacked
+from seriesmill.sources.scratch import materialize
 
 
 def _along_series() -> WindowSpec:
@@ -125,28 +127,26 @@ def stale_series(values: DataFrame, metadata: DataFrame, as_of: datetime) -> Dat
     )
 
 
+def _fingerprint(seed: int) -> Column:
+    """An aggregate of 128 bits that equal series share, whatever the order of their rows."""
+    return F.struct(*[F.bit_xor(F.xxhash64(F.lit(2 * seed + half), "date", "value")) for half in (0, 1)])
+
+
 def duplicates(values: DataFrame) -> DataFrame:
     """The series whose dates and values equal those of another, with the least id and the size of their group.
 
-    A cheap fingerprint, summed map-side, rules out nearly all series. Those that share one are grouped by their exact
-    contents, so a hash collision can't join two series, and a group of copies is never compared pair by pair.
+    Series are grouped by a fingerprint. A group is then proved by counting, not by comparing pairs: each of its
+    observations must occur once per member. Should a hash collision ever fail that proof, another seed is tried.
     """
-    # Adding zero turns -0.0 into 0.0, which is the same number.
-    numbers = values.withColumn("value", F.col("value") + 0.0)
-    prints = (
-        numbers.groupBy("series_id")
-        .agg(F.bit_xor(F.xxhash64("date", "value")).alias("fingerprint"), F.count("value").alias("figures"))
-        .where("figures > 0")
-    )
-    shared = prints.groupBy("fingerprint").count().where("count > 1")
-    suspects = lookup(prints, shared, ["fingerprint"], "inner").select("series_id")
-    contents = (
-        numbers.join(suspects, "series_id", "left_semi")
-        .groupBy("series_id")
-        .agg(F.sort_array(F.collect_list(F.struct("date", "value"))).alias("content"))
-    )
-    groups = contents.groupBy("content").agg(F.min("series_id").alias("group_id"), F.count("*").alias("group_size"))
-    return lookup(contents, groups.where("group_size > 1"), ["content"], "inner").drop("content")
+    for seed in itertools.count():
+        prints = values.groupBy("series_id").agg(_fingerprint(seed).alias("print"), F.count("value").alias("figures"))
+        prints = prints.where("figures > 0")
+        groups = prints.groupBy("print").agg(F.min("series_id").alias("group_id"), F.count("*").alias("group_size"))
+        members = lookup(prints, groups.where("group_size > 1"), ["print"], "inner")
+        members = materialize(members.select("series_id", "group_id", "group_size"), "duplicates")
+        occurrences = values.join(members, "series_id").groupBy("group_id", "group_size", "date", "value").count()
+        if occurrences.where("count != group_size").isEmpty():
+            return members
 
 
 def outliers(values: DataFrame, factor: float = 20, min_jumps: int = 8) -> DataFrame:

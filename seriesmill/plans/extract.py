@@ -94,7 +94,8 @@ def extract_in_batches(
     finished = set(files.names_in(spark, output))
     pending = [number for number, name in batches.items() if name not in finished]
 
-    rows = inventory(lines.where(F.col("batch_no").isin(pending)), landing.read(SERIES_PAGES), frequent_only)
+    pending_lines = lines.where(f"batch_no IN ({', '.join(map(str, pending)) or 'NULL'})")
+    rows = inventory(pending_lines, landing.read(SERIES_PAGES), frequent_only)
     if len(pending) > BATCHES_PER_JOB:
         rows = materialize(rows.repartitionByRange("batch_no"), "metadata")
     for numbers in batched(pending, BATCHES_PER_JOB):

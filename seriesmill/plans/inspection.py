@@ -43,6 +43,7 @@ def describe_store(store: Store) -> DataFrame:
             )
             for position, (name, kind) in enumerate(rows.dtypes, 1)
         ]
-        return rows.agg(F.array(*columns).alias("columns")).select(F.lit(table.name).alias("table_name"), F.inline("columns"))
+        counted = rows.agg(F.array(*columns).alias("columns"))
+        return counted.select(F.lit(table.name).alias("table_name"), F.inline("columns"))
 
     return stacked(*map(describe, STORE_TABLES))

@@ -130,7 +130,12 @@ def run_monitoring(
 
 
 def nightly_cycle(
-    store: Store, landing: Landing, output: str, as_of: datetime, limit: int | None = None, threshold: int = ALERT_THRESHOLD
+    store: Store,
+    landing: Landing,
+    output: str,
+    as_of: datetime,
+    limit: int | None = None,
+    threshold: int = ALERT_THRESHOLD,
 ) -> DataFrame:
     """Refresh, then monitor the refreshed store, so that tonight's failures are retried at once.
 

@@ -53,7 +53,9 @@ def _download(landing: Landing, series: DataFrame) -> DataFrame:
     return materialize(downloads(landing.read(SERIES_PAGES), landing.read(SERIES_PAYLOADS), series), "downloads")
 
 
-def initial_load(store: Store, landing: Landing, crawl_folder: str, as_of: datetime, start_url: str = ROOT_URL) -> DataFrame:
+def initial_load(
+    store: Store, landing: Landing, crawl_folder: str, as_of: datetime, start_url: str = ROOT_URL
+) -> DataFrame:
     """Crawl the catalogue, create the store, store every series that downloads well, and check the result.
 
     Returns each catalogued series with its download's status and what the store now holds of it. A restart goes on
@@ -66,7 +68,8 @@ def initial_load(store: Store, landing: Landing, crawl_folder: str, as_of: datet
         work_list = listed_ids(read_listed_series(store.spark, catalogue_path(crawl_folder)))
         records = _download(landing, work_list.distinct())
         log = store.new_log_rows(as_of, log_entries.of_downloads(records))
-        return Changes({**_download_changes(records, as_of), UPDATE_LOG: log}, receipt=records.select("series_id", "status"))
+        receipt = records.select("series_id", "status")
+        return Changes({**_download_changes(records, as_of), UPDATE_LOG: log}, receipt=receipt)
 
     statuses = store.run_once("initial-load", UPDATE, as_of, work)
     if issues := integrity_issues(store):
@@ -94,7 +97,8 @@ def daily_refresh(store: Store, landing: Landing, as_of: datetime, limit: int |
         records = materialize(records, "refresh")
         merge = _download_changes(records, as_of)
         merge[SERIES_METADATA] = merge[SERIES_METADATA].unionByName(refresh.confirmed_metadata(records, as_of))
-        merge[UPDATE_LOG] = store.new_log_rows(as_of, log_entries.of_downloads(records), log_entries.run_summary(records))
+        entries = log_entries.of_downloads(records), log_entries.run_summary(records)
+        merge[UPDATE_LOG] = store.new_log_rows(as_of, *entries)
         return Changes(merge, receipt=records.select("rank", "series_id", "priority", "reason", "outcome", "points"))
 
     return store.run_once(f"refresh-of-{limit}" if limit else "refresh", DAILY_UPDATE, as_of, work)

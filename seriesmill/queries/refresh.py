@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from seriesmill.functions.times import moment
 from seriesmill.operators import refresh
 from seriesmill.plans import refresh as jobs
 from seriesmill.queries.standard import AS_OF, FIRST_DAY, LAST_DAY, OVERDUE_DAYS, RUN_LIMIT, working_store
@@ -64,3 +66,12 @@ def refresh_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 def retry_failed_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of downloading again each series that failed in the last day and has retries left."""
     return jobs.retry_failed(working_store(spark, data_dir), Landing(spark, data_dir), AS_OF).retried
+
+
+def refresh_log_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a night writes to the log: a row per stored, failed or retried series, and the run's summary."""
+    store = _refreshed_store(spark, data_dir)
+    jobs.retry_failed(store, Landing(spark, data_dir), AS_OF)
+    at_run_time = F.col("timestamp") == moment(AS_OF)
+    earlier = Store(spark, data_dir).log().where(at_run_time)
+    return store.log().where(at_run_time).join(earlier, "id", "left_anti").drop("id")

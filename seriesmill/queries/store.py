@@ -57,6 +57,11 @@ def append_new_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.append_new_values(working_store(spark, data_dir), _points(spark, data_dir), AS_OF)
 
 
+def rejected_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered points that the store refuses, each with its reason, so that their sender can be told."""
+    return deliveries.invalid_points(_points(spark, data_dir))
+
+
 def latest_observation_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest stored date of every known series: the mark from which new data is needed."""
     store = Store(spark, data_dir)

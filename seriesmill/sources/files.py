@@ -8,7 +8,7 @@ from functools import lru_cache
 from urllib.parse import quote
 
 from pyspark import SparkContext
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Spark's readers pass over names that start like this.
 _HIDDEN = ("_", ".")
@@ -62,6 +62,17 @@ def has_entries(spark: SparkSession, path: str) -> bool:
     return any(not status.getPath().getName().startswith(_HIDDEN) for status in statuses)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The full addresses of the paths that match a glob pattern."""
+    system, located = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(located) or [])
+
+
+def input_file_count(rows: DataFrame) -> int:
+    """``len(rows.inputFiles())`` without copying what may be millions of names into Python one by one."""
+    return len(rows._jdf.inputFiles())
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, located = _locate(spark, folder)
     system.mkdirs(located)
@@ -77,6 +88,11 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    system, located = _locate(spark, folder)
+    system.delete(located, True)
+
+
 def beside(path: str, purpose: str) -> str:
     """A new path next to ``path``, hidden from Spark's readers by its leading underscore."""
     parent, slash, _ = path.rstrip("/").rpartition("/")

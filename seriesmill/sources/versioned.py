@@ -27,6 +27,7 @@ from seriesmill.operators.keyed import latest
 from seriesmill.session import concurrently
 from seriesmill.sources import files
 from seriesmill.sources.schemas import Table
+from seriesmill.sources.scratch import temporary_tables
 
 # This many layers of a similar size are folded into one, which keeps them few and rewrites a row only rarely.
 LAYERS_PER_FOLD = 8
@@ -116,7 +117,8 @@ class VersionedTables:
 
     def apply_once(self, run_id: str, work: Callable[[], Changes]) -> DataFrame | None:
         """Commit what ``work`` returns, all or nothing, unless ``run_id`` is committed already; give its receipt."""
-        commit = self._commit_of(run_id) or self._apply(run_id, work)
+        with temporary_tables(self.spark):
+            commit = self._commit_of(run_id) or self._apply(run_id, work)
         if not commit[_RECEIPT]:
             return None
         return self._scan([f"{commit['attempt']}/{_RECEIPT}"], StructType.fromJson(commit[_RECEIPT]))
@@ -131,6 +133,13 @@ class VersionedTables:
         copy._publish(1, {"attempt": None, "tables": shared, _RECEIPT: None})
         return copy
 
+    def unused_folders(self) -> list[str]:
+        """The table folders of failed attempts and earlier versions. Older readers and branches may still use them."""
+        listed = [Folders(**entry).listed for entry in self._listing(self.version).values()]
+        in_use = {self._path(folder) for folders in listed for folder in folders}
+        written = files.matching(self.spark, f"{self.location}/runs/*/*/*")
+        return [path for path in written if path not in in_use and not path.endswith(f"/{_RECEIPT}")]
+
     def _apply(self, run_id: str, work: Callable[[], Changes]) -> dict:
         version = self.version + 1
         listing = self._listing(version - 1)

@@ -96,7 +96,8 @@ def watch_error_windows(landing: Landing, output: str, threshold: int = ALERT_TH
 def track_retry_counts(landing: Landing, output: str, retry_limit: int = RETRY_LIMIT) -> DataFrame:
     """Keep each series' errors and retries per day, and whether it is ``clear``, ``eligible`` or ``exhausted``."""
     tables = VersionedTables(landing.spark, output)
-    state = F.when(F.col("errors") == 0, "clear").when(F.col("retries") < retry_limit, "eligible").otherwise("exhausted")
+    has_retries_left = F.col("retries") < retry_limit
+    state = F.when(F.col("errors") == 0, "clear").when(has_retries_left, "eligible").otherwise("exhausted")
     counts = (
         landing.stream(UPDATE_LOG)
         .where(is_about_series() & (is_error() | is_retry()))
@@ -133,7 +134,8 @@ def track_series_health(landing: Landing, output: str) -> DataFrame:
         )
         marks = materialize(marks.where("touched"), "marks")
         errors = tables.read(OPEN_ERRORS).union(batch.where(is_error()).select(OPEN_ERRORS.columns))
-        still_open = errors.join(marks, "series_id", "left").where("last_success_row IS NULL OR position > last_success_row")
+        is_open = "last_success_row IS NULL OR position > last_success_row"
+        still_open = errors.join(marks, "series_id", "left").where(is_open)
         counts = still_open.groupBy("series_id").agg(F.count("*").alias("errors_since"))
         health = marks.join(counts, "series_id", "left").fillna(0, "errors_since")
         return Changes(merge={SERIES_HEALTH: health}, replace={OPEN_ERRORS: still_open})

@@ -434,7 +434,7 @@ class PlainStore:
         row = {**download, "last_checked": as_of.isoformat(), "source": "PORTAL"}
         self.metadata[series] = pick(row, "series_id", *LABELS[:-1], "last_checked", "source", "data_source", "notes")
         self.values[series].update((point["date"], point["value"]) for point in download["data"])
-        self.write_log(as_of, series, "UPDATE", "SUCCESS")
+        self.write_log(as_of, series, "UPDATE", "SUCCESS", f"Stored {download['points']} points")
 
     def refresh(self, as_of=NOW, limit=None, until=datetime.max):
         pages, downloads, rows = _newest_html(self.tables, until), self.downloads(until), []
@@ -456,16 +456,19 @@ class PlainStore:
                 self.metadata[series]["last_checked"] = as_of.isoformat()
             result = {"reason": decision["reason"], "outcome": outcome, "points": download["points"]}
             rows.append({"rank": rank, "series_id": series, "priority": priority, **result})
-        self.write_log(as_of, "SYSTEM", "DAILY_UPDATE", "SUCCESS")
+        counts = Counter(row["outcome"] for row in rows)
+        summary = "updated={updated} skipped={skipped} failed={failed}".format_map(counts)
+        self.write_log(as_of, "SYSTEM", "DAILY_UPDATE", "SUCCESS", summary)
         return rows
 
     def retry(self):
         downloads, rows = self.downloads(), []
         for series in [row["series_id"] for row in self.query("retry_candidates") if row["eligible"]]:
-            status = "SUCCESS" if downloads[series]["status"] == "ok" else "ERROR"
-            if status == "SUCCESS":
+            status, message = "ERROR", "No data obtained"
+            if downloads[series]["status"] == "ok":
+                status, message = "SUCCESS", f"Stored {downloads[series]['points']} points on retry"
                 self.store(downloads[series], NOW)
-            self.write_log(NOW, series, "RETRY", status, "No data obtained" if status == "ERROR" else None)
+            self.write_log(NOW, series, "RETRY", status, message)
             rows.append({"series_id": series, "status": status, "points": downloads[series]["points"]})
         return rows
 
@@ -509,6 +512,13 @@ def retry_failed_series(tables):
     return PlainStore(tables).retry()
 
 
+def refresh_log_entries(tables):
+    store = PlainStore(tables)
+    store.refresh()
+    store.retry()
+    return store.log[len(tables["update_log"]) :]
+
+
 def initial_load(tables):
     downloads, rows = PlainStore(tables).downloads(), []
     for series in [row["series_id"] for row in catalogue_crawl(tables) if row["series_id"]]:
