@@ -35,6 +35,7 @@ _OPTIONS = {
     "output": dict(required=True, help="folder for the job's output and progress"),
     "series_list": dict(required=True, help="a CSV list of series, or a series_catalogue.parquet table"),
     "lists": dict(required=True, help="folder with CSV lists of series"),
+    "saved": dict(required=True, help="folder with <series id>.html pages and <series id>.csv downloads"),
     "series_id": dict(required=True, help="the series' exact id"),
     "first": dict(required=True, type=date.fromisoformat, help="the first day to replay"),
     "last": dict(required=True, type=date.fromisoformat, help="the last day to replay"),
@@ -70,6 +71,12 @@ def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)
 
 
+@_job("landing", "saved")
+def land_files(spark: SparkSession, landing: Landing, saved: str) -> None:
+    """Add saved series pages and downloads to the landed tables."""
+    landing.add_files(saved)
+
+
 @_job("landing", "output", "start_url")
 def crawl(spark: SparkSession, landing: Landing, output: str, start_url: str) -> None:
     """Walk the landed category pages and write the catalogue of series."""

@@ -1,7 +1,8 @@
 """Group differently worded error messages by their likely cause, so that a report can rank causes and not texts.
 
-Messages are first reduced to patterns. A pattern that uses the words of a known cause belongs to it. The others are
-clustered by their wording, and each cluster becomes a cause of its own, named after its commonest pattern.
+Messages are first reduced to patterns, which are clustered by their wording. A pattern that uses the words of a known
+cause belongs to it. Any other takes the cause of the commonest such pattern in its cluster. A cluster without one
+becomes a cause of its own, named after its commonest pattern, so new kinds of error show up without a new rule.
 """
 
 from __future__ import annotations
@@ -56,12 +57,12 @@ def _wording_clusters(patterns: DataFrame) -> DataFrame:
 
 
 def _errors_with_cause(log: DataFrame) -> DataFrame:
-    errors = materialize(patterned_errors(log).withColumn("cause", _known_cause(F.col("pattern"))), "errors")
-    unknown = errors.where("cause IS NULL").groupBy("pattern").agg(F.sum("errors").alias("errors"))
-    clustered = _wording_clusters(unknown)
-    names = clustered.groupBy("cluster").agg(F.min_by("pattern", F.struct(-F.col("errors"), "pattern")).alias("name"))
-    named = lookup(clustered, names, ["cluster"]).select("pattern", F.concat(F.lit("other: "), "name").alias("name"))
-    return materialize(lookup(errors, named, ["pattern"]).withColumn("cause", F.coalesce("cause", "name")), "causes")
+    errors = materialize(patterned_errors(log).fillna("", "pattern"), "errors")
+    patterns = errors.groupBy("pattern").agg(F.sum("errors").alias("errors"))
+    clustered = _wording_clusters(materialize(patterns.withColumn("known", _known_cause(F.col("pattern"))), "patterns"))
+    name = F.expr("min_by(coalesce(known, 'other: ' || pattern), struct(known IS NULL, -errors, pattern)) AS name")
+    named = lookup(clustered, clustered.groupBy("cluster").agg(name), ["cluster"])
+    return errors.join(materialize(named.selectExpr("pattern", "coalesce(known, name) AS cause"), "causes"), "pattern")
 
 
 def _ranked(errors: DataFrame, *figures: Column) -> DataFrame:

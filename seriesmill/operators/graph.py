@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 import logging
 
 from pyspark.sql import DataFrame
@@ -17,6 +16,8 @@ logger = logging.getLogger(__name__)
 # On a graph with up to this many edges a job costs more than a level, so a job advances several before it saves.
 SMALL_GRAPH_EDGES = 500_000
 SMALL_GRAPH_LEVELS = 6
+# Edges into visited nodes are dropped now and then, so the long tail of a deep walk runs on a small graph.
+SNAPSHOTS_PER_PRUNING = 8
 
 
 def breadth_first(start: DataFrame, edges: DataFrame, folder: str) -> DataFrame:
@@ -27,21 +28,20 @@ def breadth_first(start: DataFrame, edges: DataFrame, folder: str) -> DataFrame:
     queue would visit the nodes, though no queue is kept. Progress is saved in ``folder``, where a walk takes it up.
     """
     spark = edges.sparkSession
-    snapshots = [f"{folder}/start"]
     origin = start.selectExpr("node", "0 AS depth", "'' AS trail", "string(NULL) AS parent", "true AS is_frontier")
-    frontier, edge_count = concurrently(spark, lambda: saved(origin, snapshots[0]), edges.count)
-    levels = SMALL_GRAPH_LEVELS if edge_count <= SMALL_GRAPH_EDGES else 1
-    for depth in itertools.count(0, levels):
-        visited = spark.read.schema(origin.schema).parquet(*snapshots)
-        frontier = frontier.where("is_frontier")
-        if frontier.isEmpty():
-            return visited.drop("is_frontier")
+    depth, snapshots, pruned = 0, [f"{folder}/start"], 0
+    newest, edge_count = concurrently(spark, lambda: saved(origin, snapshots[0]), edges.count)
+    while not (frontier := newest.where("is_frontier")).isEmpty():
         logger.info("Walking on from depth %d", depth)
-        reached = _next_level(frontier, edges, visited)
-        if levels > 1:
-            reached = _with_further_levels(reached, edges, visited, levels - 1)
+        visited = spark.read.schema(origin.schema).parquet(*snapshots[pruned:])
+        if len(snapshots) - pruned >= SNAPSHOTS_PER_PRUNING:
+            edges = saved(_unspent(edges, visited), f"{folder}/edges-beyond-{depth:06d}")
+            edge_count, pruned = edges.count(), len(snapshots)
+        levels = SMALL_GRAPH_LEVELS if edge_count <= SMALL_GRAPH_EDGES else 1
+        reached = _with_further_levels(_next_level(frontier, edges, visited), _unspent(edges, visited), levels - 1)
         snapshots.append(f"{folder}/depths-{depth + 1:06d}-{depth + levels:06d}")
-        frontier = saved(reached, snapshots[-1])
+        newest, depth = saved(reached, snapshots[-1]), depth + levels
+    return spark.read.schema(origin.schema).parquet(*snapshots).drop("is_frontier")
 
 
 _FIELDS = "node, depth, trail, parent, is_frontier"
@@ -59,9 +59,12 @@ def _next_level(frontier: DataFrame, edges: DataFrame, visited: DataFrame) -> Da
     return _first_arrivals(arrivals).join(visited, "node", "left_anti")
 
 
-def _with_further_levels(reached: DataFrame, edges: DataFrame, visited: DataFrame, levels: int) -> DataFrame:
+def _unspent(edges: DataFrame, visited: DataFrame) -> DataFrame:
+    return edges.join(visited, F.expr("target = node"), "left_anti")
+
+
+def _with_further_levels(reached: DataFrame, unspent: DataFrame, levels: int) -> DataFrame:
     """Follow the frontier's edges again and again, carrying the nodes so far along: one shuffle per level."""
-    unspent = edges.join(visited, F.expr("target = node"), "left_anti")
     for _ in range(levels):
         followed = reached.join(unspent, F.expr("node = source AND is_frontier"), "left")
         old_and_new = followed.selectExpr(f"stack(2, {_STAY}, {_ARRIVAL}) AS ({_FIELDS})")

@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.functions.log import DAILY_UPDATE, ERROR, RETRY, SUCCESS, SYSTEM, UPDATE, entry
 from seriesmill.operators.refresh import OUTCOMES, tally
 
 NO_DATA = "No data obtained"
-FAILURE_MESSAGES = {"no_page": "No usable page landed", "no_data": NO_DATA}
+NO_PAGE = "No usable page landed"
+
+
+def _stored_message() -> Column:
+    return F.format_string("Stored %d points", "points")
 
 
 def stored(series: DataFrame) -> DataFrame:
     """An UPDATE, SUCCESS entry for each row, with its number of ``points``."""
-    return series.select(*entry(F.col("series_id"), UPDATE, SUCCESS, F.format_string("Stored %d points", "points")))
+    return series.select(*entry(F.col("series_id"), UPDATE, SUCCESS, _stored_message()))
 
 
 def of_downloads(records: DataFrame) -> DataFrame:
     """An UPDATE entry for each download that was stored or has failed. The failures are what a later retry finds."""
-    message = F.coalesce(*[F.when(F.col("status") == status, text) for status, text in FAILURE_MESSAGES.items()])
-    failed = records.where(F.col("status").isin(*FAILURE_MESSAGES))
-    errors = failed.select(*entry(F.col("series_id"), UPDATE, ERROR, message))
-    return stored(records.where("status = 'ok'")).union(errors)
+    status = F.col("status")
+    message = F.when(status == "no_page", NO_PAGE).when(status == "no_data", NO_DATA).otherwise(_stored_message())
+    logged = records.where(status.isin("ok", "no_page", "no_data"))
+    return logged.select(*entry(F.col("series_id"), UPDATE, F.when(status == "ok", SUCCESS).otherwise(ERROR), message))
 
 
 def of_retries(records: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ def patterned_errors(log: DataFrame) -> DataFrame:
     Counting comes first, so a message that repeats is rewritten once per series and not once per row.
     """
     return (
-        log.where(is_error() & F.col("message").isNotNull())
+        log.where(is_error())
         .groupBy("message", "series_id")
         .agg(
             F.count("*").alias("errors"),
@@ -94,7 +94,7 @@ def patterned_errors(log: DataFrame) -> DataFrame:
 def error_patterns(log: DataFrame) -> DataFrame:
     """One row per pattern of error message, with its errors, wordings, series and time span."""
     return (
-        patterned_errors(log)
+        patterned_errors(log.where("message IS NOT NULL"))
         .groupBy("pattern")
         .agg(
             F.sum("errors").alias("errors"),
@@ -197,7 +197,7 @@ def error_rates_by_source(log: DataFrame, metadata: DataFrame) -> DataFrame:
 def attribute_errors(log: DataFrame, pages: DataFrame, within: timedelta = timedelta(hours=24)) -> DataFrame:
     """Each error of a series with the last fetch of its page before it and its ``page_state``, or ``none``."""
     errors = log.where(is_error() & is_about_series()).select("id", "series_id", "timestamp")
-    fetches = pages.select("series_id", *FETCH_ORDER, fetch_state().alias("state")).distinct()
+    fetches = materialize(pages.select("series_id", *FETCH_ORDER, fetch_state().alias("state")).distinct(), "fetches")
     return nearest_match(errors, fetches, ["series_id"], LOG_ORDER, FETCH_ORDER, within).select(
         *errors.columns, "match.fetch_id", F.coalesce("match.state", F.lit("none")).alias("page_state")
     )

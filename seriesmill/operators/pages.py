@@ -160,16 +160,14 @@ def inventory(lines: DataFrame, series_pages: DataFrame, frequent_only: bool) ->
 
     A series without a usable page gets empty fields and the default frequency, so the frequency filter keeps it.
     """
-    read = with_units(with_frequency(with_descriptors(with_markup(newest_pages(series_pages).dropna(subset="html")))))
-    defaults = {name: DEFAULT_FREQUENCY if name == "frequency" else "" for name in DESCRIPTION_FIELDS}
-    default_page = F.struct(*[F.lit(text).alias(name) for name, text in defaults.items()])
-    described = lookup(
-        lines.where(has_text(F.col("series_id"))),
-        read.select("series_id", F.struct(*DESCRIPTION_FIELDS).alias("page")),
-        ["series_id"],
-    )
+    lines = lines.where(has_text(F.col("series_id")))
+    listed = newest_pages(series_pages).join(lines.select("series_id").distinct(), "series_id", "left_semi")
+    read = with_units(with_frequency(with_descriptors(with_markup(listed.where("html IS NOT NULL")))))
+    pages = read.select("series_id", F.struct(*DESCRIPTION_FIELDS).alias("page"))
+    defaults = [F.lit(DEFAULT_FREQUENCY if name == "frequency" else "").alias(name) for name in DESCRIPTION_FIELDS]
     described = (
-        described.withColumns({"page": F.coalesce("page", default_page), "source": F.lit(SOURCE_NAME)})
+        lookup(lines, pages, ["series_id"])
+        .withColumns({"page": F.coalesce("page", F.struct(*defaults)), "source": F.lit(SOURCE_NAME)})
         .select(*lines.columns, "source", "page.*")
         .select(*lines.columns, *INVENTORY_FIELDS)
     )

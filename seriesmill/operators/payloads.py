@@ -1,4 +1,4 @@
-"""Parse landed downloads into observations and rejects, and assemble each series' newest page and download."""
+"""Parse landed downloads into observations and rejects."""
 
 from __future__ import annotations
 
@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from seriesmill.functions import payload
 from seriesmill.functions.evaluation import fenced
-from seriesmill.functions.frequency import is_frequent
 from seriesmill.operators.keyed import latest, spread
-from seriesmill.operators.pages import newest_pages, with_labels
-from seriesmill.operators.screening import FETCH_ORDER, with_markup
+from seriesmill.operators.screening import FETCH_ORDER
 from seriesmill.operators.steps import Steps, column_steps
-from seriesmill.sources.schemas import DESCRIPTION_FIELDS, REJECTED_PAYLOADS
+from seriesmill.sources.schemas import REJECTED_PAYLOADS
 
 
 def distinct_fetches(payloads: DataFrame) -> DataFrame:
@@ -58,20 +56,16 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 @column_steps
-def with_download() -> Steps:
-    """Judge and parse each series' download, given its newest ``html``, that page's labels and its newest ``payload``.
+def with_observations() -> Steps:
+    """Parse each ``payload`` within its row, so that nothing is shuffled or grouped.
 
-    Adds ``status`` (``no_page``, ``infrequent``, ``no_data`` or ``ok``), the observations ``data`` of an ``ok``
-    download in line order with their number ``points``, and the download's ``rejects``. All are null in rows that
-    aren't ``wanted``. The arrays stay in the row of the text they come from, so nothing is shuffled or grouped.
+    ``data`` holds the observations in line order and is null if the payload is rejected whole. ``rejects`` holds that
+    or the invalid lines; it is null if there are none, and in a row without a ``fetch_id``.
     """
-    page, status, text, fault, lines, parsed = map(F.col, ("_page", "status", "_text", "_fault", "_lines", "_parsed"))
-    page_fault = F.when(F.col("html").isNull(), "no_page").when(~is_frequent(F.col("frequency")), "infrequent")
-    yield {"_page": F.when(F.col("wanted"), page_fault.otherwise("ok"))}
-    yield {"_text": F.when(page == "ok", payload.csv_text(F.col("payload")))}
+    text, fault, lines, parsed = map(F.col, ("_text", "_fault", "_lines", "_parsed"))
+    yield {"_text": payload.csv_text(F.col("payload"))}
     yield {"_fault": payload.text_fault(text)}
-    yield {"status": F.when((page == "ok") & fault.isNotNull(), "no_data").otherwise(page)}
-    yield {"_lines": F.when(status == "ok", payload.text_lines(text))}
+    yield {"_lines": F.when(fault.isNull(), payload.text_lines(text))}
     yield {"_parsed": F.transform(lines, payload.line_fields)}
     yield {"data": F.filter(parsed, lambda fields, at: (at > 0) & payload.line_fault(lines[at], fields).isNull())}
 
@@ -80,40 +74,7 @@ def with_download() -> Steps:
 
     judged = F.transform(lines, lambda line, at: reject(at, payload.line_fault(line, parsed[at]), line))
     invalid_lines = F.filter(judged, lambda line, at: (at > 0) & line["reason"].isNotNull())
-    whole = reject(F.lit(0), fault, F.lit(None).cast("string"))
-    yield {
-        "points": F.array_size("data").cast("long"),
-        "rejects": F.when(F.array_size("data") < F.array_size(lines) - 1, invalid_lines).when(
-            (status == "no_data") & F.col("fetch_id").isNotNull(), F.array(whole)
-        ),
-    }
-
-
-def newest_fetches(pages: DataFrame, payloads: DataFrame, series: DataFrame | None = None) -> DataFrame:
-    """The rows of ``series``, one per id, or else all fetched series, with their newest ``html`` and ``payload``."""
-    page, download = newest_pages(pages), newest_payloads(payloads)
-    if series is None:
-        return page.join(download, "series_id", "full")
-    # If the ids are few enough to broadcast, Spark moves the semi-join down to the scan and shuffles no other fetch.
-    # Compressed pages look small enough to broadcast long after they aren't, so the outer joins are kept as merges.
-    ids = series.select("series_id")
-    page, download = (newest.join(ids, "series_id", "left_semi").hint("merge") for newest in (page, download))
-    return series.join(page, "series_id", "left").join(download, "series_id", "left")
-
-
-def downloads(pages: DataFrame, payloads: DataFrame, series: DataFrame | None = None) -> DataFrame:
-    """One record per series: its ``with_download`` columns, its payload's ``fetch_id`` and, if ``ok``, its labels."""
-    fetches = newest_fetches(pages, payloads, series).withColumn("wanted", F.lit(True))
-    read = with_download(with_labels(with_markup(fetches)))
-    labels = [F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in DESCRIPTION_FIELDS]
-    return read.select("series_id", "status", *labels, "points", "data", "fetch_id", "rejects")
-
-
-def downloaded_values(records: DataFrame) -> DataFrame:
-    """One observation per series and date of download records; the last line of a repeated date wins."""
-    points = records.select("series_id", F.posexplode("data").alias("at", "point"))
-    return points.groupBy("series_id", "point.date").agg(F.max_by("point.value", "at").alias("value"))
-
-
-def download_rejects(records: DataFrame) -> DataFrame:
-    return records.select("fetch_id", "series_id", F.inline("rejects")).select(REJECTED_PAYLOADS.columns)
+    has_invalid_lines = F.array_size("data") < F.array_size(lines) - 1
+    whole = F.array(reject(F.lit(0), fault, F.lit(None).cast("string")))
+    is_rejected_whole = fault.isNotNull() & F.col("fetch_id").isNotNull()
+    yield {"rejects": F.when(has_invalid_lines, invalid_lines).when(is_rejected_whole, whole)}

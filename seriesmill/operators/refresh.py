@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -12,10 +13,9 @@ from seriesmill.functions.text import has_text
 from seriesmill.functions.times import moment, strict_time
 from seriesmill.operators.catalogue import listed_ids
 from seriesmill.operators.deliveries import as_stored_metadata
+from seriesmill.operators.downloads import Fetches
 from seriesmill.operators.ordering import first_rows
-from seriesmill.operators.pages import newest_pages, with_labels
-from seriesmill.operators.payloads import newest_fetches, with_download
-from seriesmill.operators.screening import with_markup
+from seriesmill.operators.pages import newest_pages
 from seriesmill.sources.schemas import DESCRIPTION_FIELDS, SERIES_METADATA
 
 OUTCOMES = ("updated", "skipped", "failed")
@@ -51,10 +51,10 @@ def needs_update() -> Column:
     return ~F.col("reason").isin("recent", "unchanged")
 
 
-def _with_reason(series: DataFrame, as_of: datetime) -> DataFrame:
+def _with_reason(series: DataFrame, as_of: datetime, read_pages: Callable[[DataFrame, Column], DataFrame]) -> DataFrame:
     """Add ``interval_days``, the ``reason`` for or against a download and, unless that is ``recent``, page labels.
 
-    The rows have their ``stored`` metadata, null for a new series, and their newest ``html``. Stamps are compared as
+    The rows have their ``stored`` metadata, null for a new series, and their newest page. Stamps are compared as
     texts, so any difference is a change, and whatever can't be compared calls for a download.
     """
     checked, stored_stamp, stamp = F.col("_checked"), F.col("stored.last_updated"), F.col("stamp")
@@ -63,7 +63,7 @@ def _with_reason(series: DataFrame, as_of: datetime) -> DataFrame:
         F.when(F.col("stored.series_id").isNull(), "new")
         .when(checked.isNull(), "bad_last_checked")
         .when(is_recent, "recent")
-        .when(F.col("html").isNull(), "page_unavailable")
+        .when(F.expr("has_page IS NOT TRUE"), "page_unavailable")
         .when(stamp.isNull() | ~has_text(stored_stamp), "undetermined")
         .when(stamp != stored_stamp, "changed")
         .otherwise("unchanged")
@@ -74,8 +74,7 @@ def _with_reason(series: DataFrame, as_of: datetime) -> DataFrame:
             "_checked": strict_time(F.col("stored.last_checked")),
         }
     )
-    due = timed.withColumn("html", F.when(~is_recent, F.col("html")))
-    return with_labels(with_markup(due)).withColumn("reason", reason).drop("_checked")
+    return read_pages(timed, ~is_recent).withColumn("reason", reason).drop("_checked")
 
 
 def refresh_plan(metadata: DataFrame, series_list: DataFrame, pages: DataFrame, as_of: datetime) -> DataFrame:
@@ -83,19 +82,20 @@ def refresh_plan(metadata: DataFrame, series_list: DataFrame, pages: DataFrame,
     stored = F.struct("series_id", "frequency", "last_updated", "last_checked")
     known = metadata.select("series_id", stored.alias("stored"))
     known = known.unionByName(listed_ids(series_list).distinct().join(metadata, "series_id", "left_anti"), True)
-    decided = _with_reason(known.join(newest_pages(pages).hint("merge"), "series_id", "left"), as_of)
+    with_page = known.join(newest_pages(pages).hint("merge"), "series_id", "left")
+    decided = _with_reason(with_page, as_of, Fetches.read_pages)
     return decided.select("series_id", "interval_days", "reason", needs_update().alias("needs_update"))
 
 
-def refresh_records(chosen: DataFrame, pages: DataFrame, payloads: DataFrame, as_of: datetime) -> DataFrame:
-    """Everything that a refresh learns about each of the chosen ``candidates``, from one pass over the fetches.
+def refresh_records(metadata: DataFrame, fetches: Fetches, as_of: datetime, limit: int | None = None) -> DataFrame:
+    """Everything that a refresh learns about each of its ``candidates``, from one pass over the fetches.
 
     Besides the ``reason`` and the ``outcome``, a record has the columns of a download record. Only the pages of due
     series and the payloads of changed ones are parsed.
     """
-    status = F.col("status")
-    decided = _with_reason(newest_fetches(pages, payloads, chosen), as_of)
-    read = with_download(decided.withColumn("wanted", needs_update()))
+    chosen, status = candidates(metadata, limit), F.col("status")
+    decided = _with_reason(fetches.newest(chosen, selective=bool(limit)), as_of, fetches.read_pages)
+    read = fetches.with_download(decided, needs_update())
     outcome = F.when(status == "ok", "updated").when(status.isin("no_page", "no_data"), "failed").otherwise("skipped")
     return read.select(
         *chosen.columns,

@@ -7,8 +7,10 @@ commits them together. A run is named by its ``as_of``: repeating it returns the
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +18,9 @@ from pyspark.sql import functions as F
 from seriesmill.functions.log import DAILY_UPDATE, ERROR, RETRY, RETRY_LIMIT, SUCCESS, UPDATE, is_error, is_success
 from seriesmill.operators import log_entries, refresh
 from seriesmill.operators.catalogue import listed_ids
+from seriesmill.operators.downloads import Fetches, download_rejects, downloaded_values, downloads
 from seriesmill.operators.keyed import stacked
 from seriesmill.operators.monitoring import retry_budgets
-from seriesmill.operators.payloads import download_rejects, downloaded_values, downloads
 from seriesmill.plans.catalogue import catalogue_path, crawl_catalogue
 from seriesmill.plans.inspection import integrity_issues
 from seriesmill.portal import ROOT_URL
@@ -31,26 +33,33 @@ from seriesmill.sources.schemas import (
     SERIES_PAYLOADS,
     SERIES_VALUES,
     UPDATE_LOG,
+    Table,
 )
-from seriesmill.sources.scratch import materialize
+from seriesmill.sources.scratch import materialize, temporary_tables
 from seriesmill.sources.store import Store
 from seriesmill.sources.versioned import Changes
 
 logger = logging.getLogger(__name__)
 
+_REFRESH = "refresh"
 _EXHAUSTED = "EXHAUSTED"
 
 
-def _download_changes(records: DataFrame, as_of: datetime) -> dict:
+def _download_changes(records: DataFrame, as_of: datetime, *other_metadata: DataFrame) -> dict[Table, DataFrame]:
+    """Metadata and rejects are a sliver of each file of records, and are rebalanced so as not to leave tiny files."""
     return {
-        SERIES_METADATA: refresh.downloaded_metadata(records, as_of),
+        SERIES_METADATA: stacked(refresh.downloaded_metadata(records, as_of), *other_metadata).hint("rebalance"),
         SERIES_VALUES: downloaded_values(records),
-        REJECTED_PAYLOADS: download_rejects(records),
+        REJECTED_PAYLOADS: download_rejects(records).hint("rebalance"),
     }
 
 
+def landed_fetches(landing: Landing) -> Fetches:
+    return Fetches(landing.read(SERIES_PAGES), landing.read(SERIES_PAYLOADS))
+
+
 def _download(landing: Landing, series: DataFrame) -> DataFrame:
-    return materialize(downloads(landing.read(SERIES_PAGES), landing.read(SERIES_PAYLOADS), series), "downloads")
+    return materialize(downloads(landed_fetches(landing), series), "downloads")
 
 
 def initial_load(
@@ -90,18 +99,20 @@ def daily_refresh(store: Store, landing: Landing, as_of: datetime, limit: int |
     A ``limit`` takes only the most urgent series; zero or None takes all. Returns each candidate's ``rank`` under
     the limit, ``priority``, ``reason``, ``outcome`` and stored ``points``.
     """
+    return _refresh(store, partial(landed_fetches, landing), as_of, limit)
+
+
+def _refresh(store: Store, fetches: Callable[[], Fetches], as_of: datetime, limit: int | None = None) -> DataFrame:
+    """The fetches are opened inside the run, so that missing input is logged like any other failure."""
 
     def work() -> Changes:
-        chosen = refresh.candidates(store.metadata(), limit)
-        records = refresh.refresh_records(chosen, landing.read(SERIES_PAGES), landing.read(SERIES_PAYLOADS), as_of)
-        records = materialize(records, "refresh")
-        merge = _download_changes(records, as_of)
-        merge[SERIES_METADATA] = merge[SERIES_METADATA].unionByName(refresh.confirmed_metadata(records, as_of))
+        records = materialize(refresh.refresh_records(store.metadata(), fetches(), as_of, limit), "refresh")
+        merge = _download_changes(records, as_of, refresh.confirmed_metadata(records, as_of))
         entries = log_entries.of_downloads(records), log_entries.run_summary(records)
         merge[UPDATE_LOG] = store.new_log_rows(as_of, *entries)
         return Changes(merge, receipt=records.select("rank", "series_id", "priority", "reason", "outcome", "points"))
 
-    return store.run_once(f"refresh-of-{limit}" if limit else "refresh", DAILY_UPDATE, as_of, work)
+    return store.run_once(f"{_REFRESH}-of-{limit}" if limit else _REFRESH, DAILY_UPDATE, as_of, work)
 
 
 def catch_up(store: Store, landing: Landing, first: date, last: date, run_time: time = time(12)) -> DataFrame:
@@ -111,12 +122,16 @@ def catch_up(store: Store, landing: Landing, first: date, last: date, run_time:
     """
     if last < first:
         raise ValueError(f"the last date {last} lies before the first, {first}")
-    outcomes = []
-    for offset in range((last - first).days + 1):
-        as_of = datetime.combine(first + timedelta(days=offset), run_time)
-        refreshed = daily_refresh(store, landing.until(as_of), as_of)
-        outcomes.append(refreshed.selectExpr(f"DATE '{as_of.date()}' AS run_date", "* EXCEPT (rank, priority)"))
-        logger.info("The refresh of %s is in the store", as_of.date())
+    run_times = [datetime.combine(first + timedelta(days=day), run_time) for day in range((last - first).days + 1)]
+    unfinished = [as_of for as_of in run_times if not store.has_run(_REFRESH, as_of)]
+    fetches, outcomes = landed_fetches(landing), []
+    with temporary_tables(store.spark):
+        if len(unfinished) > 1:
+            fetches = fetches.parsed_for(unfinished)
+        for as_of in run_times:
+            refreshed = _refresh(store, partial(fetches.until, as_of), as_of)
+            outcomes.append(refreshed.selectExpr(f"DATE '{as_of.date()}' AS run_date", "* EXCEPT (rank, priority)"))
+            logger.info("The refresh of %s is in the store", as_of.date())
     return stacked(*outcomes)
 
 

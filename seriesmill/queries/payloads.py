@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seriesmill.operators import changes, payloads
+from seriesmill.operators.downloads import downloads
+from seriesmill.plans.refresh import landed_fetches
 from seriesmill.sources.landing import Landing
-from seriesmill.sources.schemas import SERIES_PAGES, SERIES_PAYLOADS
+from seriesmill.sources.schemas import SERIES_PAYLOADS
 from seriesmill.sources.scratch import new_folder, written
 from seriesmill.sources.store import Store
 
@@ -34,8 +36,7 @@ def payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' newest page and payload as one record of metadata and observations, ready for the store."""
-    landing = Landing(spark, data_dir)
-    return payloads.downloads(landing.read(SERIES_PAGES), landing.read(SERIES_PAYLOADS)).drop("fetch_id", "rejects")
+    return downloads(landed_fetches(Landing(spark, data_dir))).drop("fetch_id", "rejects")
 
 
 def observation_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,13 @@ WITH windows(days) AS (VALUES (1), (7)), covered AS (
     FROM covered GROUP BY days
 ), messages AS (
     SELECT days, list({message: message, count: errors} ORDER BY errors DESC, message)[:10] AS top
-    FROM (SELECT days, message, count(*) AS errors FROM covered WHERE status = 'ERROR' AND message NOT NULL GROUP BY ALL)
+    FROM (SELECT days, message, count(*) AS errors FROM covered
+          WHERE status = 'ERROR' AND message NOT NULL GROUP BY ALL)
     GROUP BY days
 ), series AS (
     SELECT days, list({series_id: series_id, error_count: errors} ORDER BY errors DESC, series_id)[:10] AS top
-    FROM (SELECT days, series_id, count(*) AS errors FROM covered WHERE status = 'ERROR' AND series_id NOT NULL GROUP BY ALL)
+    FROM (SELECT days, series_id, count(*) AS errors FROM covered
+          WHERE status = 'ERROR' AND series_id NOT NULL GROUP BY ALL)
     GROUP BY days
 )
 SELECT totals.*, coalesce(error_count / nullif(total_logs, 0), 0) AS error_rate,

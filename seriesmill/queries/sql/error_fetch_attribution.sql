@@ -2,7 +2,8 @@
 SELECT id, log.series_id, timestamp, fetch_id,
        CASE WHEN fetch_id IS NULL THEN 'none'
             WHEN html IS NULL THEN 'failed'
-            WHEN contains(html, 'Access Denied') OR contains(html, 'You don''t have permission to access') THEN 'blocked'
+            WHEN contains(html, 'Access Denied')
+              OR contains(html, 'You don''t have permission to access') THEN 'blocked'
             ELSE 'usable' END AS page_state
 FROM update_log AS log
 LEFT JOIN series_pages AS page

@@ -6,7 +6,8 @@ WITH fetches AS (
 )
 SELECT kind, fetch_id, target,
        CASE WHEN html IS NULL THEN 'failed'
-            WHEN contains(html, 'Access Denied') OR contains(html, 'You don''t have permission to access') THEN 'blocked'
+            WHEN contains(html, 'Access Denied')
+              OR contains(html, 'You don''t have permission to access') THEN 'blocked'
             ELSE 'usable' END AS state,
        row_number() OVER (PARTITION BY kind, target ORDER BY fetched_at DESC, fetch_id DESC) = 1 AS is_newest
 FROM fetches

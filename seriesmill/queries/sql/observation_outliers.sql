@@ -1,6 +1,7 @@
 -- The values that jump by more than twenty times their series' median jump.
 WITH jumps AS (
-    SELECT *, lag(value) OVER (PARTITION BY series_id ORDER BY date) AS previous_value, abs(value - previous_value) AS jump
+    SELECT *, lag(value) OVER (PARTITION BY series_id ORDER BY date) AS previous_value,
+           abs(value - previous_value) AS jump
     FROM series_values
     WHERE isfinite(value)
     QUALIFY previous_value NOT NULL

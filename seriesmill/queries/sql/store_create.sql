@@ -13,6 +13,7 @@ WITH filled AS (
         ON COLUMNS(* EXCLUDE row_count) INTO NAME column_name VALUE filled)
 )
 SELECT table_name, column_name, ordinal_position::INTEGER AS position,
-       CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(data_type) END AS data_type,
+       CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+            ELSE lower(data_type) END AS data_type,
        row_count, row_count - filled AS null_count
 FROM filled JOIN information_schema.columns USING (table_name, column_name)

@@ -15,4 +15,5 @@ SELECT delivery_id, series_id,
        (SELECT count(*) FROM stored WHERE stored.series_id = nullif(deliveries.series_id, '')) AS values_after
 FROM (SELECT DISTINCT delivery_id, series_id FROM incoming_series) AS deliveries
 LEFT JOIN (SELECT delivery_id, count(DISTINCT point_no) AS valid FROM points GROUP BY 1) USING (delivery_id)
-LEFT JOIN (SELECT delivery_id, count(DISTINCT point_no) AS delivered FROM incoming_points GROUP BY 1) USING (delivery_id)
+LEFT JOIN (SELECT delivery_id, count(DISTINCT point_no) AS delivered FROM incoming_points GROUP BY 1)
+    USING (delivery_id)

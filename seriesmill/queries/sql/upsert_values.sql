@@ -7,7 +7,8 @@ WITH points AS (
       AND (value IS NULL OR isfinite(value))
 ), winners AS (
     SELECT series_id, date, value FROM points
-    QUALIFY row_number() OVER (PARTITION BY series_id, date ORDER BY fetched_at DESC, delivery_id DESC, point_no DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY series_id, date
+                               ORDER BY fetched_at DESC, delivery_id DESC, point_no DESC) = 1
 )
 SELECT * FROM winners
 UNION ALL

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -31,5 +32,5 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     All of them have ended before the first failure is raised.
     """
     with ThreadPoolExecutor() as pool:
-        jobs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        jobs = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [job.result() for job in jobs]

@@ -1,16 +1,13 @@
-"""Read landed Parquet tables, in batch or as a stream, always with their declared schema."""
+"""The landed Parquet tables, read in batch or as a stream and always with their declared schema."""
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, replace
-from datetime import datetime
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from seriesmill.functions.times import moment
-from seriesmill.sources.schemas import Table
+from seriesmill.sources.schemas import SERIES_PAGES, SERIES_PAYLOADS, Table
 
 
 @dataclass(frozen=True)
@@ -23,15 +20,9 @@ class Landing:
     spark: SparkSession
     folder: str
     files_per_batch: int | None = None
-    fetched_by: datetime | None = None
-
-    def until(self, time: datetime) -> Landing:
-        """The landed fetches as a batch job at ``time`` would have found them."""
-        return replace(self, fetched_by=time)
 
     def read(self, table: Table) -> DataFrame:
-        rows = self.spark.read.schema(table.ddl).parquet(table.path_in(self.folder))
-        return rows.where(F.col("fetched_at") <= moment(self.fetched_by)) if self.fetched_by else rows
+        return self.spark.read.schema(table.ddl).parquet(table.path_in(self.folder))
 
     def stream(self, table: Table) -> DataFrame:
         reader = self.spark.readStream.schema(table.ddl)
@@ -40,3 +31,19 @@ class Landing:
         # A file stream refuses the path of a single file but takes a pattern, which matches a folder just as well.
         literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.folder)
         return reader.parquet(f"{literal_folder}/{{{table.file_name}}}")
+
+    def add_files(self, saved: str) -> None:
+        """Land a folder of saved pages, ``<series id>.html``, and downloads, ``<series id>.csv``.
+
+        A file's modification time is its fetch time. Its fetch id follows from its path and that time, so landing it
+        again only adds a repeated row, which changes no result.
+        """
+        for table, ending in ((SERIES_PAGES, ".html"), (SERIES_PAYLOADS, ".csv")):
+            texts = self.spark.read.text(saved, wholetext=True, pathGlobFilter=f"*{ending}")
+            fetches = texts.selectExpr(
+                "xxhash64(_metadata.file_path, _metadata.file_modification_time)",
+                f"url_decode(replace(left(_metadata.file_name, len(_metadata.file_name) - {len(ending)}), '+', '%2B'))",
+                "CAST(_metadata.file_modification_time AS timestamp_ntz)",
+                "value",
+            )
+            fetches.toDF(*table.columns).hint("rebalance").write.mode("append").parquet(table.path_in(self.folder))

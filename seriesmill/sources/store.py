@@ -66,9 +66,12 @@ class Store(VersionedTables):
         new_id = F.monotonically_increasing_id() + (self._last_log_id() + 1)
         return reduce(DataFrame.unionByName, entries).withColumns({"id": new_id, "timestamp": moment(as_of)})
 
+    def has_run(self, job: str, as_of: datetime) -> bool:
+        return self.has_applied(_run_id(job, as_of))
+
     def run_once(self, job: str, action: str, as_of: datetime, work: Callable[[], Changes]) -> DataFrame | None:
         """``apply_once`` for the job's run at ``as_of``. A failure is logged as a SYSTEM row before it is raised."""
-        run_id = f"{job}-{as_of.isoformat().replace(':', '')}"
+        run_id = _run_id(job, as_of)
         try:
             return self.apply_once(run_id, work)
         except Exception as failure:
@@ -92,3 +95,7 @@ class Store(VersionedTables):
             if last is not None:
                 return last
         return 0
+
+
+def _run_id(job: str, as_of: datetime) -> str:
+    return f"{job}-{as_of.isoformat().replace(':', '')}"

@@ -31,6 +31,8 @@ from seriesmill.sources.scratch import temporary_tables
 
 # This many layers of a similar size are folded into one, which keeps them few and rewrites a row only rarely.
 LAYERS_PER_FOLD = 8
+# Up to this many changed keys are broadcast, so that the base is read without a shuffle.
+BROADCAST_KEYS = 1_000_000
 
 _VERSION = "_version"
 _RECEIPT = "receipt"
@@ -96,7 +98,9 @@ class VersionedTables:
             return settled
         changed = self._scan_layers(table, folders.layers)
         if table.key:
-            settled = settled.join(changed, list(table.key), "left_anti")
+            # Sorted keys compress so well that file sizes say little, so the rows are counted.
+            strategy = "broadcast" if changed.count() <= BROADCAST_KEYS else "merge"
+            settled = settled.join(changed.select(*table.key).hint(strategy), list(table.key), "left_anti")
             if len(folders.layers) > 1:
                 changed = latest(changed, table.key, [_VERSION])
         return settled.select(table.columns).union(changed.select(table.columns))

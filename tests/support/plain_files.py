@@ -74,7 +74,8 @@ def parse_payload(payload: str | None) -> tuple[list[dict], list[dict]]:
 def list_records(content: str | None) -> list[dict]:
     """The records of a saved list that have an id."""
     try:
-        header, *records = [row for row in csv.reader(io.StringIO(content or "", newline=""), strict=True) if row] or [[]]
+        reader = csv.reader(io.StringIO(content or "", newline=""), strict=True)
+        header, *records = [row for row in reader if row] or [[]]
     except csv.Error:
         return []
     id_titles = [title for title in header if title == "series_id"] or [t for t in header if "id" in t.lower()]

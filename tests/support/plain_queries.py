@@ -78,7 +78,8 @@ def dangling_links(tables):
         states = [page.state(row["html"]) for row in _fetches(tables["category_pages"]) if row["url"] == url]
         reason = "never_landed" if not states else "blocked" if "blocked" in states else "failed"
         if "usable" not in states:
-            rows.append(dict(url=url, reason=reason, attempts=len(states), referrers=len(pages), first_referrer=min(pages)))
+            linked = {"referrers": len(pages), "first_referrer": min(pages)}
+            rows.append({"url": url, "reason": reason, "attempts": len(states), **linked})
     return rows
 
 
@@ -96,8 +97,8 @@ def category_traversal(tables, start=ROOT):
 
 
 def _met_links(tables, start=ROOT) -> list[dict]:
-    links = _by_page(series_links(tables))
-    return [{**link, "depth": visit["depth"]} for visit in category_traversal(tables, start) for link in links[visit["url"]]]
+    links, visits = _by_page(series_links(tables)), category_traversal(tables, start)
+    return [{**link, "depth": visit["depth"]} for visit in visits for link in links[visit["url"]]]
 
 
 def catalogue_crawl(tables, start=ROOT):
@@ -172,7 +173,10 @@ def unreachable_pages(tables):
             island.update(dict.fromkeys(joined, joined))
     links, found = _by_page(series_links(tables)), {row["series_id"] for row in catalogue_crawl(tables)} | {""}
     lost = {url: len({link["series_id"] for link in links[url]} - found) for url in missed}
-    return [dict(url=url, island=min(island[url]), island_size=len(island[url]), lost_series=lost[url]) for url in missed]
+    return [
+        {"url": url, "island": min(pages), "island_size": len(pages), "lost_series": lost[url]}
+        for url, pages in island.items()
+    ]
 
 
 def catalogue_changes(tables):
@@ -224,7 +228,7 @@ def catalogue_snapshot_merge(tables):
 
 
 def _per_page(tables, read) -> list[dict]:
-    return [{**pick(fetch, "fetch_id", "series_id"), **read(fetch["html"])} for fetch in _usable(tables["series_pages"])]
+    return [{**pick(row, "fetch_id", "series_id"), **read(row["html"])} for row in _usable(tables["series_pages"])]
 
 
 def page_frequency(tables):
@@ -258,7 +262,8 @@ def _inventory(series: str, pages: dict[str, str]) -> dict:
 def metadata_extract_in_batches(tables, batch_size=10000):
     pages, lines = _newest_html(tables), sorted(tables["series_catalogue"], key=lambda line: line["line_no"])
     return [
-        dict(position=at + 1, batch_no=at // batch_size, line_no=line["line_no"], **_inventory(line["series_id"], pages))
+        {"position": at + 1, "batch_no": at // batch_size, "line_no": line["line_no"]}
+        | _inventory(line["series_id"], pages)
         for at, line in enumerate(lines)
         if line["series_id"]
     ]
@@ -344,7 +349,8 @@ def series_downloads(tables, until=datetime.max):
     rows = []
     for series in _newest(tables["series_pages"], until).keys() | payloads.keys():
         labels, data = page.labels(pages.get(series, "")), _accepted_data(payloads.get(series))
-        checks = {"no_page": series not in pages, "infrequent": not _frequent(labels["frequency"]), "no_data": data is None}
+        is_rare = not _frequent(labels["frequency"])
+        checks = {"no_page": series not in pages, "infrequent": is_rare, "no_data": data is None}
         status = first((status for status, applies in checks.items() if applies), "ok")
         fields = {**labels, "points": len(data), "data": data} if status == "ok" else {}
         rows.append({"series_id": series, "status": status, **pick(fields, *LABELS, "points", "data")})
@@ -360,7 +366,8 @@ def observation_changes(tables):
         for day in old.keys() | new.keys():
             change = "added" if day not in old else "withdrawn" if day not in new else "revised"
             if change != "revised" or old[day] != new[day]:
-                rows.append(dict(series_id=series, date=day, change=change, old_value=old.get(day), new_value=new.get(day)))
+                values = {"old_value": old.get(day), "new_value": new.get(day)}
+                rows.append({"series_id": series, "date": day, "change": change, **values})
     return rows
 
 

@@ -35,4 +35,4 @@ def series_page(frequency: str = "Daily", stamp: str | None = "new stamp", title
 
 
 def stored_series(series_id: str, frequency: str | None = "Daily", checked: str | None = "2024-01-01", **rest) -> dict:
-    return {"series_id": series_id, "frequency": frequency, "last_checked": checked, "last_updated": "old stamp", **rest}
+    return dict(series_id=series_id, frequency=frequency, last_checked=checked, last_updated="old stamp", **rest)

@@ -56,7 +56,7 @@ _NULLABLE = {
     "update_log": ["series_id", "message"],
 }
 _MAY_REPEAT = ("category_pages", "series_pages", "series_payloads", "incoming_series", "incoming_points")
-_MAY_BE_HOT = ("series_pages", "series_payloads", "series_catalogue", "incoming_series", "incoming_points", "update_log")
+_MAY_BE_HOT = (*_MAY_REPEAT[1:], "series_catalogue", "update_log")
 
 
 def ago(**distance: float) -> datetime:

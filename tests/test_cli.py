@@ -13,7 +13,7 @@ from tests.support.tables import read_tables
 @pytest.fixture
 def run(spark, tiny_dir, tmp_path):
     def command(line: str) -> int:
-        return main(line.format(data=tiny_dir, tmp=tmp_path).split())
+        return main(line.format(data=tiny_dir, list=f"{tiny_dir}/series_catalogue.parquet", tmp=tmp_path).split())
 
     return command
 
@@ -43,12 +43,12 @@ def test_an_imported_store_takes_deliveries_and_streams(run, tmp_path):
     assert run("stream-payloads @{tmp}/settings --landing {data}") == 0
     assert run("stream-pages @{tmp}/settings --landing {data} --output {tmp}/live") == 0
     assert run("stream-log --landing {data} --output {tmp}/live") == 0
-    assert run("stream-discovery --landing {data} --series-list {data}/series_catalogue.parquet --output {tmp}/live") == 0
+    assert run("stream-discovery --landing {data} --series-list {list} --output {tmp}/live") == 0
     assert run("monitor-store @{tmp}/settings --landing {data} --output {tmp}/monitor") == 0
     assert run("query --name stale_series --data-dir {tmp}/store --output {tmp}/stale") == 0
 
 
 def test_failures_set_the_exit_code(run):
     assert run("monitor-store --store {tmp}/absent --landing {data} --output {tmp}/monitor --stages check") == 1
-    assert run("extract-metadata --landing {data} --series-list {data}/series_catalogue.parquet --output {tmp}/x --skip 999") == 1
+    assert run("extract-metadata --landing {data} --series-list {list} --output {tmp}/x --skip 999") == 1
     assert run("query --name unknown --data-dir {data} --output {tmp}/x") == 1

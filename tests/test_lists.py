@@ -34,7 +34,13 @@ def test_random_lists_read_as_with_a_csv_parser(spark):
 
 
 def test_a_folder_of_lists_is_read_and_its_bad_files_are_quarantined(spark, tmp_path):
-    contents = {"a.csv": "﻿name,ID\r\nOne,A\r\n", "b.csv": "code\nB\n", "c.csv": 'id\n"C', "d.csv": "\n", "e.txt": "id\nE"}
+    contents = {
+        "a.csv": "\N{ZERO WIDTH NO-BREAK SPACE}name,ID\r\nOne,A\r\n",
+        "b.csv": "code\nB\n",
+        "c.csv": 'id\n"C',
+        "d.csv": "\n",
+        "e.txt": "id\nE",
+    }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content.encode())
     records = read_lists(read_list_files(spark, str(tmp_path)), str(tmp_path / "out"))

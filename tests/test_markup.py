@@ -19,7 +19,8 @@ TEXTS = [
     *["Frequency:", "Units:", "Updated:", "Source:", "Last Updated:", "LAST UPDATED", "Seasonal Adjustment:", "units"],
     *["Daily", "Weekly", "Biweekly", "Semiannual", "Annual", "Frequency: Quarterly and more than thirty characters"],
     *["Percent", "Index", "Not Seasonally Adjusted", "Seasonally Adjusted", "Next", "Next", "Next", " ", "\n\t", "Žeř"],
-    *["a &amp; b", "&amp;lt;", "&lt;div&gt;", "&nbsp;", "&eacute;&#x41;&#66;", "1 < 2", "x <> y", "a > b", "R & D", "$1"],
+    *["a &amp; b", "&amp;lt;", "&lt;div&gt;", "&nbsp;", "&eacute;&#x41;&#66;"],
+    *["1 < 2", "x <> y", "a > b", "R & D", "$1"],
 ]
 CLASSES = [
     *['class="series-title"', "class='wide series-title'", "CLASS=series-title", 'class="series-title-bar"'],
@@ -28,7 +29,7 @@ CLASSES = [
     *['title="a > b"', "title='<a href=\"/series/FAKE\">'", 'title="class=series-title"', 'title="<!--"'],
 ]
 HREFS = [
-    *['href="/series/A"', "href='/series/B?x=1&amp;y=2#z'", "HREF=/series/C/", 'href="https://mirror.example/series/D"'],
+    *['href="/series/A"', "href='/series/B?x=1&amp;y=2#z'", "HREF=/series/C/", 'href="https://b.example/series/D"'],
     *['href="/categories/1"', 'href="/categories/2"', 'href="/categories/"', 'href="?page=2"', 'href="../series/E"'],
     *['data-href="/series/NO"', 'href="/SERIES/NO"', 'href="&#47;series&#47;F"', 'href="//other.example/categories/3"'],
 ]
@@ -48,7 +49,8 @@ def random_nodes(dice: random.Random, depth: int, in_anchor: bool = False) -> st
             nodes.append(dice.choice(EXTRAS))
         else:
             tag = dice.choice(["div", "div", "span", "span", "span", "h1", "ul", "b", "b" if in_anchor else "a"])
-            attributes = dice.sample(CLASSES, dice.randint(0, 2)) + dice.sample(HREFS, dice.randint(1, 2) * (tag == "a"))
+            attributes = dice.sample(CLASSES, dice.randint(0, 2))
+            attributes += dice.sample(HREFS, dice.randint(1, 2) * (tag == "a"))
             if tag == "ul" and dice.random() < 0.7:
                 attributes = ['class="pagination"']
             dice.shuffle(attributes)
@@ -72,7 +74,7 @@ def random_pages(tmp_path_factory):
 
 @pytest.mark.parametrize(
     "name",
-    ["series_links", "category_links", "page_frequency", "page_units", "page_descriptors", "page_labels", "upstream_stamps"],
+    "series_links category_links page_frequency page_units page_descriptors page_labels upstream_stamps".split(),
 )
 def test_random_pages_read_like_their_element_trees(spark, random_pages, name):
     folder, tables = random_pages

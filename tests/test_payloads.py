@@ -8,9 +8,11 @@ from datetime import date
 import pytest
 
 from seriesmill.operators import payloads
+from seriesmill.operators.downloads import download_rejects, downloads
+from seriesmill.plans.refresh import landed_fetches
 from seriesmill.queries import all_queries
 from seriesmill.sources.landing import Landing
-from seriesmill.sources.schemas import SERIES_PAGES, SERIES_PAYLOADS
+from seriesmill.sources.schemas import SERIES_PAYLOADS
 from tests.support import plain_queries
 from tests.support.portal import series_page
 from tests.support.tables import NOW, assert_same_rows, frame, tuples_of, write_tables
@@ -58,8 +60,10 @@ def test_wrappers_and_whole_rejects(spark, text, expected):
 def random_downloads(tmp_path_factory):
     dice = random.Random(5)
     pieces = ["\n2020-01-01,", "\r\n2020-02-30,", '\n"2021-12-31" , ', "\n2019-06-01", "1", "2.5", "e3", "-", "NA"] * 4
-    pieces += [",", '"', " ", "\t", "\r", "\n", "<html>", "<pre", ">", "</pre>", "<body>", "</body>", "&lt;", "&amp;quot;"]
-    texts = [dice.choice(["a,b", "a,b", ""]) + "".join(dice.choices(pieces, k=dice.randint(0, 30))) for _ in range(2000)]
+    pieces += [",", '"', " ", "\t", "\r", "\n"]
+    pieces += ["<html>", "<pre", ">", "</pre>", "<body>", "</body>", "&lt;", "&amp;quot;"]
+    headers = dice.choices(["a,b", "a,b", ""], k=2000)
+    texts = [header + "".join(dice.choices(pieces, k=dice.randint(0, 30))) for header in headers]
     fetches = [{"fetch_id": number, "series_id": f"S{number}", "fetched_at": NOW} for number in range(len(texts))]
     tables = {
         "series_payloads": [{**fetch, "payload": text} for fetch, text in zip(fetches, texts)],
@@ -76,6 +80,16 @@ def test_random_downloads_parse_as_they_do_line_by_line(spark, random_downloads,
 
 def test_download_records_carry_the_same_rejects(spark, random_downloads):
     folder, tables = random_downloads
-    landing = Landing(spark, folder)
-    records = payloads.downloads(landing.read(SERIES_PAGES), landing.read(SERIES_PAYLOADS))
-    assert_same_rows(payloads.download_rejects(records), plain_queries.payload_rejects(tables))
+    records = downloads(landed_fetches(Landing(spark, folder)))
+    assert_same_rows(download_rejects(records), plain_queries.payload_rejects(tables))
+
+
+def test_saved_files_can_be_landed_more_than_once(spark, tmp_path):
+    (tmp_path / "A+B é.html").write_text(series_page(), encoding="utf-8")
+    (tmp_path / "A+B é.csv").write_text("DATE,V\n2020-01-01,1\n2020-01-02,2\n", encoding="utf-8")
+    landing = Landing(spark, str(tmp_path / "landing"))
+    for _ in range(2):
+        landing.add_files(str(tmp_path))
+    assert all_queries()["payload_observations"](spark, landing.folder).count() == 2
+    records = all_queries()["series_downloads"](spark, landing.folder)
+    assert tuples_of(records, "series_id", "status", "points") == [("A+B é", "ok", 2)]

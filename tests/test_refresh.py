@@ -61,7 +61,7 @@ def test_a_series_is_due_after_whole_days_by_its_frequency(spark):
         for reason, checked in {"page_unavailable": ago(days=days), "recent": ago(days=days, microseconds=-1)}.items():
             metadata.append(stored_series(f"{frequency} {reason}", frequency, checked.isoformat()))
             expected.append((f"{frequency} {reason}", days, reason))
-    for text in ("2024", "2024-02-30", "2024-01-30T24:00:00", "2024-01-30T03:00", "2024-01-30\n", "2024-01-30T03:00:00Z"):
+    for text in ("2024", "2024-02-30", *[f"2024-01-30{end}" for end in ("T24:00:00", "T03:00", "\n", "T03:00:00Z")]):
         metadata.append(stored_series(text, checked=text))
         expected.append((text, 1, "bad_last_checked"))
     listed = frame(spark, SERIES_CATALOGUE, [(1, "NEW"), (2, "NEW"), (3, ""), (4, "Daily recent")])
@@ -117,7 +117,7 @@ def test_a_run_that_fails_logs_a_system_error(spark, store, tmp_path):
 
 def test_a_stopped_catch_up_resumes_at_the_first_unfinished_day(store, landing):
     days = date(2024, 1, 28), date(2024, 1, 30)
-    with stop_at_call(refresh, "daily_refresh", 3), pytest.raises(Stopped):
+    with stop_at_call(Store, "run_once", 3), pytest.raises(Stopped):
         refresh.catch_up(store, landing, *days)
     outcomes = refresh.catch_up(store, landing, *days).where("series_id = 'CHANGED'")
     assert [row[1:] for row in tuples_of(outcomes, "run_date", "reason", "outcome")] == [
@@ -154,7 +154,8 @@ def test_a_stopped_first_load_goes_on_after_its_crawl(spark, landing, tmp_path):
         ("UNKNOWN", "no_page", None, 0, None, None),
     ]
     assert set(crawl.rglob("*")) == crawled
-    assert tuples_of(store.log(), "series_id", "status") == [("CHANGED", "SUCCESS"), ("EMPTY", "ERROR"), ("UNKNOWN", "ERROR")]
+    logged = tuples_of(store.log(), "series_id", "status")
+    assert logged == [("CHANGED", "SUCCESS"), ("EMPTY", "ERROR"), ("UNKNOWN", "ERROR")]
 
 
 def test_a_stopped_night_redoes_no_finished_stage(store, landing, tmp_path):
@@ -183,13 +184,17 @@ def test_a_second_report_of_a_date_replaces_the_first(spark, store, tmp_path):
 
 
 def test_a_damaged_store_is_reported_and_not_written_to(spark, landing, tmp_path):
-    store = Store(spark, write_tables(tmp_path / "damaged", series_metadata=[], update_log=[(1, NOW, "A", "UPDATE", "ERROR")]))
+    log = [(1, NOW, "A", "UPDATE", "ERROR")]
+    store = Store(spark, write_tables(tmp_path / "damaged", series_metadata=[], update_log=log))
     done = monitor.run_monitoring(store, landing, str(tmp_path / "monitor"), NOW)
-    assert tuples_of(done.report.where("section = 'issues'")) == [("issues", 1, "missing table series_values", None, None)]
+    issues = tuples_of(done.report.where("section = 'issues'"))
+    assert issues == [("issues", 1, "missing table series_values", None, None)]
     assert store.version == 0
 
 
-@pytest.mark.parametrize(("errors", "level", "alert"), [(49, "success", 0), (50, "warning", 0), (199, "warning", 1), (200, "error", 1)])
+@pytest.mark.parametrize(
+    ("errors", "level", "alert"), [(49, "success", 0), (50, "warning", 0), (199, "warning", 1), (200, "error", 1)]
+)
 def test_traffic_light_and_alert_at_their_bounds(spark, store, errors, level, alert):
     log = frame(spark, UPDATE_LOG, [(n, NOW, "A", "UPDATE", "ERROR" if n < errors else "SKIPPED") for n in range(1000)])
     report = monitoring.with_alert_line(monitoring.report_lines(store.metadata(), store.values(), log, [], NOW), 199)

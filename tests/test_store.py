@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.plans import ingest
 from seriesmill.plans.inspection import check_integrity
-from seriesmill.sources import scratch, versioned
+from seriesmill.sources import files, scratch, versioned
 from seriesmill.sources.schemas import (
     INCOMING_POINTS,
     INCOMING_SERIES,
@@ -45,7 +45,8 @@ def store(spark, tmp_path) -> Store:
 
 @pytest.fixture
 def deliveries(spark):
-    return frame(spark, INCOMING_SERIES, [(1, "A", ago(days=1), "late title"), (2, "A", ago(days=2), "early"), (3, "", NOW)])
+    rows = [(1, "A", ago(days=1), "late title"), (2, "A", ago(days=2), "early"), (3, "", NOW)]
+    return frame(spark, INCOMING_SERIES, rows)
 
 
 @pytest.fixture
@@ -83,10 +84,17 @@ def test_creating_an_existing_store_changes_nothing_and_loading_it_is_refused(st
 
 def test_deliveries_replace_upsert_quarantine_and_log(store, deliveries, points):
     outcomes = ingest.store_deliveries(store, deliveries, points, NOW)
-    assert tuples_of(outcomes) == [(1, "A", "stored", 3, 2, 3), (2, "A", "stored", 1, 0, 3), (3, "", "rejected", 0, 1, 0)]
+    assert tuples_of(outcomes) == [
+        (1, "A", "stored", 3, 2, 3),
+        (2, "A", "stored", 1, 0, 3),
+        (3, "", "rejected", 0, 1, 0),
+    ]
     assert tuples_of(store.values()) == [("A", JAN, 1.0), ("A", FEB, None), ("A", MAR, 5.0), ("B", JAN, 3.0)]
     metadata = tuples_of(store.metadata(), "series_id", "title", "frequency", "notes", "last_checked")
-    assert metadata == [("A", "late title", None, None, "2024-01-30T12:00:00"), ("B", None, "Daily", "kept", "2024-01-01")]
+    assert metadata == [
+        ("A", "late title", None, None, "2024-01-30T12:00:00"),
+        ("B", None, "Daily", "kept", "2024-01-01"),
+    ]
     assert tuples_of(store.read(REJECTED_POINTS), "reason") == [("bad_date",), ("bad_value",), ("no_series_id",)]
     assert tuples_of(store.read(REJECTED_DELIVERIES), "delivery_id", "reason") == [(3, "no_series_id")]
     logged = tuples_of(store.log().where("id > 50"), "timestamp", "action", "status", "message")
@@ -107,7 +115,8 @@ def test_a_failed_write_leaves_the_store_as_it_was_and_logs_an_error(store, deli
 def test_a_restart_neither_loses_nor_doubles_rows(store, deliveries, points, tmp_path, committed):
     undisturbed = store.branch(str(tmp_path / "undisturbed"))
     expected = tuples_of(ingest.store_deliveries(undisturbed, deliveries, points, NOW))
-    with stop_at_call(Store, "_publish", afterwards=committed), stop_at_call(Store, "_log_failure"), pytest.raises(Stopped):
+    crash = stop_at_call(Store, "_publish", afterwards=committed)
+    with crash, stop_at_call(Store, "_log_failure"), pytest.raises(Stopped):
         ingest.store_deliveries(store, deliveries, points, NOW)
     reopened = Store(store.spark, store.location)
     assert tuples_of(ingest.store_deliveries(reopened, deliveries, points, NOW)) == expected
@@ -145,6 +154,7 @@ def test_compacting_or_copying_a_store_keeps_its_rows(store, deliveries, points,
     copy = Store(store.spark, str(shutil.copytree(tmp_path / "store", tmp_path / "copy")))
     assert contents(copy) == before
     assert all(not copy.folders(table).layers for table in STORE_TABLES)
+    assert sorted(path.rpartition("/")[2] for path in copy.unused_folders()) == [table.name for table in STORE_TABLES]
     assert all("/copy/" in path for path in copy.values().inputFiles())
 
 
@@ -163,8 +173,8 @@ def test_a_sound_store_passes_the_integrity_check(store):
 
 
 def test_missing_tables_and_columns_are_reported_in_order(spark, tmp_path):
-    metadata = arrow_table(SERIES_METADATA, [("A",)]).drop_columns(["units", "notes"]).rename_columns({"title": "Title"})
-    pq.write_table(metadata, SERIES_METADATA.path_in(str(tmp_path)))
+    metadata = arrow_table(SERIES_METADATA, [("A",)]).drop_columns(["units", "notes"])
+    pq.write_table(metadata.rename_columns({"title": "Title"}), SERIES_METADATA.path_in(str(tmp_path)))
     (tmp_path / "update_log.parquet").mkdir()
     columns = ["missing column series_metadata.title", "missing column series_metadata.units"]
     issues = [*columns, "missing table series_values", "missing table update_log"]
@@ -174,3 +184,22 @@ def test_missing_tables_and_columns_are_reported_in_order(spark, tmp_path):
 def test_working_tables_lie_in_the_shared_folder(spark):
     shared = scratch.shared_folder(spark).removeprefix("file:")
     assert all(shared in path for path in scratch.materialize(spark.range(3), "numbers").inputFiles())
+
+
+def test_a_run_removes_its_own_working_tables_and_no_others(spark, store):
+    earlier, own = scratch.materialize(spark.range(3), "earlier"), []
+
+    def work() -> Changes:
+        own.append(scratch.materialize(earlier, "own"))
+        return Changes(receipt=own[0])
+
+    assert store.apply_once("run", work).count() == earlier.count() == 3
+    assert not any(files.exists(spark, path) for path in own[0].inputFiles())
+
+
+@pytest.mark.parametrize(("limit", "join"), [(2, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+def test_changed_keys_are_broadcast_only_up_to_a_counted_limit(store, points, monkeypatch, capsys, limit, join):
+    monkeypatch.setattr(versioned, "BROADCAST_KEYS", limit)
+    ingest.upsert_values(store, points, NOW)
+    store.values().explain()
+    assert join in capsys.readouterr().out and store.values().count() == 4

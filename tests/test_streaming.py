@@ -35,7 +35,8 @@ def disturbed(spark, tables, tmp_path):
         for wave in range(3):
             write_tables(landing.folder, **{name: tables[name][wave::3] for name in names})
             if wave:
-                with stop_at_call(VersionedTables, "_publish", afterwards=wave == 2), pytest.raises(StreamingQueryException):
+                crash = stop_at_call(VersionedTables, "_publish", afterwards=wave == 2)
+                with crash, pytest.raises(StreamingQueryException):
                     job(landing)
             result = job(landing)
         return result
