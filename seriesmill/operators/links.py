@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.functions.evaluation import fenced
 from seriesmill.functions.markup import (
     Selector,
     all_elements,
@@ -39,7 +38,7 @@ def _with_series_link() -> Steps:
     yield {"url": resolve_url(F.col("page_url"), F.col("_href"))}
     yield {
         "link_no": F.col("_link.link_no"),
-        "series_id": fenced(last_segment(F.col("url"))),
+        "series_id": last_segment(F.col("url")),
         "name": text_of(F.col("_link.anchor")),
     }
 

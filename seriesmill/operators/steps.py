@@ -7,6 +7,9 @@ from functools import lru_cache, reduce, wraps
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from seriesmill.functions.evaluation import fenced
 
 Steps = Iterator[dict[str, Column]]
 
@@ -14,13 +17,17 @@ Steps = Iterator[dict[str, Column]]
 def column_steps(define: Callable[[], Steps]) -> Callable[[DataFrame], DataFrame]:
     """Turn a generator of ``withColumns`` arguments into a function that applies them to a DataFrame in order.
 
-    Columns whose names start with an underscore are helpers and are dropped at the end. A parser takes thousands of
-    calls into the JVM to build, so the columns are built once per Spark context.
+    Columns whose names start with an underscore are helpers and are dropped at the end. The others are put behind a
+    fence: a filter that Spark pushed through the steps would inline each into the next, and grow beyond all bounds. A
+    parser takes thousands of calls into the JVM to build, so the columns are built once per Spark context.
     """
 
     @lru_cache(maxsize=1)
     def steps_for(context: SparkContext) -> list[dict[str, Column]]:
-        return list(define())
+        steps = list(define())
+        results = [name for step in steps for name in step if not name.startswith("_")]
+        behind_fence = {name: F.when(F.col("_fence"), F.col(name)) for name in results}
+        return [*steps, {"_fence": fenced(F.lit(True))}, behind_fence]
 
     @wraps(define)
     def transform(rows: DataFrame) -> DataFrame:
