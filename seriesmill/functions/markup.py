@@ -22,7 +22,7 @@ from seriesmill.functions.evaluation import evaluated_once
 from seriesmill.functions.text import squeeze_spaces
 
 # How many elements of its own name may be nested inside one selected element. Other names nest freely.
-SAME_NAME_NESTING = 16
+SAME_NAME_NESTING = 64
 
 _VOID_TAGS = "area|base|br|col|embed|hr|img|input|link|meta|param|source|track|wbr"
 _BLOCK_TAGS = "article|aside|body|dd|div|dl|dt|footer|form|h[1-6]|header|html|li|main|nav|ol|p|section|table|td|tr|ul"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.functions.times import moment
 from seriesmill.operators.deliveries import DELIVERY_ORDER, valid_points, winning_points
-from seriesmill.operators.keyed import stacked
+from seriesmill.operators.keyed import spread, stacked
 from seriesmill.operators.pages import newest_pages, with_labels
 from seriesmill.operators.payloads import newest_payloads, parsed_lines, valid_lines
 from seriesmill.operators.screening import FETCH_ORDER, usable_markup, with_markup
@@ -22,7 +22,7 @@ DESCRIBING_FIELDS = ("title", "frequency", "units", "seasonal_adjustment", "data
 
 def pending_value_changes(values: DataFrame, payloads: DataFrame) -> DataFrame:
     """The observations that each series' newest readable download has ``added``, ``revised`` or ``withdrawn``."""
-    lines = materialize(parsed_lines(newest_payloads(payloads)).drop(*FETCH_ORDER), "lines")
+    lines = materialize(parsed_lines(spread(newest_payloads(payloads))).drop(*FETCH_ORDER), "lines")
     # Every download that isn't rejected whole has a first line, valid or not.
     stored = values.join(lines.where("line_no = 1"), "series_id", "left_semi")
     compared = (
@@ -46,7 +46,7 @@ def pending_value_changes(values: DataFrame, payloads: DataFrame) -> DataFrame:
 
 def metadata_drift(metadata: DataFrame, pages: DataFrame) -> DataFrame:
     """One row per stored field that the series' newest page shows differently. Empty page fields say nothing."""
-    shown = with_labels(with_markup(newest_pages(pages).dropna(subset="html")))
+    shown = with_labels(with_markup(spread(newest_pages(pages).where("html IS NOT NULL"))))
     stored = metadata.select("series_id", F.struct(*DESCRIBING_FIELDS).alias("stored"))
     fields = ", ".join(f"'{name}', stored.{name}, {name}" for name in DESCRIBING_FIELDS)
     return (

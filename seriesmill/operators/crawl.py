@@ -100,6 +100,7 @@ def progress_by_depth(walk: DataFrame, links: DataFrame) -> DataFrame:
 
 def listing_roots(walk: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each visited page with the first page of its listing, its page number, and the series first found on it."""
+    # The trail of a listing's first page is that of a later page without the page turns at its end.
     turns = F.length(F.regexp_extract(F.reverse("trail"), rf"\A(?:{_TURNS_PAGE}\w+)*+", 0))
     pages = walk.select(
         "url",

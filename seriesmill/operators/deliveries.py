@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seriesmill.functions.evaluation import fenced
 from seriesmill.functions.text import has_text, is_finite
 from seriesmill.functions.times import strict_date
-from seriesmill.operators.keyed import latest, stacked
+from seriesmill.operators.keyed import latest, spread, stacked
 from seriesmill.portal import SOURCE_NAME
 from seriesmill.sources.schemas import SERIES_METADATA, SERIES_VALUES
 from seriesmill.sources.scratch import materialize
@@ -46,7 +46,8 @@ def refused_deliveries(deliveries: DataFrame) -> DataFrame:
 
 def winning_points(points: DataFrame) -> DataFrame:
     """One observation per series and date: the latest valid point, even if its value is missing."""
-    return latest(valid_points(points), SERIES_VALUES.key, POINT_ORDER).select(SERIES_VALUES.columns)
+    valid = valid_points(spread(points, "delivery_id", "point_no"))
+    return latest(valid, SERIES_VALUES.key, POINT_ORDER).select(SERIES_VALUES.columns)
 
 
 def points_beyond_stored(points: DataFrame, values: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.functions.frequency import is_frequent
 from seriesmill.functions.times import moment
-from seriesmill.operators.keyed import latest
+from seriesmill.operators.keyed import latest, spread
 from seriesmill.operators.pages import with_labels
 from seriesmill.operators.payloads import with_observations
 from seriesmill.operators.screening import FETCH_ORDER, is_usable, with_markup
@@ -90,9 +90,9 @@ class Fetches:
         def newest_per_run(fetches: DataFrame) -> DataFrame:
             return latest(fetches.withColumn("first_run", first_run), ["series_id", "first_run"], FETCH_ORDER)
 
-        pages = self.read_pages(newest_per_run(landed.pages), always)
+        pages = self.read_pages(spread(newest_per_run(landed.pages)), always)
         pages = pages.select("series_id", *FETCH_ORDER, "has_page", *DESCRIPTION_FIELDS, "stamp")
-        payloads = self.read_payloads(newest_per_run(landed.payloads), always)
+        payloads = self.read_payloads(spread(newest_per_run(landed.payloads)), always)
         payloads = payloads.select("series_id", *FETCH_ORDER, "data", "rejects")
         writes = (lambda: materialize(pages, "pages")), (lambda: materialize(payloads, "payloads"))
         return ParsedFetches(*concurrently(pages.sparkSession, *writes))

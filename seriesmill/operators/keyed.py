@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesmill.sources.files import input_file_count
+from seriesmill.sources.files import has_fewer_splits
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -38,12 +38,14 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(per_key.hint("rebalance"), list(keys), how)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Ahead of costly parsing, deal an input of fewer files than cores out by ``key``. Others aren't shuffled."""
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Ahead of costly work per row, deal the rows out if their files are too small to occupy every core.
+
+    Spark sizes tasks by compressed bytes, and a few megabytes can be seconds of parsing. Larger inputs aren't shuffled.
+    Dealing by ``keys`` saves a later grouping by them its shuffle.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or not 0 < input_file_count(rows) < cores:
-        return rows
-    return rows.repartition(cores, key)
+    return rows.repartition(cores, *keys) if has_fewer_splits(rows, cores) else rows
 
 
 def stacked(*parts: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.functions.log import (
@@ -69,25 +69,27 @@ def integrity_record(issues: list[str], metadata: DataFrame, values: DataFrame)
     )
 
 
-def frequency_counts(metadata: DataFrame) -> DataFrame:
-    """The ``count`` of series per exact frequency text, with its ``label`` and its ``rank``, commonest first."""
-    # The window sees one row per spelling of a frequency, of which a portal has a few dozen.
-    rank = F.row_number().over(Window.orderBy(F.desc("count"), F.asc_nulls_last("frequency")))
+def frequency_distribution(metadata: DataFrame) -> DataFrame:
+    """One row that lists each exact frequency text with its label and its count of series, the commonest first.
+
+    The list has one entry per spelling of a frequency, of which a portal has a few dozen.
+    """
     label = F.coalesce(null_if_empty(F.col("frequency")), F.lit("unknown"))
-    return metadata.groupBy("frequency").count().select(rank.alias("rank"), "frequency", label.alias("label"), "count")
+    entry = F.struct("frequency", label.alias("label"), "count")
+    order = F.struct(-F.col("count"), F.col("frequency").isNull(), "frequency")
+    return metadata.groupBy("frequency").count().agg(_listed(entry, order).alias("frequency_distribution"))
 
 
-def _in_rank_order(entry: Column, member: Column | None = None) -> Column:
-    """An aggregate that lists ``entry`` for the few rows of a ranking."""
-    ranked = F.struct("rank", entry.alias("entry"))
-    return F.sort_array(F.collect_list(ranked if member is None else F.when(member, ranked)))["entry"]
+def _listed(entry: Column, order: Column) -> Column:
+    """An aggregate that lists the few entries whose ``order`` isn't null, in that order."""
+    placed = F.when(order.isNotNull(), F.struct(order.alias("order"), entry.alias("entry")))
+    return F.sort_array(F.collect_list(placed))["entry"]
 
 
 def store_statistics(metadata: DataFrame, values: DataFrame, log: DataFrame) -> DataFrame:
     """One row with the store's size, the time of its last success, and its series by frequency."""
     last_update = log.where(is_success()).agg(whole_seconds(F.max("timestamp")).alias("last_update"))
-    spread = _in_rank_order(F.struct("frequency", "label", "count")).alias("frequency_distribution")
-    return side_by_side(*_store_sizes(metadata, values), last_update, frequency_counts(metadata).agg(spread))
+    return side_by_side(*_store_sizes(metadata, values), last_update, frequency_distribution(metadata))
 
 
 def recent_entries(log: DataFrame, as_of: datetime, days: int = 1) -> DataFrame:
@@ -113,7 +115,8 @@ def analyse_errors(
     )
 
     def listed(name: str, item: str, count: str) -> Column:
-        return _in_rank_order(F.struct(F.col("item").alias(item), F.col("count").alias(count)), F.col("list") == name)
+        entry = F.struct(F.col("item").alias(item), F.col("count").alias(count))
+        return _listed(entry, F.when(F.col("list") == name, F.col("rank")))
 
     return parts.groupBy("days").agg(
         *[F.zeroifnull(F.sum(name)).alias(name) for name in ("total_logs", "error_count", "success_count")],
@@ -188,10 +191,11 @@ def report_lines(
     top_lists = commonest(log.where(is_recent_error), error_lists, REPORT_LIST_LENGTH).union(
         commonest(log.where(is_update), {"top_updated": F.col("series_id")}, REPORT_LIST_LENGTH)
     )
+    frequencies = frequency_distribution(metadata).select(F.posexplode("frequency_distribution"))
     sections = [
         _report_summary(metadata, values, log, as_of),
         top_lists.selectExpr("list AS section", "rank", "item", "count AS value"),
-        frequency_counts(metadata).selectExpr("'frequencies' AS section", "rank", "label AS item", "count AS value"),
+        frequencies.selectExpr("'frequencies' AS section", "pos + 1 AS rank", "col.label item", "col.count value"),
     ]
     if issues:
         listed = log.sparkSession.range(1, numPartitions=1).select(F.posexplode(F.lit(issues)))

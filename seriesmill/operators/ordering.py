@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,18 +18,19 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataF
     """Add the column ``name``, which counts from 1 without gaps in an ``order`` that has no ties.
 
     Rows are numbered within sorted ranges and written once, which fixes the ranges. Each range is then shifted by the
-    sizes of those before it; that table has one row per shuffle partition, which bounds its window and broadcast.
+    sizes of those before it. Only these sizes are collected, and there is one per shuffle partition.
     """
     in_ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = materialize(
         in_ranges.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}), name
     )
-    ranges = placed.groupBy("_range").agg(F.count("*").alias("rows"), F.max("_place").alias("last_place"))
-    rows_so_far = F.sum("rows").over(Window.orderBy("_range"))
-    shifts = ranges.select("_range", (rows_so_far - F.col("last_place")).alias("_shift"))
-    return placed.join(F.broadcast(shifts), "_range").select(
-        *rows.columns, (F.col("_place") + F.col("_shift")).alias(name)
-    )
+    shifts, rows_so_far = [0], 0
+    for number, size, last_place in sorted(placed.groupBy("_range").agg(F.count("*"), F.max("_place")).collect()):
+        rows_so_far += size
+        shifts += [0] * (number + 1 - len(shifts))
+        shifts[number] = rows_so_far - last_place
+    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_range")]
+    return placed.select(*rows.columns, (F.col("_place") + shift).alias(name))
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int, name: str) -> DataFrame:

@@ -20,7 +20,7 @@ from seriesmill.functions.markup import (
     texts_with_sibling,
 )
 from seriesmill.functions.text import first_contained, has_text, null_if_empty
-from seriesmill.operators.keyed import latest, lookup
+from seriesmill.operators.keyed import latest, lookup, spread
 from seriesmill.operators.screening import FETCH_ORDER, is_usable, with_markup
 from seriesmill.operators.steps import Steps, column_steps
 from seriesmill.portal import SOURCE_NAME
@@ -162,7 +162,8 @@ def inventory(lines: DataFrame, series_pages: DataFrame, frequent_only: bool) ->
     """
     lines = lines.where(has_text(F.col("series_id")))
     listed = newest_pages(series_pages).join(lines.select("series_id").distinct(), "series_id", "left_semi")
-    read = with_units(with_frequency(with_descriptors(with_markup(listed.where("html IS NOT NULL")))))
+    usable = spread(listed.where("html IS NOT NULL"))
+    read = with_units(with_frequency(with_descriptors(with_markup(usable))))
     pages = read.select("series_id", F.struct(*DESCRIPTION_FIELDS).alias("page"))
     defaults = [F.lit(DEFAULT_FREQUENCY if name == "frequency" else "").alias(name) for name in DESCRIPTION_FIELDS]
     described = (

@@ -22,6 +22,8 @@ from seriesmill.sources.scratch import materialize
 HOT_ROWS_AT_LEAST = 1_000
 HOT_ROWS_AT_MOST = 10_000_000
 
+# Slices are hashed to tasks, so they are kept well below a task's share.
+_SLICES_PER_SHARE = 8
 _BUCKET_BITS = 16
 _SLICE = "_slice"
 _WHOLE_KEY = -1
@@ -43,7 +45,8 @@ class HotKeys:
         share = total / rows.sparkSession.sparkContext.defaultParallelism
         allowed = F.greatest(F.least(share, F.lit(HOT_ROWS_AT_MOST)), F.lit(HOT_ROWS_AT_LEAST))
         stands_out = F.col("rows") - total / (1 << _BUCKET_BITS) > allowed
-        hot = sizes.where(stands_out).select("bucket", F.ceil(4 * F.col("rows") / allowed).alias("slices")).collect()
+        slices = F.ceil(_SLICES_PER_SHARE * F.col("rows") / allowed)
+        hot = sizes.where(stands_out).select("bucket", slices.alias("slices")).collect()
         return cls(bucket.isin([row.bucket for row in hot]), sum(row.slices for row in hot))
 
 

@@ -9,6 +9,7 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seriesmill.functions.evaluation import fenced
 from seriesmill.operators.ordering import numbered
 from seriesmill.operators.pages import inventory
 from seriesmill.sources import files
@@ -51,7 +52,7 @@ def extract_metadata(
 def extract_series(landing: Landing, series_id: str, output: str) -> Extract:
     """Write one series' metadata to ``<output>/<id>_metadata.csv``; fails if it is published less than quarterly."""
     pages = landing.read(SERIES_PAGES).where(F.col("series_id") == series_id)
-    line = landing.spark.range(1, numPartitions=1).select(F.lit(series_id).alias("series_id"))
+    line = landing.spark.range(1, numPartitions=1).select(fenced(F.lit(series_id)).alias("series_id"))
     target = f"{output}/{files.file_name(series_id)}_metadata.csv"
     return _write_unless_empty(inventory(line, pages, frequent_only=True), target)
 
@@ -91,6 +92,7 @@ def extract_in_batches(
         "position", f"int((position - 1) DIV {batch_size}) AS batch_no", "line_no", "series_id"
     )
     batches = _batch_names(positions, batch_size)
+    files.claim(spark, output, f"batches of {batch_size} lines with {'frequent' if frequent_only else 'all'} series")
     finished = set(files.names_in(spark, output))
     pending = [number for number, name in batches.items() if name not in finished]
 

@@ -55,7 +55,7 @@ def write_report(store: Store, output: str, as_of: datetime, issues: list[str] |
     issues = integrity_issues(store) if issues is None else issues
     origin = _origin(store, as_of)
     tables = [read_if_present(store, table) for table in STORE_TABLES]
-    _publish(monitoring.report_lines(*tables, issues, as_of).repartition("section"), report_path(output, as_of), origin)
+    _publish(monitoring.report_lines(*tables, issues, as_of).hint("rebalance"), report_path(output, as_of), origin)
     return read_report(store, output, as_of)
 
 

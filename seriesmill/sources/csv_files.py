@@ -47,7 +47,10 @@ def id_column(columns: list[str]) -> str:
 
 
 def read_listed_series(spark: SparkSession, path: str) -> DataFrame:
-    """The ``CATALOGUE_FIELDS`` of a CSV list, as text. Only an ``id_column`` is needed; others are null if absent."""
+    """The ``CATALOGUE_FIELDS`` of a CSV file, or of a folder of files with the same header, as text.
+
+    Only an ``id_column`` is needed; the other fields are null if absent.
+    """
     lines = read_csv(spark, path)
     source = {name: name for name in lines.columns} | {"series_id": id_column(lines.columns)}
     quoted = {field: f"`{name.replace('`', '``')}`" for field, name in source.items()}

@@ -5,13 +5,15 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from functools import lru_cache
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 # Spark's readers pass over names that start like this.
 _HIDDEN = ("_", ".")
+# By default Spark cuts no file into smaller pieces than this.
+_LEAST_SPLIT_BYTES = 4 << 20
 
 
 @lru_cache(maxsize=1)
@@ -68,9 +70,14 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(located) or [])
 
 
-def input_file_count(rows: DataFrame) -> int:
-    """``len(rows.inputFiles())`` without copying what may be millions of names into Python one by one."""
-    return len(rows._jdf.inputFiles())
+def has_fewer_splits(rows: DataFrame, limit: int) -> bool:
+    """True if ``rows`` come from files that Spark can't cut into ``limit`` pieces."""
+    # The public ``inputFiles`` would copy what may be millions of names into Python one by one.
+    paths = rows._jdf.inputFiles()
+    if not 0 < len(paths) < limit:
+        return False
+    located = [_locate(rows.sparkSession, unquote(path)) for path in paths]
+    return sum(system.getFileStatus(path).getLen() // _LEAST_SPLIT_BYTES + 1 for system, path in located) < limit
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import textwrap
 from collections.abc import Callable
 from datetime import datetime
 from functools import reduce
@@ -18,6 +19,9 @@ from seriesmill.sources.versioned import Changes, Folders, VersionedTables
 
 logger = logging.getLogger(__name__)
 
+# Enough for the cause of a failure without its stack trace, which the raised exception still has.
+_FAILURE_MESSAGE_LENGTH = 500
+
 
 class Store(VersionedTables):
     """Any folder with ``series_metadata.parquet``, ``series_values.parquet`` and ``update_log.parquet`` is a store."""
@@ -79,7 +83,7 @@ class Store(VersionedTables):
             raise
 
     def _log_failure(self, run_id: str, action: str, as_of: datetime, failure: Exception) -> None:
-        message = str(failure).strip().partition("\n")[0] or type(failure).__name__
+        message = textwrap.shorten(f"{type(failure).__name__}: {failure}", _FAILURE_MESSAGE_LENGTH)
         try:
             row = self.spark.range(1, numPartitions=1).select(*entry(F.lit(SYSTEM), action, ERROR, message))
             logged = Changes(merge={UPDATE_LOG: self.new_log_rows(as_of, row)})

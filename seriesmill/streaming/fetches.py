@@ -1,7 +1,8 @@
 """Streams over arriving pages and downloads.
 
 Every result follows the fetches' own times and not their arrival, so late files, repeated rows, the split into batches
-and restarts don't change it.
+and restarts don't change it. What must be remembered for that is kept in tables, not in Spark's state store, which
+without a watermark could only grow.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from seriesmill.functions.times import moment
 from seriesmill.operators import payloads
 from seriesmill.operators.catalogue import listed_ids
 from seriesmill.operators.keyed import earliest, latest, stacked
-from seriesmill.operators.links import series_links
+from seriesmill.operators.links import LINK_ORDER, series_links
 from seriesmill.operators.pages import with_labels
 from seriesmill.operators.screening import FETCH_ORDER, is_usable, usable_markup
 from seriesmill.operators.timeline import nearest_match
@@ -33,16 +34,17 @@ from seriesmill.sources.schemas import (
 from seriesmill.sources.scratch import materialize
 from seriesmill.sources.store import Store
 from seriesmill.sources.versioned import Changes, VersionedTables
-from seriesmill.streaming.runner import commit_batches
+from seriesmill.streaming.runner import commit_batches, spread_batch, with_kept_rows
 
 # How long after a page its download may be fetched and still belong to it.
 PAIRING_WAIT = timedelta(minutes=5)
 
 _FETCH_TYPES = {"series_id": "string", "fetched_at": "timestamp_ntz", "fetch_id": "bigint"}
+_LINK_TYPES = {"fetch_id": "bigint", "link_no": "int"}
 
 CATALOGUE_ADDITIONS = Table(
     "catalogue_additions",
-    {**dict.fromkeys(CATALOGUE_FIELDS, "string"), "discovered_at": "timestamp_ntz"},
+    {**dict.fromkeys(CATALOGUE_FIELDS, "string"), "discovered_at": "timestamp_ntz", **_LINK_TYPES},
     key=("series_id",),
 )
 DOWNLOAD_QUEUE = Table(
@@ -56,7 +58,7 @@ DOWNLOAD_QUEUE = Table(
     },
     key=("series_id", "stamp"),
 )
-APPLIED_DATES = Table("applied_dates", {**_FETCH_TYPES, "date": "date"}, layout=("fetched_at",))
+APPLIED_DATES = Table("applied_dates", {**_FETCH_TYPES, "date": "date"})
 PAGE_PAIRS = Table(
     "page_pairs",
     {
@@ -76,26 +78,24 @@ PAYLOAD_TIMES = Table("payload_times", _FETCH_TYPES, layout=("fetched_at",))
 def discover_series(landing: Landing, series_list: DataFrame, output: str) -> DataFrame:
     """Keep the series that landing category pages link to and ``series_list`` lacks, each with its earliest link."""
     tables = VersionedTables(landing.spark, output)
-    links = series_links(landing.stream(CATEGORY_PAGES))
-    first_links = earliest(links, ["series_id"], [*FETCH_ORDER, "link_no"])
+    listed = listed_ids(series_list).distinct()
 
-    def changes_of(changed: DataFrame) -> Changes:
-        unlisted = changed.where("series_id != ''").join(listed_ids(series_list).distinct(), "series_id", "left_anti")
-        renamed = unlisted.withColumnsRenamed({"page_url": "source_category", "fetched_at": "discovered_at"})
-        return Changes({CATALOGUE_ADDITIONS: renamed})
+    def first_links(links: DataFrame) -> DataFrame:
+        return earliest(links, ["series_id"], ["discovered_at", *LINK_ORDER])
 
-    commit_batches(first_links, tables, CATALOGUE_ADDITIONS.name, changes_of, "update")
-    return tables.read(CATALOGUE_ADDITIONS)
+    def changes_of(batch: DataFrame) -> Changes:
+        links = series_links(spread_batch(batch, "fetch_id")).where("series_id != ''")
+        links = links.withColumnsRenamed({"page_url": "source_category", "fetched_at": "discovered_at"})
+        unlisted = first_links(links).join(listed, "series_id", "left_anti")
+        return Changes({CATALOGUE_ADDITIONS: first_links(with_kept_rows(unlisted, tables, CATALOGUE_ADDITIONS))})
+
+    commit_batches(landing.stream(CATEGORY_PAGES), tables, CATALOGUE_ADDITIONS.name, changes_of)
+    return tables.read(CATALOGUE_ADDITIONS).drop(*LINK_ORDER)
 
 
 def queue_changed_series(landing: Landing, metadata: DataFrame, output: str) -> DataFrame:
     """Keep a download queue with each series and update stamp that a page shows and the store doesn't have."""
     tables = VersionedTables(landing.spark, output)
-    sightings = (
-        with_labels(usable_markup(landing.stream(SERIES_PAGES)))
-        .groupBy("series_id", "stamp")
-        .agg(F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"))
-    )
     stored = metadata.selectExpr("series_id", "last_updated", "true AS is_stored")
     reason = (
         F.when(F.col("is_stored").isNull(), "new")
@@ -103,11 +103,17 @@ def queue_changed_series(landing: Landing, metadata: DataFrame, output: str) ->
         .when(F.col("stamp") != F.col("last_updated"), "changed")
     )
 
-    def changes_of(changed: DataFrame) -> Changes:
-        judged = changed.where("stamp IS NOT NULL").join(stored, "series_id", "left").withColumn("reason", reason)
-        return Changes({DOWNLOAD_QUEUE: judged.where("reason IS NOT NULL")})
+    def changes_of(batch: DataFrame) -> Changes:
+        stamped = with_labels(usable_markup(spread_batch(batch, "fetch_id"))).where("stamp IS NOT NULL")
+        sightings = stamped.groupBy(*DOWNLOAD_QUEUE.key).agg(
+            F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen")
+        )
+        judged = sightings.join(stored, "series_id", "left").withColumn("reason", reason).where("reason IS NOT NULL")
+        queued = with_kept_rows(DOWNLOAD_QUEUE.conform(judged), tables, DOWNLOAD_QUEUE).groupBy(*DOWNLOAD_QUEUE.key)
+        spans = F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+        return Changes({DOWNLOAD_QUEUE: queued.agg(F.min("reason").alias("reason"), *spans)})
 
-    commit_batches(sightings, tables, DOWNLOAD_QUEUE.name, changes_of, "update")
+    commit_batches(landing.stream(SERIES_PAGES), tables, DOWNLOAD_QUEUE.name, changes_of)
     return tables.read(DOWNLOAD_QUEUE)
 
 
@@ -119,7 +125,7 @@ def upsert_payloads(landing: Landing, store: Store) -> None:
     """
 
     def changes_of(batch: DataFrame) -> Changes:
-        lines = materialize(payloads.parsed_lines(payloads.distinct_fetches(batch)), "lines")
+        lines = materialize(payloads.parsed_lines(payloads.distinct_fetches(spread_batch(batch, "fetch_id"))), "lines")
         observed = payloads.valid_lines(lines)
         newer = store.read(APPLIED_DATES).where(F.col("fetched_at") >= lines.agg(F.min("fetched_at")).scalar())
         winners = latest(stacked(observed, newer), SERIES_VALUES.key, [*FETCH_ORDER, "line_no"])

@@ -6,6 +6,8 @@ other ways: by hour instead of by sliding window, for failing series only, or in
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,10 +28,11 @@ from seriesmill.sources.landing import Landing
 from seriesmill.sources.schemas import UPDATE_LOG, Table
 from seriesmill.sources.scratch import materialize
 from seriesmill.sources.versioned import Changes, VersionedTables
-from seriesmill.streaming.runner import commit_batches, run_to_end
+from seriesmill.streaming.runner import commit_batches, run_to_end, with_state_partitions
 
 WINDOW_HOURS = 24
 
+_HOURLY_STATE_PARTITIONS = 4
 _WINDOW_TYPES = {
     "window_start": "timestamp_ntz",
     "window_end": "timestamp_ntz",
@@ -71,7 +74,8 @@ def watch_error_windows(landing: Landing, output: str, threshold: int = ALERT_TH
     """
     tables = VersionedTables(landing.spark, output)
     hourly = (
-        landing.stream(UPDATE_LOG)
+        replace(landing, spark=with_state_partitions(landing.spark, _HOURLY_STATE_PARTITIONS))
+        .stream(UPDATE_LOG)
         .groupBy(F.window("timestamp", "1 hour"))
         .agg(F.count("*").alias("total_logs"), F.count_if(is_error()).alias("error_count"))
     )

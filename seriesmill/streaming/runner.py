@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import suppress
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from seriesmill.operators.keyed import stacked
+from seriesmill.sources.schemas import Table
+from seriesmill.sources.scratch import materialize
 from seriesmill.sources.versioned import Changes, VersionedTables
 
 
@@ -38,3 +43,26 @@ def commit_batches(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit)
     run_to_end(writer, f"{tables.location}/checkpoints/{name}")
+
+
+def spread_batch(batch: DataFrame, key: str) -> DataFrame:
+    """Ahead of costly parsing, deal a batch with fewer partitions than cores out by ``key``."""
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    return batch.repartition(cores, key) if batch.rdd.getNumPartitions() < cores else batch
+
+
+def with_kept_rows(arrived: DataFrame, tables: VersionedTables, table: Table) -> DataFrame:
+    """What a batch says about some keys, together with the rows that ``table`` already has for those keys."""
+    arrived = materialize(arrived, table.name)
+    return stacked(arrived, tables.read(table).join(arrived, list(table.key), "left_semi"))
+
+
+def with_state_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    """A copy of the session whose streams keep their state in that many partitions, each a file per batch."""
+    copy = spark.newSession()
+    for name, value in {**spark.conf.getAll, "spark.sql.shuffle.partitions": partitions}.items():
+        if copy.conf.get(name, None) != value:
+            # Spark refuses settings that belong to the whole application, which the copy shares anyway.
+            with suppress(AnalysisException):
+                copy.conf.set(name, value)
+    return copy
