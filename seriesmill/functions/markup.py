@@ -87,9 +87,10 @@ def _rest_of_element(group: str) -> str:
     """An element from just after its ``<`` to its end. ``group`` captures its name and must be unique in a pattern."""
     name = rf"\k<{group}>"
     end_tag = rf"</{name}\s*>"
-    balanced = f"(?:[^<]+|(?!{end_tag})<)*+"
+    other = rf"[^<]+|<(?!/?{name}[\s/>])"
+    balanced = f"(?:{other})*+"
     for _ in range(SAME_NAME_NESTING):
-        balanced = rf"(?:[^<]+|<(?!/?{name}[\s/>])|<{name}{balanced}{end_tag})*+"
+        balanced = f"(?:{other}|<{name}{balanced}{end_tag})*+"
     unclosed = rf"(?:[^<]+|<(?!/?(?:{name}|{_BLOCK_TAGS})[\s/>]))*+"
     void = f"(?:{_VOID_TAGS}){_NAME_ENDS}{_REST_OF_TAG}"
     return f"(?i:(?>{void}|(?<{group}>{_NAME}){_REST_OF_TAG}(?>{balanced}{end_tag}|{unclosed})))"

@@ -39,6 +39,8 @@ WRAPPER_ENTITIES = {"&lt;": "<", "&gt;": ">", "&amp;": "&", "&quot;": '"', "&apo
 _NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 _MISSING = "|".join([*map(re.escape, MISSING_VALUE_TOKENS), ""])
 _LINE = r"\G([^\n]+)(?:(?<!\r)\n|\r\n|\z)(?:[^\S\n]*+\n)*+"
+# The rest after a "<" that is never closed is matched and kept, so that it is searched once and not from every "<".
+_TAG_OR_UNCLOSED_REST = r"<[^>]++>|(<[^>]*+\z)"
 _HEADER_WITH_TWO_FIELDS = r'\A(?:[^,"\n]++|"[^"\n]*+")*+,'
 
 
@@ -58,7 +60,7 @@ def csv_text(payload: Column) -> Column:
         return F.when(text.contains("&"), replace_in_order(text, WRAPPER_ENTITIES)).otherwise(text)
 
     def without_tags(text: Column) -> Column:
-        return F.when(text.contains("<"), F.regexp_replace(text, "<[^>]++>", "")).otherwise(text)
+        return F.when(text.contains("<"), F.regexp_replace(text, _TAG_OR_UNCLOSED_REST, "$1")).otherwise(text)
 
     content = F.when(payload.contains("<pre"), inside("pre")).otherwise(inside("body"))
     wrapped = F.when(payload.contains("<html"), content)

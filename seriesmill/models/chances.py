@@ -51,7 +51,8 @@ def predict_chances(training: DataFrame, unseen: DataFrame, outcome: str, traits
     """
     label, texts = F.col(outcome).cast("double"), trait_texts(traits)
     trait_columns = sorted({name for trait in traits for name in trait})
-    combinations = materialize(training.groupBy(*trait_columns, label.alias("label")).count(), "training")
+    counted = training.groupBy(*trait_columns, label.alias("label")).count()
+    combinations = materialize(counted.sortWithinPartitions(*trait_columns, "label"), "training")
     seen = dict(combinations.groupBy("label").sum("count").collect())
     examples = sum(seen.values())
     if len(seen) < 2:

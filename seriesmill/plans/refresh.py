@@ -77,8 +77,11 @@ def initial_load(
         work_list = listed_ids(read_listed_series(store.spark, catalogue_path(crawl_folder)))
         records = _download(landing, work_list.distinct())
         log = store.new_log_rows(as_of, log_entries.of_downloads(records))
-        receipt = records.select("series_id", "status")
-        return Changes({**_download_changes(records, as_of), UPDATE_LOG: log}, receipt=receipt)
+        merge = {**_download_changes(records, as_of), UPDATE_LOG: log}
+        # In an empty store the rows become the sorted base, which later runs never rewrite.
+        contents = SERIES_METADATA, SERIES_VALUES
+        replace = {table: merge.pop(table) for table in contents} if store.is_empty(*contents) else {}
+        return Changes(merge, replace, receipt=records.select("series_id", "status"))
 
     statuses = store.run_once("initial-load", UPDATE, as_of, work)
     if issues := integrity_issues(store):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from seriesmill.functions.log import ERROR, SYSTEM, entry
 from seriesmill.functions.times import moment
 from seriesmill.sources import files
-from seriesmill.sources.schemas import SERIES_METADATA, SERIES_VALUES, STORE_TABLES, UPDATE_LOG
+from seriesmill.sources.schemas import SERIES_METADATA, SERIES_VALUES, STORE_TABLES, UPDATE_LOG, Table
 from seriesmill.sources.versioned import Changes, Folders, VersionedTables
 
 logger = logging.getLogger(__name__)
@@ -37,6 +37,9 @@ class Store(VersionedTables):
     def log(self) -> DataFrame:
         return self.read(UPDATE_LOG)
 
+    def is_empty(self, *tables: Table) -> bool:
+        return reduce(DataFrame.union, (self.read(table).select("series_id") for table in tables)).isEmpty()
+
     def create(self) -> Store:
         """Create the tables that are absent, empty and with their schemas. Existing tables are left alone."""
         for table in STORE_TABLES:
@@ -49,7 +52,7 @@ class Store(VersionedTables):
         """Fill an empty store with rows kept elsewhere, such as an export of another database. It happens once."""
 
         def work() -> Changes:
-            if not reduce(DataFrame.union, (self.read(table).select("series_id") for table in STORE_TABLES)).isEmpty():
+            if not self.is_empty(*STORE_TABLES):
                 raise ValueError(f"the store in {self.location} already holds rows")
             return Changes(replace={SERIES_METADATA: metadata, SERIES_VALUES: values, UPDATE_LOG: log})
 
