@@ -127,10 +127,12 @@ def catch_up(store: Store, landing: Landing, first: date, last: date, run_time:
         raise ValueError(f"the last date {last} lies before the first, {first}")
     run_times = [datetime.combine(first + timedelta(days=day), run_time) for day in range((last - first).days + 1)]
     unfinished = [as_of for as_of in run_times if not store.has_run(_REFRESH, as_of)]
-    fetches, outcomes = landed_fetches(landing), []
+    outcomes = []
     with temporary_tables(store.spark):
-        if len(unfinished) > 1:
-            fetches = fetches.parsed_for(unfinished)
+        with store.logging_failure(DAILY_UPDATE, min(unfinished or run_times)):
+            fetches = landed_fetches(landing)
+            if len(unfinished) > 1:
+                fetches = fetches.parsed_for(unfinished)
         for as_of in run_times:
             refreshed = _refresh(store, partial(fetches.until, as_of), as_of)
             outcomes.append(refreshed.selectExpr(f"DATE '{as_of.date()}' AS run_date", "* EXCEPT (rank, priority)"))

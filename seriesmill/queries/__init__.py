@@ -29,7 +29,11 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def sql_of(query: str) -> str:
+    return (files(__name__) / "sql" / f"{query}.sql").read_text(encoding="utf-8")
+
+
 def sql_statements() -> dict[str, str]:
     """The SQL of each query that has one, by the query's name."""
-    statements = (files(__name__) / "sql").iterdir()
-    return {path.name.removesuffix(".sql"): path.read_text() for path in statements if path.name.endswith(".sql")}
+    names = [path.name for path in (files(__name__) / "sql").iterdir() if path.name.endswith(".sql")]
+    return {query: sql_of(query) for query in (name.removesuffix(".sql") for name in names)}

@@ -21,7 +21,7 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for the library's jobs. Their results depend on no setting, so any other session serves as well."""
+    """A session for the library's jobs. They need none of its settings, so an existing session serves as well."""
     builder = SparkSession.builder.appName("seriesmill").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import textwrap
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from functools import reduce
 
@@ -61,9 +62,12 @@ class Store(VersionedTables):
     def compact(self) -> None:
         """Rewrite the tables that have layers of changes as one sorted folder each, which reads without a join."""
         layered = [table for table in STORE_TABLES if self.folders(table).layers]
+
+        def work() -> Changes:
+            return Changes(replace={table: self.read(table) for table in layered})
+
         if layered:
-            rewritten = Changes(replace={table: self.read(table) for table in layered})
-            self.apply_once(f"compact-{self.version}", lambda: rewritten)
+            self.apply_once(f"compact-{self.version}", work)
 
     def new_log_rows(self, as_of: datetime, *entries: DataFrame) -> DataFrame:
         """Log entries as rows at ``as_of``, with ids above all present ones that rise from one argument to the next.
@@ -77,22 +81,27 @@ class Store(VersionedTables):
         return self.has_applied(_run_id(job, as_of))
 
     def run_once(self, job: str, action: str, as_of: datetime, work: Callable[[], Changes]) -> DataFrame | None:
-        """``apply_once`` for the job's run at ``as_of``. A failure is logged as a SYSTEM row before it is raised."""
-        run_id = _run_id(job, as_of)
+        """``apply_once`` for the job's run at ``as_of``, while ``logging_failure``."""
+        with self.logging_failure(action, as_of):
+            return self.apply_once(_run_id(job, as_of), work)
+
+    @contextmanager
+    def logging_failure(self, action: str, as_of: datetime) -> Iterator[None]:
+        """Log a failure of the block as a SYSTEM, ERROR row of that action, and raise it."""
         try:
-            return self.apply_once(run_id, work)
+            yield
         except Exception as failure:
-            self._log_failure(run_id, action, as_of, failure)
+            self._log_failure(action, as_of, failure)
             raise
 
-    def _log_failure(self, run_id: str, action: str, as_of: datetime, failure: Exception) -> None:
+    def _log_failure(self, action: str, as_of: datetime, failure: Exception) -> None:
         message = textwrap.shorten(f"{type(failure).__name__}: {failure}", _FAILURE_MESSAGE_LENGTH)
         try:
             row = self.spark.range(1, numPartitions=1).select(*entry(F.lit(SYSTEM), action, ERROR, message))
             logged = Changes(merge={UPDATE_LOG: self.new_log_rows(as_of, row)})
-            self.apply_once(f"{run_id}-failure-{files.unique_name()}", lambda: logged)
+            self.apply_once(_run_id(f"failure-{files.unique_name()}", as_of), lambda: logged)
         except Exception:
-            logger.exception("The failure of run %s could not be written to the store's log", run_id)
+            logger.exception("The failure of the run at %s could not be written to the store's log", as_of)
 
     def _last_log_id(self) -> int:
         """Ids rise from commit to commit, so the large base is only scanned while the layers hold no row."""

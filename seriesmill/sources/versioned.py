@@ -95,7 +95,7 @@ class VersionedTables:
         folders = self.folders(table)
         settled = self._scan([folders.base], table.ddl) if folders.base else table.empty(self.spark)
         if not folders.layers:
-            return settled
+            return settled.select(table.columns)
         changed = self._scan_layers(table, folders.layers)
         if table.key:
             # Sorted keys compress so well that file sizes say little, so the rows are counted.

@@ -57,14 +57,15 @@ OPEN_ERRORS = Table("open_errors", {"series_id": "string", "position": _POSITION
 
 
 def append_log(landing: Landing, output: str) -> DataFrame:
-    """Append arriving rows to ``<output>/log``, in a folder per ``day``, and return that log.
+    """Append arriving rows to the ``update_log`` table in ``output``, in a folder per ``day``, and return it.
 
-    Spark's file sink lists the files of finished batches, so a restart shows no row twice.
+    Spark's file sink lists the files of finished batches, so a restart shows no row twice. ``Store`` reads the table
+    as that folder's log, so every analysis of the log runs on it.
     """
     rows = landing.stream(UPDATE_LOG).withColumn("day", log_day())
-    writer = rows.writeStream.format("parquet").partitionBy("day").option("path", f"{output}/log")
+    writer = rows.writeStream.format("parquet").partitionBy("day").option("path", UPDATE_LOG.path_in(output))
     run_to_end(writer, f"{output}/checkpoints/log")
-    return landing.spark.read.schema(rows.schema).parquet(f"{output}/log")
+    return landing.spark.read.schema(rows.schema).parquet(UPDATE_LOG.path_in(output))
 
 
 def watch_error_windows(landing: Landing, output: str, threshold: int = ALERT_THRESHOLD) -> DataFrame:

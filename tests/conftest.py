@@ -5,7 +5,7 @@ import os
 import pytest
 
 from seriesmill.session import build_session
-from tests.support.tables import ALL_TABLES, read_tables, roughen, write_tables
+from tests.support.tables import ALL_TABLES, read_tables, roughen, stretch, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +43,11 @@ def rough_dir(small_dir, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("rough"), files=3, **roughen(read_tables(small_dir)))
 
 
+@pytest.fixture(scope="session")
+def extreme_dir(tiny_dir, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("extreme"), **stretch(read_tables(tiny_dir)))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(ALL_TABLES, []))

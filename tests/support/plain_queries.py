@@ -7,7 +7,7 @@ from collections import Counter, defaultdict, deque
 from datetime import datetime, timedelta
 from itertools import groupby
 
-from seriesmill.queries import sql_statements
+from seriesmill.queries import sql_of
 from tests.support import plain_pages as page
 from tests.support.plain_files import list_records, parse_payload
 from tests.support.plain_pages import ROOT, first
@@ -427,7 +427,7 @@ class PlainStore:
 
     def query(self, name):
         state = dict(series_metadata=self.metadata.values(), series_values=self.value_rows(), update_log=self.log)
-        return run_sql(sql_statements()[name], state)
+        return run_sql(sql_of(name), state)
 
     def downloads(self, until=datetime.max):
         found = {row["series_id"]: row for row in series_downloads(self.tables, until)}

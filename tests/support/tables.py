@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections.abc import Iterable
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import cache
 from pathlib import Path
 
@@ -110,6 +110,40 @@ def roughen(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
     return rough
 
 
+def stretch(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
+    """Copies of the tables, made up for the tests, with awkward ids, extreme numbers and dates, and equal times."""
+    dice = random.Random(9)
+    endings = ["", " ", '","', "\n", "\\", "$1", "(", "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}", "é"]
+    odd_values = {
+        "value": [1e-320, 2.0**53, -1e15, 0.0],
+        "status": ["error", "ERROR ", ""],
+        "action": ["retry", "DAILY_UPDATE"],
+        "message": ["updated=1 skipped=2 failed=3\n", "updated=9999999999 skipped=0 failed=0", "\rÉ 1", "\tA  ٣\f"],
+        "frequency": ["Semiannual or weekly", "BiWeekly, daily", " ", *endings[-3:]],
+        "last_checked": ["2023-11-05 01:30:00", "0001-01-01", "9999-12-31T23:59:59.999999", "2024-01-01T00:00:60"],
+    }
+
+    def stretched(column: str, value):
+        if column in ("id", "fetch_id", "delivery_id", "file_id", "line_no"):
+            return value - 2**62 if random.Random(value).random() < 0.5 else value + 2**61
+        if column == "series_id" and value not in (None, "", "SYSTEM", HOT_SERIES):
+            return value + random.Random(value).choice(["", "", "", *endings])
+        if isinstance(value, datetime):
+            return value.replace(hour=value.hour // 12 * 12, minute=value.minute % 2 * 5, second=0, microsecond=0)
+        return value
+
+    result = {}
+    for name, original in tables.items():
+        rows = [{column: stretched(column, value) for column, value in row.items()} for row in original]
+        for row in rows if name not in _MAY_REPEAT else []:
+            changed = [column for column in odd_values if column in row and dice.random() < 0.1]
+            row |= {column: dice.choice(odd_values[column]) for column in changed}
+        result[name] = rows
+    ages = [date(2, 1, 1), date(1582, 10, 10), date(9999, 12, 31)]
+    result["series_values"] += [{"series_id": HOT_SERIES, "date": day, "value": 1.0} for day in ages]
+    return result
+
+
 def run_sql(sql: str, tables: dict[str, list[dict]]) -> list[dict]:
     with duckdb.connect() as database:
         for name, rows in tables.items():

@@ -110,9 +110,12 @@ def test_a_run_without_candidates_logs_zeros(spark, landing, tmp_path):
 
 
 def test_a_run_that_fails_logs_a_system_error(spark, store, tmp_path):
+    nowhere = Landing(spark, str(tmp_path / "nowhere"))
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
-        refresh.daily_refresh(store, Landing(spark, str(tmp_path / "nowhere")), NOW)
-    assert [row[:3] for row in new_log(store)] == [("SYSTEM", "DAILY_UPDATE", "ERROR")]
+        refresh.daily_refresh(store, nowhere, NOW)
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        refresh.catch_up(store, nowhere, date(2024, 1, 28), date(2024, 1, 30))
+    assert [row[:3] for row in new_log(store)] == [("SYSTEM", "DAILY_UPDATE", "ERROR")] * 2
 
 
 def test_a_stopped_catch_up_resumes_at_the_first_unfinished_day(store, landing):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from seriesmill.queries import sql_statements
+from seriesmill.queries import sql_of
 from seriesmill.sources.landing import Landing
 from seriesmill.sources.schemas import REJECTED_PAYLOADS, SERIES_CATALOGUE
 from seriesmill.sources.store import Store
@@ -46,7 +46,7 @@ def disturbed(spark, tables, tmp_path):
 
 def test_error_windows_and_each_alert_once(spark, disturbed, tables, output):
     windows = disturbed(lambda landing: log.watch_error_windows(landing, output, threshold=40), "update_log")
-    expected = run_sql(sql_statements()["stream_error_windows"], tables)
+    expected = run_sql(sql_of("stream_error_windows"), tables)
     assert_same_rows(windows, [{**window, "alert": window["error_count"] >= 40} for window in expected])
     alerts = tuples_of(VersionedTables(spark, output).read(log.WINDOW_ALERTS), "window_start")
     assert alerts and alerts == tuples_of(windows.where("alert"), "window_start")
@@ -54,17 +54,17 @@ def test_error_windows_and_each_alert_once(spark, disturbed, tables, output):
 
 def test_retry_counts(disturbed, tables, output):
     counts = disturbed(lambda landing: log.track_retry_counts(landing, output), "update_log")
-    assert_same_rows(counts, run_sql(sql_statements()["stream_retry_counts"], tables))
+    assert_same_rows(counts, run_sql(sql_of("stream_retry_counts"), tables))
 
 
 def test_series_health(disturbed, tables, output):
     health = disturbed(lambda landing: log.track_series_health(landing, output), "update_log")
-    assert_same_rows(health, run_sql(sql_statements()["stream_series_health"], tables))
+    assert_same_rows(health, run_sql(sql_of("stream_series_health"), tables))
 
 
 def test_page_payload_pairs(disturbed, tables, output):
     pairs = disturbed(lambda landing: fetches.pair_pages(landing, output), "series_pages", "series_payloads")
-    assert_same_rows(pairs, run_sql(sql_statements()["stream_page_payload_pairs"], tables))
+    assert_same_rows(pairs, run_sql(sql_of("stream_page_payload_pairs"), tables))
 
 
 def test_catalogue_discovery(spark, disturbed, tables, rough_dir, output):
@@ -93,5 +93,5 @@ def test_log_rows_are_appended_once_and_a_day_is_read_alone(spark, tiny_dir, tmp
         write_tables(landing.folder, files=2, update_log=rows[wave::2])
         log.append_log(landing, output)
     appended = log.append_log(landing, output)
-    assert_same_rows(appended.drop("day"), rows)
+    assert_same_rows(Store(spark, output).log(), rows)
     assert any("/day=2024-01-29/" in path for path in appended.inputFiles())
