@@ -50,6 +50,17 @@ def winning_points(points: DataFrame) -> DataFrame:
     return latest(valid, SERIES_VALUES.key, POINT_ORDER).select(SERIES_VALUES.columns)
 
 
+def changed_values(incoming: DataFrame, stored: DataFrame, series: DataFrame) -> DataFrame:
+    """The ``incoming`` observations of ``series`` that are new or differ from the stored ones.
+
+    Every download repeats its series' whole history. Storing only the difference keeps a large run's layer tiny.
+    """
+    present = stored.join(series.select("series_id"), "series_id", "left_semi").toDF("old_id", "old_date", "old")
+    # Zero and minus zero compare equal, but the one still replaces the other.
+    is_repeat = "series_id = old_id AND date = old_date AND if(value = 0, string(value) = string(old), value <=> old)"
+    return incoming.join(present.hint("merge"), F.expr(is_repeat), "left_anti")
+
+
 def points_beyond_stored(points: DataFrame, values: DataFrame) -> DataFrame:
     """The ``winning_points`` dated after their series' latest stored date; all of them for a series without one.
 

@@ -15,17 +15,25 @@ from seriesmill.functions.log import UPDATE
 from seriesmill.operators import deliveries as rules
 from seriesmill.operators import log_entries
 from seriesmill.operators.keyed import lookup
-from seriesmill.sources.schemas import REJECTED_DELIVERIES, REJECTED_POINTS, SERIES_METADATA, SERIES_VALUES, UPDATE_LOG
+from seriesmill.sources.schemas import (
+    REJECTED_DELIVERIES,
+    REJECTED_POINTS,
+    SERIES_METADATA,
+    SERIES_VALUES,
+    UPDATE_LOG,
+    Table,
+)
 from seriesmill.sources.scratch import materialize
 from seriesmill.sources.store import Store
 from seriesmill.sources.versioned import Changes
 
 
-def _value_changes(points: DataFrame) -> dict:
-    return {SERIES_VALUES: rules.winning_points(points), REJECTED_POINTS: rules.invalid_points(points)}
+def _value_changes(store: Store, points: DataFrame) -> dict[Table, DataFrame]:
+    changed = rules.changed_values(rules.winning_points(points), store.values(), points.select("series_id").distinct())
+    return {SERIES_VALUES: changed, REJECTED_POINTS: rules.invalid_points(points)}
 
 
-def _metadata_changes(deliveries: DataFrame, as_of: datetime) -> dict:
+def _metadata_changes(deliveries: DataFrame, as_of: datetime) -> dict[Table, DataFrame]:
     return {
         SERIES_METADATA: rules.winning_metadata(deliveries, as_of),
         REJECTED_DELIVERIES: rules.refused_deliveries(deliveries),
@@ -34,7 +42,7 @@ def _metadata_changes(deliveries: DataFrame, as_of: datetime) -> dict:
 
 def upsert_values(store: Store, points: DataFrame, as_of: datetime) -> None:
     """Merge delivered points into the observations, the latest point of a date winning; quarantine invalid ones."""
-    store.run_once("upsert-values", UPDATE, as_of, lambda: Changes(merge=_value_changes(points)))
+    store.run_once("upsert-values", UPDATE, as_of, lambda: Changes(merge=_value_changes(store, points)))
 
 
 def upsert_metadata(store: Store, deliveries: DataFrame, as_of: datetime) -> None:
@@ -61,7 +69,7 @@ def store_deliveries(store: Store, deliveries: DataFrame, points: DataFrame, as_
     def work() -> Changes:
         outcomes = materialize(rules.delivery_outcomes(deliveries, points), "deliveries")
         log = store.new_log_rows(as_of, log_entries.stored(outcomes.where("outcome = 'stored'")))
-        merge = {**_value_changes(points), **_metadata_changes(deliveries, as_of), UPDATE_LOG: log}
+        merge = {**_value_changes(store, points), **_metadata_changes(deliveries, as_of), UPDATE_LOG: log}
         return Changes(merge, receipt=outcomes)
 
     outcomes = store.run_once("deliveries", UPDATE, as_of, work)

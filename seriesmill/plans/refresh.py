@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from seriesmill.functions.log import DAILY_UPDATE, ERROR, RETRY, RETRY_LIMIT, SUCCESS, UPDATE, is_error, is_success
 from seriesmill.operators import log_entries, refresh
 from seriesmill.operators.catalogue import listed_ids
+from seriesmill.operators.deliveries import changed_values
 from seriesmill.operators.downloads import Fetches, download_rejects, downloaded_values, downloads
 from seriesmill.operators.keyed import stacked
 from seriesmill.operators.monitoring import retry_budgets
@@ -111,6 +112,10 @@ def _refresh(store: Store, fetches: Callable[[], Fetches], as_of: datetime, limi
     def work() -> Changes:
         records = materialize(refresh.refresh_records(store.metadata(), fetches(), as_of, limit), "refresh")
         merge = _download_changes(records, as_of, refresh.confirmed_metadata(records, as_of))
+        if not limit:
+            # A full run is worth a pass over the stored values; the few series of a limited one are simply written.
+            updated = records.where("outcome = 'updated'")
+            merge[SERIES_VALUES] = changed_values(merge[SERIES_VALUES], store.values(), updated)
         entries = log_entries.of_downloads(records), log_entries.run_summary(records)
         merge[UPDATE_LOG] = store.new_log_rows(as_of, *entries)
         return Changes(merge, receipt=records.select("rank", "series_id", "priority", "reason", "outcome", "points"))

@@ -129,6 +129,18 @@ def test_appending_changes_no_stored_row_and_a_second_run_finds_nothing(store, p
     assert tuples_of(store.values()) == [("A", JAN, 1.0), ("A", FEB, 2.0), ("A", MAR, 5.0), ("B", JAN, 3.0)]
 
 
+def test_only_new_and_revised_points_are_written(spark, tmp_path):
+    days = [date(2020, 1, day) for day in range(1, 8)]
+    stored, delivered = [1.0, None, 0.0, 0.0, None, 2.0], [1.0, None, 0.0, -0.0, 0.0, None, 3.0]
+    values = [("A", day, value) for day, value in zip(days, stored)]
+    store = Store(spark, write_tables(tmp_path, series_values=values)).create()
+    points = [(1, day.day, "A", NOW, day.isoformat(), value) for day, value in zip(days, delivered)]
+    ingest.upsert_values(store, frame(spark, INCOMING_POINTS, points), NOW)
+    assert repr([value for *_, value in tuples_of(store.values())]) == repr(delivered)
+    (layer,) = store.folders(SERIES_VALUES).layers
+    assert tuples_of(spark.read.parquet(str(tmp_path / layer)), "date") == [(day,) for day in days[3:]]
+
+
 def test_a_branch_leaves_its_origin_untouched(store, points, tmp_path):
     files_before = set((tmp_path / "store").rglob("*"))
     ingest.upsert_values(store.branch(str(tmp_path / "branch")), points, NOW)
