@@ -39,8 +39,7 @@ def predict_updates(log: DataFrame, metadata: DataFrame, first: date, last: date
     # A series' set holds at most the few months of days in reach, however many rows the series has.
     update_days = updates.groupBy("series_id").agg(F.collect_set(log_day()).alias("days"))
     series = metadata.select("series_id", frequency_class(F.col("frequency")).alias("declared"))
-    series = materialize(series.join(update_days, "series_id", "left"), "update-days")
-    series = spread(series, "series_id")
+    series = spread(materialize(series.join(update_days, "series_id", "left"), "update-days"))
     training = _series_days(series, start, first - timedelta(days=1))
     return predict_chances(training, _series_days(series, first, last), "updated", TRAITS)
 

@@ -42,7 +42,7 @@ def _with_layout(list_files: DataFrame) -> DataFrame:
 
 def unreadable_files(list_files: DataFrame) -> DataFrame:
     """The files that give no records, with the ``reason``: ``no_content``, ``open_quote`` or ``no_id_column``."""
-    judged = _with_layout(spread(list_files, "file_id"))
+    judged = _with_layout(spread(list_files))
     return judged.select(*list_files.columns, fenced(F.col("fault")).alias("reason")).where("reason IS NOT NULL")
 
 
@@ -54,7 +54,7 @@ def file_records(list_files: DataFrame) -> DataFrame:
         for name in CATALOGUE_FIELDS
     ]
     return (
-        _with_layout(spread(list_files, "file_id"))
+        _with_layout(spread(list_files))
         .select("file_id", "saved_at", "places", F.posexplode(readable).alias("row_no", "record"))
         .where("row_no > 0")
         .withColumn("fields", fenced(csv_records.raw_fields(F.col("record"))))

@@ -46,8 +46,7 @@ def refused_deliveries(deliveries: DataFrame) -> DataFrame:
 
 def winning_points(points: DataFrame) -> DataFrame:
     """One observation per series and date: the latest valid point, even if its value is missing."""
-    valid = valid_points(spread(points, "delivery_id", "point_no"))
-    return latest(valid, SERIES_VALUES.key, POINT_ORDER).select(SERIES_VALUES.columns)
+    return latest(valid_points(spread(points)), SERIES_VALUES.key, POINT_ORDER).select(SERIES_VALUES.columns)
 
 
 def changed_values(incoming: DataFrame, stored: DataFrame, series: DataFrame) -> DataFrame:

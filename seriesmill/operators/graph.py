@@ -19,6 +19,11 @@ SMALL_GRAPH_LEVELS = 6
 # Edges into visited nodes are dropped now and then, so the long tail of a deep walk runs on a small graph.
 SNAPSHOTS_PER_PRUNING = 8
 
+# A walk's columns, and their values for the target of a followed edge and for a node that was reached before.
+_FIELDS = "node, depth, trail, parent, is_frontier"
+_ARRIVAL = "target, depth + 1, concat(trail, hop), source, true"
+_STAY = "node, depth, trail, parent, false"
+
 
 def breadth_first(start: DataFrame, edges: DataFrame, folder: str) -> DataFrame:
     """Every ``node`` reachable from those of ``start``, with the ``depth``, ``trail`` and ``parent`` it is found by.
@@ -44,11 +49,6 @@ def breadth_first(start: DataFrame, edges: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(origin.schema).parquet(*snapshots).drop("is_frontier")
 
 
-_FIELDS = "node, depth, trail, parent, is_frontier"
-_ARRIVAL = "target, depth + 1, concat(trail, hop), source, true"
-_STAY = "node, depth, trail, parent, false"
-
-
 def _first_arrivals(arrivals: DataFrame) -> DataFrame:
     return earliest(arrivals, ["node"], ["depth", "trail"])
 

@@ -28,6 +28,8 @@ LINK_ORDER = ("fetch_id", "link_no")
 
 @column_steps
 def _with_series_link() -> Steps:
+    """Repeat each page for each of its links to a series, and add that link's columns."""
+
     def leads_to_series(anchor: Column) -> Column:
         return anchor.contains(SERIES_PATH) & attribute_of(anchor, "href").contains(SERIES_PATH)
 
@@ -45,6 +47,7 @@ def _with_series_link() -> Steps:
 
 @column_steps
 def _with_category_link() -> Steps:
+    """Repeat each page for each link that a crawl follows from it, and add that link's columns."""
     markup, page_url, links, next_at = map(F.col, ("markup", "page_url", "_links", "_next_at"))
 
     def describe(anchor: Column) -> Column:

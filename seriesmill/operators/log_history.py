@@ -108,12 +108,14 @@ def error_patterns(log: DataFrame) -> DataFrame:
 
 def failure_episodes(log: DataFrame) -> DataFrame:
     """One row per stretch of a series' errors without a success in between, with the success that ended it."""
-    outcomes = log.where((is_error() | is_success()) & is_about_series()).drop("message")
-    counts = {"errors": F.lit(True), "failed_retries": is_retry()}
+    outcomes = log.where((is_error() | is_success()) & is_about_series()).select(
+        "series_id", *LOG_ORDER, is_error().alias("failed"), is_retry().alias("retry")
+    )
+    counts = {"errors": F.lit(True), "failed_retries": F.col("retry")}
     duration = F.floor(seconds_between(F.col("valid_from"), F.col("valid_to"))).cast("long")
     return (
-        runs(Timeline.of(outcomes, ["series_id"], LOG_ORDER), ["status"], counts)
-        .where(is_error())
+        runs(Timeline.of(outcomes, ["series_id"], LOG_ORDER), ["failed"], counts)
+        .where("failed")
         .select(
             "series_id",
             # Runs of errors and of successes alternate.

@@ -15,7 +15,7 @@ from seriesmill.sources.schemas import REJECTED_PAYLOADS
 
 def distinct_fetches(payloads: DataFrame) -> DataFrame:
     """Remove repeated rows before parsing, as a download's text is smaller than the rows made from it."""
-    return spread(payloads, "fetch_id").dropDuplicates(["fetch_id"])
+    return spread(payloads.dropDuplicates(["fetch_id"]))
 
 
 def newest_payloads(payloads: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def usable_markup(pages: DataFrame) -> DataFrame:
 
     Repeated rows stay: removing them from what is parsed out shuffles far less than removing them from the pages.
     """
-    return with_markup(spread(pages, "fetch_id").where(is_usable()))
+    return with_markup(spread(pages.where(is_usable())))
 
 
 def unusable_fetches(pages: DataFrame) -> DataFrame:

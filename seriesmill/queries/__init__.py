@@ -10,22 +10,34 @@ The ``sql`` folder states many of these queries a second time in DuckDB's SQL, a
 from __future__ import annotations
 
 import inspect
-import pkgutil
 from collections.abc import Callable
 from importlib import import_module
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
+MODULES = (
+    "catalogue",
+    "pages",
+    "payloads",
+    "store",
+    "refresh",
+    "monitoring",
+    "log_history",
+    "quality",
+    "streams",
+    "models",
+)
+
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of this package's modules, by name."""
-    modules = [import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    """The public functions that the ``MODULES`` define, by name."""
+    modules = [import_module(f"{__name__}.{name}") for name in MODULES]
     return {
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ != f"{__name__}.standard" and not name.startswith("_")
+        if function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 

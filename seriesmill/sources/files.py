@@ -22,7 +22,8 @@ def _hadoop(context: SparkContext):
     return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that ``path`` lies on, and the path as that system wants it."""
     hadoop_path, configuration = _hadoop(spark.sparkContext)
     located = hadoop_path(path)
     return located.getFileSystem(configuration), located
@@ -39,18 +40,18 @@ def file_name(text: str) -> str:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute, with its file system's scheme."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     return system.makeQualified(located).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     return system.exists(located)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries, without hidden ones; empty if there is no such folder."""
-    system, located = _locate(spark, folder)
+    system, located = locate(spark, folder)
     if not system.exists(located):
         return []
     names = (status.getPath().getName() for status in system.listStatus(located))
@@ -59,14 +60,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def has_entries(spark: SparkSession, path: str) -> bool:
     """True for a file, and for a folder that holds more than hidden entries."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     statuses = system.listStatus(located) if system.exists(located) else []
     return any(not status.getPath().getName().startswith(_HIDDEN) for status in statuses)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The full addresses of the paths that match a glob pattern."""
-    system, located = _locate(spark, pattern)
+    system, located = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(located) or [])
 
 
@@ -76,30 +77,25 @@ def has_fewer_splits(rows: DataFrame, limit: int) -> bool:
     paths = rows._jdf.inputFiles()
     if not 0 < len(paths) < limit:
         return False
-    located = [_locate(rows.sparkSession, unquote(path)) for path in paths]
+    located = [locate(rows.sparkSession, unquote(path)) for path in paths]
     return sum(system.getFileStatus(path).getLen() // _LEAST_SPLIT_BYTES + 1 for system, path in located) < limit
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
-    system, located = _locate(spark, folder)
+    system, located = locate(spark, folder)
     system.mkdirs(located)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to ``target``, which must not exist yet."""
-    system, located = _locate(spark, target)
+    system, located = locate(spark, target)
     if system.exists(located):
         raise FileExistsError(target)
     system.mkdirs(located.getParent())
-    if not system.rename(_locate(spark, source)[1], located):
+    if not system.rename(locate(spark, source)[1], located):
         raise OSError(f"could not move {source} to {target}")
 
 
-def remove_folder(spark: SparkSession, folder: str) -> None:
-    system, located = _locate(spark, folder)
-    system.delete(located, True)
-
-
 def beside(path: str, purpose: str) -> str:
     """A new path next to ``path``, hidden from Spark's readers by its leading underscore."""
     parent, slash, _ = path.rstrip("/").rpartition("/")
@@ -121,7 +117,7 @@ def publish(spark: SparkSession, target: str, write: Callable[[str], None], supe
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     stream = system.open(located)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -133,7 +129,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all; fails if it exists."""
 
     def write(staging: str) -> None:
-        system, located = _locate(spark, staging)
+        system, located = locate(spark, staging)
         stream = system.create(located, False)
         try:
             stream.write(text.encode())

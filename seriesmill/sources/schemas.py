@@ -130,4 +130,3 @@ REJECTED_PAYLOADS = Table(
     {"fetch_id": "bigint", "line_no": "int", **_strings("series_id", "reason", "line")},
     key=("fetch_id", "line_no"),
 )
-QUARANTINE_TABLES = (REJECTED_DELIVERIES, REJECTED_POINTS, REJECTED_PAYLOADS)

@@ -50,7 +50,8 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
     finally:
         _temporary_folders.reset(token)
         for folder in made:
-            files.remove_folder(spark, folder)
+            system, own_folder = files.locate(spark, folder)
+            system.delete(own_folder, True)
 
 
 def written(rows: DataFrame, folder: str) -> DataFrame:

@@ -84,7 +84,7 @@ def discover_series(landing: Landing, series_list: DataFrame, output: str) -> Da
         return earliest(links, ["series_id"], ["discovered_at", *LINK_ORDER])
 
     def changes_of(batch: DataFrame) -> Changes:
-        links = series_links(spread_batch(batch, "fetch_id")).where("series_id != ''")
+        links = series_links(spread_batch(batch)).where("series_id != ''")
         links = links.withColumnsRenamed({"page_url": "source_category", "fetched_at": "discovered_at"})
         unlisted = first_links(links).join(listed, "series_id", "left_anti")
         return Changes({CATALOGUE_ADDITIONS: first_links(with_kept_rows(unlisted, tables, CATALOGUE_ADDITIONS))})
@@ -104,7 +104,7 @@ def queue_changed_series(landing: Landing, metadata: DataFrame, output: str) ->
     )
 
     def changes_of(batch: DataFrame) -> Changes:
-        stamped = with_labels(usable_markup(spread_batch(batch, "fetch_id"))).where("stamp IS NOT NULL")
+        stamped = with_labels(usable_markup(spread_batch(batch))).where("stamp IS NOT NULL")
         sightings = stamped.groupBy(*DOWNLOAD_QUEUE.key).agg(
             F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen")
         )
@@ -125,7 +125,7 @@ def upsert_payloads(landing: Landing, store: Store) -> None:
     """
 
     def changes_of(batch: DataFrame) -> Changes:
-        lines = materialize(payloads.parsed_lines(payloads.distinct_fetches(spread_batch(batch, "fetch_id"))), "lines")
+        lines = materialize(payloads.parsed_lines(spread_batch(batch)), "lines")
         observed = payloads.valid_lines(lines)
         newer = store.read(APPLIED_DATES).where(F.col("fetched_at") >= lines.agg(F.min("fetched_at")).scalar())
         winners = latest(stacked(observed, newer), SERIES_VALUES.key, [*FETCH_ORDER, "line_no"])
@@ -133,7 +133,7 @@ def upsert_payloads(landing: Landing, store: Store) -> None:
             {
                 SERIES_VALUES: winners.where("line_no IS NOT NULL"),
                 APPLIED_DATES: observed,
-                REJECTED_PAYLOADS: payloads.rejected_lines(lines),
+                REJECTED_PAYLOADS: payloads.rejected_lines(lines).distinct(),
             }
         )
 

@@ -45,10 +45,10 @@ def commit_batches(
     run_to_end(writer, f"{tables.location}/checkpoints/{name}")
 
 
-def spread_batch(batch: DataFrame, key: str) -> DataFrame:
-    """Ahead of costly parsing, deal a batch with fewer partitions than cores out by ``key``."""
+def spread_batch(batch: DataFrame) -> DataFrame:
+    """Ahead of costly parsing, deal a batch out if it has fewer partitions than there are cores."""
     cores = batch.sparkSession.sparkContext.defaultParallelism
-    return batch.repartition(cores, key) if batch.rdd.getNumPartitions() < cores else batch
+    return batch.repartition(cores) if batch.rdd.getNumPartitions() < cores else batch
 
 
 def with_kept_rows(arrived: DataFrame, tables: VersionedTables, table: Table) -> DataFrame:
