@@ -78,3 +78,15 @@ def slices(batches: Iterable[pa.RecordBatch], column: str | int, size: int = SLI
         heads = run_heads(offsets_of(measure(values).fill_null(0).to_numpy())[:-1] // size)
         for start, length in zip(np.flatnonzero(heads), run_lengths(heads)):
             yield batch.slice(start, length)
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by ``key``, none of them empty, so that no key lies in two."""
+    held = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        last_group = np.flatnonzero(run_heads(rows[key].to_numpy()))[-1]
+        if last_group:
+            yield rows.slice(0, last_group)
+        held = [rows.slice(last_group)]
+    yield from held

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -30,6 +30,11 @@ def text_of(name: str) -> Column:
     return F.coalesce(named(name).cast("string"), F.lit(""))
 
 
+def schema_of(rows: DataFrame, name: str, fields: str) -> StructType:
+    """The column ``name`` as ``rows`` have it, followed by more ``fields``."""
+    return StructType([rows.schema[name], *StructType.fromDDL(fields)]).toNullable()
+
+
 def document_key(id_column: str, *content_columns: str) -> Column:
     """The struct ``document`` of an ``id`` and a hash of the content.
 
@@ -52,11 +57,12 @@ def one_row_each(rows: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[None]:
+def workspace(spark: SparkSession, settings: Mapping[str, str] | None = None) -> Iterator[None]:
     """A block whose steps free their shuffle files as they end, and whose materialized tables go when it ends."""
-    before = {name: spark.conf.get(name) for name in _WORKSPACE_SETTINGS}
+    settings = {**_WORKSPACE_SETTINGS, **(settings or {})}
+    before = {name: spark.conf.get(name) for name in settings}
     try:
-        for name, value in _WORKSPACE_SETTINGS.items():
+        for name, value in settings.items():
             spark.conf.set(name, value)
         with temporary_tables(spark):
             yield

@@ -12,9 +12,23 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesmill.llm import exact_dedup, language, mixing, pieces, url_rules
+from seriesmill.llm import (
+    backoff,
+    exact_dedup,
+    language,
+    mixing,
+    near_dedup,
+    neighbours,
+    pieces,
+    quality,
+    repeats,
+    url_rules,
+)
+from seriesmill.llm.kneser_ney import NgramModel
 from seriesmill.llm.piece_model import PieceModel
 
+QUERY_STRIDE, NEIGHBOURS = 50, 5
+REPEAT_BYTES = 200
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX = mixing.Mix(budget=1.5, max_epochs=2)
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -36,10 +50,23 @@ def piece_model(folder: str | None = None) -> PieceModel:
     return PieceModel.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
 
 
+def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> NgramModel:
+    """A model of those ``docs`` that the table ``labels`` calls good and doesn't call toxic."""
+    trusted = table(spark, data_dir, "labels").where("quality = 1 AND NOT (toxic <=> 1)")
+    return quality.train_quality_model(docs, trusted)
+
+
 def sql_of(query: str) -> str:
     return (files(__package__) / "sql" / f"{query}.sql").read_text(encoding="utf-8")
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the largest cosine that the forest finds for every fiftieth one."""
+    vectors = table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_STRIDE == 0)
+    return neighbours.nearest_neighbours(neighbours.build_forest(vectors), queries, NEIGHBOURS)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes from each document, in two epochs at most."""
     docs = table(spark, data_dir, "documents")
@@ -47,6 +74,22 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to strings of 200 bytes that occur twice, with a digest of the bytes that remain."""
+    return repeats.remove_repeats(table(spark, data_dir, "documents"), REPEAT_BYTES).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the trigram counts of all other documents predict each document."""
+    return backoff.backoff_scores(table(spark, data_dir, "documents"))
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of SentencePiece tokens, with digests of the ids and of the text they decode to."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
@@ -69,6 +112,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_rules.judge_urls(table(spark, data_dir, "pages"), rules.toDF("host", "path", "action"))
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of the trusted ones, and whether its language's threshold keeps it."""
+    docs = table(spark, data_dir, "documents")
+    return quality.classify_quality(docs, quality_model(spark, docs, data_dir))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked by a Jaccard similarity of 0.75 on shingles of five words."""
+    return near_dedup.near_duplicates(table(spark, data_dir, "documents"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, by a model that never saw the quarter of them marked ``held_out``."""
     fold = F.crc32(F.col("doc_id").cast("string")) % LANGUAGE_FOLDS
