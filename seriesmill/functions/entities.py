@@ -1,6 +1,6 @@
 """Decode HTML entities in two steps, so that decoded text is never mistaken for markup.
 
-``decode_rare_entities`` runs once over a page and leaves only the five entities that stand for markup characters.
+``decode_rare_entities`` runs once over a page's tags and texts and leaves only the five entities for markup characters.
 ``decode_common_entities`` finishes a piece of text or an attribute value after it has been cut out of the page.
 """
 
@@ -19,8 +19,11 @@ from seriesmill.functions.text import replace_in_order
 _COMMON_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}
 _ESCAPES = {character: entity for entity, character in reversed(_COMMON_ENTITIES.items())}
 
-RARE_ENTITY = r"&(?!(?:lt|gt|quot|#39|amp);)(?:#\d++|#[xX]\p{XDigit}++|[A-Za-z]\p{Alnum}*+);"
-_NAMED_ENTITIES = json.dumps({f"&{name}": text for name, text in html5.items() if name.endswith(";")})
+_NAMED_ENTITIES = json.dumps({f"&{name}": text for name, text in html5.items()})
+# Numbers and the oldest names need no semicolon. Where one such name begins another, the longer is meant.
+_BARE_NAME = "|".join(sorted((name for name in html5 if not name.endswith(";")), reverse=True))
+_NUMBER = r"#\d++|#[xX]\p{XDigit}++"
+RARE_ENTITY = rf"&(?!(?:lt|gt|quot|#39|amp);)(?:{_NUMBER}|\p{{Alnum}}++;|{_BARE_NAME})"
 
 _REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 # Browsers read the numbers 128 to 159 as Windows-1252 instead of as control characters.
@@ -31,21 +34,25 @@ def decode_common_entities(text: Column) -> Column:
     return replace_in_order(text, _COMMON_ENTITIES)
 
 
-def decode_rare_entities(html: Column) -> Column:
-    """Decode every named or numbered entity, writing markup characters as one of the five common entities."""
-    pieces = F.regexp_extract_all(html, F.lit(f"{RARE_ENTITY}|&|[^&]+"), 0)
-    decoded = F.transform(pieces, lambda piece: F.coalesce(replace_in_order(_character(piece), _ESCAPES), piece))
-    return F.array_join(decoded, "")
+def decode_rare_entities(piece: Column, is_tag: Column) -> Column:
+    """Decode every named or numbered entity, writing markup characters as one of the five common entities.
 
-
-def _character(piece: Column) -> Column:
-    """What an entity stands for; null if the piece is no entity or an unknown one."""
-    hexadecimal = F.conv(F.regexp_extract(piece, r"\A&#[xX]0*(\p{XDigit}{1,6});", 1), 16, 10)
-    number = F.coalesce(hexadecimal, F.regexp_extract(piece, r"\A&#(\d+);", 1)).try_cast("int")
+    In a tag, a name without its semicolon is left alone if more letters or "=" follow, as in ``?a=1&copy=2``.
+    """
     named = F.from_json(F.lit(_NAMED_ENTITIES), "map<string,string>")
-    return F.when(piece.startswith("&#"), evaluated_once(number, _numbered_character)).when(
-        piece.startswith("&"), F.try_element_at(named, piece)
-    )
+
+    def decoded(word: Column) -> Column:
+        hexadecimal = F.conv(F.regexp_extract(word, r"\A&#[xX]0*(\p{XDigit}{1,6});?\z", 1), 16, 10)
+        number = F.coalesce(hexadecimal, F.regexp_extract(word, r"\A&#(\d+)", 1)).try_cast("int")
+        bare, rest = (F.regexp_extract(word, rf"\A(&(?:{_BARE_NAME}))(.*)", group) for group in (1, 2))
+        by_bare_name = F.when(~is_tag | (rest == ""), F.concat(F.try_element_at(named, bare), rest))
+        meaning = F.when(word.startswith("&#"), evaluated_once(number, _numbered_character)).when(
+            word.startswith("&"), F.coalesce(F.try_element_at(named, word), by_bare_name, word)
+        )
+        return F.coalesce(replace_in_order(meaning, _ESCAPES), word)
+
+    words = F.regexp_extract_all(piece, F.lit(rf"&(?:{_NUMBER});?|&\p{{Alnum}}*+[;=]?|[^&]+"), 0)
+    return F.when(piece.contains("&"), F.array_join(F.transform(words, decoded), "")).otherwise(piece)
 
 
 def _numbered_character(number: Column) -> Column:

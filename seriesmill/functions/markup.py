@@ -1,12 +1,11 @@
 """Select elements of an HTML page with Spark's own regular expressions, so that pages never leave the JVM.
 
-A page first goes through ``clean_markup``. In its result every ``<`` starts a real tag, and comments and scripts have
-become the empty node ``<>``. A ``Selector`` then describes elements, the finders return them as source text, and
-``text_of`` and ``attribute_of`` read them.
+A page first goes through ``clean_markup``. In its result every ``<`` starts a real tag, comments and scripts have become
+the empty node ``<>``, and every element has a number and an end tag that repeats it: ``<7 div class=x>text</7 div>``.
+So an element's end is found without counting, however deep it nests. A ``Selector`` then describes elements, the
+finders return them as such text, and ``text_of`` and ``attribute_of`` read them.
 
-An element ends at the end tag that balances its start tag; only tags of its own name are counted, so faults in other
-tags don't matter. An element that is never closed ends at the next block boundary, much as in a browser. Every
-repeated group is possessive, so matching uses no stack and doesn't backtrack however long a page is.
+Every repeated group is possessive, so matching uses no stack and doesn't backtrack however long a page is.
 """
 
 from __future__ import annotations
@@ -21,13 +20,13 @@ from seriesmill.functions.entities import RARE_ENTITY, decode_common_entities, d
 from seriesmill.functions.evaluation import evaluated_once
 from seriesmill.functions.text import squeeze_spaces
 
-# How many elements of its own name may be nested inside one selected element. Other names nest freely.
-SAME_NAME_NESTING = 64
-
 _VOID_TAGS = "area|base|br|col|embed|hr|img|input|link|meta|param|source|track|wbr"
-_BLOCK_TAGS = "article|aside|body|dd|div|dl|dt|footer|form|h[1-6]|header|html|li|main|nav|ol|p|section|table|td|tr|ul"
+# Each of these elements ends an open one of its own name, unless a list or table has begun inside that.
+_SELF_ENDING_TAGS = ("a", "dd", "dt", "li", "option", "p", "td", "th", "tr")
+_CONTAINER_TAGS = "dl|ol|select|table|ul"
 
-_NAME = r"[A-Za-z][^\s/>]*+"
+_NUMBER = r"\d++ "
+_NAME = r"[A-Za-z][^\s/<>]*+"
 _NAME_ENDS = r"(?=[\s/>])"
 _VALUE = r"""(?>"[^"]*"|'[^']*'|(?!["'])[^\s>]*)"""
 _REST_OF_TAG = rf"(?:[^<>=]+|=\s*+{_VALUE})*+>"
@@ -58,14 +57,14 @@ class Selector:
 
     def start(self, group: str) -> str:
         """A pattern for what follows the ``<`` of such an element, as far as is needed to recognise it."""
-        pattern = f"(?i:{self.tag}){_NAME_ENDS}" if self.tag else _NAME
+        pattern = _NUMBER + (f"(?i:{self.tag}){_NAME_ENDS}" if self.tag else _NAME)
         if self.css_class:
             pattern += _class_holds(rf"""(?<=[\s"'=]){re.escape(self.css_class)}(?=[\s"'>])""")
         if self.class_part:
             pattern += _class_holds(re.escape(self.class_part))
         if self.says:
             own_text = f"(?:{_node(f'{group}Child')})*+[^<]*?{re.escape(self.says)}"
-            pattern = f"(?={pattern}{_REST_OF_TAG}{own_text})(?!(?i:{_VOID_TAGS}){_NAME_ENDS})"
+            pattern = f"(?={pattern}{_REST_OF_TAG}{own_text})"
         return pattern
 
 
@@ -84,34 +83,24 @@ def _class_holds(wanted: str) -> str:
 
 
 def _rest_of_element(group: str) -> str:
-    """An element from just after its ``<`` to its end. ``group`` captures its name and must be unique in a pattern."""
-    name = rf"\k<{group}>"
-    end_tag = rf"</{name}\s*>"
-    other = rf"[^<]+|<(?!/?{name}[\s/>])"
-    balanced = f"(?:{other})*+"
-    for _ in range(SAME_NAME_NESTING):
-        balanced = f"(?:{other}|<{name}{balanced}{end_tag})*+"
-    unclosed = rf"(?:[^<]+|<(?!/?(?:{name}|{_BLOCK_TAGS})[\s/>]))*+"
-    void = f"(?:{_VOID_TAGS}){_NAME_ENDS}{_REST_OF_TAG}"
-    return f"(?i:(?>{void}|(?<{group}>{_NAME}){_REST_OF_TAG}(?>{balanced}{end_tag}|{unclosed})))"
+    """An element from just after its ``<`` to its end. ``group`` captures its number and is unique in a pattern."""
+    return rf"(?<{group}>{_NUMBER})(?:[^<]++|<(?!/\k<{group}>))*+[^>]*+>"
 
 
 def _node(group: str) -> str:
-    """Any one node that isn't text: an empty node, a self-closing tag or an element."""
-    self_closing = rf"""{_NAME}(?:/>|{_REST_OF_TAG}(?<=[\s"']/>))"""
-    return f"<(?>>|{self_closing}|{_rest_of_element(group)})"
+    """Any one node that isn't text: an empty node or an element."""
+    return f"<(?>>|{_rest_of_element(group)})"
 
 
-def _up_to_element(*selectors: Selector, then: str = "") -> str:
-    """Everything before the next element that a selector describes and at whose end ``then`` matches."""
+def _up_to_element(*selectors: Selector) -> str:
+    """Everything before the next element that a selector describes."""
     starts = "|".join(selector.start(f"s{number}") for number, selector in enumerate(selectors))
-    wanted = f"(?={starts}){_rest_of_element('t')}{then}" if then else starts
-    return f"(?>[^<]*)(?:<(?!{wanted})[^<]*)*+"
+    return f"(?>[^<]*)(?:<(?!{starts})[^<]*)*+"
 
 
-def _up_to_sibling(sibling: Selector, group: str) -> str:
+def _up_to_sibling(sibling: Selector) -> str:
     """From the end of an element to its first such later sibling; no match if it has none."""
-    return f"(?:[^<]+|(?!<{sibling.start(f'{group}Sibling')}){_node(group)})*+(?=<[A-Za-z])"
+    return rf"(?:[^<]+|(?!<{sibling.start('sibling')}){_node('p')})*+(?=<\d)"
 
 
 _FOUND = f"(?<found><{_rest_of_element('f')})"
@@ -134,7 +123,7 @@ def clean_markup(html: Column) -> Column:
     )
     pattern = rf"\G(?:\A\s*{_DOCTYPE})?+({regular})(?:\z|(?!{_DOCTYPE})<(?:{_HIDDEN}))"
     one_pass = F.regexp_replace(F.concat(html, F.lit(" ")), pattern, "$1<>")
-    return evaluated_once(one_pass, lambda page: F.when(page.endswith("<>"), page).otherwise(_tidied(html)))
+    return _numbered(evaluated_once(one_pass, lambda page: F.when(page.endswith("<>"), page).otherwise(_tidied(html))))
 
 
 def _tidied(html: Column) -> Column:
@@ -143,7 +132,64 @@ def _tidied(html: Column) -> Column:
     kept = "".join(f"(?={_up_to_attribute(name)}({_attribute(name)}{_VALUE})|)" for name in ("class", "href"))
     escaped = F.regexp_replace(F.regexp_replace(html, "<(?![!?]|/?[A-Za-z])", "&lt;"), _DOCTYPE, "")
     tags_only = F.regexp_replace(escaped, f"<(?:{_HIDDEN}|{quotes_markup}{kept}{_REST_OF_TAG})", "<$1$2$3>")
-    return F.replace(decode_rare_entities(tags_only), F.lit(_CUT), F.lit("\N{REPLACEMENT CHARACTER}"))
+    pieces = F.regexp_extract_all(tags_only, F.lit(f"<(?:{_REST_OF_TAG})?|[^<]+"), 0)
+    decoded = F.transform(pieces, lambda piece: decode_rare_entities(piece, is_tag=piece.startswith("<")))
+    return F.replace(F.array_join(decoded, ""), F.lit(_CUT), F.lit("\N{REPLACEMENT CHARACTER}"))
+
+
+def _numbered(page: Column) -> Column:
+    """Number the elements and balance their tags, in one pass over the tags with a stack of the end tags still due.
+
+    An end tag closes the nearest open element of its name and all inside it, or is dropped if there is none. Whatever
+    is open at the end of the page ends there. The output is gathered in runs, so that it isn't copied at every tag.
+    """
+    is_empty = rf"""(?=(?i:{_VOID_TAGS}){_NAME_ENDS}|{_NAME}(?:/>|{_REST_OF_TAG}(?<=[\s"']/>)))"""
+    with_ends = F.regexp_replace(page, f"<{is_empty}({_NAME}){_REST_OF_TAG}", "$0</$1>")
+    # A space ends every name, and a tag that is cut off goes. The text before the first tag follows a stray end tag.
+    spaced = F.regexp_replace(with_ends, f"(</?{_NAME})(?={_REST_OF_TAG})|<(?!>)[^<]*", "$1 ")
+    tags = F.transform(F.split(F.concat(F.lit("/ >"), spaced), "<(?!>)"), _described_tag)
+
+    def balanced(described: Column) -> Column:
+        run_length = F.sqrt(F.size(described)).cast("int") + 16
+
+        def after_run(before: Column, start: Column) -> Column:
+            def appended(run: Column) -> Column:
+                return _progress(F.concat(before["output"], run["output"]), run["due"])
+
+            run_tags = F.slice(described, start, run_length)
+            return F.aggregate(run_tags, _progress("", before["due"]), _after_tag, appended)
+
+        starts = F.sequence(F.lit(1), F.array_size(described), run_length)
+        return F.aggregate(starts, _progress("", ""), after_run, lambda end: F.concat(end["output"], end["due"]))
+
+    return evaluated_once(tags, balanced)
+
+
+def _described_tag(tag_and_text: Column, number: Column) -> Column:
+    """What a tag writes, the end tag that it makes due, and how the due end tag of an element of its name ends."""
+    is_end = tag_and_text.startswith("/")
+    name = F.lower(F.substring_index(F.substring_index(tag_and_text, " ", 1), "/", -1))
+    text = F.substr(tag_and_text, F.instr(tag_and_text, ">") + 1)
+    return F.struct(
+        F.when(is_end, text).otherwise(F.concat(F.lit("<"), number, F.lit(" "), tag_and_text)).alias("output"),
+        F.when(~is_end, F.concat(F.lit("</"), number)).alias("opens"),
+        F.concat(F.lit(" "), name, F.lit(">")).alias("ending"),
+    )
+
+
+def _after_tag(before: Column, tag: Column) -> Column:
+    output, due, ending = before["output"], before["due"], tag["ending"]
+    inner = F.call_function("substring_index", due, ending, F.lit(1))
+    ends_its_kind = ending.isin([f" {name}>" for name in _SELF_ENDING_TAGS]) & ~inner.rlike(f" (?:{_CONTAINER_TAGS})>")
+    opened = F.coalesce(F.concat(tag["opens"], ending), F.lit(""))
+    outer = F.substr(due, F.instr(due, ending) + F.length(ending))
+    closing = _progress(F.concat(output, inner, ending, tag["output"]), F.concat(opened, outer))
+    passing = _progress(F.concat(output, tag["output"]), F.concat(opened, due))
+    return F.when(due.contains(ending) & (tag["opens"].isNull() | ends_its_kind), closing).otherwise(passing)
+
+
+def _progress(output: Column | str, due: Column | str) -> Column:
+    return F.struct(F.lit(output).alias("output"), F.lit(due).alias("due"))
 
 
 def first_element(markup: Column, *selectors: Selector) -> Column:
@@ -159,16 +205,21 @@ def all_elements(markup: Column, selector: Selector) -> Column:
 
 
 def first_sibling(markup: Column, after: Selector, sibling: Selector) -> Column:
-    """The first later ``sibling`` of the first ``after`` element that has one; empty if none has."""
-    before = _up_to_element(after, then=_up_to_sibling(sibling, "q"))
-    pattern = rf"\A{before}<{_rest_of_element('a')}{_up_to_sibling(sibling, 'p')}{_FOUND}"
-    return F.regexp_extract(markup, pattern, _found_group(pattern))
+    """The first ``sibling`` element in document order that is a later sibling of an ``after`` one; empty if none is."""
+    pair = f"<{_rest_of_element('a')}{_up_to_sibling(sibling)}{_FOUND}"
+    pattern = rf"\G{_up_to_element(after)}(?:\z|(?={pair}|)<)"
+    found = F.array_remove(F.regexp_extract_all(markup, F.lit(pattern), _found_group(pattern)), "")
+
+    def placed(element: Column) -> Column:
+        return F.struct(F.regexp_extract(element, r"\d+", 0).cast("int").alias("number"), element.alias("element"))
+
+    return F.coalesce(F.array_min(F.transform(found, placed))["element"], F.left(markup, F.lit(0)))
 
 
 def texts_with_sibling(markup: Column, selector: Selector, sibling: Selector) -> Column:
     """For each such element its ``text`` and the ``sibling_text`` of its first later ``sibling``, null without one."""
-    pair = f"(?<element><{_rest_of_element('a')})(?:{_up_to_sibling(sibling, 'p')}{_FOUND}|)"
-    # One pass leaves four pieces per element: its tag name, itself, and the same two of its sibling.
+    pair = f"(?<element><{_rest_of_element('a')})(?:{_up_to_sibling(sibling)}{_FOUND}|)"
+    # One pass leaves four pieces per element: its number, itself, and the same two of its sibling.
     four_pieces = "".join(f"${{{group}}}{_CUT}" for group in ("a", "element", "f", "found"))
     pieces = F.regexp_replace(markup, rf"\G{_up_to_element(selector)}(?:\z|(?={pair}|)<)", four_pieces)
 
@@ -189,13 +240,13 @@ def mark_inside(markup: Column, container: Selector) -> Column:
     outside_and_inside = F.split(F.regexp_replace(markup, pattern, f"$1{_CUT}${{found}}{_CUT}"), _CUT)
 
     def marked(piece: Column, at: Column) -> Column:
-        return F.when(at % 2 == 1, F.regexp_replace(piece, f"<{_NAME}", f"$0 {_CUT}")).otherwise(piece)
+        return F.when(at % 2 == 1, F.regexp_replace(piece, f"<{_NUMBER}{_NAME}", f"$0 {_CUT}")).otherwise(piece)
 
     return F.array_join(F.transform(outside_and_inside, marked), "")
 
 
 def is_marked(element: Column) -> Column:
-    return element.contains(_CUT) & element.rlike(rf"\A<{_NAME} \x00")
+    return element.contains(_CUT) & element.rlike(rf"\A<{_NUMBER}{_NAME} \x00")
 
 
 def text_of(element: Column) -> Column:
@@ -204,11 +255,11 @@ def text_of(element: Column) -> Column:
 
 
 def has_attribute(element: Column, name: str) -> Column:
-    return element.rlike(rf"\A<{_NAME}{_up_to_attribute(name)}")
+    return element.rlike(rf"\A<{_NUMBER}{_NAME}{_up_to_attribute(name)}")
 
 
 def attribute_of(element: Column, name: str) -> Column:
     """The decoded value of an element's attribute; empty if it has none."""
     value = r"""["']?+((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
-    pattern = rf"\A<{_NAME}{_up_to_attribute(name)}{_attribute(name)}{value}"
+    pattern = rf"\A<{_NUMBER}{_NAME}{_up_to_attribute(name)}{_attribute(name)}{value}"
     return decode_common_entities(F.regexp_extract(element, pattern, 1))

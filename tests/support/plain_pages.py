@@ -112,7 +112,8 @@ def category_links(html: str, page_url: str) -> list[dict]:
 
 def _beside(html: str, label: str) -> str:
     labels = [element for element in elements(html) if element.tag == "div" and element.says(label)]
-    return first((other.text for element in labels for other in element.later_siblings() if other.tag == "div"), "")
+    siblings = {other for element in labels for other in element.later_siblings() if other.tag == "div"}
+    return first((element.text for element in elements(html) if element in siblings), "")
 
 
 def frequency(html: str) -> dict:

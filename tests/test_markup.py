@@ -8,12 +8,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from seriesmill.functions.markup import SAME_NAME_NESTING, Selector, all_elements, clean_markup, text_of
+from seriesmill.functions.markup import Selector, all_elements, clean_markup, text_of
 from seriesmill.functions.urls import resolve_url
 from seriesmill.queries import all_queries
 from tests.support import plain_queries
 from tests.support.portal import category
-from tests.support.tables import NOW, assert_same_rows, write_tables
+from tests.support.tables import NOW, assert_same_rows, tuples_of, write_tables
 
 TEXTS = [
     *["Frequency:", "Units:", "Updated:", "Source:", "Last Updated:", "LAST UPDATED", "Seasonal Adjustment:", "units"],
@@ -21,6 +21,7 @@ TEXTS = [
     *["Percent", "Index", "Not Seasonally Adjusted", "Seasonally Adjusted", "Next", "Next", "Next", " ", "\n\t", "Žeř"],
     *["a &amp; b", "&amp;lt;", "&lt;div&gt;", "&nbsp;", "&eacute;&#x41;&#66;"],
     *["1 < 2", "x <> y", "a > b", "R & D", "$1"],
+    *["R&amp D ", "&copy 2020", "&#233 ", "&notit;", "&lt=&#x41="],
 ]
 CLASSES = [
     *['class="series-title"', "class='wide series-title'", "CLASS=series-title", 'class="series-title-bar"'],
@@ -32,10 +33,12 @@ HREFS = [
     *['href="/series/A"', "href='/series/B?x=1&amp;y=2#z'", "HREF=/series/C/", 'href="https://b.example/series/D"'],
     *['href="/categories/1"', 'href="/categories/2"', 'href="/categories/"', 'href="?page=2"', 'href="../series/E"'],
     *['data-href="/series/NO"', 'href="/SERIES/NO"', 'href="&#47;series&#47;F"', 'href="//other.example/categories/3"'],
+    'href="/series/G&#233&amp"',
 ]
 EXTRAS = [
     *["<br>", "<img src=x alt='Source: none'>", "<hr/>", "<!-- <a href='/series/OLD'>Next</a> -->", "<!DOCTYPE html>"],
     "<script>if (a<b) row = '<div>Units:</div><div>none</div>';</script>",
+    *["</br>", "</p>", "</td>", "</span>", "</div>", "<i>", "<span/>"],
 ]
 
 
@@ -45,7 +48,7 @@ def random_nodes(dice: random.Random, depth: int, in_anchor: bool = False) -> st
         kind = dice.random()
         if depth == 0 or kind < 0.35:
             nodes.append(dice.choice(TEXTS))
-        elif kind < 0.42:
+        elif kind < 0.45:
             nodes.append(dice.choice(EXTRAS))
         else:
             tag = dice.choice(["div", "div", "span", "span", "span", "h1", "ul", "b", "b" if in_anchor else "a"])
@@ -86,9 +89,10 @@ def texts(spark, page: str, selector: Selector) -> list[str]:
     return spark.createDataFrame([(page,)], "html string").select(found).first()[0]
 
 
-def test_elements_without_end_tags_end_at_the_next_block(spark):
+def test_list_items_without_end_tags_end_at_the_next_item(spark):
     page = "<ul><li>one <b>bold</b><li>two</ul><p>after"
     assert texts(spark, page, Selector(tag="li")) == ["one bold", "two"]
+    assert texts(spark, "<li>1<ol><li>2<li>3</ol>4<li>5", Selector(tag="li")) == ["1234", "2", "3", "5"]
 
 
 def test_a_page_that_is_cut_off_keeps_what_came_before(spark):
@@ -96,10 +100,39 @@ def test_a_page_that_is_cut_off_keeps_what_came_before(spark):
     assert texts(spark, '<a>one</a><a href="/ser', Selector(tag="a")) == ["one"]
 
 
-def test_elements_nest_in_their_own_kind(spark):
-    depth = SAME_NAME_NESTING
-    page = f"<div class=outer>{'<div>(' * depth}{')</div>' * depth}!</div>after"
-    assert texts(spark, page, Selector(css_class="outer")) == ["(" * depth + ")" * depth + "!"]
+def read(spark, folder, name: str, *pages: str) -> list[tuple]:
+    fetches = [(number, category(1), NOW, page) for number, page in enumerate(pages)]
+    write_tables(folder / name, series_pages=fetches, category_pages=fetches)
+    return [row[2:] for row in tuples_of(all_queries()[name](spark, str(folder / name)))]
+
+
+def nested(tag: str, text: str) -> list[str]:
+    return [f"{f'<{tag}>' * depth}{text}{f'</{tag}>' * depth}" for depth in (65, 1000)]
+
+
+def test_values_are_read_at_any_depth(spark, tmp_path):
+    pages = [f"<div>Frequency:</div><div>{value}!</div>after" for value in nested("div", "Annual")]
+    assert read(spark, tmp_path, "page_frequency", *pages) == [("Annual!", "label")] * 2
+    item = "<span class=series-meta-label>Last updated</span>{0}<span class=series-meta-value>{0}!</span>"
+    assert read(spark, tmp_path, "upstream_stamps", *map(item.format, nested("span", "May"))) == [(NOW, "May!")] * 2
+    pages = [f"<ul class=pagination>{lists}<a href=2>Next</a></ul>" for lists in nested("ul", "")]
+    assert [link[1] for link in read(spark, tmp_path, "category_links", *pages)] == ["next"] * 2
+
+
+def test_end_tags_that_close_nothing_are_ignored(spark, tmp_path):
+    assert read(spark, tmp_path, "page_units", "<div>Units:</div><br></br><div>Euros</div>") == [("Euros", None)]
+    page = "<span class=series-meta-label>Frequency</span></p><span class=series-meta-value>Daily</span>"
+    assert read(spark, tmp_path, "page_labels", page)[0][1] == "Daily"
+
+
+def test_the_first_sibling_in_the_document_wins_over_that_of_the_first_label(spark, tmp_path):
+    page = "<div>Frequency: <div>Frequency:</div><div>Daily</div></div><div>Annual</div>"
+    assert read(spark, tmp_path, "page_frequency", page) == [("Daily", "label")]
+
+
+def test_entities_need_no_semicolon_except_in_a_query_string(spark, tmp_path):
+    page = '<a href="/series/A?a=1&copy=2&regional">R&amp D &copy 2020 &#233</a>'
+    assert read(spark, tmp_path, "series_links", page)[0][1:3] == ("A?a=1&copy=2&regional", "R& D © 2020 é")
 
 
 def test_entities_are_decoded_once(spark):
