@@ -1,45 +1,40 @@
 """Walk the category graph, and derive the catalogue and reports on the portal's structure from the walk.
 
-A *walk* has one row per visited page: its ``url``, ``depth``, ``parent`` and ``trail``, which spells out the links
-that first led to it, one hop after another. A page's ancestors are the pages whose trails its own begins with.
+A *walk* has one row per visited page: its ``url``, ``depth`` and ``parent``, its ``turn`` among the pages of its depth,
+and the first page of its listing, ``head``, which lies ``steps`` pages before it.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmill.operators.graph import breadth_first, connected_components
 from seriesmill.operators.keyed import lookup, stacked
-from seriesmill.operators.links import LINK_ORDER, category_links
+from seriesmill.operators.links import LINK_ORDER
 from seriesmill.operators.ordering import numbered
 from seriesmill.operators.screening import is_usable
+from seriesmill.operators.trees import Tree
+from seriesmill.session import concurrently
 from seriesmill.sources.scratch import materialize
 
-# A hop is a link's fetch id and link number in 24 hexadecimal digits, and a sign for the kind of link.
-_HOP_LENGTH = 25
-_TURNS_PAGE, _ENTERS_CATEGORY = ">", "/"
-
 
 def readable_pages(category_pages: DataFrame) -> DataFrame:
     """Each ``url`` that has a usable fetch."""
     return category_pages.where(is_usable()).select("url").distinct()
 
 
-def link_graph(category_pages: DataFrame) -> DataFrame:
+def link_graph(category_pages: DataFrame, category_links: DataFrame) -> DataFrame:
     """One edge per linked pair of readable pages, however often they were fetched; its ``hop`` is the first link."""
     # With its sign bit flipped, a number's hexadecimal digits sort as the number does.
-    hop = F.concat(
-        F.expr("lpad(hex(first.fetch_id ^ shiftleft(1L, 63)), 16, '0') || lpad(hex(first.link_no), 8, '0')"),
-        F.when(F.col("turns_page"), _TURNS_PAGE).otherwise(_ENTERS_CATEGORY),
-    )
-    pairs = (
-        category_links(category_pages)
-        .groupBy("page_url", "url")
-        .agg(F.min(F.struct(*LINK_ORDER)).alias("first"), F.bool_or(F.col("kind") == "next").alias("turns_page"))
+    hop = "lpad(hex(first.fetch_id ^ shiftleft(1L, 63)), 16, '0') || lpad(hex(first.link_no), 8, '0') AS hop"
+    pairs = category_links.groupBy("page_url", "url").agg(
+        F.min(F.struct(*LINK_ORDER)).alias("first"), F.bool_or(F.col("kind") == "next").alias("continues")
     )
     edges = lookup(pairs, readable_pages(category_pages), ["url"], "inner")
-    return edges.select("page_url", "url", hop).toDF("source", "target", "hop")
+    return edges.selectExpr("page_url AS source", "url AS target", hop, "continues")
 
 
 def walk_categories(category_pages: DataFrame, graph: DataFrame, start_url: str, progress_folder: str) -> DataFrame:
@@ -50,17 +45,17 @@ def walk_categories(category_pages: DataFrame, graph: DataFrame, start_url: str,
 
 def visiting_order(walk: DataFrame) -> DataFrame:
     """Each visited page with its depth, its place in the first-in-first-out order, and the page that queued it."""
-    return numbered(walk, ["depth", "trail"], "visit_no").selectExpr("url", "depth", "visit_no", "parent AS parent_url")
+    return numbered(walk, ["depth", "turn"], "visit_no").selectExpr("url", "depth", "visit_no", "parent AS parent_url")
 
 
 def visited_links(walk: DataFrame, links: DataFrame) -> DataFrame:
-    """The series links on visited pages, with their page's ``depth`` and ``trail``."""
-    return links.join(walk.selectExpr("url AS page_url", "depth", "trail"), "page_url")
+    """The series links on visited pages, with their page's ``depth`` and ``turn``."""
+    return links.join(walk.selectExpr("url AS page_url", "depth", "turn"), "page_url")
 
 
 def first_discoveries(walk: DataFrame, links: DataFrame) -> DataFrame:
     """The catalogue: each series as the first link to it that the walk meets, with its number of ``addresses``."""
-    link = F.struct("depth", "trail", *LINK_ORDER, "name", "url", "page_url")
+    link = F.struct("depth", "turn", *LINK_ORDER, "name", "url", "page_url")
     return (
         visited_links(walk, links)
         .groupBy("series_id")
@@ -100,48 +95,30 @@ def progress_by_depth(walk: DataFrame, links: DataFrame) -> DataFrame:
 
 def listing_roots(walk: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each visited page with the first page of its listing, its page number, and the series first found on it."""
-    # The trail of a listing's first page is that of a later page without the page turns at its end.
-    turns = F.length(F.regexp_extract(F.reverse("trail"), rf"\A(?:{_TURNS_PAGE}\w+)*+", 0))
-    pages = walk.select(
-        "url",
-        F.left("trail", F.length("trail") - turns).alias("trail"),
-        (turns / _HOP_LENGTH + 1).cast("int").alias("page_no"),
-    )
     found = catalogue.groupBy(F.col("source_category").alias("url")).count()
-    return (
-        pages.join(walk.selectExpr("trail", "url AS root_category"), "trail")
-        .join(found, "url", "left")
-        .select("url", "root_category", "page_no", F.zeroifnull("count").alias("series_found"))
+    return walk.join(found, "url", "left").selectExpr(
+        "url", "head AS root_category", "steps + 1 AS page_no", "zeroifnull(count) AS series_found"
     )
 
 
 def subtree_totals(walk: DataFrame, links: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Per visited page, the pages and the distinct series at or below it, and how many of those series are stored.
-
-    Only a series that stands on several pages must be told apart on its way up, so that it counts once. All others are
-    summed per page first, and what is handed to a page's ancestors is one row.
-    """
-    listed = visited_links(walk, links.where("series_id != ''")).select("series_id", "depth", "trail").distinct()
-    listed = materialize(listed, "listed")
-    places = listed.groupBy("series_id").count()
-    places = places.join(metadata.selectExpr("series_id", "true AS stored"), "series_id", "left")
-    per_page = (
-        lookup(listed, places, ["series_id"])
-        .groupBy("depth", "trail", F.when(F.col("count") > 1, F.col("series_id")).alias("shared_id"))
-        .agg(F.count("*").alias("series"), F.count("stored").alias("stored"))
-    )
-    handed_up = (
-        stacked(per_page, walk.selectExpr("depth", "trail", "1 AS pages"))
-        .withColumn("level", F.explode(F.sequence(F.lit(0), "depth")))
-        .withColumn("own", F.when(F.col("level") == F.col("depth"), F.col("series")))
-        .groupBy(F.left("trail", F.col("level") * _HOP_LENGTH).alias("trail"), "shared_id")
-    )
-    counts = {"pages": "pages", "own_series": "own", "total_series": "series", "stored_series": "stored"}
-    sums = handed_up.agg(*[F.zeroifnull(F.sum(part)).alias(name) for name, part in counts.items()])
-    totals = sums.groupBy("trail").agg(
-        *[F.expr(f"sum(if(shared_id IS NULL, {name}, least({name}, 1))) AS {name}") for name in counts]
+    """Per visited page, the pages and the distinct series at or below it, and how many of those series are stored."""
+    pages = walk.withColumnRenamed("url", "node")
+    tree = Tree.of(pages, height=walk.agg(F.max("depth")).first()[0] or 0)
+    listed = links.where("series_id != ''").selectExpr("page_url AS node", "series_id AS item").distinct()
+    stored = metadata.selectExpr("series_id AS item", "1L AS stored")
+    listed = listed.join(pages, "node", "left_semi").join(stored, "item", "left")
+    listed = listed.selectExpr("node", "item", "1L AS total", "zeroifnull(stored) AS stored")
+    sizes = tree.subtree_sums(pages.selectExpr("node", "1 AS size"))
+    writes = partial(materialize, listed, "listed"), partial(materialize, sizes, "sizes")
+    listed, sizes = concurrently(walk.sparkSession, *writes)
+    return (
+        pages.join(sizes, "node")
+        .join(listed.groupBy("node").count(), "node", "left")
+        .join(tree.distinct_sums(listed, tree.places(sizes)), "node", "left")
+        .select("node", "depth", "size", *map(F.zeroifnull, ("count", "total", "stored")))
+        .toDF("url", "depth", "pages", "own_series", "total_series", "stored_series")
     )
-    return walk.join(totals, "trail").select("url", "depth", *counts)
 
 
 def islands(category_pages: DataFrame, graph: DataFrame, walk: DataFrame, links: DataFrame) -> DataFrame:

@@ -3,75 +3,112 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.operators.keyed import earliest, lookup
+from seriesmill.operators.ordering import numbered
 from seriesmill.session import concurrently
-from seriesmill.sources.scratch import materialize, saved
+from seriesmill.sources import files
+from seriesmill.sources.scratch import materialize, materialize_measuring, saved, temporary_tables, written
 
 logger = logging.getLogger(__name__)
 
-# On a graph with up to this many edges a job costs more than a level, so a job advances several before it saves.
-SMALL_GRAPH_EDGES = 500_000
-SMALL_GRAPH_LEVELS = 6
-# Edges into visited nodes are dropped now and then, so the long tail of a deep walk runs on a small graph.
-SNAPSHOTS_PER_PRUNING = 8
+# A walk advances this many levels in one job before it saves them and renumbers its frontier.
+LEVELS_PER_STRIDE = 6
 
 # A walk's columns, and their values for the target of a followed edge and for a node that was reached before.
-_FIELDS = "node, depth, trail, parent, is_frontier"
-_ARRIVAL = "target, depth + 1, concat(trail, hop), source, true"
-_STAY = "node, depth, trail, parent, false"
+_FIELDS = "node, depth, turn, parent, head, steps, is_frontier"
+_ARRIVAL = "target, depth + 1, turn || hop, source, if(continues, head, target), if(continues, steps + 1, 0), true"
+_STAY = "node, depth, turn, parent, head, steps, false"
 
 
 def breadth_first(start: DataFrame, edges: DataFrame, folder: str) -> DataFrame:
-    """Every ``node`` reachable from those of ``start``, with the ``depth``, ``trail`` and ``parent`` it is found by.
+    """Every ``node`` reachable from that of ``start``, with the ``depth``, ``turn`` and ``parent`` it is found by.
 
     ``edges`` has one row per ``source`` and ``target`` with a ``hop``, a text of fixed length that orders the edges of
-    a source. A trail is the hops from the start in a row, so (depth, trail) is the order in which a first-in-first-out
-    queue would visit the nodes, though no queue is kept. Progress is saved in ``folder``, where a walk takes it up.
+    a source. (depth, turn) is the order in which a first-in-first-out queue would visit the nodes, though no queue is
+    kept; a turn is the number of a recent ancestor and the few hops since, so it doesn't grow with the depth.
+
+    Edges where ``continues`` is true form chains, and a node lies ``steps`` such edges behind its chain's ``head``.
+    Where the walk only follows chains, it leaps along them. Progress is saved in ``folder``, where a walk takes it up.
     """
     spark = edges.sparkSession
-    origin = start.selectExpr("node", "0 AS depth", "'' AS trail", "string(NULL) AS parent", "true AS is_frontier")
-    depth, snapshots, pruned = 0, [f"{folder}/start"], 0
-    newest, edge_count = concurrently(spark, lambda: saved(origin, snapshots[0]), edges.count)
-    while not (frontier := newest.where("is_frontier")).isEmpty():
-        logger.info("Walking on from depth %d", depth)
-        visited = spark.read.schema(origin.schema).parquet(*snapshots[pruned:])
-        if len(snapshots) - pruned >= SNAPSHOTS_PER_PRUNING:
-            edges = saved(_unspent(edges, visited), f"{folder}/edges-beyond-{depth:06d}")
-            edge_count, pruned = edges.count(), len(snapshots)
-        levels = SMALL_GRAPH_LEVELS if edge_count <= SMALL_GRAPH_EDGES else 1
-        reached = _with_further_levels(_next_level(frontier, edges, visited), _unspent(edges, visited), levels - 1)
-        snapshots.append(f"{folder}/depths-{depth + 1:06d}-{depth + levels:06d}")
-        newest, depth = saved(reached, snapshots[-1]), depth + levels
-    return spark.read.schema(origin.schema).parquet(*snapshots).drop("is_frontier")
+    origin = start.selectExpr(f"stack(1, node, 0, '', string(NULL), node, 0, true) AS ({_FIELDS})")
+    snapshots, reader = [f"{folder}/start"], spark.read.schema(origin.schema)
+    newest = saved(origin, snapshots[0])
+    while True:
+        visited = reader.parquet(*snapshots)
+        ends, heads, depth = newest.selectExpr("count_if(is_frontier)", "count_if(steps = 0)", "max(depth)").first()
+        if not ends:
+            return visited.drop("is_frontier")
+        snapshots.append(f"{folder}/beyond-{depth:09d}")
+        if not files.exists(spark, snapshots[-1]):
+            logger.info("Walking on from depth %d", depth)
+            unspent = edges.join(visited, F.expr("target = node"), "left_anti")
+            with temporary_tables(spark):
+                frontier = _renumbered(newest.where("is_frontier")) if depth else newest
+                written((_stride if heads else _leap)(frontier, unspent), snapshots[-1])
+        newest = reader.parquet(snapshots[-1])
+
+
+def _renumbered(frontier: DataFrame) -> DataFrame:
+    return numbered(frontier, ["turn"], "number").withColumn("turn", F.lpad(F.hex("number"), 16, "0")).drop("number")
 
 
 def _first_arrivals(arrivals: DataFrame) -> DataFrame:
-    return earliest(arrivals, ["node"], ["depth", "trail"])
-
+    return earliest(arrivals, ["node"], ["depth", "turn"])
 
-def _next_level(frontier: DataFrame, edges: DataFrame, visited: DataFrame) -> DataFrame:
-    """Both sides are written tables, so Spark broadcasts a small frontier, or else splits the edges of a hub."""
-    arrivals = frontier.join(edges, F.expr("node = source")).selectExpr(f"stack(1, {_ARRIVAL}) AS ({_FIELDS})")
-    return _first_arrivals(arrivals).join(visited, "node", "left_anti")
 
+def _next_level(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    followed = nodes.join(edges, F.expr("node = source"))
+    return _first_arrivals(followed.selectExpr(f"stack(1, {_ARRIVAL}) AS ({_FIELDS})"))
 
-def _unspent(edges: DataFrame, visited: DataFrame) -> DataFrame:
-    return edges.join(visited, F.expr("target = node"), "left_anti")
 
-
-def _with_further_levels(reached: DataFrame, unspent: DataFrame, levels: int) -> DataFrame:
-    """Follow the frontier's edges again and again, carrying the nodes so far along: one shuffle per level."""
-    for _ in range(levels):
+def _stride(frontier: DataFrame, unspent: DataFrame) -> DataFrame:
+    """Follow the frontier's edges again and again, carrying the new nodes along: one shuffle per level."""
+    reached = _next_level(frontier, unspent)
+    for _ in range(LEVELS_PER_STRIDE - 1):
         followed = reached.join(unspent, F.expr("node = source AND is_frontier"), "left")
         old_and_new = followed.selectExpr(f"stack(2, {_STAY}, {_ARRIVAL}) AS ({_FIELDS})")
         reached = _first_arrivals(old_and_new.where("node IS NOT NULL"))
     return reached
 
 
+def _leap(frontier: DataFrame, unspent: DataFrame) -> DataFrame:
+    """Presume that the walk only follows the frontier's chains, and keep the levels up to the first where it doesn't.
+
+    Until then the presumed nodes are the true ones, so the edges out of them give that level rightly too.
+    """
+    unspent = materialize(unspent, "unspent")
+    presumed = _along_chains(frontier, earliest(unspent.where("continues"), ["source"], ["hop"]))
+    arrivals = materialize(_next_level(presumed, unspent), "arrivals")
+    foreseen = presumed.selectExpr("node AS due_node", "depth AS due_depth", "turn AS due_turn")
+    as_foreseen = F.expr("node = due_node AND depth = due_depth AND startswith(turn, due_turn)")
+    last_level = arrivals.join(foreseen, as_foreseen, "left_anti").agg(F.min("depth")).first()[0]
+    if last_level is None:
+        return arrivals.withColumn("is_frontier", F.lit(False))
+    return arrivals.where(F.col("depth") <= last_level).withColumn("is_frontier", F.col("depth") == last_level)
+
+
+def _along_chains(nodes: DataFrame, successors: DataFrame) -> DataFrame:
+    """The nodes and all that follow them, each with the turn of its first node; by pointer doubling."""
+    jumps, span, count_before, count = successors.select("source", "target"), 1, -1, 0
+    while count > count_before:
+        moved = {"node": F.col("target"), "depth": F.col("depth") + span, "steps": F.col("steps") + span}
+        further = nodes.join(jumps, F.expr("node = source")).withColumns(moved).select(nodes.columns)
+        twice = jumps.toDF("source", "halfway").join(jumps.toDF("halfway", "target"), "halfway").drop("halfway")
+        count_before, span = count, 2 * span
+        (nodes, (count,)), jumps = concurrently(
+            nodes.sparkSession,
+            partial(materialize_measuring, _first_arrivals(nodes.union(further)), "chains", F.count("*")),
+            partial(materialize, twice, "jumps"),
+        )
+    return nodes
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the undirected edges ``source``-``target`` with its ``component``, the least node in it.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,28 +28,22 @@ NEXT_PAGE_TEXT = "Next"
 LINK_ORDER = ("fetch_id", "link_no")
 
 
-@column_steps
-def _with_series_link() -> Steps:
-    """Repeat each page for each of its links to a series, and add that link's columns."""
+def _listed_link(at: Column, kind: Column, anchor: Column) -> Column:
+    return F.struct((at + 1).alias("link_no"), kind.alias("kind"), anchor.alias("anchor"))
+
+
+def _series_steps() -> Steps:
+    """From a page's ``_anchors``, the list ``_to_series``."""
 
     def leads_to_series(anchor: Column) -> Column:
         return anchor.contains(SERIES_PATH) & attribute_of(anchor, "href").contains(SERIES_PATH)
 
-    anchors = F.filter(all_elements(F.col("markup"), ANCHOR), leads_to_series)
-    in_order = F.transform(anchors, lambda anchor, at: F.struct((at + 1).alias("link_no"), anchor.alias("anchor")))
-    yield {"_link": F.explode(in_order)}
-    yield {"_href": attribute_of(F.col("_link.anchor"), "href")}
-    yield {"url": resolve_url(F.col("page_url"), F.col("_href"))}
-    yield {
-        "link_no": F.col("_link.link_no"),
-        "series_id": last_segment(F.col("url")),
-        "name": text_of(F.col("_link.anchor")),
-    }
+    anchors = F.filter("_anchors", leads_to_series)
+    yield {"_to_series": F.transform(anchors, lambda anchor, at: _listed_link(at, F.lit("series"), anchor))}
 
 
-@column_steps
-def _with_category_link() -> Steps:
-    """Repeat each page for each link that a crawl follows from it, and add that link's columns."""
+def _category_steps() -> Steps:
+    """A page's ``_anchors``, with those in pagination lists marked, and from them the list ``_to_categories``."""
     markup, page_url, links, next_at = map(F.col, ("markup", "page_url", "_links", "_next_at"))
 
     def describe(anchor: Column) -> Column:
@@ -57,23 +53,49 @@ def _with_category_link() -> Steps:
     def is_subcategory(link: Column, at: Column) -> Column:
         return (at != next_at) & link["href"].contains(CATEGORY_PATH) & ~link["url"].isin(page_url, F.lit(ROOT_URL))
 
+    def listed(link: Column, at: Column) -> Column:
+        return _listed_link(at, F.when((at == 0) & (next_at >= 0), "next").otherwise("subcategory"), link["anchor"])
+
     with_pagers = F.when(markup.contains(PAGER.class_part), mark_inside(markup, PAGER)).otherwise(markup)
-    anchors = all_elements(with_pagers, ANCHOR)
-    described = F.transform(F.filter(anchors, lambda found: found.contains(CATEGORY_PATH) | is_marked(found)), describe)
+    yield {"_anchors": all_elements(with_pagers, ANCHOR)}
+    likely = F.filter("_anchors", lambda anchor: anchor.contains(CATEGORY_PATH) | is_marked(anchor))
+    described = F.transform(likely, describe)
     yield {"_links": F.transform(described, lambda link: link.withField("url", resolve_url(page_url, link["href"])))}
     turns_page = F.transform(links, lambda link: link["next"] & (link["url"] != page_url))
     yield {"_next_at": F.array_position(turns_page, True) - 1}
     followed = F.concat(F.filter(links, lambda _, at: at == next_at), F.filter(links, is_subcategory))
-    yield {"_link": F.explode(F.transform(followed, lambda link, at: link.withField("link_no", at + 1)))}
+    yield {"_to_categories": F.transform(followed, listed)}
+
+
+def _row_steps(*lists: str) -> Steps:
+    """Repeat each page for each link of the lists, and add that link's columns."""
+    yield {"_link": F.explode(F.concat(*lists))}
+    yield {"_href": attribute_of(F.col("_link.anchor"), "href")}
+    yield {"url": resolve_url(F.col("page_url"), F.col("_href"))}
     yield {
         "link_no": F.col("_link.link_no"),
-        "kind": F.when((F.col("_link.link_no") == 1) & (next_at >= 0), "next").otherwise("subcategory"),
-        "url": F.col("_link.url"),
-        "category_id": last_segment(F.col("_link.url")),
+        "kind": F.col("_link.kind"),
+        "target_id": last_segment(F.col("url")),
         "name": text_of(F.col("_link.anchor")),
     }
 
 
+@column_steps
+def _with_series_link() -> Steps:
+    yield {"_anchors": all_elements(F.col("markup"), ANCHOR)}
+    yield from chain(_series_steps(), _row_steps("_to_series"))
+
+
+@column_steps
+def _with_category_link() -> Steps:
+    yield from chain(_category_steps(), _row_steps("_to_categories"))
+
+
+@column_steps
+def _with_any_link() -> Steps:
+    yield from chain(_category_steps(), _series_steps(), _row_steps("_to_categories", "_to_series"))
+
+
 def _listings(category_pages: DataFrame) -> DataFrame:
     return usable_markup(category_pages).withColumnRenamed("url", "page_url")
 
@@ -81,7 +103,7 @@ def _listings(category_pages: DataFrame) -> DataFrame:
 def series_links(category_pages: DataFrame) -> DataFrame:
     """One row per link to a series on a usable page, numbered within its fetch. A repeated row repeats its links."""
     links = _with_series_link(_listings(category_pages))
-    return links.select(*LINK_ORDER, "page_url", "series_id", "name", "url", "fetched_at")
+    return links.select(*LINK_ORDER, "page_url", F.col("target_id").alias("series_id"), "name", "url", "fetched_at")
 
 
 def category_links(category_pages: DataFrame) -> DataFrame:
@@ -91,7 +113,13 @@ def category_links(category_pages: DataFrame) -> DataFrame:
     links follow in document order; they lead to any category but the root and the page itself.
     """
     links = _with_category_link(_listings(category_pages))
-    return links.select(*LINK_ORDER, "page_url", "kind", "url", "category_id", "name")
+    return links.select(*LINK_ORDER, "page_url", "kind", "url", F.col("target_id").alias("category_id"), "name")
+
+
+def all_links(category_pages: DataFrame) -> DataFrame:
+    """The ``category_links`` and, as the kind ``series``, the ``series_links``, from one pass over the pages."""
+    links = _with_any_link(_listings(category_pages))
+    return links.select(*LINK_ORDER, "page_url", "kind", "url", "target_id", "name")
 
 
 def dangling_links(category_pages: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.operators import catalogue, crawl, screening
 from seriesmill.operators.keyed import side_by_side
-from seriesmill.operators.links import series_links
+from seriesmill.operators.links import all_links
 from seriesmill.portal import ROOT_URL
 from seriesmill.session import concurrently
 from seriesmill.sources import files
@@ -31,6 +31,15 @@ class Crawl:
     totals: DataFrame
 
 
+@dataclass(frozen=True)
+class WalkedPortal:
+    """The graph of the category pages, the walk over it, and all pages' links to series."""
+
+    graph: DataFrame
+    walk: DataFrame
+    series_links: DataFrame
+
+
 def screen_pages(landing: Landing, output: str) -> DataFrame:
     """Write every page fetch's state to ``<output>/states``, and the unusable ones to ``<output>/quarantine``."""
     screened = screening.screen_fetches(landing.read(CATEGORY_PAGES), landing.read(SERIES_PAGES))
@@ -39,11 +48,13 @@ def screen_pages(landing: Landing, output: str) -> DataFrame:
     return states
 
 
-def walk_portal(pages: DataFrame, start_url: str, progress: str) -> tuple[DataFrame, DataFrame]:
-    """The link graph and the walk over it, both saved in ``progress``; a stopped walk goes on from there."""
+def walk_portal(pages: DataFrame, start_url: str, progress: str) -> WalkedPortal:
+    """Parse the pages once and walk them. All is saved in ``progress``, and a stopped walk goes on from there."""
     files.claim(pages.sparkSession, progress, f"a walk from {start_url}")
-    graph = saved(crawl.link_graph(pages), f"{progress}/graph")
-    return graph, crawl.walk_categories(pages, graph, start_url, progress)
+    links = saved(all_links(pages), f"{progress}/links")
+    graph = saved(crawl.link_graph(pages, links.where("kind != 'series'")), f"{progress}/graph")
+    to_series = links.where("kind = 'series'").withColumnRenamed("target_id", "series_id").drop("kind")
+    return WalkedPortal(graph, crawl.walk_categories(pages, graph, start_url, progress), to_series)
 
 
 def crawl_catalogue(landing: Landing, output: str, start_url: str = ROOT_URL) -> Crawl:
@@ -54,14 +65,14 @@ def crawl_catalogue(landing: Landing, output: str, start_url: str = ROOT_URL) ->
     """
     pages = landing.read(CATEGORY_PAGES)
     unusable = screening.unusable_fetches(pages)
-    (_, walk), _ = concurrently(
+    portal, _ = concurrently(
         landing.spark,
         lambda: walk_portal(pages, start_url, f"{output}/progress"),
         lambda: saved(unusable, f"{output}/quarantine"),
     )
-    found = saved(crawl.first_discoveries(walk, series_links(pages)), f"{output}/progress/series")
+    found = saved(crawl.first_discoveries(portal.walk, portal.series_links), f"{output}/progress/series")
     totals = side_by_side(
-        walk.agg(F.count("*").alias("pages_visited")),
+        portal.walk.agg(F.count("*").alias("pages_visited")),
         found.agg(F.zeroifnull(F.sum("addresses")).alias("addresses_found"), F.count("*").alias("series_found")),
     )
     series, figures = concurrently(

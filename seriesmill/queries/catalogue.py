@@ -18,8 +18,8 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return Landing(spark, data_dir).read(CATEGORY_PAGES)
 
 
-def _walk(pages: DataFrame) -> DataFrame:
-    return jobs.walk_portal(pages, ROOT_URL, new_folder(pages.sparkSession, "walk"))[1]
+def _walked(spark: SparkSession, data_dir: str) -> jobs.WalkedPortal:
+    return jobs.walk_portal(_pages(spark, data_dir), ROOT_URL, new_folder(spark, "walk"))
 
 
 def series_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,13 +39,13 @@ def dangling_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_traversal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page reachable from the root, with its depth, its turn in the walk and the page that led to it."""
-    return crawl.visiting_order(_walk(_pages(spark, data_dir)))
+    return crawl.visiting_order(_walked(spark, data_dir).walk)
 
 
 def crawl_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the crawl advances level by level: pages done and to come, links met and series found."""
-    pages = _pages(spark, data_dir)
-    return crawl.progress_by_depth(_walk(pages), links.series_links(pages))
+    portal = _walked(spark, data_dir)
+    return crawl.progress_by_depth(portal.walk, portal.series_links)
 
 
 def catalogue_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,22 +65,20 @@ def crawl_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagination_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visited page traced back to the first page of its listing, which its series should be credited to."""
-    pages = _pages(spark, data_dir)
-    walk = _walk(pages)
-    return crawl.listing_roots(walk, crawl.first_discoveries(walk, links.series_links(pages)))
+    portal = _walked(spark, data_dir)
+    return crawl.listing_roots(portal.walk, crawl.first_discoveries(portal.walk, portal.series_links))
 
 
 def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series under every category, subcategories included, and how many of them are stored."""
-    pages = _pages(spark, data_dir)
-    return crawl.subtree_totals(_walk(pages), links.series_links(pages), Store(spark, data_dir).metadata())
+    portal = _walked(spark, data_dir)
+    return crawl.subtree_totals(portal.walk, portal.series_links, Store(spark, data_dir).metadata())
 
 
 def unreachable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed pages that the crawl never reaches, grouped into islands, with the series lost on them."""
-    pages = _pages(spark, data_dir)
-    graph, walk = jobs.walk_portal(pages, ROOT_URL, new_folder(spark, "walk"))
-    return crawl.islands(pages, graph, walk, links.series_links(pages))
+    portal = _walked(spark, data_dir)
+    return crawl.islands(_pages(spark, data_dir), portal.graph, portal.walk, portal.series_links)
 
 
 def catalogue_files_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +93,8 @@ def catalogue_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series that are new, gone or renamed in a fresh crawl, compared with the working list."""
-    pages = _pages(spark, data_dir)
-    crawled = crawl.first_discoveries(_walk(pages), links.series_links(pages))
+    portal = _walked(spark, data_dir)
+    crawled = crawl.first_discoveries(portal.walk, portal.series_links)
     return catalogue.list_changes(Landing(spark, data_dir).read(SERIES_CATALOGUE), crawled)
 
 
