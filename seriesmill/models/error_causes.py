@@ -1,93 +1,170 @@
 """Group differently worded error messages by their likely cause, so that a report can rank causes and not texts.
 
-Messages are first reduced to patterns, which are clustered by their wording. A pattern that uses the words of a known
-cause belongs to it. Any other takes the cause of the commonest such pattern in its cluster. A cluster without one
-becomes a cause of its own, named after its commonest pattern, so new kinds of error show up without a new rule.
+The groups are learned from the errors themselves, in whatever language they are:
+
+1. A whole message is reduced to its *gist*: the clause that tells most, without ids and numbers other than an HTTP
+   status. Clauses that merely wrap others, such as a prefix or a trace, give themselves away by their many contexts.
+2. Gists with the same status are one group, as are those that differ only in a word of little weight.
+3. A group joins the one that it follows or precedes on the same occasions far more often than chance would have it,
+   until none is left that does. Groups with different statuses never merge.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesmill.functions.log import is_about_series, is_error, log_day
+from seriesmill.functions.text import squeeze_spaces
 from seriesmill.operators.graph import connected_components
-from seriesmill.operators.keyed import lookup
-from seriesmill.operators.log_history import patterned_errors
+from seriesmill.operators.keyed import earliest, latest, lookup, stacked
 from seriesmill.operators.ordering import numbered
-from seriesmill.sources.scratch import materialize
-
-# The words that give each known cause away, in order of precedence.
-KNOWN_CAUSES = {
-    "storage full": "(volume|disk|device) (is )?full|no space|quota|write failed",
-    "store busy": "busy|locked|deadlock",
-    "series not found": "not (found|on the portal)|no such series|unknown series|does not exist|discontinued",
-    "refused by the portal": "(?<!connection )refused|denied|forbidden|permission|blocked|too many requests|rate limit",
-    "timeout": "timed? ?out|gave up after|(stopped|not) (answering|responding)|deadline",
-    "connection lost": "connection|network|socket|unreachable|proxy|dns",
-    "malformed data": "bad (record|line|date|value)|decode|parse|parsing|malformed|invalid|corrupt|no series id",
-    "nothing landed": "no (data|usable page)|empty",
-}
+from seriesmill.sources.scratch import materialize, materialize_measuring
+
 NO_MESSAGE = "no message"
 
+# An HTTP error status: after a word that announces one, or opening a clause.
+_STATUS = r"(?m:(?<=^|: |http |status |code |error ))[45]\d\d\b"
+# A word is light if it has at most this share of its gist's weight, and that many others stand beside it.
+_LIGHT_SHARE, _OTHER_WORDS = 0.4, 3
+# Two groups merge if the log likelihood ratio of their meetings, against this multiple of chance, reaches the bar.
+_CHANCE_MARGIN, _EVIDENCE_BAR = 1.5, 6.0
 
-def _known_cause(pattern: Column) -> Column:
-    matches = [F.when(pattern.rlike(rf"\b(?:{words})"), cause) for cause, words in KNOWN_CAUSES.items()]
-    return F.coalesce(F.when(pattern == "", NO_MESSAGE), *matches)
 
+def logged_errors(log: DataFrame) -> DataFrame:
+    """The errors of the store's log. An ``occasion``, whose errors tend to share a cause, is a series' day."""
+    occasion = F.when(is_about_series(), F.xxhash64("series_id", log_day()))
+    return log.where(is_error()).select(occasion.alias("occasion"), "timestamp", "series_id", "message")
 
-def _wording_clusters(patterns: DataFrame) -> DataFrame:
-    """Add ``cluster``, shared by patterns that a chain of one-word insertions, removals or swaps connects.
 
-    A pattern is keyed by its set of words and, if at least two remain, by that set without each one of them. Patterns
-    with a key in common are linked to the least of them, so the work grows with the words and not with the pairs.
+def reported_errors(worker_errors: DataFrame) -> DataFrame:
+    """The errors that the download workers reported, each once. An ``occasion`` is a task with all its attempts."""
+    return worker_errors.distinct().selectExpr("task_id AS occasion", "timestamp", "series_id", "message")
+
+
+def message_causes(errors: DataFrame, known_causes: Mapping[str, str] | None = None) -> DataFrame:
+    """Each message with its ``gist``, its ``errors`` and its ``cause``, and that cause's rank and errors in all.
+
+    A cause is named after its commonest gist. ``known_causes`` may name some beforehand, each by a regular expression
+    for its lower-cased gists; the first that matches wins, and two known causes never merge.
     """
-    words = F.array_distinct(F.regexp_extract_all("pattern", F.lit(r"\p{L}{3,}"), 0))
-    whole = F.aggregate("words", F.lit(0).cast("long"), lambda key, word: key.bitwiseXOR(word))
-    left_out = F.array_append(F.filter("words", lambda _: F.size("words") > 2), F.lit(0).cast("long"))
-    keyed = (
-        patterns.withColumn("words", F.transform(words, lambda word: F.xxhash64(word)))
-        .where("size(words) > 0")
-        .withColumn("whole", whole)
-        .select("pattern", "whole", F.explode(left_out).alias("word"))
-        .selectExpr("pattern AS source", "whole ^ word AS key")
+    explained = _with_cause(errors, known_causes or {})
+    messages = explained.groupBy("cause", "message").agg(F.min("gist").alias("gist"), F.count("*").alias("errors"))
+    return messages.join(_ranked(explained), "cause").select(
+        "cause_rank", "cause", "cause_errors", "gist", "message", "errors"
     )
-    least = keyed.groupBy("key").agg(F.min("source").alias("target"))
-    components = connected_components(lookup(keyed, least, ["key"])).withColumnRenamed("node", "pattern")
-    return patterns.join(components, "pattern", "left").withColumn("cluster", F.coalesce("component", "pattern"))
 
 
-def _errors_with_cause(log: DataFrame) -> DataFrame:
-    errors = materialize(patterned_errors(log).fillna("", "pattern"), "errors")
-    patterns = errors.groupBy("pattern").agg(F.sum("errors").alias("errors"))
-    clustered = _wording_clusters(materialize(patterns.withColumn("known", _known_cause(F.col("pattern"))), "patterns"))
-    name = F.expr("min_by(coalesce(known, 'other: ' || pattern), struct(known IS NULL, -errors, pattern)) AS name")
-    named = lookup(clustered, clustered.groupBy("cluster").agg(name), ["cluster"])
-    return errors.join(materialize(named.selectExpr("pattern", "coalesce(known, name) AS cause"), "causes"), "pattern")
+def cause_ranking(errors: DataFrame, known_causes: Mapping[str, str] | None = None) -> DataFrame:
+    """One row per cause, the commonest first, with its wordings, the series it hit and its time span."""
+    ranked = _ranked(
+        _with_cause(errors, known_causes or {}),
+        F.count_distinct("gist").alias("wordings"),
+        F.count_distinct("series_id").alias("series"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+    )
+    return ranked.selectExpr("cause_rank", "* EXCEPT (cause_rank)")
 
 
 def _ranked(errors: DataFrame, *figures: Column) -> DataFrame:
-    causes = errors.groupBy("cause").agg(F.sum("errors").alias("cause_errors"), *figures)
+    causes = errors.groupBy("cause").agg(F.count("*").alias("cause_errors"), *figures)
     return numbered(causes, [F.desc("cause_errors"), "cause"], "cause_rank")
 
 
-def message_causes(log: DataFrame) -> DataFrame:
-    """Each error message with its ``errors`` and its ``cause``, and that cause's rank and errors in all."""
-    errors = _errors_with_cause(log)
-    messages = errors.groupBy("cause", "message").agg(
-        F.min("pattern").alias("pattern"), F.sum("errors").alias("errors")
-    )
-    return messages.join(_ranked(errors), "cause").select(
-        "cause_rank", "cause", "cause_errors", "pattern", "message", "errors"
+def _with_cause(errors: DataFrame, known_causes: Mapping[str, str]) -> DataFrame:
+    errors = materialize(errors.withColumn("clauses", _clauses()), "errors")
+    errors = materialize(lookup(errors, _gists(errors.select("clauses").distinct()), ["clauses"]), "gists")
+    gist = F.col("gist")
+    named = [F.when(gist.rlike(words), name) for name, words in known_causes.items()]
+    known = F.coalesce(F.when(gist == "", NO_MESSAGE), *named)
+    counted = errors.groupBy("gist").count().withColumn("known", known)
+    # Gists with the same anchor belong together, and those with different ones apart.
+    anchored = counted.withColumn("anchor", F.coalesce("known", F.regexp_substr(gist, F.lit(r"\d+"))))
+    gists, (total,) = materialize_measuring(anchored.withColumn("group", gist), "groups", F.count("*"))
+
+    gists = _merged(gists, _alike_wordings(gists, total))
+    meetings = materialize(_meetings(errors), "meetings")
+    while not (links := materialize(_companions(meetings, gists), "companions")).isEmpty():
+        gists = _merged(gists, links)
+    name = F.expr("coalesce(max(known), min(struct(-count, gist)).gist) AS cause")
+    causes = lookup(gists, gists.groupBy("group").agg(name), ["group"]).select("gist", "cause")
+    return errors.join(materialize(causes, "causes"), "gist")
+
+
+def _clauses() -> Column:
+    """The distinct parts of a message between line breaks and colons that hold a word or a status; at least ``''``."""
+    without_id = F.replace(F.coalesce("message", F.lit("")), F.coalesce("series_id", F.lit("")), F.lit("#"))
+    spaced = F.regexp_replace(F.lower(without_id), r"\h+", " ")
+    parts = F.split(F.regexp_replace(spaced, rf"(?<!\d)(?!{_STATUS})\d+", "#"), r":?\R|: ")
+    telling = F.filter(F.transform(F.array_distinct(parts), squeeze_spaces), lambda part: part.rlike(r"[\p{L}\d]"))
+    return F.split(F.array_join(F.array_distinct(telling), "\n"), "\n")
+
+
+def _gists(wordings: DataFrame) -> DataFrame:
+    """Of each list of ``clauses`` the one with a status, that also stands alone, in the fewest lists, or the last."""
+    parts = wordings.select("clauses", F.posexplode("clauses").alias("place", "gist"))
+    usage = parts.groupBy("gist").agg(F.expr("min(size(clauses)) > 1 AS never_alone"), F.expr("count(*) AS contexts"))
+    judged = lookup(parts, usage, ["gist"]).withColumns(
+        {"lacks_status": ~F.col("gist").rlike(r"\d"), "from_end": -F.col("place")}
     )
+    chosen = earliest(judged, ["clauses"], ["lacks_status", "never_alone", "contexts", "from_end"])
+    return chosen.select("clauses", "gist")
 
 
-def cause_ranking(log: DataFrame) -> DataFrame:
-    """One row per cause, the commonest first, with its patterns, the series it hit and its time span."""
-    ranked = _ranked(
-        _errors_with_cause(log),
-        F.count_distinct("pattern").alias("patterns"),
-        F.count_distinct("series_id").alias("series"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
+def _alike_wordings(gists: DataFrame, total: int) -> DataFrame:
+    """Links between gists with the same anchor, and between those without one that differ in one light word at most.
+
+    A gist is keyed by its set of words, and by that set without each light word; a word weighs by its rarity. Gists
+    with a key in common are linked to the least of them, so the work grows with the words and not with the pairs.
+    """
+    words = F.array_distinct(F.regexp_extract_all("gist", F.lit(r"\p{L}+"), 0))
+    uses = gists.where("anchor IS NULL").select("gist", F.explode(words).alias("word"))
+    weighted = lookup(uses, uses.groupBy("word").agg(F.log1p(total / F.count("*")).alias("weight")), ["word"])
+    totals = {"whole": F.bit_xor(F.xxhash64("word")), "of_gist": F.sum("weight"), "words": F.count("*")}
+    weighted = weighted.withColumns({name: figure.over(Window.partitionBy("gist")) for name, figure in totals.items()})
+    light_word = f"if(weight <= {_LIGHT_SHARE} * of_gist AND words > {_OTHER_WORDS}, xxhash64(word), 0)"
+    keyed = stacked(
+        weighted.selectExpr("gist AS source", f"explode(array(whole, whole ^ {light_word})) AS key"),
+        gists.where("anchor IS NOT NULL").selectExpr("gist AS source", "xxhash64(true, anchor) AS key"),
     )
-    return ranked.selectExpr("cause_rank", "* EXCEPT (cause_rank)")
+    return lookup(keyed, keyed.groupBy("key").agg(F.min("source").alias("target")), ["key"])
+
+
+def _meetings(errors: DataFrame) -> DataFrame:
+    """On how many occasions that began with the ``first`` gist the ``later`` one followed, be it the same again."""
+    seen = errors.where("occasion IS NOT NULL AND gist != ''").groupBy("occasion", "gist")
+    seen = seen.agg(F.min("timestamp").alias("since"), F.count("*").alias("times"))
+    firsts = earliest(seen, ["occasion"], ["since", "gist"]).selectExpr("occasion", "gist AS first")
+    followed = lookup(seen, firsts, ["occasion"]).where("gist != first OR times > 1")
+    return followed.groupBy("first", F.col("gist").alias("later")).agg(F.count("*").alias("met"))
+
+
+def _companions(meetings: DataFrame, gists: DataFrame) -> DataFrame:
+    """A link from each group without an anchor to the one that it most evidently keeps company with, if any.
+
+    As anchored groups link to none, no chain of links leads from one anchor to another.
+    """
+    for side in ("first", "later"):
+        regrouped = meetings.join(gists.selectExpr(f"gist AS {side}", "group"), side)
+        meetings = regrouped.drop(side).withColumnRenamed("group", side)
+    both_ways = "stack(2, first, later, met, 0L, later, first, 0L, met) AS (source, target, led, came)"
+    sums = F.sum("led").alias("led"), F.sum("came").alias("came")
+    pairs = meetings.selectExpr(both_ways).groupBy("source", "target").agg(*sums)
+    pairs, (total,) = materialize_measuring(pairs, "pairs", F.sum("led"))
+    margins = pairs.groupBy("source").agg(*sums)
+    for side in ("source", "target"):
+        pairs = lookup(pairs, margins.toDF(side, f"{side}_led", f"{side}_came"), [side])
+    expected = F.expr("double(source_led) * target_came + double(source_came) * target_led") / F.lit(total)
+    met, chance = F.expr("led + came"), expected * _CHANCE_MARGIN
+    evidence = F.when(met > chance, met * F.log(met / chance) - met + chance)
+    evident = pairs.withColumn("evidence", evidence).where(f"source != target AND evidence >= {_EVIDENCE_BAR}")
+    free = evident.join(gists.where("anchor IS NOT NULL").selectExpr("group AS source"), "source", "left_anti")
+    return latest(free.select("source", "target", "evidence"), ["source"], ["evidence", "target"])
+
+
+def _merged(gists: DataFrame, links: DataFrame) -> DataFrame:
+    united = gists.join(connected_components(links).withColumnRenamed("node", "group"), "group", "left")
+    return materialize(united.withColumn("group", F.coalesce("component", "group")).drop("component"), "groups")

@@ -13,8 +13,6 @@ from seriesmill.models.chances import Predictions, predict_chances
 from seriesmill.operators.keyed import spread
 from seriesmill.sources.scratch import materialize
 
-TRAINING_DAYS = 28
-
 # Releases follow a rhythm, so a day is described by how often the series was updated these many days before it.
 RHYTHM_LAGS = {
     "daily": (1, 2, 3, 4, 5, 6),
@@ -27,12 +25,15 @@ RHYTHM_LAGS = {
 TRAITS = (("declared", "weekday"), ("weekly", "biweekly"), *[("declared", rhythm) for rhythm in RHYTHM_LAGS])
 
 
-def predict_updates(log: DataFrame, metadata: DataFrame, first: date, last: date) -> Predictions:
+def predict_updates(
+    log: DataFrame, metadata: DataFrame, first: date, last: date, training_days: int = 28
+) -> Predictions:
     """For each stored series and each ``day`` from ``first`` to ``last``, the ``probability`` that it is ``updated``.
 
-    The model learns from the weeks before ``first``, and a day's traits use only the log before that day.
+    The model's examples are every series on each of the ``training_days`` before ``first``. A day's traits use only the
+    log before that day, and reach back a quarter of a year; so the log should go that much further back than they do.
     """
-    start = first - timedelta(days=TRAINING_DAYS)
+    start = first - timedelta(days=training_days)
     longest_lag = max(map(max, RHYTHM_LAGS.values()))
     in_reach = is_recent(datetime.combine(start, time()), longest_lag) & (log_day() <= F.lit(last))
     updates = log.where(is_stored_update() & in_reach)

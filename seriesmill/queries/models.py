@@ -14,6 +14,8 @@ from seriesmill.models.retry_success import predict_retry_success
 from seriesmill.models.update_likelihood import predict_updates
 from seriesmill.queries.standard import FIRST_DAY, LAST_DAY, RETRY_MODEL_SPLIT
 from seriesmill.sources import files
+from seriesmill.sources.landing import Landing
+from seriesmill.sources.schemas import WORKER_ERRORS
 from seriesmill.sources.scratch import new_folder
 from seriesmill.sources.store import Store
 
@@ -54,9 +56,14 @@ def next_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_message_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every error message with its likely cause, and that cause's rank by number of errors."""
-    return error_causes.message_causes(Store(spark, data_dir).log())
+    return error_causes.message_causes(error_causes.logged_errors(Store(spark, data_dir).log()))
 
 
 def error_cause_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely causes of all errors, the commonest first, with the series they hit and their time span."""
-    return error_causes.cause_ranking(Store(spark, data_dir).log())
+    return error_causes.cause_ranking(error_causes.logged_errors(Store(spark, data_dir).log()))
+
+
+def worker_error_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message that the download workers reported, with its likely cause as learned from their attempts."""
+    return error_causes.message_causes(error_causes.reported_errors(Landing(spark, data_dir).read(WORKER_ERRORS)))

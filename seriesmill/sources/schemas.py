@@ -87,6 +87,10 @@ INCOMING_POINTS = Table(
         "value": "double",
     },
 )
+WORKER_ERRORS = Table(
+    "worker_errors",
+    {"error_id": "bigint", "task_id": "bigint", "timestamp": "timestamp_ntz", **_strings("series_id", "message")},
+)
 
 # The store.
 
