@@ -26,6 +26,7 @@ from seriesmill.streaming import log as log_streams
 
 logger = logging.getLogger(__name__)
 
+# The console gets only a preview of what a job has written.
 _SHOWN_ROWS = 100
 
 # Every option, under the name of the job parameter that it fills.
@@ -121,7 +122,7 @@ def statistics(spark: SparkSession, store: Store) -> None:
 
 @_job("store")
 def compact(spark: SparkSession, store: Store) -> None:
-    """Fold the store's layers of changes into its tables, and list the folders that it no longer uses."""
+    """Rewrite the store's tables as few sorted files, and list the folders that it no longer uses."""
     store.compact()
     print(*store.unused_folders(), sep="\n")
 
@@ -132,6 +133,12 @@ def initial_load(spark: SparkSession, output: str, **job) -> None:
     _show(refresh.initial_load(crawl_folder=output, **job).groupBy("status").count())
 
 
+@_job("store", "landing", "series_list", "as_of")
+def onboard_series(spark: SparkSession, **job) -> None:
+    """Bring the listed series that the store lacks into it."""
+    _show(refresh.onboard_new_series(**job).groupBy("outcome").count())
+
+
 @_job("store", "landing", "as_of")
 def store_deliveries(spark: SparkSession, store: Store, landing: Landing, as_of: datetime) -> None:
     """Put parsed downloads into the store."""
@@ -157,7 +164,7 @@ def monitor_store(spark: SparkSession, **job) -> bool:
     done = monitor.run_monitoring(**job)
     if done.retries:
         _show(done.retries.tally)
-        _show(done.retries.exhausted)
+        logger.info("The exhausted series are in %s", monitor.exhausted_path(job["output"], job["as_of"]))
     if done.report is not None:
         _show(done.report.orderBy("section", "rank"))
     return not done.issues

@@ -1,7 +1,7 @@
 """Select elements of an HTML page with Spark's own regular expressions, so that pages never leave the JVM.
 
-A page first goes through ``clean_markup``. In its result every ``<`` starts a real tag, comments and scripts have become
-the empty node ``<>``, and every element has a number and an end tag that repeats it: ``<7 div class=x>text</7 div>``.
+A page first goes through ``clean_markup``. In its result every ``<`` starts a real tag, comments and scripts have
+become the empty node ``<>``, and every element has a number that its end tag repeats: ``<7 div class=x>text</7 div>``.
 So an element's end is found without counting, however deep it nests. A ``Selector`` then describes elements, the
 finders return them as such text, and ``text_of`` and ``attribute_of`` read them.
 

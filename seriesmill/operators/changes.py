@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.functions.times import moment
-from seriesmill.operators.deliveries import DELIVERY_ORDER, valid_points, winning_points
+from seriesmill.operators.deliveries import DELIVERY_ORDER, checked_points, valid_points, winning_points
 from seriesmill.operators.keyed import spread, stacked
 from seriesmill.operators.pages import newest_pages, with_labels
-from seriesmill.operators.payloads import newest_payloads, parsed_lines, valid_lines
-from seriesmill.operators.screening import FETCH_ORDER, usable_markup, with_markup
+from seriesmill.operators.payloads import parsed_lines, valid_lines
+from seriesmill.operators.screening import FETCH_ORDER, newest_fetches, usable_markup
 from seriesmill.operators.timeline import HotKeys, Timeline, runs
 from seriesmill.sources.scratch import materialize
 
@@ -22,7 +22,7 @@ DESCRIBING_FIELDS = ("title", "frequency", "units", "seasonal_adjustment", "data
 
 def pending_value_changes(values: DataFrame, payloads: DataFrame) -> DataFrame:
     """The observations that each series' newest readable download has ``added``, ``revised`` or ``withdrawn``."""
-    lines = materialize(parsed_lines(spread(newest_payloads(payloads))).drop(*FETCH_ORDER), "lines")
+    lines = materialize(parsed_lines(newest_fetches(payloads)).drop(*FETCH_ORDER), "lines")
     # Every download that isn't rejected whole has a first line, valid or not.
     stored = values.join(lines.where("line_no = 1"), "series_id", "left_semi")
     compared = (
@@ -46,7 +46,7 @@ def pending_value_changes(values: DataFrame, payloads: DataFrame) -> DataFrame:
 
 def metadata_drift(metadata: DataFrame, pages: DataFrame) -> DataFrame:
     """One row per stored field that the series' newest page shows differently. Empty page fields say nothing."""
-    shown = with_labels(with_markup(spread(newest_pages(pages).where("html IS NOT NULL"))))
+    shown = newest_pages(pages, metadata, with_labels, *DESCRIBING_FIELDS)
     stored = metadata.select("series_id", F.struct(*DESCRIBING_FIELDS).alias("stored"))
     fields = ", ".join(f"'{name}', stored.{name}, {name}" for name in DESCRIBING_FIELDS)
     return (
@@ -66,7 +66,7 @@ def description_versions(pages: DataFrame) -> DataFrame:
 
 def value_versions(points: DataFrame) -> DataFrame:
     """One row per value that an observation has had across deliveries, with the time in which it was the known one."""
-    key, valid = ["series_id", "date"], valid_points(points)
+    key, valid = ["series_id", "date"], valid_points(checked_points(points))
     hot = HotKeys.find(valid, key)
     # Without a hot observation, one shuffle by its key serves all steps.
     per_delivery = (valid if hot.slices else valid.repartition(*key)).groupBy(*key, "delivery_id")
@@ -76,4 +76,4 @@ def value_versions(points: DataFrame) -> DataFrame:
 
 def known_at(points: DataFrame, time: datetime) -> DataFrame:
     """The observations as the deliveries up to ``time`` had left them, before any later revision."""
-    return winning_points(points.where(F.col("fetched_at") <= moment(time)))
+    return winning_points(checked_points(spread(points.where(F.col("fetched_at") <= moment(time)))))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seriesmill.functions.evaluation import fenced
 from seriesmill.functions.text import has_text, is_finite
 from seriesmill.functions.times import strict_date
-from seriesmill.operators.keyed import latest, spread, stacked
+from seriesmill.operators.keyed import latest, stacked
 from seriesmill.portal import SOURCE_NAME
 from seriesmill.sources.schemas import SERIES_METADATA, SERIES_VALUES
 from seriesmill.sources.scratch import materialize
@@ -21,7 +21,7 @@ POINT_ORDER = (*DELIVERY_ORDER, "point_no")
 NO_SERIES_ID = "no_series_id"
 
 
-def _with_reason(points: DataFrame) -> DataFrame:
+def checked_points(points: DataFrame) -> DataFrame:
     """Add each point's parsed ``day`` and the ``reason`` why it is invalid, if it is. Nothing is trimmed."""
     reason = (
         F.when(~has_text(F.col("series_id")), NO_SERIES_ID)
@@ -31,36 +31,25 @@ def _with_reason(points: DataFrame) -> DataFrame:
     return points.withColumn("day", fenced(strict_date(F.col("date")))).withColumn("reason", reason)
 
 
-def valid_points(points: DataFrame) -> DataFrame:
-    """The points with an id, a real date and a finite or missing value; ``date`` becomes a date."""
-    return _with_reason(points).where("reason IS NULL").withColumn("date", F.col("day")).drop("day", "reason")
+def valid_points(checked: DataFrame) -> DataFrame:
+    """The ``checked_points`` with an id, a real date and a finite or missing value; ``date`` becomes a date."""
+    return checked.where("reason IS NULL").withColumn("date", F.col("day")).drop("day", "reason")
 
 
-def invalid_points(points: DataFrame) -> DataFrame:
-    return _with_reason(points).where("reason IS NOT NULL").drop("day").distinct()
+def invalid_points(checked: DataFrame) -> DataFrame:
+    return checked.where("reason IS NOT NULL").drop("day").distinct()
 
 
 def refused_deliveries(deliveries: DataFrame) -> DataFrame:
     return deliveries.where(~has_text(F.col("series_id"))).distinct().withColumn("reason", F.lit(NO_SERIES_ID))
 
 
-def winning_points(points: DataFrame) -> DataFrame:
+def winning_points(checked: DataFrame) -> DataFrame:
     """One observation per series and date: the latest valid point, even if its value is missing."""
-    return latest(valid_points(spread(points)), SERIES_VALUES.key, POINT_ORDER).select(SERIES_VALUES.columns)
+    return latest(valid_points(checked), SERIES_VALUES.key, POINT_ORDER).select(SERIES_VALUES.columns)
 
 
-def changed_values(incoming: DataFrame, stored: DataFrame, series: DataFrame) -> DataFrame:
-    """The ``incoming`` observations of ``series`` that are new or differ from the stored ones.
-
-    Every download repeats its series' whole history. Storing only the difference keeps a large run's layer tiny.
-    """
-    present = stored.join(series.select("series_id"), "series_id", "left_semi").toDF("old_id", "old_date", "old")
-    # Zero and minus zero compare equal, but the one still replaces the other.
-    is_repeat = "series_id = old_id AND date = old_date AND if(value = 0, string(value) = string(old), value <=> old)"
-    return incoming.join(present.hint("merge"), F.expr(is_repeat), "left_anti")
-
-
-def points_beyond_stored(points: DataFrame, values: DataFrame) -> DataFrame:
+def points_beyond_stored(checked: DataFrame, values: DataFrame) -> DataFrame:
     """The ``winning_points`` dated after their series' latest stored date; all of them for a series without one.
 
     The marks are written first so that Spark knows their size. If they are small it drops old points at the scan;
@@ -68,7 +57,7 @@ def points_beyond_stored(points: DataFrame, values: DataFrame) -> DataFrame:
     """
     marks = values.groupBy(F.col("series_id").alias("stored_id")).agg(F.max("date").alias("stored_until"))
     is_old = F.expr("series_id = stored_id AND date <= stored_until")
-    return winning_points(points).join(materialize(marks, "marks"), is_old, "left_anti")
+    return winning_points(checked).join(materialize(marks, "marks"), is_old, "left_anti")
 
 
 def as_stored_metadata(descriptions: DataFrame, as_of: datetime) -> DataFrame:
@@ -83,14 +72,11 @@ def winning_metadata(deliveries: DataFrame, as_of: datetime) -> DataFrame:
     return as_stored_metadata(latest(accepted, ["series_id"], DELIVERY_ORDER), as_of)
 
 
-def delivery_outcomes(deliveries: DataFrame, points: DataFrame) -> DataFrame:
+def delivery_outcomes(deliveries: DataFrame, checked: DataFrame) -> DataFrame:
     """Each delivery as ``stored`` or ``rejected``, with its numbers of distinct valid ``points`` and ``bad_points``."""
     # Point numbers are folded into 64-bit sets, which removes repeated rows and shuffles a 64th of the others.
-    point_sets = (
-        _with_reason(points)
-        .groupBy("delivery_id", F.col("reason").isNull().alias("valid"), F.shiftright("point_no", 6))
-        .agg(F.expr("bit_count(bit_or(shiftleft(1L, point_no & 63))) AS members"))
-    )
+    sets = checked.groupBy("delivery_id", F.col("reason").isNull().alias("valid"), F.shiftright("point_no", 6))
+    point_sets = sets.agg(F.expr("bit_count(bit_or(shiftleft(1L, point_no & 63))) AS members"))
     valid, members = F.col("valid"), F.col("members")
     counts = point_sets.groupBy("delivery_id").agg(
         F.sum(F.when(valid, members)).alias("points"), F.sum(F.when(~valid, members)).alias("bad_points")

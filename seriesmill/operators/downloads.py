@@ -12,27 +12,26 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmill.functions.frequency import is_frequent
 from seriesmill.functions.times import moment
-from seriesmill.operators.keyed import latest, spread
-from seriesmill.operators.pages import with_labels
+from seriesmill.operators.keyed import latest, stacked
+from seriesmill.operators.pages import newest_pages, with_labels
 from seriesmill.operators.payloads import with_observations
-from seriesmill.operators.screening import FETCH_ORDER, is_usable, with_markup
+from seriesmill.operators.screening import FETCH_ORDER, is_usable, newest_fetches, with_markup
 from seriesmill.session import concurrently
 from seriesmill.sources.schemas import DESCRIPTION_FIELDS, REJECTED_PAYLOADS
 from seriesmill.sources.scratch import materialize
 
-
-def _only_where(wanted: Column, rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.withColumns({name: F.when(wanted, F.col(name)) for name in columns})
+_PAGE_FIELDS = (*DESCRIPTION_FIELDS, "stamp")
+_PAYLOAD_FIELDS = ("data", "rejects")
 
 
 @dataclass(frozen=True)
 class Fetches:
-    """Landed series pages and payloads. They are parsed last, and only in the rows that turn out to need it."""
+    """Landed series pages and payloads. Only the fetches that turn out to be needed are moved and parsed."""
 
     pages: DataFrame
     payloads: DataFrame
@@ -42,40 +41,22 @@ class Fetches:
         had_landed = F.col("fetched_at") <= moment(time)
         return type(self)(self.pages.where(had_landed), self.payloads.where(had_landed))
 
-    def newest(self, series: DataFrame | None = None, selective: bool = False) -> DataFrame:
-        """Each row of ``series``, one per id, or else each fetched series, beside its newest page and payload.
-
-        ``selective`` says that the series are few of those that were fetched.
-        """
-        page = latest(self.pages, ["series_id"], FETCH_ORDER).drop(*FETCH_ORDER)
-        payload = latest(self.payloads, ["series_id"], FETCH_ORDER)
-        if series is None:
-            return page.join(payload, "series_id", "full")
-        if selective:
-            # If the ids are few enough to broadcast, Spark moves this down to the scan and shuffles no other fetch.
-            ids = series.select("series_id")
-            page, payload = page.join(ids, "series_id", "left_semi"), payload.join(ids, "series_id", "left_semi")
+    def with_page(self, rows: DataFrame, wanted: Column, fields: Sequence[str] = _PAGE_FIELDS) -> DataFrame:
+        """Give the ``wanted`` rows, one per series, the ``fields`` of their newest page; ``has_page`` if usable."""
+        pages = self._labels(rows.where(wanted), fields).withColumn("has_page", F.lit(True))
         # Compressed text looks small enough to broadcast long after it isn't.
-        return series.join(page.hint("merge"), "series_id", "left").join(payload.hint("merge"), "series_id", "left")
-
-    @staticmethod
-    def read_pages(rows: DataFrame, wanted: Column) -> DataFrame:
-        """Give the ``wanted`` rows their page's labels and stamp; ``has_page`` is true if the page is usable."""
-        read = with_labels(with_markup(_only_where(wanted & is_usable(), rows, "html")))
-        return read.withColumn("has_page", F.col("html").isNotNull())
-
-    @staticmethod
-    def read_payloads(rows: DataFrame, wanted: Column) -> DataFrame:
-        """Give the ``wanted`` rows their payload's ``data`` and ``rejects``, and the others nulls."""
-        return with_observations(_only_where(wanted, rows, "fetch_id", "payload"))
+        return rows.join(pages.hint("merge"), "series_id", "left")
 
     def with_download(self, rows: DataFrame, wanted: Column) -> DataFrame:
         """Make download records of rows whose pages are read; the ``status`` is null where none is ``wanted``."""
         status = F.col("status")
         page_fault = F.when(F.expr("has_page IS NOT TRUE"), "no_page")
         page_status = page_fault.when(~is_frequent(F.col("frequency")), "infrequent").otherwise("ok")
-        read = self.read_payloads(rows.withColumn("status", F.when(wanted, page_status)), status == "ok")
-        return read.withColumns(
+        decided = materialize(rows.withColumn("status", F.when(wanted, page_status)), "decided")
+        parsed = self._observations(decided.where(status == "ok")).select("series_id", "fetch_id", *_PAYLOAD_FIELDS)
+        copy = F.row_number().over(Window.partitionBy("series_id").orderBy("fetch_id"))
+        once = parsed.withColumn("copy", copy).where("copy = 1").drop("copy")
+        return decided.join(once.hint("merge"), "series_id", "left").withColumns(
             {
                 "status": F.when((status == "ok") & F.col("data").isNull(), "no_data").otherwise(status),
                 "points": F.array_size("data").cast("long"),
@@ -85,37 +66,47 @@ class Fetches:
     def parsed_for(self, run_times: Sequence[datetime]) -> ParsedFetches:
         """Parse, once, each fetch that is the newest at one of the times, so that those runs read no raw text again."""
         first_run = F.size(F.filter(F.array(*map(moment, run_times)), lambda time: time < F.col("fetched_at")))
-        landed, always = self.until(max(run_times)), F.lit(True)
+        landed = self.until(max(run_times))
 
         def newest_per_run(fetches: DataFrame) -> DataFrame:
-            return latest(fetches.withColumn("first_run", first_run), ["series_id", "first_run"], FETCH_ORDER)
+            return newest_fetches(fetches.withColumn("first_run", first_run), per=["first_run"])
+
+        def pages() -> DataFrame:
+            screened = newest_per_run(landed.pages).withColumn("html", F.when(is_usable(), F.col("html")))
+            read = with_labels(with_markup(screened)).withColumn("is_usable", F.col("html").isNotNull())
+            return materialize(read.select("series_id", *FETCH_ORDER, "is_usable", *_PAGE_FIELDS), "pages")
+
+        def payloads() -> DataFrame:
+            read = with_observations(newest_per_run(landed.payloads))
+            return materialize(read.select("series_id", *FETCH_ORDER, *_PAYLOAD_FIELDS), "payloads")
+
+        return ParsedFetches(*concurrently(self.pages.sparkSession, pages, payloads))
+
+    def _labels(self, series: DataFrame, fields: Sequence[str]) -> DataFrame:
+        return newest_pages(self.pages, series, with_labels, *fields)
 
-        pages = self.read_pages(spread(newest_per_run(landed.pages)), always)
-        pages = pages.select("series_id", *FETCH_ORDER, "has_page", *DESCRIPTION_FIELDS, "stamp")
-        payloads = self.read_payloads(spread(newest_per_run(landed.payloads)), always)
-        payloads = payloads.select("series_id", *FETCH_ORDER, "data", "rejects")
-        writes = (lambda: materialize(pages, "pages")), (lambda: materialize(payloads, "payloads"))
-        return ParsedFetches(*concurrently(pages.sparkSession, *writes))
+    def _observations(self, series: DataFrame) -> DataFrame:
+        return with_observations(newest_fetches(self.payloads, series))
 
 
 class ParsedFetches(Fetches):
     """Fetches that already carry what was read from them."""
 
-    @staticmethod
-    def read_pages(rows: DataFrame, wanted: Column) -> DataFrame:
-        return rows
+    def _labels(self, series: DataFrame, fields: Sequence[str]) -> DataFrame:
+        newest = latest(self.pages.join(series, "series_id", "left_semi"), ["series_id"], FETCH_ORDER)
+        return newest.where("is_usable").select("series_id", *fields)
 
-    @staticmethod
-    def read_payloads(rows: DataFrame, wanted: Column) -> DataFrame:
-        return _only_where(wanted, rows, "data", "rejects")
+    def _observations(self, series: DataFrame) -> DataFrame:
+        return newest_fetches(self.payloads, series)
 
 
 def downloads(fetches: Fetches, series: DataFrame | None = None) -> DataFrame:
     """The download record of each of ``series``, or else of each series that was fetched."""
-    always = F.lit(True)
-    read = fetches.with_download(fetches.read_pages(fetches.newest(series, selective=True), always), always)
-    records = _only_where(F.col("status") == "ok", read, *DESCRIPTION_FIELDS)
-    return records.select("series_id", "status", *DESCRIPTION_FIELDS, "points", "data", "fetch_id", "rejects")
+    if series is None:
+        series = stacked(fetches.pages.select("series_id"), fetches.payloads.select("series_id")).distinct()
+    read = fetches.with_download(fetches.with_page(series, F.lit(True), DESCRIPTION_FIELDS), F.lit(True))
+    described = [F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in DESCRIPTION_FIELDS]
+    return read.select("series_id", "status", *described, "points", "data", "fetch_id", "rejects")
 
 
 def downloaded_values(records: DataFrame) -> DataFrame:

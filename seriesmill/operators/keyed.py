@@ -38,13 +38,14 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(per_key.hint("rebalance"), list(keys), how)
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Ahead of costly work per row, deal the rows out if their files are too small to occupy every core.
 
     Spark sizes tasks by compressed bytes, and a few megabytes can be seconds of parsing. Larger inputs aren't shuffled.
+    For rows that come from a join, ``like`` is the side whose files decide.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if has_fewer_splits(rows, cores) else rows
+    return rows.repartition(cores) if has_fewer_splits(rows if like is None else like, cores) else rows
 
 
 def stacked(*parts: DataFrame) -> DataFrame:

@@ -74,10 +74,14 @@ def frequency_distribution(metadata: DataFrame) -> DataFrame:
 
     The list has one entry per spelling of a frequency, of which a portal has a few dozen.
     """
+    entries = _listed(F.struct("frequency", "label", "count"), F.col("order"))
+    return _frequency_counts(metadata).agg(entries.alias("frequency_distribution"))
+
+
+def _frequency_counts(metadata: DataFrame) -> DataFrame:
     label = F.coalesce(null_if_empty(F.col("frequency")), F.lit("unknown"))
-    entry = F.struct("frequency", label.alias("label"), "count")
     order = F.struct(-F.col("count"), F.col("frequency").isNull(), "frequency")
-    return metadata.groupBy("frequency").count().agg(_listed(entry, order).alias("frequency_distribution"))
+    return metadata.groupBy("frequency").count().withColumns({"label": label, "order": order})
 
 
 def _listed(entry: Column, order: Column) -> Column:
@@ -191,11 +195,11 @@ def report_lines(
     top_lists = commonest(log.where(is_recent_error), error_lists, REPORT_LIST_LENGTH).union(
         commonest(log.where(is_update), {"top_updated": F.col("series_id")}, REPORT_LIST_LENGTH)
     )
-    frequencies = frequency_distribution(metadata).select(F.posexplode("frequency_distribution"))
+    frequencies = numbered(_frequency_counts(metadata), ["order"], "rank")
     sections = [
         _report_summary(metadata, values, log, as_of),
         top_lists.selectExpr("list AS section", "rank", "item", "count AS value"),
-        frequencies.selectExpr("'frequencies' AS section", "pos + 1 AS rank", "col.label item", "col.count value"),
+        frequencies.selectExpr("'frequencies' AS section", "int(rank) AS rank", "label AS item", "count AS value"),
     ]
     if issues:
         listed = log.sparkSession.range(1, numPartitions=1).select(F.posexplode(F.lit(issues)))

@@ -7,6 +7,8 @@ which is what the store keeps. Each adds columns to rows that have cleaned ``mar
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +22,8 @@ from seriesmill.functions.markup import (
     texts_with_sibling,
 )
 from seriesmill.functions.text import first_contained, has_text, null_if_empty
-from seriesmill.operators.keyed import latest, lookup, spread
-from seriesmill.operators.screening import FETCH_ORDER, is_usable, with_markup
+from seriesmill.operators.keyed import lookup
+from seriesmill.operators.screening import is_usable, newest_fetches, with_markup
 from seriesmill.operators.steps import Steps, column_steps
 from seriesmill.portal import SOURCE_NAME
 from seriesmill.sources.schemas import DESCRIPTION_FIELDS
@@ -149,10 +151,12 @@ def with_labels() -> Steps:
     yield {"stamp": F.when(has_text(stamp), stamp).otherwise(in_item)}
 
 
-def newest_pages(series_pages: DataFrame) -> DataFrame:
-    """Each ``series_id`` with the ``html`` of its newest fetch, null if that is unusable. Older ones aren't parsed."""
-    screened = series_pages.select("series_id", *FETCH_ORDER, F.when(is_usable(), F.col("html")).alias("html"))
-    return latest(screened, ["series_id"], FETCH_ORDER).select("series_id", "html")
+def newest_pages(
+    series_pages: DataFrame, series: DataFrame, read: Callable[[DataFrame], DataFrame], *columns: str
+) -> DataFrame:
+    """Each ``series_id`` of ``series`` whose newest fetch is usable, with the ``columns`` that ``read`` finds on it."""
+    usable = newest_fetches(series_pages, series).where(is_usable())
+    return read(with_markup(usable)).select("series_id", *columns).distinct()
 
 
 def inventory(lines: DataFrame, series_pages: DataFrame, frequent_only: bool) -> DataFrame:
@@ -161,9 +165,9 @@ def inventory(lines: DataFrame, series_pages: DataFrame, frequent_only: bool) ->
     A series without a usable page gets empty fields and the default frequency, so the frequency filter keeps it.
     """
     lines = lines.where(has_text(F.col("series_id")))
-    listed = newest_pages(series_pages).join(lines.select("series_id").distinct(), "series_id", "left_semi")
-    usable = spread(listed.where("html IS NOT NULL"))
-    read = with_units(with_frequency(with_descriptors(with_markup(usable))))
+    read = newest_pages(
+        series_pages, lines, lambda rows: with_units(with_frequency(with_descriptors(rows))), *DESCRIPTION_FIELDS
+    )
     pages = read.select("series_id", F.struct(*DESCRIPTION_FIELDS).alias("page"))
     defaults = [F.lit(DEFAULT_FREQUENCY if name == "frequency" else "").alias(name) for name in DESCRIPTION_FIELDS]
     described = (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +15,7 @@ from seriesmill.operators.catalogue import listed_ids
 from seriesmill.operators.deliveries import as_stored_metadata
 from seriesmill.operators.downloads import Fetches
 from seriesmill.operators.ordering import first_rows
-from seriesmill.operators.pages import newest_pages
-from seriesmill.sources.schemas import DESCRIPTION_FIELDS, SERIES_METADATA
+from seriesmill.sources.schemas import DESCRIPTION_FIELDS, SERIES_METADATA, SERIES_PAYLOADS
 
 OUTCOMES = ("updated", "skipped", "failed")
 
@@ -51,11 +50,11 @@ def needs_update() -> Column:
     return ~F.col("reason").isin("recent", "unchanged")
 
 
-def _with_reason(series: DataFrame, as_of: datetime, read_pages: Callable[[DataFrame, Column], DataFrame]) -> DataFrame:
-    """Add ``interval_days``, the ``reason`` for or against a download and, unless that is ``recent``, page labels.
+def _with_reason(series: DataFrame, as_of: datetime, fetches: Fetches, labels: Sequence[str] = ()) -> DataFrame:
+    """Add ``interval_days``, the ``reason`` for or against a download and, unless that is ``recent``, page ``labels``.
 
-    The rows have their ``stored`` metadata, null for a new series, and their newest page. Stamps are compared as
-    texts, so any difference is a change, and whatever can't be compared calls for a download.
+    The rows have their ``stored`` metadata, null for a new series. Stamps are compared as texts, so any difference is a
+    change, and whatever can't be compared calls for a download.
     """
     checked, stored_stamp, stamp = F.col("_checked"), F.col("stored.last_updated"), F.col("stamp")
     is_recent = F.coalesce(checked > moment(as_of) - F.make_dt_interval(F.col("interval_days")), F.lit(False))
@@ -74,7 +73,7 @@ def _with_reason(series: DataFrame, as_of: datetime, read_pages: Callable[[DataF
             "_checked": strict_time(F.col("stored.last_checked")),
         }
     )
-    return read_pages(timed, ~is_recent).withColumn("reason", reason).drop("_checked")
+    return fetches.with_page(timed, ~is_recent, [*labels, "stamp"]).withColumn("reason", reason).drop("_checked")
 
 
 def refresh_plan(metadata: DataFrame, series_list: DataFrame, pages: DataFrame, as_of: datetime) -> DataFrame:
@@ -82,19 +81,18 @@ def refresh_plan(metadata: DataFrame, series_list: DataFrame, pages: DataFrame,
     stored = F.struct("series_id", "frequency", "last_updated", "last_checked")
     known = metadata.select("series_id", stored.alias("stored"))
     known = known.unionByName(listed_ids(series_list).distinct().join(metadata, "series_id", "left_anti"), True)
-    with_page = known.join(newest_pages(pages).hint("merge"), "series_id", "left")
-    decided = _with_reason(with_page, as_of, Fetches.read_pages)
+    decided = _with_reason(known, as_of, Fetches(pages, SERIES_PAYLOADS.empty(pages.sparkSession)))
     return decided.select("series_id", "interval_days", "reason", needs_update().alias("needs_update"))
 
 
 def refresh_records(metadata: DataFrame, fetches: Fetches, as_of: datetime, limit: int | None = None) -> DataFrame:
-    """Everything that a refresh learns about each of its ``candidates``, from one pass over the fetches.
+    """Everything that a refresh learns about each of its ``candidates``.
 
     Besides the ``reason`` and the ``outcome``, a record has the columns of a download record. Only the pages of due
-    series and the payloads of changed ones are parsed.
+    series and the payloads of changed ones are read.
     """
     chosen, status = candidates(metadata, limit), F.col("status")
-    decided = _with_reason(fetches.newest(chosen, selective=bool(limit)), as_of, fetches.read_pages)
+    decided = _with_reason(chosen, as_of, fetches, DESCRIPTION_FIELDS)
     read = fetches.with_download(decided, needs_update())
     outcome = F.when(status == "ok", "updated").when(status.isin("no_page", "no_data"), "failed").otherwise("skipped")
     return read.select(

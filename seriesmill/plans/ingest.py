@@ -1,20 +1,21 @@
 """Put parsed downloads into the store.
 
-Each job is one commit, named by its ``as_of``: it changes all of its tables or none, and repeating it with the same
-``as_of`` changes nothing. A failure leaves the data as it was and is logged as an ERROR.
+Each job is one commit: it changes all of its tables or none. Repeating it with the same ``as_of`` and the same input
+changes nothing, while other input is a new run.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.functions.log import UPDATE
 from seriesmill.operators import deliveries as rules
 from seriesmill.operators import log_entries
-from seriesmill.operators.keyed import lookup
+from seriesmill.operators.keyed import lookup, spread
+from seriesmill.session import concurrently
 from seriesmill.sources.schemas import (
     REJECTED_DELIVERIES,
     REJECTED_POINTS,
@@ -23,14 +24,24 @@ from seriesmill.sources.schemas import (
     UPDATE_LOG,
     Table,
 )
-from seriesmill.sources.scratch import materialize
+from seriesmill.sources.scratch import materialize, materialize_measuring, temporary_tables
 from seriesmill.sources.store import Store
 from seriesmill.sources.versioned import Changes
 
 
-def _value_changes(store: Store, points: DataFrame) -> dict[Table, DataFrame]:
-    changed = rules.changed_values(rules.winning_points(points), store.values(), points.select("series_id").distinct())
-    return {SERIES_VALUES: changed, REJECTED_POINTS: rules.invalid_points(points)}
+def _fingerprint(rows: DataFrame) -> Column:
+    """An aggregate that tells one input from another, whatever the order of its rows."""
+    parts = [part for name in rows.columns for part in (F.col(name), F.col(name).isNull())]
+    return F.sum(F.xxhash64(*parts).cast("decimal(28)"))
+
+
+def _checked(points: DataFrame) -> tuple[DataFrame, list]:
+    """The points, validated in the only pass over them, and their fingerprint."""
+    return materialize_measuring(rules.checked_points(spread(points)), "points", _fingerprint(points))
+
+
+def _value_changes(checked: DataFrame) -> dict[Table, DataFrame]:
+    return {SERIES_VALUES: rules.winning_points(checked), REJECTED_POINTS: rules.invalid_points(checked)}
 
 
 def _metadata_changes(deliveries: DataFrame, as_of: datetime) -> dict[Table, DataFrame]:
@@ -42,37 +53,47 @@ def _metadata_changes(deliveries: DataFrame, as_of: datetime) -> dict[Table, Dat
 
 def upsert_values(store: Store, points: DataFrame, as_of: datetime) -> None:
     """Merge delivered points into the observations, the latest point of a date winning; quarantine invalid ones."""
-    store.run_once("upsert-values", UPDATE, as_of, lambda: Changes(merge=_value_changes(store, points)))
+    with temporary_tables(store.spark):
+        checked, fingerprint = _checked(points)
+        store.run_once(lambda: Changes(_value_changes(checked)), "upsert-values", as_of, *fingerprint)
 
 
 def upsert_metadata(store: Store, deliveries: DataFrame, as_of: datetime) -> None:
     """Replace each delivered series' metadata by its latest delivery; quarantine deliveries without an id."""
-    store.run_once("upsert-metadata", UPDATE, as_of, lambda: Changes(merge=_metadata_changes(deliveries, as_of)))
+    fingerprint = deliveries.agg(_fingerprint(deliveries)).first()
+    store.run_once(lambda: Changes(_metadata_changes(deliveries, as_of)), "upsert-metadata", as_of, *fingerprint)
 
 
 def append_new_values(store: Store, points: DataFrame, as_of: datetime) -> DataFrame:
     """Add only the points dated after their series' latest stored date, and return them. No stored row changes."""
 
     def work() -> Changes:
-        new = materialize(rules.points_beyond_stored(points, store.values()), "new-values")
+        new = materialize(rules.points_beyond_stored(checked, store.values()), "new-values")
         return Changes(merge={SERIES_VALUES: new}, receipt=new)
 
-    return store.run_once("append-values", UPDATE, as_of, work)
+    with temporary_tables(store.spark):
+        checked, fingerprint = _checked(points)
+        return store.run_once(work, "append-values", as_of, *fingerprint)
 
 
 def store_deliveries(store: Store, deliveries: DataFrame, points: DataFrame, as_of: datetime) -> DataFrame:
     """Replace metadata, upsert observations and log every stored delivery.
 
-    Returns each delivery's outcome, its valid and invalid points, and the observations that its series now has.
+    Returns each delivery's outcome, its valid and invalid points, and the observations that its series now has. A
+    failure leaves the data as it was and is logged as an ERROR.
     """
 
     def work() -> Changes:
-        outcomes = materialize(rules.delivery_outcomes(deliveries, points), "deliveries")
+        outcomes = materialize(rules.delivery_outcomes(deliveries, checked), "deliveries")
         log = store.new_log_rows(as_of, log_entries.stored(outcomes.where("outcome = 'stored'")))
-        merge = {**_value_changes(store, points), **_metadata_changes(deliveries, as_of), UPDATE_LOG: log}
+        merge = {**_value_changes(checked), **_metadata_changes(deliveries, as_of), UPDATE_LOG: log}
         return Changes(merge, receipt=outcomes)
 
-    outcomes = store.run_once("deliveries", UPDATE, as_of, work)
+    with store.logging_failure(UPDATE, as_of), temporary_tables(store.spark):
+        (checked, of_points), of_deliveries = concurrently(
+            store.spark, lambda: _checked(points), deliveries.agg(_fingerprint(deliveries)).first
+        )
+        outcomes = store.run_once(work, "deliveries", as_of, *of_points, *of_deliveries)
     sized = lookup(outcomes, store.values().groupBy("series_id").count(), ["series_id"])
     values_after = F.zeroifnull(F.when(F.col("outcome") == "stored", F.col("count")))
     return sized.select(*outcomes.columns, values_after.alias("values_after"))

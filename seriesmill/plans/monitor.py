@@ -67,6 +67,10 @@ def read_report(store: Store, output: str, as_of: datetime) -> DataFrame:
     return store.spark.read.schema(monitoring.REPORT_SCHEMA).parquet(report_path(output, as_of))
 
 
+def exhausted_path(output: str, as_of: datetime) -> str:
+    return f"{output}/exhausted/report_date={as_of.date()}"
+
+
 def alert_path(output: str, as_of: datetime) -> str:
     return f"{output}/alerts/raised_at={as_of:%Y%m%dT%H%M%S}"
 
@@ -77,7 +81,8 @@ def raise_alert(store: Store, output: str, as_of: datetime, threshold: int = ALE
     Returns the one row of figures either way. An alert that is recorded already isn't written a second time.
     """
     origin = _origin(store, as_of)
-    record = materialize(monitoring.alert_record(read_if_present(store, UPDATE_LOG), as_of, threshold), "alert")
+    log = store.recent_log(as_of, 1) if store.is_present(UPDATE_LOG) else UPDATE_LOG.empty(store.spark)
+    record = materialize(monitoring.alert_record(log, as_of, threshold), "alert")
     figures = record.select("alert", "error_count").first()
     if figures.alert and not _is_current(store, alert_path(output, as_of), as_of):
         logger.warning("Alert: %d errors in the last day reach the threshold of %d", figures.error_count, threshold)
@@ -107,8 +112,8 @@ def run_monitoring(
 ) -> Monitoring:
     """Run the chosen ``STAGES`` in their order, each on the store as the one before left it.
 
-    A restart with the same ``as_of`` retries no series twice and keeps a report that is still current. A store with
-    integrity issues is reported on but not written to.
+    The series without retries left are written to ``<output>/exhausted``. A restart with the same ``as_of`` retries no
+    series twice and keeps a report that is still current. A store with integrity issues is reported on, not written to.
     """
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"unknown stages {sorted(unknown)}; choose from {STAGES}")
@@ -119,6 +124,8 @@ def run_monitoring(
             logger.error("Integrity: %s", issue)
     if "retry" in stages and not done.issues:
         done.retries = retry_failed(store, landing, as_of, retry_days, retry_limit)
+        if not _is_current(store, exhausted_path(output, as_of), as_of):
+            _publish(done.retries.exhausted, exhausted_path(output, as_of), _origin(store, as_of))
     if "report" in stages:
         if not done.issues and _is_current(store, report_path(output, as_of), as_of):
             done.report = read_report(store, output, as_of)

@@ -1,31 +1,29 @@
 """Bring the store up to date from landed pages and payloads: the first load, the nightly refresh and retries.
 
 Each run parses its fetches once into a table of download records, derives all of its writes from that table and
-commits them together. A run is named by its ``as_of``: repeating it returns the same result and changes nothing.
+commits them together. A run is named by its ``as_of``, its landing folder and its parameters: repeating it returns the
+same result and changes nothing.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.functions.log import DAILY_UPDATE, ERROR, RETRY, RETRY_LIMIT, SUCCESS, UPDATE, is_error, is_success
+from seriesmill.functions.log import DAILY_UPDATE, ERROR, RETRY_LIMIT, SUCCESS, is_error, is_success
 from seriesmill.operators import log_entries, refresh
 from seriesmill.operators.catalogue import listed_ids
-from seriesmill.operators.deliveries import changed_values
 from seriesmill.operators.downloads import Fetches, download_rejects, downloaded_values, downloads
 from seriesmill.operators.keyed import stacked
 from seriesmill.operators.monitoring import retry_budgets
 from seriesmill.plans.catalogue import catalogue_path, crawl_catalogue
 from seriesmill.plans.inspection import integrity_issues
 from seriesmill.portal import ROOT_URL
-from seriesmill.sources.csv_files import read_listed_series
+from seriesmill.sources.csv_files import read_listed_series, read_series_list
 from seriesmill.sources.landing import Landing
 from seriesmill.sources.schemas import (
     REJECTED_PAYLOADS,
@@ -36,13 +34,14 @@ from seriesmill.sources.schemas import (
     UPDATE_LOG,
     Table,
 )
-from seriesmill.sources.scratch import materialize, temporary_tables
+from seriesmill.sources.scratch import materialize, materialize_measuring, temporary_tables
 from seriesmill.sources.store import Store
 from seriesmill.sources.versioned import Changes
 
 logger = logging.getLogger(__name__)
 
 _REFRESH = "refresh"
+_NO_LIMIT = 0
 _EXHAUSTED = "EXHAUSTED"
 
 
@@ -79,48 +78,68 @@ def initial_load(
         records = _download(landing, work_list.distinct())
         log = store.new_log_rows(as_of, log_entries.of_downloads(records))
         merge = {**_download_changes(records, as_of), UPDATE_LOG: log}
-        # In an empty store the rows become the sorted base, which later runs never rewrite.
+        # In an empty store there is nothing to compare the rows with.
         contents = SERIES_METADATA, SERIES_VALUES
         replace = {table: merge.pop(table) for table in contents} if store.is_empty(*contents) else {}
         return Changes(merge, replace, receipt=records.select("series_id", "status"))
 
-    statuses = store.run_once("initial-load", UPDATE, as_of, work)
+    statuses = store.run_once(work, "initial-load", as_of, landing.address, start_url)
     if issues := integrity_issues(store):
         raise RuntimeError(f"the new store is unsound: {', '.join(issues)}")
-    spans = store.values().groupBy("series_id").agg(
+    return _with_spans(statuses.join(store.metadata().select("series_id", "frequency"), "series_id", "left"), store)
+
+
+def _with_spans(series: DataFrame, store: Store) -> DataFrame:
+    """Add the number of each series' stored observations, and their first and last date."""
+    values = store.values().join(series, "series_id", "left_semi")
+    spans = values.groupBy("series_id").agg(
         F.count("*").alias("values_count"), F.min("date").alias("first_date"), F.max("date").alias("last_date")
     )
-    return (
-        statuses.join(store.metadata().select("series_id", "frequency"), "series_id", "left")
-        .join(spans, "series_id", "left")
-        .fillna(0, "values_count")
-    )
+    return series.join(spans, "series_id", "left").fillna(0, "values_count")
+
+
+def onboard_new_series(store: Store, landing: Landing, series_list: str, as_of: datetime) -> DataFrame:
+    """Download and store the listed series that the store lacks, so that the nightly refresh takes them over.
+
+    ``series_list`` is the path of a CSV list or a ``series_catalogue`` table. Returns each such series as ``added``,
+    ``skipped`` if it is published too rarely, or ``failed``, with what the store now holds of it.
+    """
+    listed = listed_ids(read_series_list(store.spark, series_list)).distinct()
+    listed, fingerprint = materialize_measuring(listed, "listed", F.bit_xor(F.xxhash64("series_id")))
+
+    def work() -> Changes:
+        records = _download(landing, listed.join(store.metadata(), "series_id", "left_anti"))
+        log = store.new_log_rows(as_of, log_entries.of_downloads(records))
+        outcome = "CASE status WHEN 'ok' THEN 'added' WHEN 'infrequent' THEN 'skipped' ELSE 'failed' END AS outcome"
+        merge = {**_download_changes(records, as_of), UPDATE_LOG: log}
+        return Changes(merge, receipt=records.selectExpr("series_id", outcome))
+
+    outcomes = store.run_once(work, "onboarding", as_of, landing.address, *fingerprint)
+    described = outcomes.join(store.metadata().select("series_id", "frequency"), "series_id", "left")
+    return _with_spans(described, store).drop("first_date")
 
 
 def daily_refresh(store: Store, landing: Landing, as_of: datetime, limit: int | None = None) -> DataFrame:
     """Check the frequently published series, store those that changed, and log each outcome and a summary.
 
     A ``limit`` takes only the most urgent series; zero or None takes all. Returns each candidate's ``rank`` under
-    the limit, ``priority``, ``reason``, ``outcome`` and stored ``points``.
+    the limit, ``priority``, ``reason``, ``outcome`` and stored ``points``. A failure is logged as an ERROR.
     """
-    return _refresh(store, partial(landed_fetches, landing), as_of, limit)
-
+    with store.logging_failure(DAILY_UPDATE, as_of):
+        fetches = landed_fetches(landing)
+    return _refresh(store, landing, fetches, as_of, limit or _NO_LIMIT)
 
-def _refresh(store: Store, fetches: Callable[[], Fetches], as_of: datetime, limit: int | None = None) -> DataFrame:
-    """The fetches are opened inside the run, so that missing input is logged like any other failure."""
 
+def _refresh(store: Store, landing: Landing, fetches: Fetches, as_of: datetime, limit: int) -> DataFrame:
     def work() -> Changes:
-        records = materialize(refresh.refresh_records(store.metadata(), fetches(), as_of, limit), "refresh")
+        records = materialize(refresh.refresh_records(store.metadata(), fetches, as_of, limit), "refresh")
         merge = _download_changes(records, as_of, refresh.confirmed_metadata(records, as_of))
-        if not limit:
-            # A full run is worth a pass over the stored values; the few series of a limited one are simply written.
-            updated = records.where("outcome = 'updated'")
-            merge[SERIES_VALUES] = changed_values(merge[SERIES_VALUES], store.values(), updated)
         entries = log_entries.of_downloads(records), log_entries.run_summary(records)
         merge[UPDATE_LOG] = store.new_log_rows(as_of, *entries)
         return Changes(merge, receipt=records.select("rank", "series_id", "priority", "reason", "outcome", "points"))
 
-    return store.run_once(f"{_REFRESH}-of-{limit}" if limit else _REFRESH, DAILY_UPDATE, as_of, work)
+    with store.logging_failure(DAILY_UPDATE, as_of):
+        return store.run_once(work, _REFRESH, as_of, landing.address, limit)
 
 
 def catch_up(store: Store, landing: Landing, first: date, last: date, run_time: time = time(12)) -> DataFrame:
@@ -131,7 +150,7 @@ def catch_up(store: Store, landing: Landing, first: date, last: date, run_time:
     if last < first:
         raise ValueError(f"the last date {last} lies before the first, {first}")
     run_times = [datetime.combine(first + timedelta(days=day), run_time) for day in range((last - first).days + 1)]
-    unfinished = [as_of for as_of in run_times if not store.has_run(_REFRESH, as_of)]
+    unfinished = [as_of for as_of in run_times if not store.has_run(_REFRESH, as_of, landing.address, _NO_LIMIT)]
     outcomes = []
     with temporary_tables(store.spark):
         with store.logging_failure(DAILY_UPDATE, min(unfinished or run_times)):
@@ -139,7 +158,7 @@ def catch_up(store: Store, landing: Landing, first: date, last: date, run_time:
             if len(unfinished) > 1:
                 fetches = fetches.parsed_for(unfinished)
         for as_of in run_times:
-            refreshed = _refresh(store, partial(fetches.until, as_of), as_of)
+            refreshed = _refresh(store, landing, fetches.until(as_of), as_of, _NO_LIMIT)
             outcomes.append(refreshed.selectExpr(f"DATE '{as_of.date()}' AS run_date", "* EXCEPT (rank, priority)"))
             logger.info("The refresh of %s is in the store", as_of.date())
     return stacked(*outcomes)
@@ -185,7 +204,7 @@ def retry_failed(
     """
 
     def work() -> Changes:
-        budgets = retry_budgets(store.log(), as_of, days, retry_limit)
+        budgets = retry_budgets(store.recent_log(as_of, days), as_of, days, retry_limit)
         budgets = materialize(budgets.where("NOT recovered") if only_unrecovered else budgets, "budgets")
         records = _download(landing, budgets.where("eligible").select("series_id"))
         succeeded = F.col("status") == "ok"
@@ -196,6 +215,6 @@ def retry_failed(
         )
         return Changes({**_download_changes(records, as_of), UPDATE_LOG: log}, receipt=receipt)
 
-    retries = Retries(store.run_once("retry", RETRY, as_of, work))
+    retries = Retries(store.run_once(work, "retry", as_of, landing.address, days, retry_limit, only_unrecovered))
     logger.info("Retries at %s: %s", as_of, retries.tally.first().asDict())
     return retries

@@ -25,17 +25,17 @@ def store_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last day's log entries, ranked from the newest."""
-    return monitoring.recent_entries(Store(spark, data_dir).log(), AS_OF)
+    return monitoring.recent_entries(Store(spark, data_dir).recent_log(AS_OF, 1), AS_OF)
 
 
 def error_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of the last day and the last week in figures, with the commonest errors and the series hit most."""
-    return monitoring.analyse_errors(Store(spark, data_dir).log(), AS_OF)
+    return monitoring.analyse_errors(Store(spark, data_dir).recent_log(AS_OF, 7), AS_OF)
 
 
 def retry_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series that failed in the last day: with retries left, exhausted, or already recovered."""
-    return monitoring.retry_budgets(Store(spark, data_dir).log(), AS_OF)
+    return monitoring.retry_budgets(Store(spark, data_dir).recent_log(AS_OF, 1), AS_OF)
 
 
 def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,12 @@ def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.initial_load(store, Landing(spark, data_dir), new_folder(spark, "crawl"), AS_OF)
 
 
+def onboard_new_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of bringing each listed series that the store lacks into it, and what it then holds of them."""
+    store, landing = working_store(spark, data_dir), Landing(spark, data_dir)
+    return jobs.onboard_new_series(store, landing, SERIES_CATALOGUE.path_in(data_dir), AS_OF)
+
+
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nightly run's reason and outcome for each frequently published series."""
     return jobs.daily_refresh(working_store(spark, data_dir), Landing(spark, data_dir), AS_OF).drop("rank", "priority")

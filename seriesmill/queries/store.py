@@ -59,7 +59,7 @@ def append_new_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered points that the store refuses, each with its reason, so that their sender can be told."""
-    return deliveries.invalid_points(_points(spark, data_dir))
+    return deliveries.invalid_points(deliveries.checked_points(_points(spark, data_dir)))
 
 
 def latest_observation_dates(spark: SparkSession, data_dir: str) -> DataFrame:

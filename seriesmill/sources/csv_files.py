@@ -49,25 +49,28 @@ def id_column(columns: list[str]) -> str:
 def read_listed_series(spark: SparkSession, path: str) -> DataFrame:
     """The ``CATALOGUE_FIELDS`` of a CSV file, or of a folder of files with the same header, as text.
 
-    Only an ``id_column`` is needed; the other fields are null if absent.
+    Only an ``id_column`` is needed; the other fields are null if absent. A column ``line_no`` is kept too.
     """
     lines = read_csv(spark, path)
+    fields = [*CATALOGUE_FIELDS, *{"line_no"}.intersection(lines.columns)]
     source = {name: name for name in lines.columns} | {"series_id": id_column(lines.columns)}
     quoted = {field: f"`{name.replace('`', '``')}`" for field, name in source.items()}
-    return lines.selectExpr(*[f"{quoted.get(field, 'string(NULL)')} AS {field}" for field in CATALOGUE_FIELDS])
+    return lines.selectExpr(*[f"{quoted.get(field, 'string(NULL)')} AS {field}" for field in fields])
 
 
 def read_series_list(spark: SparkSession, path: str) -> DataFrame:
     """A list of series as ``series_catalogue`` rows, from such a ``.parquet`` table or from CSV.
 
-    CSV lines are numbered from 1 in the order of file names and records.
+    CSV lines without a ``line_no`` column are numbered from 1 in the order of file names and records.
     """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(SERIES_CATALOGUE.ddl).parquet(path)
+    lines = read_listed_series(spark, path)
+    if "line_no" in lines.columns:
+        return SERIES_CATALOGUE.conform(lines)
     # One task reads a file from start to end, as its records may span lines, so the ids rise in file order.
     place = {"file": F.col("_metadata.file_path"), "record": F.monotonically_increasing_id()}
-    lines = read_listed_series(spark, path).withColumns(place)
-    return numbered(lines, list(place), "line_no").select(SERIES_CATALOGUE.columns)
+    return numbered(lines.withColumns(place), list(place), "line_no").select(SERIES_CATALOGUE.columns)
 
 
 def read_list_files(spark: SparkSession, folder: str) -> DataFrame:

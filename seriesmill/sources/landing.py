@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seriesmill.sources import files
 from seriesmill.sources.schemas import SERIES_PAGES, SERIES_PAYLOADS, Table
 
 
@@ -21,6 +22,10 @@ class Landing:
     folder: str
     files_per_batch: int | None = None
 
+    @property
+    def address(self) -> str:
+        return files.qualified(self.spark, self.folder)
+
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.ddl).parquet(table.path_in(self.folder))
 

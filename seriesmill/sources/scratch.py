@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from seriesmill.sources import files
 
@@ -40,6 +40,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_measuring(rows: DataFrame, purpose: str, *aggregates: Column) -> tuple[DataFrame, list]:
+    """``materialize``, and the values of small aggregates over the rows, taken on their way at no further pass."""
+    observation = Observation()
+    named = {f"figure_{number}": aggregate for number, aggregate in enumerate(aggregates)}
+    table = materialize(rows.observe(observation, *[figure.alias(name) for name, figure in named.items()]), purpose)
+    return table, [observation.get[name] for name in named]
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Remove, on leaving the block, the tables that ``materialize`` has itself written within it, and nothing else."""

@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
-import textwrap
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.functions.log import ERROR, SYSTEM, entry
+from seriesmill.functions.log import ERROR, SYSTEM, entry, is_recent
 from seriesmill.functions.times import moment
+from seriesmill.operators.keyed import stacked
 from seriesmill.sources import files
 from seriesmill.sources.schemas import SERIES_METADATA, SERIES_VALUES, STORE_TABLES, UPDATE_LOG, Table
-from seriesmill.sources.versioned import Changes, Folders, VersionedTables
+from seriesmill.sources.versioned import Changes, VersionedTables
 
 logger = logging.getLogger(__name__)
 
-# Enough for the cause of a failure without its stack trace, which the raised exception still has.
-_FAILURE_MESSAGE_LENGTH = 500
+# How Spark and Java word a job that was stopped from outside.
+_CANCELLATIONS = ("[SPARK_JOB_CANCELLED]", "SparkContext was shut down", "java.lang.InterruptedException")
 
 
 class Store(VersionedTables):
@@ -38,6 +40,12 @@ class Store(VersionedTables):
     def log(self) -> DataFrame:
         return self.read(UPDATE_LOG)
 
+    def recent_log(self, as_of: datetime, days: float) -> DataFrame:
+        """The log from ``days`` before ``as_of`` on. Where it is kept in a folder per day, no older one is opened."""
+        is_recent_day = F.col("day") >= (as_of - timedelta(days=days)).date()
+        parts = [rows.where(is_recent_day) if "day" in rows.columns else rows for rows in self._scans(UPDATE_LOG)]
+        return stacked(*[rows.select(UPDATE_LOG.columns) for rows in parts]).where(is_recent(as_of, days))
+
     def is_empty(self, *tables: Table) -> bool:
         return reduce(DataFrame.union, (self.read(table).select("series_id") for table in tables)).isEmpty()
 
@@ -45,7 +53,7 @@ class Store(VersionedTables):
         """Create the tables that are absent, empty and with their schemas. Existing tables are left alone."""
         for table in STORE_TABLES:
             path = table.path_in(self.location)
-            if self.folders(table) == Folders(table.file_name) and not files.exists(self.spark, path):
+            if self.paths(table) == [path] and not files.exists(self.spark, path):
                 files.publish(self.spark, path, table.empty(self.spark).write.parquet)
         return self
 
@@ -60,13 +68,13 @@ class Store(VersionedTables):
         self.apply_once("load", work)
 
     def compact(self) -> None:
-        """Rewrite the tables that have layers of changes as one sorted folder each, which reads without a join."""
-        layered = [table for table in STORE_TABLES if self.folders(table).layers]
+        """Rewrite each table that runs have added files to as one sorted folder."""
+        scattered = [table for table in STORE_TABLES if len(self.paths(table)) > 1]
 
         def work() -> Changes:
-            return Changes(replace={table: self.read(table) for table in layered})
+            return Changes(replace={table: self.read(table) for table in scattered})
 
-        if layered:
+        if scattered:
             self.apply_once(f"compact-{self.version}", work)
 
     def new_log_rows(self, as_of: datetime, *entries: DataFrame) -> DataFrame:
@@ -77,41 +85,51 @@ class Store(VersionedTables):
         new_id = F.monotonically_increasing_id() + (self._last_log_id() + 1)
         return reduce(DataFrame.unionByName, entries).withColumns({"id": new_id, "timestamp": moment(as_of)})
 
-    def has_run(self, job: str, as_of: datetime) -> bool:
-        return self.has_applied(_run_id(job, as_of))
+    def has_run(self, job: str, as_of: datetime, *inputs: object) -> bool:
+        return self.has_applied(_run_id(job, as_of, *inputs))
 
-    def run_once(self, job: str, action: str, as_of: datetime, work: Callable[[], Changes]) -> DataFrame | None:
-        """``apply_once`` for the job's run at ``as_of``, while ``logging_failure``."""
-        with self.logging_failure(action, as_of):
-            return self.apply_once(_run_id(job, as_of), work)
+    def run_once(self, work: Callable[[], Changes], job: str, as_of: datetime, *inputs: object) -> DataFrame | None:
+        """``apply_once`` for a job's run. ``inputs`` identify its parameters and data; with others it is a new run."""
+        if self.has_run(job, as_of, *inputs):
+            logger.warning("This run of %s at %s is in the store already and isn't repeated", job, as_of)
+        return self.apply_once(_run_id(job, as_of, *inputs), work)
 
     @contextmanager
     def logging_failure(self, action: str, as_of: datetime) -> Iterator[None]:
-        """Log a failure of the block as a SYSTEM, ERROR row of that action, and raise it."""
+        """Log a failure of the block as a SYSTEM, ERROR row of that action, and raise it.
+
+        A job that is cancelled hasn't failed, and leaves no trace that would change the result of its restart.
+        """
         try:
             yield
         except Exception as failure:
-            self._log_failure(action, as_of, failure)
+            try:
+                self._log_failure(action, as_of, _root_cause(failure))
+            except Exception:
+                logger.exception("The failure of the run at %s could not be written to the store's log", as_of)
             raise
 
-    def _log_failure(self, action: str, as_of: datetime, failure: Exception) -> None:
-        message = textwrap.shorten(f"{type(failure).__name__}: {failure}", _FAILURE_MESSAGE_LENGTH)
-        try:
+    def _log_failure(self, action: str, as_of: datetime, message: str) -> None:
+        if not any(wording in message for wording in _CANCELLATIONS):
             row = self.spark.range(1, numPartitions=1).select(*entry(F.lit(SYSTEM), action, ERROR, message))
             logged = Changes(merge={UPDATE_LOG: self.new_log_rows(as_of, row)})
-            self.apply_once(_run_id(f"failure-{files.unique_name()}", as_of), lambda: logged)
-        except Exception:
-            logger.exception("The failure of the run at %s could not be written to the store's log", as_of)
+            self.apply_once(_run_id("failure", as_of, files.unique_name()), lambda: logged)
 
     def _last_log_id(self) -> int:
-        """Ids rise from commit to commit, so the large base is only scanned while the layers hold no row."""
-        log = self.folders(UPDATE_LOG)
-        for folders in (log.layers, [log.base]):
-            last = self._scan(folders, "id bigint").agg(F.max("id")).first()[0] if folders else None
-            if last is not None:
-                return last
-        return 0
+        """Ids rise from commit to commit, so the large first folder is only scanned while the others hold no row."""
+        last_ids = (rows.agg(F.max("id")).first()[0] for rows in reversed(self._scans(UPDATE_LOG)))
+        return next((last for last in last_ids if last is not None), 0)
+
+
+def _run_id(job: str, as_of: datetime, *inputs: object) -> str:
+    return f"{job}-{as_of.isoformat().replace(':', '')}-{hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]}"
 
 
-def _run_id(job: str, as_of: datetime) -> str:
-    return f"{job}-{as_of.isoformat().replace(':', '')}"
+def _root_cause(failure: Exception) -> str:
+    """The whole message of what went wrong first, without a stack trace."""
+    if not isinstance(failure, Py4JJavaError):
+        return f"{type(failure).__name__}: {failure}"
+    cause = failure.java_exception
+    while cause.getCause() is not None:
+        cause = cause.getCause()
+    return cause.toString()

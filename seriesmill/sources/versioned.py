@@ -1,40 +1,36 @@
 """Parquet tables that change together, exactly once per run, without ever being overwritten.
 
-Plain Parquet has neither ``MERGE`` nor a commit that spans tables. So a run writes only its own rows, into new
-folders, and then publishes one small file that lists the folders of every table::
+Plain Parquet has neither ``MERGE`` nor a commit that spans tables. So a run writes into new folders, and then publishes
+one small file that lists the folders and files of every table::
 
     <location>/<table>.parquet                    a table before its first commit
     <location>/runs/<run id>/<attempt>/<table>    what one attempt of a run wrote
-    <location>/commits/<version>.json             each table's base folder and the layers of changes on top
+    <location>/commits/<version>.json             the paths that make up each table
 
-An attempt that dies before its commit is never listed, so readers keep seeing the former version. One job writes at
-a time; a second one fails at its commit instead of overwriting the first.
+Reading a table is a plain scan of those paths. An upsert adds its new keys, and rewrites the files that hold a key
+whose row it changes. An attempt that dies before its commit is never listed, so readers keep seeing the former version.
+One job writes at a time; a second one fails at its commit instead of overwriting the first.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from functools import partial
 from typing import Self
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seriesmill.operators.keyed import latest
+from seriesmill.operators.keyed import stacked
 from seriesmill.session import concurrently
 from seriesmill.sources import files
 from seriesmill.sources.schemas import Table
-from seriesmill.sources.scratch import temporary_tables
+from seriesmill.sources.scratch import materialize_measuring, temporary_tables
 
-# This many layers of a similar size are folded into one, which keeps them few and rewrites a row only rarely.
-LAYERS_PER_FOLD = 8
-# Up to this many changed keys are broadcast, so that the base is read without a shuffle.
-BROADCAST_KEYS = 1_000_000
-
-_VERSION = "_version"
 _RECEIPT = "receipt"
 
 
@@ -42,8 +38,8 @@ _RECEIPT = "receipt"
 class Changes:
     """What one run does.
 
-    ``merge`` upserts rows into a table with a key, where they must be unique, and appends them to one without.
-    ``replace`` gives a table new contents. ``receipt`` is the run's result, kept so that a repeated run can return it.
+    ``merge`` upserts rows into a table with a key, where they must be unique and are read twice, and appends them to
+    one without. ``replace`` gives a table new contents. ``receipt`` is the run's result, which a repeated run returns.
     """
 
     merge: dict[Table, DataFrame] = field(default_factory=dict)
@@ -51,19 +47,6 @@ class Changes:
     receipt: DataFrame | None = None
 
 
-@dataclass
-class Folders:
-    """Where a table's rows lie: a base, if it has one, and the layers left by the merges since, oldest first."""
-
-    base: str | None
-    layers: list[str] = field(default_factory=list)
-    merges: int = 0
-
-    @property
-    def listed(self) -> list[str]:
-        return [self.base, *self.layers] if self.base else self.layers
-
-
 class VersionedTables:
     """The tables in one folder. Those not in ``required`` read as empty until they are first written."""
 
@@ -83,38 +66,27 @@ class VersionedTables:
         self._known_version = version
         return version
 
-    def folders(self, table: Table) -> Folders:
+    def paths(self, table: Table) -> list[str]:
+        """The folders and files that hold the table's rows, oldest first."""
         listed = self._listing(self.version).get(table.name)
-        if listed:
-            return Folders(**listed)
-        has_base = table in self.required or files.exists(self.spark, table.path_in(self.location))
-        return Folders(table.file_name if has_base else None)
+        if listed is None:
+            has_rows = table in self.required or files.exists(self.spark, table.path_in(self.location))
+            listed = [table.file_name] * has_rows
+        # Own paths are listed relative to the location, so that the whole can be moved; shared ones in full.
+        return [path if ":/" in path else f"{self.location}/{path}" for path in listed]
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows. Later commits don't affect the result."""
-        folders = self.folders(table)
-        settled = self._scan([folders.base], table.ddl) if folders.base else table.empty(self.spark)
-        if not folders.layers:
-            return settled.select(table.columns)
-        changed = self._scan_layers(table, folders.layers)
-        if table.key:
-            # Sorted keys compress so well that file sizes say little, so the rows are counted.
-            strategy = "broadcast" if changed.count() <= BROADCAST_KEYS else "merge"
-            settled = settled.join(changed.select(*table.key).hint(strategy), list(table.key), "left_anti")
-            if len(folders.layers) > 1:
-                changed = latest(changed, table.key, [_VERSION])
-        return settled.select(table.columns).union(changed.select(table.columns))
+        return stacked(*[rows.select(table.columns) for rows in self._scans(table)])
 
     def is_present(self, table: Table) -> bool:
-        """False if the table was never written, or if one of its folders is gone or holds no file."""
-        listed = self.folders(table).listed
-        return bool(listed) and all(files.has_entries(self.spark, self._path(folder)) for folder in listed)
+        """False if the table was never written, or if one of its paths is gone or holds no file."""
+        paths = self.paths(table)
+        return bool(paths) and all(files.has_entries(self.spark, path) for path in paths)
 
     def columns_present(self, table: Table) -> list[str] | None:
         """The columns that the table's oldest files really have, or None for an absent table."""
-        if not self.is_present(table):
-            return None
-        return self.spark.read.parquet(self._path(self.folders(table).listed[0])).columns
+        return self.spark.read.parquet(self.paths(table)[0]).columns if self.is_present(table) else None
 
     def has_applied(self, run_id: str) -> bool:
         return self._commit_of(run_id) is not None
@@ -125,63 +97,61 @@ class VersionedTables:
             commit = self._commit_of(run_id) or self._apply(run_id, work)
         if not commit[_RECEIPT]:
             return None
-        return self._scan([f"{commit['attempt']}/{_RECEIPT}"], StructType.fromJson(commit[_RECEIPT]))
+        return self._scan([f"{self.location}/{commit['attempt']}/{_RECEIPT}"], StructType.fromJson(commit[_RECEIPT]))
 
     def branch(self, location: str) -> Self:
         """A copy of the required tables that can be changed freely. It shares their files, so no data is moved."""
-        shared = {}
-        for table in self.required:
-            own = self.folders(table)
-            shared[table.name] = asdict(Folders(self._path(own.base), [*map(self._path, own.layers)], own.merges))
         copy = type(self)(self.spark, location)
+        shared = {table.name: self.paths(table) for table in self.required}
         copy._publish(1, {"attempt": None, "tables": shared, _RECEIPT: None})
         return copy
 
     def unused_folders(self) -> list[str]:
         """The table folders of failed attempts and earlier versions. Older readers and branches may still use them."""
-        listed = [Folders(**entry).listed for entry in self._listing(self.version).values()]
-        in_use = {self._path(folder) for folders in listed for folder in folders}
+        listed = [f"{self.location}/{path}" for paths in self._listing(self.version).values() for path in paths]
+        in_use = {*listed, *[path.rpartition("/")[0] for path in listed]}
         written = files.matching(self.spark, f"{self.location}/runs/*/*/*")
         return [path for path in written if path not in in_use and not path.endswith(f"/{_RECEIPT}")]
 
     def _apply(self, run_id: str, work: Callable[[], Changes]) -> dict:
         version = self.version + 1
-        listing = self._listing(version - 1)
         attempt = f"{_run_folder(run_id)}/{version}-{files.unique_name()}"
+        commit = {"attempt": attempt, "tables": self._listing(version - 1), _RECEIPT: None}
         changes = work()
 
-        outputs = {}
-        for table, rows in changes.replace.items():
-            outputs[table.name] = _laid_out(table.conform(rows), table, whole=True)
-            listing[table.name] = asdict(Folders(f"{attempt}/{table.name}"))
-        for table, rows in changes.merge.items():
-            outputs[table.name], folders = self._next_layer(table, rows, version, f"{attempt}/{table.name}")
-            listing[table.name] = asdict(folders)
-        commit = {"attempt": attempt, "tables": listing, _RECEIPT: None}
+        def write(table: Table, rows: DataFrame, kept: list[str]) -> None:
+            rows, folder = table.conform(rows), f"{self.location}/{attempt}/{table.name}"
+            if table.key and kept:
+                rows, kept = self._upserted(table, rows, kept)
+            if rows is not None:
+                _laid_out(rows, table, in_ranges=bool(table.key) or table in changes.replace).write.parquet(folder)
+                commit["tables"][table.name] = [path.removeprefix(f"{self.location}/") for path in (*kept, folder)]
+
+        writes = [partial(write, table, rows, []) for table, rows in changes.replace.items()]
+        writes += [partial(write, table, rows, self.paths(table)) for table, rows in changes.merge.items()]
         if changes.receipt is not None:
-            outputs[_RECEIPT] = changes.receipt
+            writes.append(partial(changes.receipt.write.parquet, f"{self.location}/{attempt}/{_RECEIPT}"))
             commit[_RECEIPT] = changes.receipt.schema.jsonValue()
-
-        writes = [partial(rows.write.parquet, self._path(f"{attempt}/{name}")) for name, rows in outputs.items()]
         concurrently(self.spark, *writes)
         self._publish(version, commit)
         return commit
 
-    def _next_layer(self, table: Table, rows: DataFrame, version: int, folder: str) -> tuple[DataFrame, Folders]:
-        """The rows of a merge with those of the layers it absorbs, and the table's folders once they are written."""
-        before = self.folders(table)
-        kept = len(before.layers) - _layers_absorbed(before.merges + 1)
-        layer = table.conform(rows).withColumn(_VERSION, F.lit(version))
-        if absorbed := before.layers[kept:]:
-            layer = layer.union(self._scan_layers(table, absorbed))
-            if table.key:
-                layer = latest(layer, table.key, [_VERSION])
-        after = Folders(before.base, [*before.layers[:kept], folder], before.merges + 1)
-        return _laid_out(layer, table, whole=False), after
+    def _upserted(self, table: Table, rows: DataFrame, paths: list[str]) -> tuple[DataFrame | None, list[str]]:
+        """The rows that an upsert must write, None if it changes nothing, and the paths that stay as they are."""
+        key, stored = list(table.key), self._scan(paths, table.ddl)
+        old = stored.select(*key, _exact_row(table).alias("_row"), F.col("_metadata.file_path").alias("_file"))
+        compared = rows.join(old.join(rows.select(key[0]).distinct(), key[0], "left_semi").hint("merge"), key, "left")
+        differing = compared.where(~_exact_row(table).eqNullSafe(F.col("_row"))).drop("_row")
+        changed, (count, addresses) = materialize_measuring(differing, table.name, F.count("*"), F.collect_set("_file"))
+        changed, outdated = changed.select(table.columns), set(map(_plain_path, addresses))
+        if not outdated:
+            return changed if count else None, paths
+        unchanged = self._scan(sorted(outdated), table.ddl).join(changed.hint("merge"), key, "left_anti")
+        return stacked(changed, unchanged), sorted(set(map(_plain_path, stored.inputFiles())) - outdated)
 
     def _commit_of(self, run_id: str) -> dict | None:
         run_folder = _run_folder(run_id)
-        for attempt in files.names_in(self.spark, self._path(run_folder)):
+        for attempt in files.names_in(self.spark, f"{self.location}/{run_folder}"):
             version = int(attempt.partition("-")[0])
             if version <= self.version and (commit := self._commit(version))["attempt"] == f"{run_folder}/{attempt}":
                 return commit
@@ -199,31 +169,33 @@ class VersionedTables:
     def _commit_path(self, version: int) -> str:
         return f"{self.location}/commits/{version:010d}.json"
 
-    def _path(self, folder: str) -> str:
-        """Own folders are listed by relative path, so that the whole can be moved; shared ones by full address."""
-        return folder if ":/" in folder else f"{self.location}/{folder}"
+    def _scan(self, paths: list[str], schema: str | StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths)
 
-    def _scan(self, folders: list[str], schema: str | StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(self._path, folders))
-
-    def _scan_layers(self, table: Table, layers: list[str]) -> DataFrame:
-        return self._scan(layers, f"{table.ddl}, {_VERSION} int")
+    def _scans(self, table: Table) -> list[DataFrame]:
+        """The first path is read apart: another writer may have given it partition folders, which the others lack."""
+        paths = self.paths(table)
+        return [self._scan(part, table.ddl) for part in (paths[:1], paths[1:]) if part] or [table.empty(self.spark)]
 
 
 def _run_folder(run_id: str) -> str:
     return f"runs/{files.file_name(run_id)}"
 
 
-def _layers_absorbed(merge_no: int) -> int:
-    """Like the carry when counting: every 8th merge absorbs the 7 layers before it, every 64th 7 more, and so on."""
-    if merge_no % LAYERS_PER_FOLD:
-        return 0
-    return LAYERS_PER_FOLD - 1 + _layers_absorbed(merge_no // LAYERS_PER_FOLD)
+def _plain_path(address: str) -> str:
+    return unquote(address).replace(":///", ":/", 1)
+
+
+def _exact_row(table: Table) -> Column:
+    """The columns beside the key, for comparison. Zero and minus zero are equal, but the one replaces the other."""
+    values = [f"`{name}`" for name in table.columns if name not in table.key]
+    signs = [f"if(`{name}` = 0, string(`{name}`), NULL)" for name, kind in table.types.items() if kind == "double"]
+    return F.expr(f"struct({', '.join(values + signs)})")
 
 
-def _laid_out(rows: DataFrame, table: Table, whole: bool) -> DataFrame:
-    """Sort files by the table's layout. Only a whole table is worth the shuffle that gives them disjoint ranges."""
+def _laid_out(rows: DataFrame, table: Table, in_ranges: bool) -> DataFrame:
+    """Sort files by the table's layout. Disjoint ranges cost a shuffle, and keep a later upsert to few files."""
     if not table.layout:
         return rows
     layout = [F.expr(expression) for expression in table.layout]
-    return (rows.repartitionByRange(*layout) if whole else rows).sortWithinPartitions(*layout)
+    return (rows.repartitionByRange(*layout) if in_ranges else rows).sortWithinPartitions(*layout)

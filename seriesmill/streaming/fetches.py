@@ -34,7 +34,7 @@ from seriesmill.sources.schemas import (
 from seriesmill.sources.scratch import materialize
 from seriesmill.sources.store import Store
 from seriesmill.sources.versioned import Changes, VersionedTables
-from seriesmill.streaming.runner import commit_batches, spread_batch, with_kept_rows
+from seriesmill.streaming.runner import commit_batches, kept_for, spread_batch, with_kept_rows
 
 # How long after a page its download may be fetched and still belong to it.
 PAIRING_WAIT = timedelta(minutes=5)
@@ -58,7 +58,7 @@ DOWNLOAD_QUEUE = Table(
     },
     key=("series_id", "stamp"),
 )
-APPLIED_DATES = Table("applied_dates", {**_FETCH_TYPES, "date": "date"})
+APPLIED_DATES = Table("applied_dates", {**_FETCH_TYPES, "date": "date"}, key=SERIES_VALUES.key, layout=("series_id",))
 PAGE_PAIRS = Table(
     "page_pairs",
     {
@@ -68,8 +68,7 @@ PAGE_PAIRS = Table(
         "payload_fetch_id": "bigint",
         "payload_at": "timestamp_ntz",
     },
-    # The id alone is unique; with the time in the key, a filter on it reaches the files of every layer.
-    key=("page_at", "page_fetch_id"),
+    key=("page_fetch_id",),
     layout=("page_at",),
 )
 PAYLOAD_TIMES = Table("payload_times", _FETCH_TYPES, layout=("fetched_at",))
@@ -120,22 +119,16 @@ def queue_changed_series(landing: Landing, metadata: DataFrame, output: str) ->
 def upsert_payloads(landing: Landing, store: Store) -> None:
     """Parse arriving downloads into the store's observations, and quarantine what can't be parsed.
 
-    The store remembers which fetch gave which dates. A late download then loses each date that a newer one has
-    given, and still adds those that it alone has. Batches that aren't late read none of that record.
+    The store remembers the newest fetch that gave each date. A late download then loses each date that a newer one has
+    given, and still adds those that it alone has. A batch looks only at the dates of its own series.
     """
 
     def changes_of(batch: DataFrame) -> Changes:
         lines = materialize(payloads.parsed_lines(spread_batch(batch)), "lines")
-        observed = payloads.valid_lines(lines)
-        newer = store.read(APPLIED_DATES).where(F.col("fetched_at") >= lines.agg(F.min("fetched_at")).scalar())
-        winners = latest(stacked(observed, newer), SERIES_VALUES.key, [*FETCH_ORDER, "line_no"])
-        return Changes(
-            {
-                SERIES_VALUES: winners.where("line_no IS NOT NULL"),
-                APPLIED_DATES: observed,
-                REJECTED_PAYLOADS: payloads.rejected_lines(lines).distinct(),
-            }
-        )
+        rivals = stacked(payloads.valid_lines(lines), kept_for(lines, store, APPLIED_DATES))
+        winners = latest(rivals, SERIES_VALUES.key, [*FETCH_ORDER, "line_no"]).where("line_no IS NOT NULL")
+        winners, rejected = materialize(winners, "winners"), payloads.rejected_lines(lines).distinct()
+        return Changes({SERIES_VALUES: winners, APPLIED_DATES: winners, REJECTED_PAYLOADS: rejected})
 
     commit_batches(landing.stream(SERIES_PAYLOADS), store, "payloads", changes_of)
 
@@ -144,7 +137,7 @@ def pair_pages(landing: Landing, output: str, wait: timedelta = PAIRING_WAIT) ->
     """Keep every usable series page with the first download fetched within ``wait`` after it, or with nulls.
 
     A join of two streams would need a watermark, which drops late rows, and would form all pairs of a busy series.
-    Instead each batch is matched, as of their times, with the kept fetches near it, and only those pairs are rewritten.
+    Instead each batch is matched, as of their times, with the nearby kept fetches of its own series.
     """
     tables = VersionedTables(landing.spark, output)
     fetch = list(_FETCH_TYPES)
@@ -157,10 +150,9 @@ def pair_pages(landing: Landing, output: str, wait: timedelta = PAIRING_WAIT) ->
         if first is None:
             return Changes()
         new_pages, new_downloads = arrived.where("is_page").select(fetch), arrived.where("NOT is_page").select(fetch)
-        old_pages = tables.read(PAGE_PAIRS).where(F.col("page_at").between(moment(first - wait), moment(last)))
-        old_downloads = tables.read(PAYLOAD_TIMES).where(
-            F.col("fetched_at").between(moment(first - wait), moment(last + wait))
-        )
+        since, until = moment(first - wait), moment(last + wait)
+        old_pages = kept_for(arrived, tables, PAGE_PAIRS).where(F.col("page_at").between(since, moment(last)))
+        old_downloads = kept_for(arrived, tables, PAYLOAD_TIMES).where(F.col("fetched_at").between(since, until))
         near_pages = new_pages.union(old_pages.select("series_id", "page_at", "page_fetch_id")).distinct()
         matched = nearest_match(
             near_pages, new_downloads.union(old_downloads), ["series_id"], FETCH_ORDER, FETCH_ORDER, wait, forward=True

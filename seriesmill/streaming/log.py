@@ -28,7 +28,7 @@ from seriesmill.sources.landing import Landing
 from seriesmill.sources.schemas import UPDATE_LOG, Table
 from seriesmill.sources.scratch import materialize
 from seriesmill.sources.versioned import Changes, VersionedTables
-from seriesmill.streaming.runner import commit_batches, run_to_end, with_state_partitions
+from seriesmill.streaming.runner import commit_batches, run_to_end, with_kept_rows, with_state_partitions
 
 WINDOW_HOURS = 24
 
@@ -53,6 +53,7 @@ SERIES_HEALTH = Table(
     {"series_id": "string", "last_row": _POSITION, "last_success_row": _POSITION, "errors_since": "bigint"},
     key=("series_id",),
 )
+# The errors that no success followed when they arrived.
 OPEN_ERRORS = Table("open_errors", {"series_id": "string", "position": _POSITION})
 
 
@@ -118,32 +119,25 @@ def track_series_health(landing: Landing, output: str) -> DataFrame:
     """Keep each series' last outcome, its last success and its errors since, by the rows' own times.
 
     A late success can fall between errors that are counted already, so the errors after each series' last success
-    must be remembered. They are rows of a table, not a list in one key's state, as one series may have millions.
+    must be remembered. They are rows of a table, not a list in one key's state, as one series may have millions. A
+    batch looks only at the rows of its own series.
     """
     tables = VersionedTables(landing.spark, output)
     outcomes = landing.stream(UPDATE_LOG).where(is_about_series() & (is_error() | is_success()))
     outcomes = outcomes.select("series_id", "status", log_position().alias("position"))
 
     def changes_of(batch: DataFrame) -> Changes:
-        position = F.col("position")
-        arrived = batch.select(
-            "series_id",
-            position.alias("last_row"),
-            F.when(is_success(), position).alias("last_success_row"),
-            F.lit(True).alias("touched"),
+        position, is_open = F.col("position"), "last_success_row IS NULL OR position > last_success_row"
+        arrived = batch.groupBy("series_id").agg(
+            F.max(position).alias("last_row"), F.max(F.when(is_success(), position)).alias("last_success_row")
         )
-        marks = (
-            stacked(arrived, tables.read(SERIES_HEALTH))
-            .groupBy("series_id")
-            .agg(*[F.max(name).alias(name) for name in ("last_row", "last_success_row", "touched")])
-        )
-        marks = materialize(marks.where("touched"), "marks")
-        errors = tables.read(OPEN_ERRORS).union(batch.where(is_error()).select(OPEN_ERRORS.columns))
-        is_open = "last_success_row IS NULL OR position > last_success_row"
-        still_open = errors.join(marks, "series_id", "left").where(is_open)
+        marks = with_kept_rows(arrived, tables, SERIES_HEALTH).groupBy("series_id")
+        marks = materialize(marks.agg(*[F.max(name).alias(name) for name in arrived.columns[1:]]), "marks")
+        new_errors = materialize(batch.where(is_error()).join(marks, "series_id").where(is_open), "errors")
+        still_open = stacked(new_errors, tables.read(OPEN_ERRORS).join(marks, "series_id").where(is_open))
         counts = still_open.groupBy("series_id").agg(F.count("*").alias("errors_since"))
-        health = marks.join(counts, "series_id", "left").fillna(0, "errors_since")
-        return Changes(merge={SERIES_HEALTH: health}, replace={OPEN_ERRORS: still_open})
+        health = materialize(marks.join(counts, "series_id", "left").fillna(0, "errors_since"), "health")
+        return Changes({SERIES_HEALTH: health, OPEN_ERRORS: new_errors})
 
     commit_batches(outcomes, tables, SERIES_HEALTH.name, changes_of)
     return tables.read(SERIES_HEALTH).select(

@@ -51,6 +51,11 @@ def spread_batch(batch: DataFrame) -> DataFrame:
     return batch.repartition(cores) if batch.rdd.getNumPartitions() < cores else batch
 
 
+def kept_for(series: DataFrame, tables: VersionedTables, table: Table) -> DataFrame:
+    """The rows that ``table`` has about the series of a batch. For a small batch, no others are shuffled."""
+    return tables.read(table).join(series.select("series_id").distinct(), "series_id", "left_semi")
+
+
 def with_kept_rows(arrived: DataFrame, tables: VersionedTables, table: Table) -> DataFrame:
     """What a batch says about some keys, together with the rows that ``table`` already has for those keys."""
     arrived = materialize(arrived, table.name)

@@ -3,14 +3,40 @@
 from __future__ import annotations
 
 import itertools
+import uuid
 from contextlib import contextmanager
 from unittest.mock import patch
 
+from seriesmill.sources.store import Store
+
 
 class Stopped(Exception):
     """A failure that a test has made up."""
 
 
+@contextmanager
+def cancel_at_call(spark, owner, name: str, call: int = 1):
+    """Have Spark cancel the block's jobs from a function's n-th call on, as an operator who stops it would."""
+    original, calls, group, context = getattr(owner, name), itertools.count(1), uuid.uuid4().hex, spark.sparkContext
+    log_failure = Store._log_failure
+
+    def cancelling(*args, **kwargs):
+        if next(calls) == call:
+            context._jsc.sc().cancelJobGroupAndFutureJobs(group)
+        return original(*args, **kwargs)
+
+    def logging_undisturbed(*args):
+        context.setLocalProperty("spark.jobGroup.id", None)
+        log_failure(*args)
+
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with patch.object(owner, name, cancelling), patch.object(Store, "_log_failure", logging_undisturbed):
+            yield
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 @contextmanager
 def stop_at_call(owner, name: str, call: int = 1, afterwards: bool = False):
     """Raise ``Stopped`` in place of a function's n-th call or, with ``afterwards``, right after it."""

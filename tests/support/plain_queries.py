@@ -535,6 +535,18 @@ def initial_load(tables):
     return rows
 
 
+def onboard_new_series(tables):
+    downloads, rows = PlainStore(tables).downloads(), []
+    listed = {row["series_id"] for row in tables["series_catalogue"] if row["series_id"]}
+    for series in listed - {row["series_id"] for row in tables["series_metadata"]}:
+        days = {row["date"] for row in tables["series_values"] if row["series_id"] == series}
+        days |= {point["date"] for point in downloads[series].get("data") or []}
+        outcome = {"ok": "added", "infrequent": "skipped"}.get(downloads[series]["status"], "failed")
+        span = dict(values_count=len(days), last_date=max(days, default=None))
+        rows.append({"series_id": series, "outcome": outcome, **pick(downloads[series], "frequency"), **span})
+    return rows
+
+
 def monitoring_full_run(tables):
     store = PlainStore(tables)
     store.retry()

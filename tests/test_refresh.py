@@ -6,13 +6,13 @@ from datetime import date
 
 import pytest
 
-from seriesmill.operators import monitoring
+from seriesmill.operators import monitoring, screening
 from seriesmill.operators.refresh import refresh_plan
 from seriesmill.plans import monitor, refresh
 from seriesmill.sources.landing import Landing
 from seriesmill.sources.schemas import REJECTED_PAYLOADS, SERIES_CATALOGUE, SERIES_METADATA, SERIES_PAGES, UPDATE_LOG
 from seriesmill.sources.store import Store
-from tests.support.faults import Stopped, stop_at_call
+from tests.support.faults import Stopped, cancel_at_call, stop_at_call
 from tests.support.portal import REFUSAL, category_fetches, listing, series_page, stored_series
 from tests.support.tables import NOW, ago, frame, tuples_of, write_tables
 
@@ -96,6 +96,33 @@ def test_the_refresh_stores_touches_quarantines_and_logs(store, landing):
     assert len(dict(in_id_order)) == 9 and in_id_order[-1][1] == "SYSTEM"
 
 
+def test_fetches_are_chosen_without_their_text_and_only_where_needed(store, landing, monkeypatch):
+    choose, choices = screening.latest, []
+
+    def noting(times, *by):
+        choices.append((times.columns, {series for (series,) in tuples_of(times, "series_id")}))
+        return choose(times, *by)
+
+    monkeypatch.setattr(screening, "latest", noting)
+    refresh.daily_refresh(store, landing, NOW)
+    narrow, due = ["series_id", "fetched_at", "fetch_id"], {"CHANGED", "UNCHANGED", "REFUSED", "NOW_RARE", "EMPTY"}
+    assert choices == [(narrow, due), (narrow, {"CHANGED", "EMPTY"})]
+
+
+def test_onboarding_adds_only_unknown_series_and_only_once(spark, landing, tmp_path):
+    tables = dict(series_metadata=[stored_series("RECENT")], series_values=[("CHANGED", JAN, 7.0)], update_log=[])
+    store = Store(spark, write_tables(tmp_path / "running", **tables))
+    (tmp_path / "list.csv").write_text("id\nCHANGED\nCHANGED\nRECENT\nNOW_RARE\nEMPTY\n")
+    for _ in range(2):
+        assert tuples_of(refresh.onboard_new_series(store, landing, str(tmp_path / "list.csv"), NOW)) == [
+            ("CHANGED", "added", "Daily", 2, FEB),
+            ("EMPTY", "failed", None, 0, None),
+            ("NOW_RARE", "skipped", None, 0, None),
+        ]
+    assert tuples_of(store.log(), "series_id", "status") == [("CHANGED", "SUCCESS"), ("EMPTY", "ERROR")]
+    assert tuples_of(store.read(REJECTED_PAYLOADS), "series_id") == [("CHANGED",), ("EMPTY",)]
+
+
 def test_a_limited_run_changes_and_counts_only_the_chosen_series(store, landing):
     chosen = refresh.daily_refresh(store, landing, NOW, limit=2)
     assert tuples_of(chosen, "rank", "series_id") == [(1, "CHANGED"), (2, "NOW_RARE")]
@@ -120,7 +147,7 @@ def test_a_run_that_fails_logs_a_system_error(spark, store, tmp_path):
 
 def test_a_stopped_catch_up_resumes_at_the_first_unfinished_day(store, landing):
     days = date(2024, 1, 28), date(2024, 1, 30)
-    with stop_at_call(Store, "run_once", 3), pytest.raises(Stopped):
+    with stop_at_call(refresh, "_refresh", 3), pytest.raises(Stopped):
         refresh.catch_up(store, landing, *days)
     outcomes = refresh.catch_up(store, landing, *days).where("series_id = 'CHANGED'")
     assert [row[1:] for row in tuples_of(outcomes, "run_date", "reason", "outcome")] == [
@@ -145,6 +172,14 @@ def test_retries_take_a_limit_and_can_spare_recovered_series(store, landing):
     assert new_log(store) == [("SPENT", "RETRY", "ERROR", "No data obtained")]
 
 
+def test_other_retry_parameters_are_a_new_run_that_rewrites_no_unchanged_history(store, landing):
+    refresh.retry_failed(store, landing, NOW)
+    observations = set(store.values().inputFiles())
+    again = refresh.retry_failed(store, landing, NOW, days=30, retry_limit=99)
+    assert tuples_of(again.retried) == [("RECENT", "SUCCESS", 2), ("SPENT", "ERROR", None)]
+    assert set(store.values().inputFiles()) == observations
+
+
 def test_a_stopped_first_load_goes_on_after_its_crawl(spark, landing, tmp_path):
     store, crawl = Store(spark, str(tmp_path / "new")), tmp_path / "crawl"
     with stop_at_call(Store, "create"), pytest.raises(Stopped):
@@ -172,6 +207,22 @@ def test_a_stopped_night_redoes_no_finished_stage(store, landing, tmp_path):
     assert tuples_of(store.spark.read.parquet(str(output / "alerts")), "error_count") == [(8,)]
 
 
+def test_a_night_cancelled_inside_each_stage_ends_like_an_undisturbed_one(spark, store, landing, tmp_path):
+    stages = (refresh, "_download_changes"), (refresh, "_download"), (monitor, "report_path"), (monitor, "materialize")
+    for inside in stages:
+        with cancel_at_call(spark, *inside), pytest.raises(Exception, match="cancelled"):
+            monitor.nightly_cycle(store, landing, str(tmp_path / "monitor"), NOW, threshold=8)
+    night = monitor.nightly_cycle(store, landing, str(tmp_path / "monitor"), NOW, threshold=8)
+    assert tuples_of(night) == [(6, 1, 3, 2, 3, 1, 2, 7, 3, 13, 8, True)]
+
+
+def test_the_monitor_writes_every_exhausted_series(spark, landing, tmp_path):
+    log = [(number, NOW, f"S{number % 150}", "RETRY", "ERROR") for number in range(450)]
+    store = Store(spark, write_tables(tmp_path / "spent", update_log=log)).create()
+    monitor.run_monitoring(store, landing, str(tmp_path / "monitor"), NOW, stages=["retry"])
+    assert spark.read.parquet(str(tmp_path / "monitor" / "exhausted")).count() == 150
+
+
 def test_only_the_chosen_stages_run(store, landing, tmp_path):
     done = monitor.run_monitoring(store, landing, str(tmp_path / "monitor"), NOW, stages=["check", "alert"])
     assert done.issues == [] and done.retries is None and done.report is None

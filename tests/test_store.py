@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 import shutil
 from datetime import date
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.plans import ingest
 from seriesmill.plans.inspection import check_integrity
-from seriesmill.sources import files, scratch, versioned
+from seriesmill.sources import files, scratch
 from seriesmill.sources.schemas import (
     INCOMING_POINTS,
     INCOMING_SERIES,
@@ -103,12 +104,13 @@ def test_deliveries_replace_upsert_quarantine_and_log(store, deliveries, points)
 
 def test_a_failed_write_leaves_the_store_as_it_was_and_logs_an_error(store, deliveries, points):
     before = contents(store)
-    broken = deliveries.withColumn("title", F.raise_error(F.lit("a disk made up for the test is full")).cast("string"))
+    cause = f"{'a long story, ' * 60}and then a disk made up for the test is full"
+    broken = deliveries.withColumn("title", F.raise_error(F.lit(cause)).cast("string"))
     with pytest.raises(Exception, match="is full"):
         ingest.store_deliveries(store, broken, points, NOW)
     assert contents(store)[:2] == before[:2]
     ((series, status, message),) = tuples_of(store.log().where("id > 50"), "series_id", "status", "message")
-    assert (series, status) == ("SYSTEM", "ERROR") and "is full" in message
+    assert (series, status) == ("SYSTEM", "ERROR") and cause in message
 
 
 @pytest.mark.parametrize("committed", [False, True])
@@ -123,13 +125,22 @@ def test_a_restart_neither_loses_nor_doubles_rows(store, deliveries, points, tmp
     assert contents(reopened) == contents(undisturbed)
 
 
+def test_other_input_at_the_same_time_is_stored_too(spark, store):
+    for delivery, series in enumerate("ACA"):
+        delivered = frame(spark, INCOMING_SERIES, [(delivery % 2, series, NOW, "title")])
+        point = frame(spark, INCOMING_POINTS, [(delivery % 2, 1, series, NOW, "2020-03-01", 8.0)])
+        assert tuples_of(ingest.store_deliveries(store, delivered, point, NOW), "series_id") == [(series,)]
+    assert tuples_of(store.values().where("value = 8"), "series_id") == [("A",), ("C",)]
+    assert tuples_of(store.log().where("id > 50"), "series_id") == [("A",), ("C",)]
+
+
 def test_appending_changes_no_stored_row_and_a_second_run_finds_nothing(store, points):
     assert tuples_of(ingest.append_new_values(store, points, ago(hours=1))) == [("A", MAR, 5.0)]
     assert ingest.append_new_values(store, points, NOW).isEmpty()
     assert tuples_of(store.values()) == [("A", JAN, 1.0), ("A", FEB, 2.0), ("A", MAR, 5.0), ("B", JAN, 3.0)]
 
 
-def test_only_new_and_revised_points_are_written(spark, tmp_path):
+def test_a_point_revises_a_stored_one_unless_they_are_identical(spark, tmp_path):
     days = [date(2020, 1, day) for day in range(1, 8)]
     stored, delivered = [1.0, None, 0.0, 0.0, None, 2.0], [1.0, None, 0.0, -0.0, 0.0, None, 3.0]
     values = [("A", day, value) for day, value in zip(days, stored)]
@@ -137,8 +148,20 @@ def test_only_new_and_revised_points_are_written(spark, tmp_path):
     points = [(1, day.day, "A", NOW, day.isoformat(), value) for day, value in zip(days, delivered)]
     ingest.upsert_values(store, frame(spark, INCOMING_POINTS, points), NOW)
     assert repr([value for *_, value in tuples_of(store.values())]) == repr(delivered)
-    (layer,) = store.folders(SERIES_VALUES).layers
-    assert tuples_of(spark.read.parquet(str(tmp_path / layer)), "date") == [(day,) for day in days[3:]]
+
+
+def test_an_upsert_rewrites_only_the_files_in_which_it_changes_a_row(spark, tmp_path):
+    tables = VersionedTables(spark, str(tmp_path / "with space and 100%"))
+
+    def files_after(*rows) -> set[str]:
+        tables.apply_once(f"run {tables.version}", lambda: Changes({SERIES_VALUES: frame(spark, SERIES_VALUES, rows)}))
+        return set(tables.read(SERIES_VALUES).inputFiles())
+
+    with_a = files_after(("A", JAN, 1.0), ("A", FEB, None))
+    with_both = files_after(("A", JAN, 1.0), ("B", JAN, 2.0), ("B", FEB, 3.0))
+    assert with_a < with_both == files_after(("A", FEB, None), ("B", JAN, 2.0))
+    assert files_after(("A", JAN, 1.0), ("B", JAN, 4.0)) & with_both == with_a
+    assert [row[2] for row in tuples_of(tables.read(SERIES_VALUES))] == [1.0, None, 4.0, 3.0]
 
 
 def test_a_branch_leaves_its_origin_untouched(store, points, tmp_path):
@@ -147,8 +170,7 @@ def test_a_branch_leaves_its_origin_untouched(store, points, tmp_path):
     assert set((tmp_path / "store").rglob("*")) == files_before
 
 
-def test_layers_are_folded_and_the_latest_merge_of_a_key_wins(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "LAYERS_PER_FOLD", 3)
+def test_after_many_merges_the_latest_wins_and_a_read_is_a_plain_scan(spark, tmp_path, capsys):
     dice, tables, expected = random.Random(8), VersionedTables(spark, str(tmp_path)), {}
     for run in range(1, 12):
         rows = [(series, JAN, float(run)) for series in dice.sample("ABCDEFGHIJKL", 3)]
@@ -156,7 +178,8 @@ def test_layers_are_folded_and_the_latest_merge_of_a_key_wins(spark, tmp_path, m
         tables.apply_once(f"run {run}", lambda changes=changes: changes)
         expected |= {row[0]: row for row in rows}
     assert tuples_of(tables.read(SERIES_VALUES)) == sorted(expected.values())
-    assert len(tables.folders(SERIES_VALUES).layers) == 3
+    tables.read(SERIES_VALUES).explain()
+    assert not re.search("Join|Exchange|Aggregate", capsys.readouterr().out)
 
 
 def test_compacting_or_copying_a_store_keeps_its_rows(store, deliveries, points, tmp_path):
@@ -165,8 +188,8 @@ def test_compacting_or_copying_a_store_keeps_its_rows(store, deliveries, points,
     store.compact()
     copy = Store(store.spark, str(shutil.copytree(tmp_path / "store", tmp_path / "copy")))
     assert contents(copy) == before
-    assert all(not copy.folders(table).layers for table in STORE_TABLES)
-    assert sorted(path.rpartition("/")[2] for path in copy.unused_folders()) == [table.name for table in STORE_TABLES]
+    assert all(len(copy.paths(table)) == 1 for table in STORE_TABLES)
+    assert [path.rpartition("/")[2] for path in copy.unused_folders()] == ["update_log"]
     assert all("/copy/" in path for path in copy.values().inputFiles())
 
 
@@ -207,11 +230,3 @@ def test_a_run_removes_its_own_working_tables_and_no_others(spark, store):
 
     assert store.apply_once("run", work).count() == earlier.count() == 3
     assert not any(files.exists(spark, path) for path in own[0].inputFiles())
-
-
-@pytest.mark.parametrize(("limit", "join"), [(2, "BroadcastHashJoin"), (1, "SortMergeJoin")])
-def test_changed_keys_are_broadcast_only_up_to_a_counted_limit(store, points, monkeypatch, capsys, limit, join):
-    monkeypatch.setattr(versioned, "BROADCAST_KEYS", limit)
-    ingest.upsert_values(store, points, NOW)
-    store.values().explain()
-    assert join in capsys.readouterr().out and store.values().count() == 4

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
+from unittest.mock import patch
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from seriesmill.queries import sql_of
 from seriesmill.sources.landing import Landing
@@ -13,7 +17,7 @@ from seriesmill.sources.versioned import VersionedTables
 from seriesmill.streaming import fetches, log
 from tests.support import plain_queries
 from tests.support.faults import stop_at_call
-from tests.support.tables import assert_same_rows, read_tables, run_sql, tuples_of, write_tables
+from tests.support.tables import NOW, ago, assert_same_rows, read_tables, run_sql, tuples_of, write_tables
 
 
 @pytest.fixture
@@ -86,12 +90,47 @@ def test_a_late_payload_never_overwrites_a_newer_one(spark, disturbed, tables, r
     assert_same_rows(store.read(REJECTED_PAYLOADS), plain_queries.payload_rejects(tables))
 
 
-def test_log_rows_are_appended_once_and_a_day_is_read_alone(spark, tiny_dir, tmp_path, output):
+@pytest.mark.parametrize("stream", ["payloads", "pairs", "health"])
+def test_a_late_batch_about_one_series_merges_only_its_rows(spark, tmp_path, output, monkeypatch, stream):
+    landing, apply, merged = Landing(spark, str(tmp_path / "landing")), VersionedTables._apply, []
+    job = {
+        "payloads": lambda: fetches.upsert_payloads(landing, Store(spark, output).create()),
+        "pairs": lambda: fetches.pair_pages(landing, output),
+        "health": lambda: log.track_series_health(landing, output),
+    }[stream]
+
+    def noting(tables, run_id, work):
+        changes = work()
+        written = {**changes.merge, **changes.replace}.values()
+        merged.append({series for rows in written for (series,) in tuples_of(rows, "series_id")})
+        return apply(tables, run_id, lambda: changes)
+
+    monkeypatch.setattr(VersionedTables, "_apply", noting)
+    for arrivals in ([(1, "A", NOW), (2, "B", NOW)], [(3, "A", ago(seconds=5))]):
+        write_tables(
+            landing.folder,
+            series_pages=[(*fetch, "page") for fetch in arrivals],
+            series_payloads=[(*fetch, f"DATE,V\n2020-01-0{fetch[0]},1") for fetch in arrivals],
+            update_log=[(number, time, series, "UPDATE", "ERROR") for number, series, time in arrivals],
+        )
+        job()
+    assert merged == [{"A", "B"}, {"A"}]
+
+
+def test_log_rows_are_appended_once_and_a_day_is_read_alone(spark, tiny_dir, tmp_path, output, capsys):
     rows = read_tables(tiny_dir)["update_log"][-150:]
     landing = Landing(spark, str(tmp_path / "landing"), files_per_batch=1)
     for wave in range(2):
         write_tables(landing.folder, files=2, update_log=rows[wave::2])
+        stopping = F.when(F.col("id") != rows[wave]["id"], log.log_day()).otherwise(F.raise_error("made-up stop"))
+        with patch.object(log, "log_day", return_value=stopping), pytest.raises(StreamingQueryException):
+            log.append_log(landing, output)
         log.append_log(landing, output)
     appended = log.append_log(landing, output)
     assert_same_rows(Store(spark, output).log(), rows)
     assert any("/day=2024-01-29/" in path for path in appended.inputFiles())
+
+    last_day = Store(spark, output).recent_log(NOW, 1)
+    assert_same_rows(last_day, [row for row in rows if row["timestamp"] >= ago(days=1)])
+    last_day.explain("formatted")
+    assert re.search(r"PartitionFilters: .*day#\d+ >= 2024-01-29", capsys.readouterr().out)
