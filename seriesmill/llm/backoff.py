@@ -77,7 +77,8 @@ def backoff_scores(
 
 def _blocks(texts: DataFrame) -> DataFrame:
     ids = texts.select(F.array("id").alias("ids"))
-    return spread(texts).mapInArrow(_pack, schema_of(ids, "ids", "offsets binary, words binary, codes binary, tokens long"))
+    fields = schema_of(ids, "ids", "offsets binary, words binary, codes binary, tokens long")
+    return spread(texts).mapInArrow(_pack, fields)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +87,8 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, words = pd.factorize(marked)
         parts = {"offsets": offsets, "words": words, "codes": codes.astype(np.int32)}
         packed = {name: [values.tobytes()] for name, values in parts.items()}
-        yield pa.record_batch({"ids": lists(batch["id"], [0, len(batch)]), **packed, "tokens": [len(codes) - len(batch)]})
+        ids = lists(batch["id"], [0, len(batch)])
+        yield pa.record_batch({"ids": ids, **packed, "tokens": [len(codes) - len(batch)]})
 
 
 def _unpack(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -134,7 +136,8 @@ def _count_and_join(shard: pa.Table) -> pa.Table:
     count_table = np.add.reduceat(counts[merged].astype(np.int64), np.flatnonzero(heads))
     joined = np.empty(len(grams), np.int64)
     joined[merged] = count_table[np.cumsum(heads) - 1]
-    return shard.select(["block", "shard"]).append_column("counts", binaries(joined, offsets // 8)).filter(shard["is_scored"])
+    answered = shard.select(["block", "shard"]).append_column("counts", binaries(joined, offsets // 8))
+    return answered.filter(shard["is_scored"])
 
 
 def _score_block(block: pa.Table, bundles: pa.Table, order: int, alpha: float, corpus_tokens: int) -> pa.Table:
@@ -145,7 +148,7 @@ def _score_block(block: pa.Table, bundles: pa.Table, order: int, alpha: float, c
     for length, (grams, is_whole) in enumerate(ngrams(words, offsets, order), 1):
         received = bundles.filter(bundles["length"].to_numpy() == length).sort_by("shard")["counts"]
         totals = flat_bytes(received.combine_chunks())[0].view(np.int64)
-        counts = _counts_by_place(grams, np.flatnonzero(is_whole), totals, owners if is_counted else None)
+        counts = _place_counts(grams, np.flatnonzero(is_whole), totals, owners if is_counted else None)
         seen = np.flatnonzero(counts > 0)
         scores += is_whole * math.log10(alpha)
         scores[seen] = np.log10(counts[seen] / contexts[seen])
@@ -164,7 +167,7 @@ def _score_block(block: pa.Table, bundles: pa.Table, order: int, alpha: float, c
     )
 
 
-def _counts_by_place(grams: np.ndarray, places: np.ndarray, totals: np.ndarray, owners: np.ndarray | None) -> np.ndarray:
+def _place_counts(grams: np.ndarray, places: np.ndarray, totals: np.ndarray, owners: np.ndarray | None) -> np.ndarray:
     """Spread the totals of the sorted distinct n-grams over their places, less what each place's owner gave itself."""
     places = places[np.argsort(grams[places])]
     heads = run_heads(grams[places])

@@ -152,9 +152,8 @@ def _weights(discounted: DataFrame, order: int, uniform: float) -> DataFrame:
         " AS (gram, gain, back_off, ending, opening)"
     )
     weight = F.expr("coalesce(max(gain), 0) + coalesce(max(back_off), 0)")
-    return terms.groupBy("gram").agg(
-        F.greatest(F.sum("ending"), F.sum("opening")).alias("count"), F.rint(weight / _UNIT).cast("long").alias("weight")
-    )
+    count = F.greatest(F.sum("ending"), F.sum("opening"))
+    return terms.groupBy("gram").agg(count.alias("count"), F.rint(weight / _UNIT).cast("long").alias("weight"))
 
 
 def _bloom_filter(weights: DataFrame, grams: int) -> np.ndarray:
@@ -168,7 +167,7 @@ def _bloom_filter(weights: DataFrame, grams: int) -> np.ndarray:
 
 @dataclass
 class _Prober:
-    """Gives texts their tokens, the summed weights of their common n-grams, and their others that the model may have."""
+    """Gives texts their tokens, the summed weights of their common n-grams, and the others that may be known."""
 
     shipped: Broadcast
     order: int

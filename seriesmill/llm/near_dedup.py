@@ -35,7 +35,7 @@ def near_duplicates(
     text_column: str = "text",
     tile_size: int = 1 << 18,
 ) -> DataFrame:
-    """One row per row of ``docs``: its id, ``n_shingles``, the smallest id linked to it, ``component_id``, and ``kept``.
+    """One row per row of ``docs``: its id, ``n_shingles``, its group's smallest id ``component_id``, and ``kept``.
 
     A pair exactly at the threshold is linked. A null or blank text has no shingles and no links, and texts of any
     length are compared whole. Rows that share an id, such as repeated ones, are one document with the links of all its
@@ -64,10 +64,10 @@ def _groups(docs: DataFrame, similarity: Similarity, id_column: str, text_column
     with workspace(docs.sparkSession):
         sketches = materialize(_sketches(texts, similarity), "sketches")
         linkable = sketches.where("id IS NOT NULL AND n_shingles > 0")
-        equal_sets = linkable.groupBy("digest")
-        distinct = equal_sets.agg(F.min("id").alias("id"), *[F.first(name).alias(name) for name in ("sketch", "needed")])
-        distinct = materialize(distinct, "distinct-sketches")
-        copies = linkable.join(distinct.selectExpr("digest", "id AS target"), "digest").selectExpr("id AS source", "target")
+        alike = [F.first(name).alias(name) for name in ("sketch", "needed")]
+        distinct = materialize(linkable.groupBy("digest").agg(F.min("id").alias("id"), *alike), "distinct-sketches")
+        originals = distinct.selectExpr("digest", "id AS target")
+        copies = linkable.join(originals, "digest").selectExpr("id AS source", "target")
 
         members = materialize(_around_pivots(materialize(_postings(distinct), "postings")), "candidates")
         involved = members.selectExpr("explode(array(id, pivot)) AS id")

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from seriesmill.llm.arrays import lists, spans_of
 from seriesmill.llm.frames import named, schema_of
 
-# Projections are rounded to this many bits. Equal vectors then tie exactly, and a sort key has room for two numbers more.
+# Projections are rounded to this many bits. Equal vectors then tie exactly, and three numbers fit one sort key.
 _PROJECTION_BITS = 21
 _MAX_SHARD_SIZE = 1 << 20
 
@@ -71,7 +71,8 @@ def build_forest(
     ids = vectors.select(F.array("id").alias("ids"))
     fields = schema_of(ids, "ids", "length int, shard long, vectors binary, splits binary, leaves binary")
     dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("id", "vector"), F.lit(shards)))
-    return Forest(dealt.groupBy("length", "shard").applyInArrow(lambda shard: _grow(shard, shape), fields), shards, shape)
+    table = dealt.groupBy("length", "shard").applyInArrow(lambda shard: _grow(shard, shape), fields)
+    return Forest(table, shards, shape)
 
 
 def nearest_neighbours(

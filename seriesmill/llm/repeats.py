@@ -118,7 +118,7 @@ def _thinned(segments: DataFrame, depth: int, bucket_limit: int) -> tuple[DataFr
 
 def _split(segments: DataFrame, depth: int, reach: int) -> DataFrame:
     """Cut segments into bands of ``reach`` anchor offsets. The windows of a band share a longer core."""
-    bands = segments.withColumn("band", F.expr(f"explode(sequence((lead - windows + 1) DIV {reach}, lead DIV {reach}))"))
+    bands = segments.selectExpr("*", f"explode(sequence((lead - windows + 1) DIV {reach}, lead DIV {reach})) AS band")
     offsets = bands.selectExpr(
         "*",
         f"int(least(lead, (band + 1) * {reach} - 1)) AS highest",

@@ -21,7 +21,8 @@ WEIGHTS = {"hot": 1, "B": 2, "a": 1, "é": 9, None: 0.5, "odd": 0.1, "wordless":
 def water_filled(sizes, weights, budget, epochs):
     targets, left, unclamped = dict.fromkeys(sizes, 0), Fraction(budget) * sum(sizes.values()), dict(weights)
     for source in sorted(weights, key=lambda name: sizes[name] / weights[name]):
-        targets[source] = min(epochs * sizes[source], left * Fraction(weights[source]) / sum(map(Fraction, unclamped.values())))
+        share = Fraction(weights[source]) / sum(map(Fraction, unclamped.values()))
+        targets[source] = min(epochs * sizes[source], left * share)
         left -= targets[source]
         del unclamped[source]
     return targets
@@ -53,7 +54,8 @@ def test_targets_are_water_filled_and_met_within_half_a_document(spark, mix):
 def test_the_mix_repeats_whole_rows_and_depends_only_on_the_seed(spark):
     docs = documents(spark, [*ROWS, (*odd_texts()[-1], None, "odd")])
     weights = cyclic_weights(docs, (3, 1, 2))
-    assert dict(weights.collect()) == {"B": 3, "a": 1, "hot": 2, "odd": 3, "unweighted": 1, "wordless": 2, "é": 3, None: 1}
+    in_order = ("B", "a", "hot", "odd", "unweighted", "wordless", "é", None)
+    assert dict(weights.collect()) == dict(zip(in_order, (3, 1, 2) * 3))
     mixed = mix_sources(docs, weights, Mix(0.1, 2))
     plan = plan_mix(docs.repartition(5), weights, Mix(0.1, 2)).collect()
     assert mixed.dtypes == docs.dtypes and bag(mixed).keys() <= bag(docs).keys()

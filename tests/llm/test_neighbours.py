@@ -16,8 +16,8 @@ def brute_force(rows, query_ids, count=5):
     ids, vectors = [vec_id for vec_id, _ in rows], np.array([vector for _, vector in rows], np.float64)
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     for query_id in query_ids:
-        cosines = (units * units[ids.index(query_id)]).sum(axis=1)
-        best = sorted((-round(cosine, 12), vec_id) for cosine, vec_id in zip(cosines.tolist(), ids) if vec_id != query_id)
+        cosines = (units * units[ids.index(query_id)]).sum(axis=1).tolist()
+        best = sorted((-round(cosine, 12), vec_id) for cosine, vec_id in zip(cosines, ids) if vec_id != query_id)
         yield from ((query_id, rank, vec_id, -negated) for rank, (negated, vec_id) in enumerate(best[:count], 1))
 
 

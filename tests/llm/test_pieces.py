@@ -71,7 +71,8 @@ def test_query_reports_the_digests_of_the_library(spark, tiny_dir, library):
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()
 
-    encoded = [(key, library.encode(text, add_eos=True)) for key, text in stored(tiny_dir, "documents", "doc_id", "text")]
+    texts = stored(tiny_dir, "documents", "doc_id", "text")
+    encoded = [(key, library.encode(text, add_eos=True)) for key, text in texts]
     assert bag(queries.piece_round_trip(spark, tiny_dir)) == bag(
         (key, len(ids), digest(" ".join(map(str, ids))), digest(library.decode(ids))) for key, ids in encoded
     )
