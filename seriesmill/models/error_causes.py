@@ -98,19 +98,22 @@ def _clauses() -> Column:
     """The distinct parts of a message between line breaks and colons that hold a word or a status; at least ``''``."""
     without_id = F.replace(F.coalesce("message", F.lit("")), F.coalesce("series_id", F.lit("")), F.lit("#"))
     spaced = F.regexp_replace(F.lower(without_id), r"\h+", " ")
-    parts = F.split(F.regexp_replace(spaced, rf"(?<!\d)(?!{_STATUS})\d+", "#"), r":?\R|: ")
+    parts = F.split(F.regexp_replace(spaced, rf"(?<!\w)(?!{_STATUS})[a-z_]*+\d\w*", "#"), r":?\R|: ")
     telling = F.filter(F.transform(F.array_distinct(parts), squeeze_spaces), lambda part: part.rlike(r"[\p{L}\d]"))
     return F.split(F.array_join(F.array_distinct(telling), "\n"), "\n")
 
 
 def _gists(wordings: DataFrame) -> DataFrame:
-    """Of each list of ``clauses`` the one with a status, that also stands alone, in the fewest lists, or the last."""
+    """Of each list of ``clauses`` the one with a status, that stands alone too, in fewest lists, or of most words."""
     parts = wordings.select("clauses", F.posexplode("clauses").alias("place", "gist"))
     usage = parts.groupBy("gist").agg(F.expr("min(size(clauses)) > 1 AS never_alone"), F.expr("count(*) AS contexts"))
-    judged = lookup(parts, usage, ["gist"]).withColumns(
-        {"lacks_status": ~F.col("gist").rlike(r"\d"), "from_end": -F.col("place")}
-    )
-    chosen = earliest(judged, ["clauses"], ["lacks_status", "never_alone", "contexts", "from_end"])
+    preference = {
+        "lacks_status": ~F.col("gist").rlike(r"\d"),
+        "brevity": -F.regexp_count("gist", F.lit(r"(?<!\S)\p{L}")),
+        "from_end": -F.col("place"),
+    }
+    judged = lookup(parts, usage, ["gist"]).withColumns(preference)
+    chosen = earliest(judged, ["clauses"], ["lacks_status", "never_alone", "contexts", "brevity", "from_end"])
     return chosen.select("clauses", "gist")
 
 
