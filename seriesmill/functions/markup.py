@@ -1,9 +1,10 @@
 """Select elements of an HTML page with Spark's own regular expressions, so that pages never leave the JVM.
 
 A page first goes through ``clean_markup``. In its result every ``<`` starts a real tag, comments and scripts have
-become the empty node ``<>``, and every element has a number that its end tag repeats: ``<7 div class=x>text</7 div>``.
-So an element's end is found without counting, however deep it nests. A ``Selector`` then describes elements, the
-finders return them as such text, and ``text_of`` and ``attribute_of`` read them.
+become the empty node ``<>``, and every element has its end tag. A page that had to be balanced for that, or that nests
+deeper than a pattern can follow, also gets numbered tags: ``<7 div class=x>text</7 div>``. So an element's end is found
+at any depth. A ``Selector`` then describes elements, the finders return them as such text, and ``text_of`` and
+``attribute_of`` read them.
 
 Every repeated group is possessive, so matching uses no stack and doesn't backtrack however long a page is.
 """
@@ -21,11 +22,13 @@ from seriesmill.functions.evaluation import evaluated_once
 from seriesmill.functions.text import squeeze_spaces
 
 _VOID_TAGS = "area|base|br|col|embed|hr|img|input|link|meta|param|source|track|wbr"
-# Each of these elements ends an open one of its own name, unless a list or table has begun inside that.
+# Where a page omits end tags of these, each ends an open one of its name, unless a list or table has begun inside that.
 _SELF_ENDING_TAGS = ("a", "dd", "dt", "li", "option", "p", "td", "th", "tr")
 _CONTAINER_TAGS = "dl|ol|select|table|ul"
 
-_NUMBER = r"\d++ "
+# Numbering takes longer than reading a page, so balanced pages up to this depth are read without numbers.
+_PLAIN_DEPTH = 20
+_NUMBER = r"(?:\d++ )?+"
 _NAME = r"[A-Za-z][^\s/<>]*+"
 _NAME_ENDS = r"(?=[\s/>])"
 _VALUE = r"""(?>"[^"]*"|'[^']*'|(?!["'])[^\s>]*)"""
@@ -83,8 +86,11 @@ def _class_holds(wanted: str) -> str:
 
 
 def _rest_of_element(group: str) -> str:
-    """An element from just after its ``<`` to its end. ``group`` captures its number and is unique in a pattern."""
-    return rf"(?<{group}>{_NUMBER})(?:[^<]++|<(?!/\k<{group}>))*+[^>]*+>"
+    """An element from just after its ``<`` to its end. ``group`` captures any number and is unique in a pattern."""
+    plain = "(?:[^<]++|<>)*+"
+    for _ in range(_PLAIN_DEPTH):
+        plain = f"(?:[^<]++|<(?!/)(?>>|{plain}<))*+"
+    return rf"(?>(?=[A-Za-z]){plain}|(?<{group}>\d++ )(?:[^<]++|<(?!/\k<{group}>))*+)[^>]*+>"
 
 
 def _node(group: str) -> str:
@@ -100,7 +106,7 @@ def _up_to_element(*selectors: Selector) -> str:
 
 def _up_to_sibling(sibling: Selector) -> str:
     """From the end of an element to its first such later sibling; no match if it has none."""
-    return rf"(?:[^<]+|(?!<{sibling.start('sibling')}){_node('p')})*+(?=<\d)"
+    return rf"(?:[^<]+|(?!<{sibling.start('sibling')}){_node('p')})*+(?=<\w)"
 
 
 _FOUND = f"(?<found><{_rest_of_element('f')})"
@@ -123,7 +129,7 @@ def clean_markup(html: Column) -> Column:
     )
     pattern = rf"\G(?:\A\s*{_DOCTYPE})?+({regular})(?:\z|(?!{_DOCTYPE})<(?:{_HIDDEN}))"
     one_pass = F.regexp_replace(F.concat(html, F.lit(" ")), pattern, "$1<>")
-    return _numbered(evaluated_once(one_pass, lambda page: F.when(page.endswith("<>"), page).otherwise(_tidied(html))))
+    return _balanced(evaluated_once(one_pass, lambda page: F.when(page.endswith("<>"), page).otherwise(_tidied(html))))
 
 
 def _tidied(html: Column) -> Column:
@@ -137,32 +143,49 @@ def _tidied(html: Column) -> Column:
     return F.replace(F.array_join(decoded, ""), F.lit(_CUT), F.lit("\N{REPLACEMENT CHARACTER}"))
 
 
+def _balanced(page: Column) -> Column:
+    is_empty = rf"""(?=(?i:{_VOID_TAGS}){_NAME_ENDS}|{_NAME}(?:/>|{_REST_OF_TAG}(?<=[\s"']/>)))"""
+    with_ends = F.regexp_replace(page, f"<{is_empty}({_NAME}){_REST_OF_TAG}", "$0</$1>")
+    content = "(?:[^<]++|<>)*+"
+    for depth in range(_PLAIN_DEPTH):
+        content = rf"(?:[^<]++|<(?>>|(?<n{depth}>{_NAME}){_REST_OF_TAG}{content}</(?i:\k<n{depth}>)\s*+>))*+"
+    is_plain = rf"\A{content}\z"
+    return evaluated_once(with_ends, lambda ended: F.when(ended.rlike(is_plain), ended).otherwise(_numbered(ended)))
+
+
 def _numbered(page: Column) -> Column:
     """Number the elements and balance their tags, in one pass over the tags with a stack of the end tags still due.
 
     An end tag closes the nearest open element of its name and all inside it, or is dropped if there is none. Whatever
     is open at the end of the page ends there. The output is gathered in runs, so that it isn't copied at every tag.
     """
-    is_empty = rf"""(?=(?i:{_VOID_TAGS}){_NAME_ENDS}|{_NAME}(?:/>|{_REST_OF_TAG}(?<=[\s"']/>)))"""
-    with_ends = F.regexp_replace(page, f"<{is_empty}({_NAME}){_REST_OF_TAG}", "$0</$1>")
     # A space ends every name, and a tag that is cut off goes. The text before the first tag follows a stray end tag.
-    spaced = F.regexp_replace(with_ends, f"(</?{_NAME})(?={_REST_OF_TAG})|<(?!>)[^<]*", "$1 ")
+    spaced = F.regexp_replace(page, f"(</?{_NAME})(?={_REST_OF_TAG})|<(?!>)[^<]*", "$1 ")
     tags = F.transform(F.split(F.concat(F.lit("/ >"), spaced), "<(?!>)"), _described_tag)
 
-    def balanced(described: Column) -> Column:
+    def if_left_open(name: str) -> Column:
+        starts, ends = (F.regexp_count(page, F.lit(f"(?i)<{slash}{name}{_NAME_ENDS}")) for slash in ("", "/"))
+        return F.when(starts > ends, f" {name}>")
+
+    def balanced(known: Column) -> Column:
+        described = known["tags"]
         run_length = F.sqrt(F.size(described)).cast("int") + 16
 
+        def after_tag(before: Column, tag: Column) -> Column:
+            return _after_tag(before, tag, known["left_open"])
+
         def after_run(before: Column, start: Column) -> Column:
             def appended(run: Column) -> Column:
                 return _progress(F.concat(before["output"], run["output"]), run["due"])
 
             run_tags = F.slice(described, start, run_length)
-            return F.aggregate(run_tags, _progress("", before["due"]), _after_tag, appended)
+            return F.aggregate(run_tags, _progress("", before["due"]), after_tag, appended)
 
         starts = F.sequence(F.lit(1), F.array_size(described), run_length)
         return F.aggregate(starts, _progress("", ""), after_run, lambda end: F.concat(end["output"], end["due"]))
 
-    return evaluated_once(tags, balanced)
+    left_open = F.concat_ws("", *map(if_left_open, _SELF_ENDING_TAGS))
+    return evaluated_once(F.struct(tags.alias("tags"), left_open.alias("left_open")), balanced)
 
 
 def _described_tag(tag_and_text: Column, number: Column) -> Column:
@@ -177,10 +200,10 @@ def _described_tag(tag_and_text: Column, number: Column) -> Column:
     )
 
 
-def _after_tag(before: Column, tag: Column) -> Column:
+def _after_tag(before: Column, tag: Column, left_open: Column) -> Column:
     output, due, ending = before["output"], before["due"], tag["ending"]
     inner = F.call_function("substring_index", due, ending, F.lit(1))
-    ends_its_kind = ending.isin([f" {name}>" for name in _SELF_ENDING_TAGS]) & ~inner.rlike(f" (?:{_CONTAINER_TAGS})>")
+    ends_its_kind = left_open.contains(ending) & ~inner.rlike(f" (?:{_CONTAINER_TAGS})>")
     opened = F.coalesce(F.concat(tag["opens"], ending), F.lit(""))
     outer = F.substr(due, F.instr(due, ending) + F.length(ending))
     closing = _progress(F.concat(output, inner, ending, tag["output"]), F.concat(opened, outer))
@@ -206,21 +229,20 @@ def all_elements(markup: Column, selector: Selector) -> Column:
 
 def first_sibling(markup: Column, after: Selector, sibling: Selector) -> Column:
     """The first ``sibling`` element in document order that is a later sibling of an ``after`` one; empty if none is."""
-    pair = f"<{_rest_of_element('a')}{_up_to_sibling(sibling)}{_FOUND}"
+    pair = f"<{_rest_of_element('a')}{_up_to_sibling(sibling)}(?<found>(?s:.*+))"
     pattern = rf"\G{_up_to_element(after)}(?:\z|(?={pair}|)<)"
-    found = F.array_remove(F.regexp_extract_all(markup, F.lit(pattern), _found_group(pattern)), "")
-
-    def placed(element: Column) -> Column:
-        return F.struct(F.regexp_extract(element, r"\d+", 0).cast("int").alias("number"), element.alias("element"))
-
-    return F.coalesce(F.array_min(F.transform(found, placed))["element"], F.left(markup, F.lit(0)))
+    # Such elements may nest, so the first one's sibling needn't come first. That one leaves the most of the page.
+    rests = F.regexp_extract_all(markup, F.lit(pattern), _found_group(pattern))
+    sized = F.transform(rests, lambda rest: F.struct(F.octet_length(rest).alias("size"), rest.alias("rest")))
+    return F.regexp_extract(F.array_max(sized)["rest"], rf"\A{_FOUND}", 0)
 
 
 def texts_with_sibling(markup: Column, selector: Selector, sibling: Selector) -> Column:
     """For each such element its ``text`` and the ``sibling_text`` of its first later ``sibling``, null without one."""
-    pair = f"(?<element><{_rest_of_element('a')})(?:{_up_to_sibling(sibling)}{_FOUND}|)"
-    # One pass leaves four pieces per element: its number, itself, and the same two of its sibling.
-    four_pieces = "".join(f"${{{group}}}{_CUT}" for group in ("a", "element", "f", "found"))
+    beside = f"(?:{_up_to_sibling(sibling)}(?=<(?<hasSibling>.)){_FOUND}|)"
+    pair = f"(?=<(?<isFound>.))(?<element><{_rest_of_element('a')}){beside}"
+    # One pass leaves four pieces per element: a sign that it is there, itself, and the same two of its sibling.
+    four_pieces = "".join(f"${{{group}}}{_CUT}" for group in ("isFound", "element", "hasSibling", "found"))
     pieces = F.regexp_replace(markup, rf"\G{_up_to_element(selector)}(?:\z|(?={pair}|)<)", four_pieces)
 
     def pairs(texts: Column) -> Column:

@@ -119,6 +119,12 @@ def test_values_are_read_at_any_depth(spark, tmp_path):
     assert [link[1] for link in read(spark, tmp_path, "category_links", *pages)] == ["next"] * 2
 
 
+def test_numbered_and_plain_pages_read_alike(spark, tmp_path):
+    pages = [f"<a href=/series/A>{'<a>(' * depth}<br>{')</a>' * depth}!</a>after" for depth in range(16, 24)]
+    names = [link[2] for link in read(spark, tmp_path, "series_links", *pages, *[f"</b>{page}" for page in pages])]
+    assert names == [f"{'(' * depth}{')' * depth}!" for depth in range(16, 24)] * 2
+
+
 def test_end_tags_that_close_nothing_are_ignored(spark, tmp_path):
     assert read(spark, tmp_path, "page_units", "<div>Units:</div><br></br><div>Euros</div>") == [("Euros", None)]
     page = "<span class=series-meta-label>Frequency</span></p><span class=series-meta-value>Daily</span>"
