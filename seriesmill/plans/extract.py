@@ -96,7 +96,7 @@ def extract_in_batches(
     finished = set(files.names_in(spark, output))
     pending = [number for number, name in batches.items() if name not in finished]
 
-    pending_lines = lines.where(f"batch_no IN ({', '.join(map(str, pending)) or 'NULL'})")
+    pending_lines = lines.where(F.col("batch_no").between(min(pending, default=0), max(pending, default=-1)))
     rows = inventory(pending_lines, landing.read(SERIES_PAGES), frequent_only)
     if len(pending) > BATCHES_PER_JOB:
         rows = materialize(rows.repartitionByRange("batch_no"), "metadata")
@@ -117,10 +117,10 @@ def _batch_names(positions: range, batch_size: int) -> dict[int, str]:
 
 
 def _write_batches(rows: DataFrame, targets: dict[int, str]) -> None:
-    """Write consecutive batches in one job, each as one file in line order, then move each into its place."""
+    """Write some batches in one job, each as one file in line order, then move each into its place."""
     spark = rows.sparkSession
     staging = files.beside(targets[min(targets)], "staging")
-    chosen = rows.where(F.col("batch_no").between(min(targets), max(targets))).withColumn("batch", F.col("batch_no"))
+    chosen = rows.where(f"batch_no IN ({', '.join(map(str, targets))})").withColumn("batch", F.col("batch_no"))
     in_order = chosen.repartition("batch").sortWithinPartitions("batch", "position")
     in_order.write.partitionBy("batch").options(**WRITE_OPTIONS).csv(staging)
     for number, target in targets.items():

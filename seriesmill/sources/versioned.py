@@ -146,7 +146,7 @@ class VersionedTables:
         changed, outdated = changed.select(table.columns), set(map(_plain_path, addresses))
         if not outdated:
             return changed if count else None, paths
-        unchanged = self._scan(sorted(outdated), table.ddl).join(changed.hint("merge"), key, "left_anti")
+        unchanged = self._scan(sorted(outdated), table.ddl).join(changed, key, "left_anti")
         return stacked(changed, unchanged), sorted(set(map(_plain_path, stored.inputFiles())) - outdated)
 
     def _commit_of(self, run_id: str) -> dict | None:
