@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from seriesmill.functions import payload
 from seriesmill.functions.evaluation import fenced
 from seriesmill.operators.keyed import spread
-from seriesmill.operators.screening import FETCH_ORDER
 from seriesmill.operators.steps import Steps, column_steps
 from seriesmill.sources.schemas import REJECTED_PAYLOADS
 

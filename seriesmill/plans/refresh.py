@@ -46,9 +46,9 @@ _EXHAUSTED = "EXHAUSTED"
 
 
 def _download_changes(records: DataFrame, as_of: datetime, *other_metadata: DataFrame) -> dict[Table, DataFrame]:
-    """Metadata and rejects are a sliver of each file of records, and are rebalanced so as not to leave tiny files."""
+    """Rejects are a sliver of each file of records, and are rebalanced so as not to leave tiny files."""
     return {
-        SERIES_METADATA: stacked(refresh.downloaded_metadata(records, as_of), *other_metadata).hint("rebalance"),
+        SERIES_METADATA: stacked(refresh.downloaded_metadata(records, as_of), *other_metadata),
         SERIES_VALUES: downloaded_values(records),
         REJECTED_PAYLOADS: download_rejects(records).hint("rebalance"),
     }
