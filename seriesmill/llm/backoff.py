@@ -29,6 +29,8 @@ from seriesmill.sources.scratch import materialize
 _BLOCK_BYTES = 3 << 20
 # A row holds a whole block or bundle, so few are read at a time.
 _LARGE_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": "8"}
+# Nearly all counts are below this and travel in one byte. The others have it in their place, and follow in full.
+_LARGE_COUNT = 255
 
 
 def backoff_scores(
@@ -66,7 +68,8 @@ def backoff_scores(
         # Each length is a job of its own, so that only one length's n-grams are on disk at a time.
         shards = (blocks.agg(F.sum("tokens")).first()[0] or 0) // shard_size + 1
         counts = [materialize(_joined_counts(blocks, length, shards), "counts") for length in range(order, 0, -1)]
-        together = blocks.where("is_scored").groupBy("block").cogroup(stacked(*counts).groupBy("block"))
+        scored, counts = (rows.repartition(shards, "block") for rows in (blocks.where("is_scored"), stacked(*counts)))
+        together = scored.groupBy("block").cogroup(counts.groupBy("block"))
         scores = together.applyInArrow(
             lambda block, bundles: _score_block(block, bundles, order, alpha, tokens),
             schema_of(texts, "id", "n_tokens long, n_unknown long, log10_score double"),
@@ -82,10 +85,11 @@ def _blocks(texts: DataFrame) -> DataFrame:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A block has its distinct words and their codes. These are stored byte plane by plane, which compresses well."""
     for batch in slices(batches, "text", _BLOCK_BYTES):
         marked, offsets = marked_words(batch["text"])
         codes, words = pd.factorize(marked)
-        parts = {"offsets": offsets, "words": words, "codes": codes.astype(np.int32)}
+        parts = {"offsets": offsets, "words": words, "codes": codes.astype("<i4").view(np.uint8).reshape(-1, 4).T}
         packed = {name: [values.tobytes()] for name, values in parts.items()}
         ids = lists(batch["id"], [0, len(batch)])
         yield pa.record_batch({"ids": ids, **packed, "tokens": [len(codes) - len(batch)]})
@@ -93,17 +97,18 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _unpack(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The marked words of a block's documents, and their offsets."""
-    kinds = {"offsets": np.int64, "words": np.uint64, "codes": np.int32}
+    kinds = {"offsets": np.int64, "words": np.uint64, "codes": np.uint8}
     offsets, words, codes = (np.frombuffer(block[name][0].as_py(), kind) for name, kind in kinds.items())
-    return words[codes], offsets
+    return words[codes.reshape(4, -1).T.ravel().view("<i4")], offsets
 
 
 def _joined_counts(blocks: DataFrame, length: int, shards: int) -> DataFrame:
-    """For each scored block and shard, the corpus's ``counts`` of the block's distinct n-grams in order of hash."""
+    """For each scored block and shard, the corpus's counts of the block's distinct n-grams in order of hash."""
     exploded = blocks.drop("ids").mapInArrow(
-        partial(_explode, length, shards), "block long, shard long, is_scored boolean, grams binary, counts binary"
+        partial(_explode, length, shards), "block long, shard int, is_scored boolean, grams binary, counts binary"
     )
-    joined = exploded.groupBy("shard").applyInArrow(_count_and_join, "block long, shard long, counts binary")
+    sharded = exploded.repartitionById(shards, F.col("shard")).groupBy("shard")
+    joined = sharded.applyInArrow(_count_and_join, "block long, shard int, small binary, large binary")
     return joined.withColumn("length", F.lit(length))
 
 
@@ -113,7 +118,7 @@ def _explode(length: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Ite
         grams = np.sort(grams[is_whole])
         heads = run_heads(grams)
         grams, counts = grams[heads], run_lengths(heads).astype(np.int32) * block["is_counted"][0].as_py()
-        shard_numbers = ((grams >> 32) * shards >> 32).view(np.int64)
+        shard_numbers = ((grams >> 32) * shards >> 32).astype(np.int32)
         firsts = run_heads(shard_numbers)
         offsets = offsets_of(run_lengths(firsts))
         yield pa.record_batch(
@@ -136,8 +141,12 @@ def _count_and_join(shard: pa.Table) -> pa.Table:
     count_table = np.add.reduceat(counts[merged].astype(np.int64), np.flatnonzero(heads))
     joined = np.empty(len(grams), np.int64)
     joined[merged] = count_table[np.cumsum(heads) - 1]
-    answered = shard.select(["block", "shard"]).append_column("counts", binaries(joined, offsets // 8))
-    return answered.filter(shard["is_scored"])
+    firsts, large = offsets // grams.itemsize, np.flatnonzero(joined >= _LARGE_COUNT)
+    answers = {
+        "small": binaries(np.minimum(joined, _LARGE_COUNT).astype(np.uint8), firsts),
+        "large": binaries(joined[large], np.searchsorted(large, firsts)),
+    }
+    return pa.table({"block": shard["block"], "shard": shard["shard"], **answers}).filter(shard["is_scored"])
 
 
 def _score_block(block: pa.Table, bundles: pa.Table, order: int, alpha: float, corpus_tokens: int) -> pa.Table:
@@ -146,8 +155,10 @@ def _score_block(block: pa.Table, bundles: pa.Table, order: int, alpha: float, c
     contexts = np.maximum(corpus_tokens - tokens * is_counted, 1)[owners]
     scores = -np.log10(contexts)
     for length, (grams, is_whole) in enumerate(ngrams(words, offsets, order), 1):
-        received = bundles.filter(bundles["length"].to_numpy() == length).sort_by("shard")["counts"]
-        totals = flat_bytes(received.combine_chunks())[0].view(np.int64)
+        received = bundles.filter(bundles["length"].to_numpy() == length).sort_by("shard")
+        small, large = (flat_bytes(received[name].combine_chunks())[0] for name in ("small", "large"))
+        totals = small.astype(np.int64)
+        totals[small == _LARGE_COUNT] = large.view(np.int64)
         counts = _place_counts(grams, np.flatnonzero(is_whole), totals, owners if is_counted else None)
         seen = np.flatnonzero(counts > 0)
         scores += is_whole * math.log10(alpha)
