@@ -5,8 +5,9 @@
    it can while still meeting every like set in some list. That keeps boilerplate from making long lists.
 3. Each list is compared with one member, its pivot, rather than pair by pair. A large group of copies thus collapses
    in linear work.
-4. Where the members around a pivot still lie in several components, those outside the largest are compared with all
-   the others, so no link that would join two components is lost.
+4. Where the members around a pivot still lie in several components, exact counts rule out those that share too few
+   shingles with any other component. Of the rest, those outside the largest component are compared with all the others,
+   so no link that would join two components is lost.
 
 Comparisons run in tiles of bounded size, and only links that join components leave a task.
 """
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.llm.arrays import binaries, flat_bytes, lists, offsets_of
+from seriesmill.llm.arrays import flat_items, lists, offsets_of
 from seriesmill.llm.frames import document_key, lasting, map_column, one_row_each, text_of, workspace
 from seriesmill.llm.sketches import Similarity, shingle_sets, spanning_links
 from seriesmill.operators.graph import connected_components
@@ -76,7 +77,10 @@ def _groups(docs: DataFrame, similarity: Similarity, id_column: str, text_column
         stars = _sides(pivots, members).withColumn("component", F.col("id"))
         components = connected_components(_links(stars, sets, similarity, tile_size).union(copies))
         components = components.withColumnRenamed("node", "id")
-        bridges = connected_components(_links(_unsettled(members, components), sets, similarity, tile_size))
+        members = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        undecided = _divided(_viable(_divided(members), sets, similarity))
+        outsiders = _sides(undecided.where("component != largest"), undecided)
+        bridges = connected_components(_links(outsiders, sets, similarity, tile_size))
 
         labelled = sketches.join(components, "id", "left").withColumn("node", F.coalesce("component", "id"))
         least = F.coalesce("component", "node")
@@ -105,10 +109,10 @@ def _full_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def pack(batch: pa.Array) -> list[pa.Array]:
         sets = shingle_sets(batch, similarity.words)
         sizes = np.array([len(values) for values in sets])
-        return [pa.array(sizes), binaries(np.concatenate(sets), offsets_of(sizes))]
+        return [pa.array(sizes), lists(np.concatenate(sets), offsets_of(sizes))]
 
     distinct = texts.select("id", "text").distinct()
-    return map_column(distinct, "text", F.col("text"), pack, "size long, shingles binary").where("size > 0")
+    return map_column(distinct, "text", F.col("text"), pack, "size long, shingles array<long>").where("size > 0")
 
 
 def _postings(sketches: DataFrame) -> DataFrame:
@@ -130,13 +134,26 @@ def _around_pivots(postings: DataFrame) -> DataFrame:
     return lookup(postings, pivots, ["value"], "inner").where("id != pivot").select("pivot", "id").distinct()
 
 
-def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Around each pivot, the members outside the largest component as probes of all members."""
-    labelled = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    sizes = labelled.groupBy("pivot", "component").count().groupBy("pivot")
+def _divided(members: DataFrame) -> DataFrame:
+    """The members around the pivots that have them in several components, with the ``largest`` of these."""
+    sizes = members.groupBy("pivot", "component").count().groupBy("pivot")
     divided = sizes.agg(F.expr("max(struct(count, component)).component AS largest"), F.expr("count(*) AS parts"))
-    unsettled = materialize(lookup(labelled, divided.where("parts > 1"), ["pivot"], "inner"), "unsettled")
-    return _sides(unsettled.where("component != largest"), unsettled).select("pivot", "id", "component", "is_probe")
+    return materialize(lookup(members, divided.where("parts > 1"), ["pivot"], "inner"), "divided")
+
+
+def _viable(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members whose shingles in other components would suffice for a link to the smallest set around the pivot.
+
+    This is what spares texts with much boilerplate, or the fringe of a large group, from meeting pair by pair.
+    """
+    holders = members.select("id", "component").distinct().join(sets, "id")
+    shingles = holders.select("id", "component", "size", F.explode("shingles").alias("value"))
+    contested = shingles.groupBy("value").agg(F.expr("min(component) < max(component) AS crosses")).where("crosses")
+    shared = lookup(shingles, contested, ["value"], "inner").groupBy("id", "size").count()
+    hopeful = materialize(members.join(shared.where(f"100 * count >= {similarity.percent} * size"), "id"), "hopeful")
+    smallest = hopeful.groupBy("pivot").agg(F.min("size").alias("smallest"))
+    is_viable = f"100 * count >= {similarity.percent} * (size + smallest - count)"
+    return lookup(hopeful, smallest, ["pivot"]).where(is_viable).select("pivot", "id", "component")
 
 
 def _sides(probes: DataFrame, listed: DataFrame) -> DataFrame:
@@ -153,10 +170,10 @@ def _links(sides: DataFrame, sets: DataFrame, similarity: Similarity, tile_size:
         return F.ceil(F.sum(F.when(on_side, F.col("size") + similarity.sketch_size)) / tile_size)
 
     def compare(tile: pa.Table) -> pa.Table:
-        values, offsets = flat_bytes(tile["shingles"].combine_chunks())
+        values, offsets = flat_items(tile["shingles"].combine_chunks())
         components = tile["component"].combine_chunks()
         labels = components.dictionary_encode().indices.to_numpy()
-        found = spanning_links(values.view(np.int64), offsets // 8, tile["is_probe"].to_numpy(), labels, similarity)
+        found = spanning_links(values.to_numpy(), offsets, tile["is_probe"].to_numpy(), labels, similarity)
         sources, targets = np.array(list(found), np.int64).reshape(-1, 2).T
         return pa.table({"source": components.take(sources), "target": components.take(targets)})
 
