@@ -4,8 +4,8 @@ The sources share a budget of words by weight. One that would need more than the
 others share its excess, until all targets are feasible. A source with a target of 1.3 epochs then gives each document
 once, and a second time those that make up the first 30% of its words in a seeded random order.
 
-That order is cut into lots. A running sum goes over a source's lots and another over a lot's documents, so no task sees
-a whole source; and only totals are collected, so there may be any number of sources.
+That order is cut into sections, and those into lots. Running sums go over a source's sections, a section's lots and a
+lot's documents, so no task sees a whole source; and only totals are collected, so there may be any number of sources.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from seriesmill.operators.keyed import spread
 from seriesmill.operators.ordering import numbered
 from seriesmill.sources.scratch import materialize
 
-_LOTS_PER_SOURCE = 1 << 16
+# The sections of a source, and the lots of a section.
+_PARTS = 256
 
 
 @dataclass(frozen=True)
@@ -89,7 +90,7 @@ def _plan(docs: DataFrame, weights: DataFrame, mix: Mix, id_column: str, text: s
         text_of(text).alias("text"),
     )
     size = F.regexp_count("text", F.lit(WORD_PATTERN)).cast("long").alias("size")
-    lot = F.pmod(F.xxhash64(F.lit(mix.seed), "document"), F.lit(_LOTS_PER_SOURCE)).alias("lot")
+    lot = F.pmod(F.xxhash64(F.lit(mix.seed), "document"), F.lit(_PARTS**2)).alias("lot")
     pool_weights = (
         weights.where("weight > 0 AND NOT isnan(weight)")
         .groupBy(F.struct(F.col("source").cast("string").alias("source")).alias("pool"))
@@ -121,9 +122,12 @@ def _water_filled(sources: DataFrame, mix: Mix) -> DataFrame:
 
 def _drawn(sized: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     """Give every document its source's whole epochs, and one copy more if its middle lies in the fractional one."""
-    lots = sized.groupBy("pool", "lot").agg(F.sum("size").alias("lot_size"))
-    lot_start = F.sum("lot_size").over(Window.partitionBy("pool").orderBy("lot")) - F.col("lot_size")
-    lots = lots.withColumn("lot_start", lot_start).join(targets, "pool")
+    lots = sized.groupBy("pool", F.expr(f"lot DIV {_PARTS} AS section"), "lot").agg(F.sum("size").alias("words"))
+    sections = lots.groupBy("pool", "section").agg(F.sum("words").alias("words"))
+    section_start = F.sum("words").over(Window.partitionBy("pool").orderBy("section")) - F.col("words")
+    sections = sections.select("pool", "section", section_start.alias("section_start")).join(targets, "pool")
+    in_section = F.sum("words").over(Window.partitionBy("pool", "section").orderBy("lot")) - F.col("words")
+    lots = lots.join(sections, ["pool", "section"]).withColumn("lot_start", F.col("section_start") + in_section)
     in_lot = Window.partitionBy("pool", "lot").orderBy(F.xxhash64(F.lit(seed), "document"), "document")
     middle = F.col("lot_start") + F.sum("size").over(in_lot) - F.col("size") / 2
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
