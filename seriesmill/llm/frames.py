@@ -1,17 +1,14 @@
-"""What the corpus operators share on the DataFrame side: document keys, working tables and per-row computation."""
+"""What the corpus operators share on the DataFrame side: document keys and working tables."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seriesmill.llm.arrays import SLICE_SIZE, slices
-from seriesmill.operators.keyed import spread
 from seriesmill.sources.scratch import new_folder, temporary_tables, written
 
 _WORKSPACE_SETTINGS = {
@@ -74,28 +71,3 @@ def workspace(spark: SparkSession, settings: Mapping[str, str] | None = None) ->
 def lasting(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to a shared table that outlives any ``workspace``, and read them back."""
     return written(rows, new_folder(rows.sparkSession, purpose))
-
-
-def map_column(
-    rows: DataFrame,
-    name: str,
-    prepared: Column,
-    compute: Callable[[pa.Array], Sequence[pa.Array]],
-    fields: str,
-    slice_size: int = SLICE_SIZE,
-) -> DataFrame:
-    """Replace the column ``name`` by the ``fields`` that ``compute`` derives from its ``prepared`` values.
-
-    The other columns are carried along, except those that a new field's name replaces.
-    """
-    added = StructType.fromDDL(fields)
-    replaced = {taken.lower() for taken in (name, *added.names)}
-    carried = [field for field in rows.schema if field.name.lower() not in replaced]
-    schema = StructType([*carried, *added])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 0, slice_size):
-            yield pa.record_batch([*batch.columns[1:], *compute(batch.column(0))], names=schema.names)
-
-    inputs = [prepared, *[named(field.name) for field in carried]]
-    return spread(rows.select(*[column.alias(f"c{n}") for n, column in enumerate(inputs)])).mapInArrow(run, schema)

@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.llm.arrays import lists, slices
-from seriesmill.llm.frames import lasting, map_column, text_of, workspace
+from seriesmill.llm.frames import lasting, text_of, workspace
+from seriesmill.llm.mapping import map_column
 from seriesmill.llm.words import marked_words, ngrams
 from seriesmill.operators.keyed import lookup, spread, stacked
 from seriesmill.sources.scratch import materialize

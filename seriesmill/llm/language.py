@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmill.llm.arrays import flat_code_points, flat_items, owners_of, spans_of
-from seriesmill.llm.frames import map_column, named, text_of
+from seriesmill.llm.frames import named, text_of
+from seriesmill.llm.mapping import map_column
 from seriesmill.llm.words import GOLDEN
 
 UNDETERMINED = "und"

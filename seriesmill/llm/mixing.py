@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmill.llm.frames import document_key, lasting, named, text_of, with_key, workspace
-from seriesmill.llm.words import WORD_PATTERN
 from seriesmill.operators.keyed import spread
 from seriesmill.operators.ordering import numbered
 from seriesmill.sources.scratch import materialize
 
+_WORD = r"[^\x20\x09-\x0D]+"
 # The sections of a source, and the lots of a section.
 _PARTS = 256
 
@@ -89,7 +89,7 @@ def _plan(docs: DataFrame, weights: DataFrame, mix: Mix, id_column: str, text: s
         F.struct(named(source).cast("string").alias("source")).alias("pool"),
         text_of(text).alias("text"),
     )
-    size = F.regexp_count("text", F.lit(WORD_PATTERN)).cast("long").alias("size")
+    size = F.regexp_count("text", F.lit(_WORD)).cast("long").alias("size")
     lot = F.pmod(F.xxhash64(F.lit(mix.seed), "document"), F.lit(_PARTS**2)).alias("lot")
     pool_weights = (
         weights.where("weight > 0 AND NOT isnan(weight)")

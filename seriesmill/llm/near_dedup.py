@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.llm.arrays import flat_items, lists, offsets_of
-from seriesmill.llm.frames import document_key, lasting, map_column, one_row_each, text_of, workspace
+from seriesmill.llm.frames import document_key, lasting, one_row_each, text_of, workspace
+from seriesmill.llm.mapping import map_column
 from seriesmill.llm.sketches import Similarity, shingle_sets, spanning_links
 from seriesmill.operators.graph import connected_components
 from seriesmill.operators.keyed import lookup
@@ -170,6 +171,8 @@ def _links(sides: DataFrame, sets: DataFrame, similarity: Similarity, tile_size:
         return F.ceil(F.sum(F.when(on_side, F.col("size") + similarity.sketch_size)) / tile_size)
 
     def compare(tile: pa.Table) -> pa.Table:
+        # The order decides which links are left out, and a task that is run again must leave out the same.
+        tile = tile.sort_by("id")
         values, offsets = flat_items(tile["shingles"].combine_chunks())
         components = tile["component"].combine_chunks()
         labels = components.dictionary_encode().indices.to_numpy()

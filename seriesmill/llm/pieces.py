@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import heapq
 import re
+from functools import cache
 from itertools import groupby
 
 import numpy as np
@@ -26,7 +27,8 @@ from seriesmill.llm.arrays import (
     run_lengths,
     spans_of,
 )
-from seriesmill.llm.frames import map_column, named, text_of
+from seriesmill.llm.frames import named, text_of
+from seriesmill.llm.mapping import map_column
 from seriesmill.llm.piece_model import BYTE, CONTROL, NO_MERGE, SPACE_MARK, UNKNOWN, PieceModel, pair_key
 
 # Larger slices repeat more of their words, each of which is merged once.
@@ -156,17 +158,22 @@ def _merge_from_heap(symbols: list[int], model: PieceModel) -> list[int]:
     before, after = list(range(-1, end)), list(range(1, end + 1))
     queue: list[tuple[int, ...]] = []
 
+    @cache
+    def rank_and_piece(left: int, right: int) -> tuple[int, int] | None:
+        if (key := pair_key(left, right)) not in model.pairs:
+            return None
+        return int(model.ranks[pair := model.pairs.get_loc(key)]), int(model.merged[pair])
+
     def offer(at: int) -> None:
-        if at >= 0 and after[at] < end and (key := pair_key(symbols[at], symbols[after[at]])) in model.pairs:
-            pair = model.pairs.get_loc(key)
-            heapq.heappush(queue, (int(model.ranks[pair]), at, after[after[at]], pair))
+        if at >= 0 and after[at] < end and (merge := rank_and_piece(symbols[at], symbols[after[at]])):
+            heapq.heappush(queue, (merge[0], at, after[after[at]], merge[1]))
 
     for place in range(end):
         offer(place)
     while queue:
-        _, place, beyond, chosen = heapq.heappop(queue)
+        _, place, beyond, piece = heapq.heappop(queue)
         if symbols[place] >= 0 and after[place] < end and after[after[place]] == beyond:
-            symbols[place], symbols[after[place]] = int(model.merged[chosen]), -1
+            symbols[place], symbols[after[place]] = piece, -1
             after[place], before[beyond] = beyond, place
             offer(before[place])
             offer(place)

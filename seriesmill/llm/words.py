@@ -9,8 +9,6 @@ import pyarrow as pa
 
 from seriesmill.llm.arrays import flat_bytes, offsets_of, spans_of
 
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-
 # The two marks that a language model puts around a document.
 BEGIN, END = 1, 2
 # 2^64 divided by the golden ratio, the usual multiplier of Fibonacci hashing.
