@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesmill.sources.scratch import materialize
+from seriesmill.sources.scratch import materialize, new_folder
 
 # Traits are hashed into this many features, which bounds the model whatever the data.
 _FEATURES = 1 << 12
@@ -60,7 +60,10 @@ def predict_chances(training: DataFrame, unseen: DataFrame, outcome: str, traits
     else:
         # The penalty amounts to a standard normal prior on each weight, so it fades as examples accumulate.
         regression = LogisticRegression(weightCol="count", regParam=1 / examples, standardization=False, maxIter=20)
-        model = regression.fit(with_features(combinations, texts))
+        # A freshly fitted model refers to the session, which can't be sent to tasks once it has observed any metric.
+        folder = new_folder(training.sparkSession, "model")
+        regression.fit(with_features(combinations, texts)).save(folder)
+        model = LogisticRegressionModel.load(folder)
         scored = model.transform(with_features(unseen, texts)).withColumn("chance", vector_to_array("probability")[1])
     kept = [name for name in unseen.columns if name not in trait_columns]
     rows = materialize(scored.select(*kept, F.round("chance", _DECIMALS).alias("probability")), "predictions")

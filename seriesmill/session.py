@@ -15,6 +15,10 @@ SETTINGS = {
     # Jobs run the same plans level after level and night after night; let them reuse their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # The library adds no classes to a session, and a class loader per session would compile that code anew for each.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan after every stage, even with no one listening.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python line of every column operation takes longer than building the parsers.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -35,7 +35,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a shared table and read them back; the result outlives any executor."""
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
-    rows.write.parquet(folder)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
     _temporary_folders.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
