@@ -15,6 +15,9 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # The tests run thousands of tiny tasks; small pages and a fixed young generation let them reuse memory.
+            "spark.buffer.pageSize": "2m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms1g -Xmn400m -XX:MetaspaceSize=512m",
             "spark.ui.showConsoleProgress": "false",
             # A zone far from UTC that changes its clocks within the data's time span; no result may depend on it.
             "spark.sql.session.timeZone": "America/Los_Angeles",
