@@ -28,6 +28,8 @@ _LONGEST_SUBWORD = 4
 _BUCKET_BITS = 17
 # The bucket after the last one takes the subwords that would reach beyond their word, and counts for nothing.
 _NO_SUBWORD = 1 << _BUCKET_BITS
+# Twice a small quota could fall short by chance, so this many more texts are drawn.
+_SPARE_DRAWS = 30
 # Every fifth example of a language is set aside for calibration.
 _CALIBRATION_TURN = 5
 _DRAWS_PER_CALIBRATION_EXAMPLE = 8
@@ -108,19 +110,23 @@ def identify_languages(
 
 
 def _sample(labelled: DataFrame, text_column: str, label_column: str, size: int, seed: int) -> DataFrame:
-    """Each language's texts with the least hashes. A filter on the hash spares sorting or shuffling the others."""
+    """Each language's texts with the least hashes. A filter on the hash spares sorting or shuffling the others.
+
+    That filter is sized by the distinct usable texts, so a language that is mostly copies still fills its quota.
+    """
     text, label = F.make_valid_utf8(text_of(text_column)), named(label_column).cast("string")
-    rows = labelled.select(text.alias("text"), label.alias("label")).where("label IS NOT NULL")
-    counts = rows.groupBy("label").count().take(size + 1)
+    rows = labelled.select(text.alias("text"), label.alias("label"))
+    rows = rows.where(F.col("label").isNotNull() & F.col("text").rlike(_LETTER))
+    counts = rows.groupBy("label").agg(F.approx_count_distinct("text")).take(size + 1)
     if len(counts) > size:
         raise ValueError(f"a sample of {size} texts can't hold every language")
     quota = size // max(len(counts), 1)
     shares = F.map_from_arrays(
         F.lit([name for name, _ in counts]).cast("array<string>"),
-        F.lit([2 * quota / count for _, count in counts]).cast("array<double>"),
+        F.lit([(2 * quota + _SPARE_DRAWS) / count for _, count in counts]).cast("array<double>"),
     )
     drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), "text") / 2.0**64 + 0.5)
-    likely = drawn.where((F.col("draw") <= shares[F.col("label")]) & F.col("text").rlike(_LETTER)).distinct()
+    likely = drawn.where(F.col("draw") <= shares[F.col("label")]).distinct()
     turn = F.row_number().over(Window.partitionBy("label").orderBy("draw", "text"))
     return likely.select("label", turn.alias("turn"), "text").where(F.col("turn") <= quota)
 

@@ -41,6 +41,15 @@ def test_odd_rows_whole_texts_and_rejection(spark):
     assert verdicts[5][0] in SYLLABLES and verdicts[5][1]
 
 
+def test_copies_and_texts_without_letters_take_no_room_in_the_sample(spark):
+    labelled = [(n, speech(language, n, 30), language) for language in SYLLABLES for n in range(12)]
+    crowd = [*[(100 + n, *labelled[0][1:]) for n in range(3000)], *[(5000 + n, str(n), "bb") for n in range(3000)]]
+    plain, crowded = (
+        train_language_model(documents(spark, rows), sample_size=30, steps=200) for rows in (labelled, labelled + crowd)
+    )
+    assert crowded.languages == ("aa", "bb", "cc") and np.array_equal(plain.embeddings, crowded.embeddings)
+
+
 def test_empty_tables(spark):
     model = train_language_model(documents(spark, []))
     assert identify_languages(documents(spark, []), model).isEmpty()
