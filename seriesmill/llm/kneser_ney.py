@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from seriesmill.llm.arrays import lists, slices
 from seriesmill.llm.frames import lasting, text_of, workspace
 from seriesmill.llm.mapping import map_column
-from seriesmill.llm.words import marked_words, ngrams
+from seriesmill.llm.words import marked_words, min_hashes, ngrams
 from seriesmill.operators.keyed import lookup, spread, stacked
 from seriesmill.sources.scratch import materialize
 
@@ -36,6 +36,8 @@ _EMPTY_CONTEXT = 0
 # The Bloom filter is at most 16 MB. An n-gram sets one bit for each of these shifts of its hash, all in one word.
 _MAX_FILTER_WORDS = 1 << 21
 _FILTER_SHIFTS = (46, 52, 58)
+# Unrelated texts seldom share this many words in a row, even in a very large corpus.
+_MIN_HASH_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -80,8 +82,9 @@ def log_likelihoods(
 ) -> DataFrame:
     """``docs`` with the text replaced by ``n_tokens``, its words and end mark, and their natural ``log_likelihood``.
 
-    At most ``max_broadcast`` n-grams are broadcast, which changes no result. A null text is empty. Other columns are
-    carried along, unless a new one replaces them.
+    The same pass gives each text a ``min_hash``, which its copies and most of its near copies share. At most
+    ``max_broadcast`` n-grams are broadcast, which changes no result. A null text is empty. Other columns are carried
+    along, unless a new one replaces them.
     """
     spark, order = docs.sparkSession, model.order
     grams, occurrences = model.weights.agg(F.count("*"), F.sum("count")).first()
@@ -90,9 +93,9 @@ def log_likelihoods(
     shipped = spark.sparkContext.broadcast(
         (common["gram"].to_numpy(), common["weight"].to_numpy(), _bloom_filter(model.weights, grams))
     )
-    rows = docs.withColumns({"n_tokens": F.lit(0), "log_likelihood": F.lit(0.0)})
+    rows = docs.withColumns({"n_tokens": F.lit(0), "log_likelihood": F.lit(0.0), "min_hash": F.lit(0)})
     rows = rows.select(F.struct("*").dropFields(f"`{text_column}`").alias("row"), text_of(text_column).alias("text"))
-    fields = "n_tokens long, common long, rare array<long>"
+    fields = "n_tokens long, min_hash long, common long, rare array<long>"
     with workspace(spark):
         probed = map_column(rows, "text", F.col("text"), _Prober(shipped, order), fields)
         probed = materialize(probed.withColumn("number", F.monotonically_increasing_id()), "probes")
@@ -102,6 +105,7 @@ def log_likelihoods(
         weight = F.col("common") + F.coalesce("joined", F.lit(0))
         likelihood = F.col("n_tokens") * model.unknown_log_chance + weight * _UNIT
         row = F.col("row").withField("n_tokens", F.col("n_tokens")).withField("log_likelihood", likelihood)
+        row = row.withField("min_hash", F.col("min_hash"))
         scored = lasting(probed.join(sums, "number", "left").select(row.alias("row")), "likelihoods")
     shipped.destroy()
     return scored.select("row.*")
@@ -168,7 +172,7 @@ def _bloom_filter(weights: DataFrame, grams: int) -> np.ndarray:
 
 @dataclass
 class _Prober:
-    """Gives texts their tokens, the summed weights of their common n-grams, and the others that may be known."""
+    """Gives texts their tokens, min-hash, the summed weights of their common n-grams, and others that may be known."""
 
     shipped: Broadcast
     order: int
@@ -194,4 +198,5 @@ class _Prober:
         places = np.concatenate(rare_places)
         by_place = np.argsort(places, kind="stable")
         rare = lists(np.concatenate(rare_grams)[by_place], np.searchsorted(places[by_place], offsets))
-        return [pa.array(np.diff(offsets) - 1), pa.array(np.add.reduceat(weights, offsets[:-1])), rare]
+        least = pa.array(min_hashes(words, offsets, _MIN_HASH_WORDS))
+        return [pa.array(np.diff(offsets) - 1), least, pa.array(np.add.reduceat(weights, offsets[:-1])), rare]

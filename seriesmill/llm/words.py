@@ -73,3 +73,12 @@ def ngrams(words: np.ndarray, offsets: np.ndarray, order: int) -> Iterator[tuple
         if length > 1:
             grams = scramble(np.roll(grams, 1) * GOLDEN + words)
         yield grams, places >= length - 1
+
+
+def min_hashes(words: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
+    """Each text's least hash of ``length`` words in a row, or that of all its words if fewer. None may be empty."""
+    sizes, of_whole = np.diff(offsets), np.zeros(len(offsets) - 1, np.uint64)
+    for size, (grams, is_whole) in enumerate(ngrams(words, offsets, length), 1):
+        of_whole[sizes == size] = grams[offsets[1:][sizes == size] - 1]
+    least = np.minimum.reduceat(np.where(is_whole, grams, np.iinfo(np.uint64).max), offsets[:-1])
+    return np.where(sizes > length, least, of_whole).view(np.int64)

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 # Names that the operators use for results and working columns, and some that are awkward in any case.
 CLASHING = (
     *"document row id content range size copies count kept score rank key host group n_tokens token_ids".split(),
-    *("lang_pred", "component_id", "c0", "a.b", "odd `name`"),
+    *("lang_pred", "component_id", "min_hash", "c0", "a.b", "odd `name`"),
 )
 
 

@@ -77,10 +77,23 @@ def test_odd_rows_and_thresholds_by_language(spark):
     halved = classify_quality(docs, model, Cut(upper=0.5, whisker=0)).collect()
     for language in ("xx", "yy", None):
         unseen = [row for row in halved if row.lang == language and row.n_words and row.doc_id not in sample]
-        median = math.exp(np.median([math.log(row.perplexity) for row in unseen]))
+        median = math.exp(np.median([math.log(row.perplexity) for row in set(unseen)]))
         assert all(row.threshold == pytest.approx(median, rel=1e-3) for row in unseen)
 
 
+def test_large_groups_of_copies_move_no_threshold(spark):
+    # Made up for the test: each language is four fifths copies, of a trusted text, nearly of it, or of junk.
+    trusted, junk = [(n, prose(n, 150, 300), "ww") for n in range(30)], prose(1, 150).upper()
+    copied = {"xx": trusted[0][1], "yy": trusted[0][1] + " {}", "zz": junk}
+    clean = [(100 + n, prose(100 + n, 150, 300), language) for language in copied for n in range(40)]
+    copies = [(1000 + n, text.format(n), language) for language, text in copied.items() for n in range(160)]
+    rows = [*trusted, *clean, *copies, *[(2000, junk, language) for language in copied]]
+    docs = documents(spark, rows)
+    judged = classify_quality(docs, train_quality_model(docs, documents(spark, trusted)))
+    rejected = judged.where("NOT kept").select("doc_id", "lang")
+    assert bag(rejected) == bag((doc_id, language) for doc_id, text, language in rows if text == junk)
+
+
 def test_empty_tables(spark):
     nothing = documents(spark, [])
     model = train_quality_model(nothing, nothing)
