@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesmill.llm.frames import document_key, lasting, named, one_row_each, text_of, workspace
+from seriesmill.llm.frames import document_key, kept_rows, lasting, named, text_of, workspace
 from seriesmill.llm.ranges import Ranges
 
 # Every run of white space except a lone space, which would only be replaced by itself.
@@ -37,8 +37,7 @@ def exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, unchanged and with all their columns."""
-    kept = _groups(docs, id_column, text_column, None).where("kept")
-    return one_row_each(docs, document_key(id_column, text_column), kept)
+    return kept_rows(docs, document_key(id_column, text_column), _groups(docs, id_column, text_column, None))
 
 
 def _groups(docs: DataFrame, id_column: str, text_column: str, range_count: int | None) -> DataFrame:

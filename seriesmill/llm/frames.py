@@ -46,11 +46,21 @@ def with_key(rows: DataFrame, key: Column) -> DataFrame:
     return rows.select(key, F.struct("*").alias("row"))
 
 
-def one_row_each(rows: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
-    """One of the ``rows`` for each ``document`` key of ``chosen``, with all its columns."""
-    matching = with_key(rows, key).join(chosen.select("document"), "document", "left_semi")
-    turn = F.row_number().over(Window.partitionBy("document").orderBy("document"))
-    return matching.withColumn("turn", turn).where("turn = 1").select("row.*")
+def kept_rows(rows: DataFrame, key: Column, judged: DataFrame) -> DataFrame:
+    """One whole row for each key that is kept. ``judged`` has the ``document`` key and ``kept`` for each of ``rows``.
+
+    Only the keys that go or repeat are joined, from a table whose size Spark knows. If it is small, no text is
+    shuffled; if not, nothing relies on the join's partitioning, so Spark can split the partition of a hot row.
+    """
+    keys = judged.groupBy("document").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("count"))
+    exceptions = lasting(keys.where("NOT kept OR count > 1").drop("count"), "exceptions")
+    keyed, repeated = with_key(rows, key), exceptions.where("kept")
+    kept = keyed.join(exceptions, "document", "left_anti").select("row")
+    if not repeated.isEmpty():
+        turn = F.row_number().over(Window.partitionBy("document.id", "document.content").orderBy("document"))
+        repeats = keyed.join(repeated, "document", "left_semi").withColumn("turn", turn)
+        kept = kept.union(repeats.where("turn = 1").select("row"))
+    return kept.select("row.*")
 
 
 @contextmanager

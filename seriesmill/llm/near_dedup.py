@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.llm.arrays import flat_items, lists, offsets_of
-from seriesmill.llm.frames import document_key, lasting, one_row_each, text_of, workspace
+from seriesmill.llm.frames import document_key, kept_rows, lasting, text_of, workspace
 from seriesmill.llm.mapping import map_column
 from seriesmill.llm.sketches import Similarity, shingle_sets, spanning_links
 from seriesmill.operators.graph import connected_components
@@ -56,8 +56,8 @@ def drop_near_duplicates(
     tile_size: int = 1 << 18,
 ) -> DataFrame:
     """The rows that ``near_duplicates`` keeps, with all their columns; of repeated rows only one."""
-    kept = _groups(docs, similarity, id_column, text_column, tile_size).where("kept")
-    return one_row_each(docs, document_key(id_column, text_column), kept)
+    groups = _groups(docs, similarity, id_column, text_column, tile_size)
+    return kept_rows(docs, document_key(id_column, text_column), groups)
 
 
 def _groups(docs: DataFrame, similarity: Similarity, id_column: str, text_column: str, tile_size: int) -> DataFrame:
