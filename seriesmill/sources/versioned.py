@@ -32,6 +32,8 @@ from seriesmill.sources.schemas import Table
 from seriesmill.sources.scratch import materialize_measuring, temporary_tables
 
 _RECEIPT = "receipt"
+# Up to this many revised keys are broadcast, so that the other rows of their files are copied without a shuffle.
+BROADCAST_REVISIONS = 1_000_000
 
 
 @dataclass
@@ -123,8 +125,10 @@ class VersionedTables:
             rows, folder = table.conform(rows), f"{self.location}/{attempt}/{table.name}"
             if table.key and kept:
                 rows, kept = self._upserted(table, rows, kept)
+            elif table.key or table in changes.replace:
+                rows = _in_ranges(rows, table)
             if rows is not None:
-                _laid_out(rows, table, in_ranges=bool(table.key) or table in changes.replace).write.parquet(folder)
+                _in_order(rows, table).write.parquet(folder)
                 commit["tables"][table.name] = [path.removeprefix(f"{self.location}/") for path in (*kept, folder)]
 
         writes = [partial(write, table, rows, []) for table, rows in changes.replace.items()]
@@ -142,12 +146,17 @@ class VersionedTables:
         old = stored.select(*key, _exact_row(table).alias("_row"), F.col("_metadata.file_path").alias("_file"))
         compared = rows.join(old.join(rows.select(key[0]).distinct(), key[0], "left_semi").hint("merge"), key, "left")
         differing = compared.where(~_exact_row(table).eqNullSafe(F.col("_row"))).drop("_row")
-        changed, (count, addresses) = materialize_measuring(differing, table.name, F.count("*"), F.collect_set("_file"))
-        changed, outdated = changed.select(table.columns), set(map(_plain_path, addresses))
+        figures = F.count("*"), F.count("_file"), F.collect_set("_file")
+        differing, (count, revisions, addresses) = materialize_measuring(differing, table.name, *figures)
+        changed, outdated = differing.select(table.columns), set(map(_plain_path, addresses))
         if not outdated:
-            return changed if count else None, paths
-        unchanged = self._scan(sorted(outdated), table.ddl).join(changed, key, "left_anti")
-        return stacked(changed, unchanged), sorted(set(map(_plain_path, stored.inputFiles())) - outdated)
+            return _in_ranges(changed, table) if count else None, paths
+        former, revised = self._scan(sorted(outdated), table.ddl), differing.where("_file IS NOT NULL").select(key)
+        if revisions <= BROADCAST_REVISIONS:
+            rewritten = stacked(_in_ranges(changed, table), former.join(F.broadcast(revised), key, "left_anti"))
+        else:
+            rewritten = _in_ranges(stacked(changed, former.join(revised.hint("merge"), key, "left_anti")), table)
+        return rewritten, sorted(set(map(_plain_path, stored.inputFiles())) - outdated)
 
     def _commit_of(self, run_id: str) -> dict | None:
         run_folder = _run_folder(run_id)
@@ -193,9 +202,10 @@ def _exact_row(table: Table) -> Column:
     return F.expr(f"struct({', '.join(values + signs)})")
 
 
-def _laid_out(rows: DataFrame, table: Table, in_ranges: bool) -> DataFrame:
-    """Sort files by the table's layout. Disjoint ranges cost a shuffle, and keep a later upsert to few files."""
-    if not table.layout:
-        return rows
-    layout = [F.expr(expression) for expression in table.layout]
-    return (rows.repartitionByRange(*layout) if in_ranges else rows).sortWithinPartitions(*layout)
+def _in_ranges(rows: DataFrame, table: Table) -> DataFrame:
+    """Give each file a range of the table's layout. That costs a shuffle, and keeps a later upsert to few files."""
+    return rows.repartitionByRange(*map(F.expr, table.layout)) if table.layout else rows
+
+
+def _in_order(rows: DataFrame, table: Table) -> DataFrame:
+    return rows.sortWithinPartitions(*map(F.expr, table.layout)) if table.layout else rows

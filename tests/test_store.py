@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.plans import ingest
 from seriesmill.plans.inspection import check_integrity
-from seriesmill.sources import files, scratch
+from seriesmill.sources import files, scratch, versioned
 from seriesmill.sources.schemas import (
     INCOMING_POINTS,
     INCOMING_SERIES,
@@ -102,6 +102,16 @@ def test_deliveries_replace_upsert_quarantine_and_log(store, deliveries, points)
     assert logged == [(NOW, "UPDATE", "SUCCESS", "Stored 1 points"), (NOW, "UPDATE", "SUCCESS", "Stored 3 points")]
 
 
+@pytest.mark.parametrize("broadcast_revisions", [0, 1])
+def test_a_revision_keeps_the_other_rows_of_its_file(spark, store, monkeypatch, broadcast_revisions):
+    monkeypatch.setattr(versioned, "BROADCAST_REVISIONS", broadcast_revisions)
+    changed, others = [("A", FEB, None), ("A", MAR, 5.0)], [("A", JAN, 1.0), ("B", JAN, 3.0)]
+    store.apply_once("revise", lambda: Changes({SERIES_VALUES: frame(spark, SERIES_VALUES, [*changed, others[0]])}))
+    assert tuples_of(store.values()) == [others[0], *changed, others[1]]
+    if broadcast_revisions:
+        assert others in [tuples_of(spark.read.parquet(path)) for path in store.values().inputFiles()]
+
+
 def test_a_failed_write_leaves_the_store_as_it_was_and_logs_an_error(store, deliveries, points):
     before = contents(store)
     cause = f"{'a long story, ' * 60}and then a disk made up for the test is full"
