@@ -13,10 +13,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesmill.llm.frames import document_key, lasting, named, text_of, with_key, workspace
+from seriesmill.llm.frames import document_key, lasting, named, text_of, workspace
 from seriesmill.operators.keyed import spread
 from seriesmill.operators.ordering import numbered
 from seriesmill.sources.scratch import materialize
@@ -75,27 +75,38 @@ def mix_sources(
     text_column: str = "text",
     source_column: str = "source",
 ) -> DataFrame:
-    """Each row of ``docs``, with all its columns, as often as ``plan_mix`` takes it."""
-    plan = _plan(docs, weights, mix, id_column, text_column, source_column)
-    copies = plan.where("copies > 0").select("document", "copies").distinct()
-    taken = with_key(docs, document_key(id_column, text_column, source_column)).join(copies, "document")
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    """Each row of ``docs``, with all its columns, as often as ``plan_mix`` takes it.
+
+    Along a source's random order the copies fall once at most, and by one. So the texts aren't joined to the plan, only
+    to the last draw with the most copies in their section. Unless there are very many sources, no text is shuffled.
+    """
+    plan, draw = _plan(docs, weights, mix, id_column, text_column, source_column), _draw(mix.seed)
+    section = F.floor(draw["lot"] / _PARTS).alias("section")
+    cuts = plan.groupBy(_pool("source"), section).agg(F.max(F.struct("copies", draw.alias("draw"))).alias("cut"))
+    key = document_key(id_column, text_column, source_column)
+    rows = docs.select(key, _pool(source_column), F.struct("*").alias("row")).select("*", section)
+    taken = rows.join(lasting(cuts, "mix-cuts"), ["pool", "section"])
+    copies = F.col("cut.copies").cast("int") - (draw > F.col("cut.draw")).cast("int")
+    return taken.select("row", F.explode(F.array_repeat(F.lit(True), copies))).select("row.*")
+
+
+def _pool(source: str) -> Column:
+    """Wrapped in a struct, the null source joins like any other."""
+    return F.struct(named(source).cast("string").alias("source")).alias("pool")
+
+
+def _draw(seed: int) -> Column:
+    """The place of a ``document`` in its source's random order, which begins with its ``lot``."""
+    chance = F.xxhash64(F.lit(seed), "document")
+    return F.struct(F.pmod(chance, F.lit(_PARTS**2)).alias("lot"), chance.alias("chance"), "document")
 
 
 def _plan(docs: DataFrame, weights: DataFrame, mix: Mix, id_column: str, text: str, source: str) -> DataFrame:
-    # Wrapped in a struct, the null source joins like any other.
-    inputs = docs.select(
-        document_key(id_column, text, source),
-        F.struct(named(source).cast("string").alias("source")).alias("pool"),
-        text_of(text).alias("text"),
-    )
+    inputs = docs.select(document_key(id_column, text, source), _pool(source), text_of(text).alias("text"))
     size = F.regexp_count("text", F.lit(_WORD)).cast("long").alias("size")
-    lot = F.pmod(F.xxhash64(F.lit(mix.seed), "document"), F.lit(_PARTS**2)).alias("lot")
-    pool_weights = (
-        weights.where("weight > 0 AND NOT isnan(weight)")
-        .groupBy(F.struct(F.col("source").cast("string").alias("source")).alias("pool"))
-        .agg(F.sum("weight").cast("double").alias("weight"))
-    )
+    lot = _draw(mix.seed)["lot"].alias("lot")
+    positive = weights.where("weight > 0 AND NOT isnan(weight)")
+    pool_weights = positive.groupBy(_pool("source")).agg(F.sum("weight").cast("double").alias("weight"))
     with workspace(docs.sparkSession):
         sized = materialize(spread(inputs).select("document", "pool", size, lot), "sizes")
         totals = sized.groupBy("pool").agg(F.sum("size").alias("source_size"))
@@ -128,7 +139,7 @@ def _drawn(sized: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     sections = sections.select("pool", "section", section_start.alias("section_start")).join(targets, "pool")
     in_section = F.sum("words").over(Window.partitionBy("pool", "section").orderBy("lot")) - F.col("words")
     lots = lots.join(sections, ["pool", "section"]).withColumn("lot_start", F.col("section_start") + in_section)
-    in_lot = Window.partitionBy("pool", "lot").orderBy(F.xxhash64(F.lit(seed), "document"), "document")
+    in_lot = Window.partitionBy("pool", "lot").orderBy(_draw(seed)["chance"], "document")
     middle = F.col("lot_start") + F.sum("size").over(in_lot) - F.col("size") / 2
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     copies = epochs + (middle < F.col("target") - epochs * F.col("source_size")).cast("long")

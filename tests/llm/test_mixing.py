@@ -65,6 +65,18 @@ def test_the_mix_repeats_whole_rows_and_depends_only_on_the_seed(spark):
     assert bag(plan) != bag(plan_mix(docs, weights, Mix(0.1, 2, seed=1)))
 
 
+def test_the_mix_follows_its_plan_in_crowded_sections_without_shuffling_texts(spark):
+    rows = [(n if n % 7 else None, f"w{n} " * (n % 4), None, ("hot", "hot", None)[n % 3]) for n in range(6000)]
+    docs, mix = documents(spark, rows + rows[::5]), Mix(1.1, 2)
+    weights = table_of(spark, [("hot", 1), (None, 1)], "source string, weight double")
+    mixed, plan = mix_sources(docs, weights, mix), plan_mix(docs, weights, mix).collect()
+    assert {row.copies for row in plan} == {0, 1, 2}
+    assert bag((row.doc_id, row.source, len(words_of(row.text))) for row in mixed.collect()) == bag(
+        (row.doc_id, row.source, row.size) for row in plan for _ in range(row.copies)
+    )
+    assert "hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_table(spark):
     docs = documents(spark, [])
     assert plan_mix(docs, cyclic_weights(docs, (1,))).isEmpty()
