@@ -47,12 +47,16 @@ class NgramModel:
     order: int
     weights: DataFrame
     unknown_log_chance: float
+    vocabulary: int
 
 
-def train_ngram_model(docs: DataFrame, order: int = 3, text_column: str = "text") -> NgramModel:
+def train_ngram_model(docs: DataFrame, order: int = 3, text_column: str = "text", vocabulary: int = 0) -> NgramModel:
     """Estimate a model from all rows of ``docs``, each a sequence of words between a begin and an end mark.
 
     A null text is empty and repeated rows count again. Without any row, every token has probability 1.
+
+    Unknown words cost less under a smaller vocabulary. To compare likelihoods with those of a model of more text, give
+    the size of its ``vocabulary``.
     """
     if order < 1:
         raise ValueError("order must be positive")
@@ -70,11 +74,13 @@ def train_ngram_model(docs: DataFrame, order: int = 3, text_column: str = "text"
 
         histogram = adjusted.groupBy("length", F.least("adjusted", F.lit(5))).count().collect()
         frequencies = {(length, count): grams for length, count, grams in histogram}
-        uniform = 1 / (1 + sum(grams for length, _, grams in histogram if length == 1))
+        vocabulary = max(vocabulary, sum(grams for length, _, grams in histogram if length == 1))
+        uniform = 1 / (1 + vocabulary)
         discounted = adjusted.withColumn("discount", _discount(frequencies, order))
         weights = lasting(_weights(discounted, order, uniform), "ngram-model")
     base = weights.where(F.col("gram") == _EMPTY_CONTEXT).agg(F.sum("weight")).first()[0] or 0
-    return NgramModel(order, weights.where(F.col("gram") != _EMPTY_CONTEXT), base * _UNIT + math.log(uniform))
+    unknown = base * _UNIT + math.log(uniform)
+    return NgramModel(order, weights.where(F.col("gram") != _EMPTY_CONTEXT), unknown, vocabulary)
 
 
 def log_likelihoods(

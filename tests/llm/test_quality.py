@@ -94,6 +94,29 @@ def test_large_groups_of_copies_move_no_threshold(spark):
     assert bag(rejected) == bag((doc_id, language) for doc_id, text, language in rows if text == junk)
 
 
+def test_distinct_junk_goes_however_few_trusted_texts_are_held_out(spark, caplog):
+    # Many trusted texts of xx are outside the sample and few of yy; zz has none at all.
+    languages = ["xx"] * 150 + ["yy"] * 30 + ["xx", "yy", "zz", "zz"] * 30
+    clean = [(n, prose(n, 150, 300), language) for n, language in enumerate(languages)]
+    model = train_quality_model(documents(spark, clean), documents(spark, clean[:180]), sample_size=120)
+    thresholds = []
+    # Made-up junk, all different: a third of each language, then four fifths of those with trusted texts.
+    for amounts in ({"xx": 90, "yy": 30, "zz": 30}, {"xx": 720, "yy": 240, "zz": 30}):
+        junk = [(1000 + n, prose(n, 150).upper(), language) for n, language in enumerate(Counter(amounts).elements())]
+        judged = classify_quality(documents(spark, clean + junk), model).collect()
+        assert {row.doc_id for row in judged if not row.kept} == {row[0] for row in junk}
+        thresholds.append({(row.lang, row.threshold) for row in judged})
+    assert thresholds[0] == thresholds[1]
+    assert "1 language(s), such as 'zz'" in caplog.text
+
+
+def test_trusted_copies_of_the_sample_lower_no_threshold(spark):
+    trusted = [(n, prose(n % 40, 150, 300)) for n in range(240)]
+    docs = documents(spark, trusted + [(n, prose(n, 150, 300)) for n in range(1000, 1040)])
+    model = train_quality_model(docs, documents(spark, trusted), sample_size=120)
+    assert all(row.kept and row.threshold for row in classify_quality(docs, model).collect())
+
+
 def test_empty_tables(spark):
     nothing = documents(spark, [])
     model = train_quality_model(nothing, nothing)
