@@ -47,7 +47,7 @@ def encode(docs: DataFrame, model: PieceModel, text_column: str = "text", add_en
     """
     text = F.make_valid_utf8(text_of(text_column))
     return map_column(
-        docs, text_column, text, lambda texts: [_encode(texts, model, add_end)], "token_ids array<int>", _SLICE_BYTES
+        docs, text_column, text, lambda texts: [piece_ids(texts, model, add_end)], "token_ids array<int>", _SLICE_BYTES
     )
 
 
@@ -65,14 +65,15 @@ def round_trip(docs: DataFrame, model: PieceModel, text_column: str = "text", ad
     """``encode``, with the ``decoded`` text of those ids beside them; one pass that shows what tokenising loses."""
 
     def both(texts: pa.Array) -> list[pa.Array]:
-        ids = _encode(texts, model, add_end)
+        ids = piece_ids(texts, model, add_end)
         return [ids, _decode(ids, model)]
 
     text = F.make_valid_utf8(text_of(text_column))
     return map_column(docs, text_column, text, both, "token_ids array<int>, decoded string", _SLICE_BYTES)
 
 
-def _encode(texts: pa.Array, model: PieceModel, add_end: bool) -> pa.Array:
+def piece_ids(texts: pa.Array, model: PieceModel, add_end: bool) -> pa.Array:
+    """Inside a task: the list of ids of each of the texts, which must be valid UTF-8."""
     words, text_offsets = _words(texts)
     distinct = words.dictionary_encode()
     word_ids, word_offsets = _encode_words(distinct.dictionary, model)

@@ -9,10 +9,11 @@ from __future__ import annotations
 import os
 from importlib.resources import files
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmill.llm import (
+    alignment,
     backoff,
     exact_dedup,
     language,
@@ -22,23 +23,25 @@ from seriesmill.llm import (
     pieces,
     quality,
     repeats,
+    toxicity,
     url_rules,
 )
-from seriesmill.llm.kneser_ney import NgramModel
+from seriesmill.llm.encoders import ByteLevelEncoder, PieceEncoder
 from seriesmill.llm.piece_model import PieceModel
 
 QUERY_STRIDE, NEIGHBOURS = 50, 5
 REPEAT_BYTES = 200
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX = mixing.Mix(budget=1.5, max_epochs=2)
-PIECE_MODEL_FILE = "piece_bpe_32k.model"
+PIECE_MODEL_FILE, BYTE_MODEL_FILE = "piece_bpe_32k.model", "byte_bpe_50k.json"
 URL_RULES = (
     ("net", "/", url_rules.BLOCK),
     ("example.net", "/en/", url_rules.ALLOW),
     ("example.com", "/de/", url_rules.BLOCK),
     ("org", "/fr/", url_rules.ALLOW),
 )
-LANGUAGE_FOLDS, HELD_OUT_FOLD = 4, 2
+FOLDS, HELD_OUT_FOLD = 4, 2
+TOXIC_SCORE = 0.3
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,7 +53,17 @@ def piece_model(folder: str | None = None) -> PieceModel:
     return PieceModel.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
 
 
-def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> NgramModel:
+def byte_level_encoder(folder: str | None = None) -> ByteLevelEncoder:
+    """The tokenizer that the production one is aligned with, found like that one."""
+    return ByteLevelEncoder.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], BYTE_MODEL_FILE))
+
+
+def is_held_out() -> Column:
+    """True for the quarter of all ids that the models never learn from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> quality.QualityModel:
     """A model of those ``docs`` that the table ``labels`` calls good and doesn't call toxic."""
     trusted = table(spark, data_dir, "labels").where("quality = 1 AND NOT (toxic <=> 1)")
     return quality.train_quality_model(docs, trusted)
@@ -125,7 +138,28 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, by a model that never saw the quarter of them marked ``held_out``."""
-    fold = F.crc32(F.col("doc_id").cast("string")) % LANGUAGE_FOLDS
-    docs = table(spark, data_dir, "documents")
-    docs = docs.select("doc_id", fold.eqNullSafe(HELD_OUT_FOLD).alias("held_out"), "text", "lang")
+    docs = table(spark, data_dir, "documents").select("doc_id", is_held_out().alias("held_out"), "text", "lang")
     return language.identify_languages(docs.drop("lang"), language.train_language_model(docs.where("NOT held_out")))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of the quarter marked ``held_out``."""
+    docs = table(spark, data_dir, "documents").select("doc_id", is_held_out().alias("held_out"), "text")
+    model = toxicity.train_toxicity_model(docs, table(spark, data_dir, "labels").where(~is_held_out()))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        "held_out",
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece tokens, with a digest of the groups."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    docs = table(spark, data_dir, "documents")
+    aligned = alignment.align_tokenizers(docs, byte_level_encoder(), PieceEncoder(piece_model()), digest)
+    return aligned.documents.withColumnRenamed("groups", "groups_sha256")
