@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +18,9 @@ _WORKSPACE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
+# For each session and setting, its former value and those of the open workspaces.
+_open_wishes: WeakKeyDictionary[SparkSession, dict[str, list[list[str]]]] = WeakKeyDictionary()
+_settings_lock = Lock()
 
 
 def named(name: str) -> Column:
@@ -65,17 +70,26 @@ def kept_rows(rows: DataFrame, key: Column, judged: DataFrame) -> DataFrame:
 
 @contextmanager
 def workspace(spark: SparkSession, settings: Mapping[str, str] | None = None) -> Iterator[None]:
-    """A block whose steps free their shuffle files as they end, and whose materialized tables go when it ends."""
-    settings = {**_WORKSPACE_SETTINGS, **(settings or {})}
-    before = {name: spark.conf.get(name) for name in settings}
+    """A block whose steps free their shuffle files as they end, and whose materialized tables go when it ends.
+
+    Settings belong to the session. Blocks may overlap in any order, and the last to end restores what the first found.
+    """
+    wishes = {name: [value] for name, value in {**_WORKSPACE_SETTINGS, **(settings or {})}.items()}
+    with _settings_lock:
+        open_wishes = _open_wishes.setdefault(spark, {})
+        for name, wish in wishes.items():
+            open_wishes.setdefault(name, [[spark.conf.get(name)]]).append(wish)
+            spark.conf.set(name, *wish)
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
         with temporary_tables(spark):
             yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        with _settings_lock:
+            for name, wish in wishes.items():
+                others = [other for other in open_wishes.pop(name) if other is not wish]
+                spark.conf.set(name, *others[-1])
+                if others[1:]:
+                    open_wishes[name] = others
 
 
 def lasting(rows: DataFrame, purpose: str) -> DataFrame:

@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+from contextlib import ExitStack
+from contextvars import copy_context
+
 from pyspark.sql import functions as F
 
-from seriesmill.llm.frames import document_key, kept_rows
+from seriesmill.llm.frames import document_key, kept_rows, workspace
 from tests.llm.corpus import bag, documents, odd_texts
 
 KEY = ("doc_id", "text")
@@ -30,3 +33,15 @@ def test_no_text_is_shuffled_to_drop_a_few_rows(spark, capsys):
     kept = keeping(documents(spark, [(n, f"text {n}") for n in range(20)]), "doc_id > 2")
     assert "hashpartitioning" not in plan_of(kept, capsys)
     assert sorted(row.doc_id for row in kept.collect()) == list(range(3, 20))
+
+
+def test_overlapping_workspaces_restore_the_settings_that_the_first_found(spark):
+    name = "spark.sql.parquet.compression.codec"
+    before, first, second = spark.conf.get(name), ExitStack(), ExitStack()
+    contexts = [copy_context(), copy_context()]
+    for context, block, codec in zip(contexts, (first, second), ("gzip", "lz4")):
+        context.run(block.enter_context, workspace(spark, {name: codec}))
+    contexts[0].run(first.close)
+    assert spark.conf.get(name) == "lz4"
+    contexts[1].run(second.close)
+    assert spark.conf.get(name) == before
