@@ -4,18 +4,21 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from seriesmill.llm import queries
 from seriesmill.llm.kneser_ney import log_likelihoods, train_ngram_model
 from seriesmill.llm.quality import Cut, classify_quality, train_quality_model
+from seriesmill.llm.words import marked_words, min_hashes
 from tests.llm.corpus import bag, documents, odd_texts, prose, stored, words_of
 
 
 class PlainKneserNey:
     """The textbook recursion."""
 
-    def __init__(self, texts, order):
+    def __init__(self, texts, order, vocabulary=0):
+        self.vocabulary = vocabulary
         self.order, self.following, self.discounts = order, defaultdict(dict), {}
         longest = Counter(gram for text in texts for gram in self.grams(text))
         seen = {gram[cut:] for gram in longest for cut in range(len(gram))}
@@ -25,7 +28,8 @@ class PlainKneserNey:
         for length in range(1, order + 1):
             n = Counter(count for gram, count in adjusted.items() if len(gram) == length)
             y = n[1] / (n[1] + 2 * n[2])
-            self.discounts[length] = [0, 1 - 2 * y * n[2] / n[1], 2 - 3 * y * n[3] / n[2], 3 - 4 * y * n[4] / n[3]]
+            estimates = [c - (c + 1) * y * n[c + 1] / n[c] if n[c] and n[c + 1] else 0 for c in (1, 2, 3)]
+            self.discounts[length] = [0, *(estimates if min(estimates) > 0 else (0.5, 1, 1.5))]
         self.sums = {
             context: (sum(counts.values()), sum(self.discounts[len(context) + 1][min(c, 3)] for c in counts.values()))
             for context, counts in self.following.items()
@@ -37,7 +41,7 @@ class PlainKneserNey:
 
     def chance(self, gram):
         if not gram:
-            return 1 / (len(self.following[()]) + 1)
+            return 1 / (max(len(self.following[()]), self.vocabulary) + 1)
         if gram[:-1] not in self.sums:
             return self.chance(gram[1:])
         count, (total, freed) = self.following[gram[:-1]].get(gram[-1], 0), self.sums[gram[:-1]]
@@ -110,6 +114,61 @@ def test_distinct_junk_goes_however_few_trusted_texts_are_held_out(spark, caplog
     assert "1 language(s), such as 'zz'" in caplog.text
 
 
+def test_junk_goes_with_any_number_of_trusted_texts_all_in_the_sample(spark):
+    def text(seed: int, ending: str) -> str:
+        return prose(seed, 150, 300).replace(" ", f"{ending} ")
+
+    # A third of each language is made-up junk. The last three have words of their own, and clean texts besides.
+    languages = [(trusted, 0, "") for trusted in (1, 5, 19, 20, 21)] + [(1, 9, "a"), (5, 9, "b"), (0, 10, "")]
+    rows = []
+    for trusted, clean, ending in languages:
+        for kind in ["trusted"] * trusted + ["clean"] * clean + ["junk"] * ((trusted + clean + 1) // 2):
+            written = text(len(rows), ending)
+            rows.append((len(rows), written.upper() if kind == "junk" else written, f"{trusted}{ending}", kind))
+    docs = documents(spark, rows)
+    judged = classify_quality(docs, train_quality_model(docs, docs.where("source = 'trusted'")))
+    expected = [(doc_id, kind != "junk", language != "0") for doc_id, _, language, kind in rows]
+    assert sorted(map(tuple, judged.select("doc_id", "kept", "anchored").collect())) == expected
+
+
+def test_the_query_equals_a_plain_version(spark, tiny_dir):
+    rows = stored(tiny_dir, "documents", "doc_id", "text", "lang")
+    marks = stored(tiny_dir, "labels", "doc_id", "quality", "toxic")
+    trusted_ids = {doc_id for doc_id, quality, toxic in marks if quality and not toxic}
+    family = dict(zip(rows, min_hashes(*marked_words(pa.array([row[1] for row in rows])), 8)))
+    trusted, others = ([row for row in rows if (row[0] in trusted_ids) == wanted] for wanted in (True, False))
+    model, sides = PlainKneserNey([row[1] for row in trusted], 3), ([], [])
+    for row in trusted:
+        sides[sorted({family[other] for other in trusted if other[2] == row[2]}).index(family[row]) % 2].append(row)
+
+    def level(row, scorer=model) -> float:
+        return round(-np.mean([math.log(scorer.chance(gram)) for gram in scorer.grams(row[1])]), 3)
+
+    def by_language(levels: dict) -> dict[str, np.ndarray]:
+        worst = {(row[2], family[row]): value for row, value in sorted(levels.items(), key=lambda item: item[1])}
+        return {name: np.array([worst[key] for key in worst if key[0] == name]) for name, _ in worst}
+
+    halves = [PlainKneserNey([row[1] for row in side], 3, len(model.following[()])) for side in reversed(sides)]
+    anchors = by_language({row: level(row, half) for side, half in zip(sides, halves) for row in side})
+    centred = np.concatenate([values - np.median(values) for values in anchors.values() if len(values) > 1])
+    pooled = np.ptp(np.quantile(centred, [0.25, 0.75]))
+
+    def fence(values: np.ndarray) -> float:
+        (lower, upper), n = np.quantile(values, [0.25, 0.75]), len(values)
+        return upper + 2 * max(upper - lower, ((n - 1) * (upper - lower) + 20 * pooled) / (n + 19)) * (1 + 2 / n) ** 0.5
+
+    limits = {}
+    for name, values in by_language({row: level(row) for row in others}).items():
+        estimate = fence(values[values <= 6 * np.median(values) - 5 * np.quantile(values, 0.25)])
+        own = fence(anchors[name])
+        limits[name] = own - max(own - estimate, 0) / 2 ** (len(anchors[name]) - 1)
+    judged = {row.doc_id: row for row in queries.document_quality(spark, tiny_dir).collect()}
+    assert len(judged) == len(rows)
+    for row in rows:
+        assert math.log(judged[row[0]].threshold) == pytest.approx(limits[row[2]], abs=0.003)
+        assert judged[row[0]].kept == (level(row) <= limits[row[2]])
+
+
 def test_trusted_copies_of_the_sample_lower_no_threshold(spark):
     trusted = [(n, prose(n % 40, 150, 300)) for n in range(240)]
     docs = documents(spark, trusted + [(n, prose(n, 150, 300)) for n in range(1000, 1040)])
