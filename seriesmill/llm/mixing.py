@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmill.llm.frames import document_key, lasting, named, text_of, workspace
-from seriesmill.operators.keyed import spread
+from seriesmill.operators.keyed import spread, stacked
 from seriesmill.operators.ordering import numbered
 from seriesmill.sources.scratch import materialize
 
@@ -60,10 +60,15 @@ def plan_mix(
     Sizes are in words; a null or blank text has none. ``weights`` has the columns ``source`` and ``weight``. Null is a
     source like any other, one without a positive weight or without words gets no copies, and weights listed twice add
     up. If every source is clamped, the mix stays below its budget. The words taken miss a source's target by at most
-    half a document, however long, and the same seed takes the same documents. Repeated rows all count, and are drawn
-    together. Ids may be null, an empty table gives no rows, and other columns are ignored.
+    half a document, however long, and the same seed takes the same documents. Repeated rows all count, and as many
+    of them are taken as fit. Ids may be null, an empty table gives no rows, and other columns are ignored.
     """
-    plan = _plan(docs, weights, mix, id_column, text_column, source_column)
+    sized, keys = _plan(docs, weights, mix, id_column, text_column, source_column)
+    repeated = sized.select("document").join(lasting(keys.where("rows > 1"), "mix-repeats"), "document")
+    plan = stacked(keys.where("rows = 1"), repeated.where("extra = 0"))
+    if not keys.where("extra > 0").isEmpty():
+        straddling = _shared_out(repeated.where("extra > 0"))
+        plan = stacked(plan, straddling.withColumn("copies", F.expr("copies + int(more)")))
     return plan.select(F.col("document.id").alias(id_column), "source", "size", "source_size", "target", "copies")
 
 
@@ -80,14 +85,24 @@ def mix_sources(
     Along a source's random order the copies fall once at most, and by one. So the texts aren't joined to the plan, only
     to the last draw with the most copies in their section. Unless there are very many sources, no text is shuffled.
     """
-    plan, draw = _plan(docs, weights, mix, id_column, text_column, source_column), _draw(mix.seed)
+    (_, plan), draw = _plan(docs, weights, mix, id_column, text_column, source_column), _draw(mix.seed)
     section = F.floor(draw["lot"] / _PARTS).alias("section")
     cuts = plan.groupBy(_pool("source"), section).agg(F.max(F.struct("copies", draw.alias("draw"))).alias("cut"))
     key = document_key(id_column, text_column, source_column)
     rows = docs.select(key, _pool(source_column), F.struct("*").alias("row")).select("*", section)
     taken = rows.join(lasting(cuts, "mix-cuts"), ["pool", "section"])
     copies = F.col("cut.copies").cast("int") - (draw > F.col("cut.draw")).cast("int")
-    return taken.select("row", F.explode(F.array_repeat(F.lit(True), copies))).select("row.*")
+    mixed = taken.select("row", F.explode(F.array_repeat(F.lit(True), copies))).select("row")
+    if not (straddling := plan.where("extra > 0")).isEmpty():
+        equals = rows.join(lasting(straddling, "mix-repeats"), "document")
+        mixed = mixed.union(_shared_out(equals, F.xxhash64(F.to_json("row"))).where("more").select("row"))
+    return mixed.select("row.*")
+
+
+def _shared_out(equals: DataFrame, *order: Column) -> DataFrame:
+    """Mark ``extra`` of each document's equal ``rows`` for one copy ``more``. Their numbers are consecutive."""
+    apart = materialize(equals.withColumn("apart", F.monotonically_increasing_id()), "equal-rows")
+    return numbered(apart, ["document", *order, "apart"], "number").withColumn("more", F.expr("number % rows < extra"))
 
 
 def _pool(source: str) -> Column:
@@ -101,17 +116,20 @@ def _draw(seed: int) -> Column:
     return F.struct(F.pmod(chance, F.lit(_PARTS**2)).alias("lot"), chance.alias("chance"), "document")
 
 
-def _plan(docs: DataFrame, weights: DataFrame, mix: Mix, id_column: str, text: str, source: str) -> DataFrame:
+def _plan(
+    docs: DataFrame, weights: DataFrame, mix: Mix, id_column: str, text: str, source: str
+) -> tuple[DataFrame, DataFrame]:
+    """The ``document`` key of every row, and one row for each key as it is ``_drawn``."""
     inputs = docs.select(document_key(id_column, text, source), _pool(source), text_of(text).alias("text"))
     size = F.regexp_count("text", F.lit(_WORD)).cast("long").alias("size")
     lot = _draw(mix.seed)["lot"].alias("lot")
     positive = weights.where("weight > 0 AND NOT isnan(weight)")
     pool_weights = positive.groupBy(_pool("source")).agg(F.sum("weight").cast("double").alias("weight"))
     with workspace(docs.sparkSession):
-        sized = materialize(spread(inputs).select("document", "pool", size, lot), "sizes")
+        sized = lasting(spread(inputs).select("document", "pool", size, lot), "sizes")
         totals = sized.groupBy("pool").agg(F.sum("size").alias("source_size"))
         sources = materialize(totals.join(pool_weights, "pool", "left").fillna(0.0, "weight"), "sources")
-        return lasting(_drawn(sized, _water_filled(sources, mix), mix.seed), "mix")
+        return sized, lasting(_drawn(sized, _water_filled(sources, mix), mix.seed), "mix")
 
 
 def _water_filled(sources: DataFrame, mix: Mix) -> DataFrame:
@@ -132,7 +150,10 @@ def _water_filled(sources: DataFrame, mix: Mix) -> DataFrame:
 
 
 def _drawn(sized: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
-    """Give every document its source's whole epochs, and one copy more if its middle lies in the fractional one."""
+    """Give every document its source's whole epochs, and one copy more if its middle lies in the fractional one.
+
+    A key's equal ``rows`` lie side by side. If the fractional epoch ends among them, it takes only ``extra`` of them.
+    """
     lots = sized.groupBy("pool", F.expr(f"lot DIV {_PARTS} AS section"), "lot").agg(F.sum("size").alias("words"))
     sections = lots.groupBy("pool", "section").agg(F.sum("words").alias("words"))
     section_start = F.sum("words").over(Window.partitionBy("pool").orderBy("section")) - F.col("words")
@@ -140,9 +161,12 @@ def _drawn(sized: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     in_section = F.sum("words").over(Window.partitionBy("pool", "section").orderBy("lot")) - F.col("words")
     lots = lots.join(sections, ["pool", "section"]).withColumn("lot_start", F.col("section_start") + in_section)
     in_lot = Window.partitionBy("pool", "lot").orderBy(_draw(seed)["chance"], "document")
-    middle = F.col("lot_start") + F.sum("size").over(in_lot) - F.col("size") / 2
+    size, rows = F.col("size"), F.col("rows")
+    start = F.col("lot_start") + F.sum(size * rows).over(in_lot) - size * rows
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    copies = epochs + (middle < F.col("target") - epochs * F.col("source_size")).cast("long")
-    return sized.join(lots, ["pool", "lot"]).select(
-        "document", "pool.source", "size", "source_size", "target", copies.alias("copies")
-    )
+    room = F.col("target") - epochs * F.col("source_size") - start
+    fitting = F.when(room <= 0, 0).otherwise(F.least(F.ceil(F.try_divide(room, size) - 0.5), rows))
+    keys = sized.groupBy("pool", "lot", "document", "size").agg(F.count("*").alias("rows"))
+    drawn = keys.join(lots, ["pool", "lot"]).withColumns({"epochs": epochs, "fitting": fitting})
+    shares = "epochs + fitting DIV rows AS copies", "fitting % rows AS extra"
+    return drawn.selectExpr("document", "pool.source", "size", "source_size", "target", "rows", *shares)

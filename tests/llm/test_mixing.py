@@ -46,9 +46,16 @@ def assert_mixed(plan, rows, weights, mix):
 
 @pytest.mark.parametrize("mix", [Mix(1.5, 2), Mix(0.2, 1, seed=5), Mix(9, 3)])
 def test_targets_are_water_filled_and_met_within_half_a_document(spark, mix):
-    rows = [row for row in ROWS if row[0] != 9005]
     weights = table_of(spark, [*WEIGHTS.items(), ("absent", 5), ("unweighted", None)], "source string, weight double")
-    assert_mixed(plan_mix(documents(spark, rows), weights, mix).collect(), rows, WEIGHTS, mix)
+    assert_mixed(plan_mix(documents(spark, ROWS), weights, mix).collect(), ROWS, WEIGHTS, mix)
+
+
+@pytest.mark.parametrize("budget", [0.9, 1.5])
+def test_a_thousand_equal_rows_meet_their_target(spark, budget):
+    rows, mix = [(1, prose(1, 10), None, "only")] * 1000, Mix(budget, 2)
+    docs, weights = documents(spark, rows), table_of(spark, [("only", 1)], "source string, weight double")
+    assert_mixed(plan_mix(docs, weights, mix).collect(), rows, {"only": 1}, mix)
+    assert bag(mix_sources(docs, weights, mix)) == {tuple(docs.first()): 1000 * budget}
 
 
 def test_the_mix_repeats_whole_rows_and_depends_only_on_the_seed(spark):
