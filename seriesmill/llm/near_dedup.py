@@ -5,9 +5,10 @@
    it can while still meeting every like set in some list. That keeps boilerplate from making long lists.
 3. Each list is compared with one member, its pivot, rather than pair by pair. A large group of copies thus collapses
    in linear work.
-4. Where the members around a pivot still lie in several components, exact counts rule out those that share too few
-   shingles with any other component. Of the rest, those outside the largest component are compared with all the others,
-   so no link that would join two components is lost.
+4. Members around a pivot that still lie in several components are listed anew, by the shingles that they share with
+   other components. A member enters only the lists of its rarest ones, for as long as the rest would suffice for a
+   link. In a list, those outside the largest component meet all others, and a pair is compared only in the first list
+   that holds both. So no link that would join two components is lost.
 
 Comparisons run in tiles of bounded size, and only links that join components leave a task.
 """
@@ -18,10 +19,10 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesmill.llm.arrays import flat_items, lists, offsets_of
+from seriesmill.llm.arrays import flat_items, lists, offsets_of, owners_of
 from seriesmill.llm.frames import document_key, kept_rows, lasting, text_of, workspace
 from seriesmill.llm.mapping import map_column
 from seriesmill.llm.sketches import Similarity, shingle_sets, spanning_links
@@ -75,13 +76,13 @@ def _groups(docs: DataFrame, similarity: Similarity, id_column: str, text_column
         involved = members.selectExpr("explode(array(id, pivot)) AS id")
         sets = materialize(_full_sets(texts.join(involved, "id", "left_semi"), similarity), "shingle-sets")
         pivots = members.selectExpr("pivot", "pivot AS id").distinct()
-        stars = _sides(pivots, members).withColumn("component", F.col("id"))
+        stars = pivots.union(members).selectExpr("*", "id AS component", "id = pivot AS is_probe")
+        stars = stars.withColumn("earlier", F.array().cast("array<long>"))
         components = connected_components(_links(stars, sets, similarity, tile_size).union(copies))
         components = components.withColumnRenamed("node", "id")
         members = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        undecided = _divided(_viable(_divided(members), sets, similarity))
-        outsiders = _sides(undecided.where("component != largest"), undecided)
-        bridges = connected_components(_links(outsiders, sets, similarity, tile_size))
+        undecided = _divided(_rarest_lists(_divided(members), sets, similarity))
+        bridges = connected_components(_links(_meetings(undecided), sets, similarity, tile_size))
 
         labelled = sketches.join(components, "id", "left").withColumn("node", F.coalesce("component", "id"))
         least = F.coalesce("component", "node")
@@ -142,52 +143,78 @@ def _divided(members: DataFrame) -> DataFrame:
     return materialize(lookup(members, divided.where("parts > 1"), ["pivot"], "inner"), "divided")
 
 
-def _viable(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members whose shingles in other components would suffice for a link to the smallest set around the pivot.
+def _rarest_lists(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members by the lists of the shingles that cross components. Lists of the same members are one ``pivot``.
 
-    This is what spares texts with much boilerplate, or the fringe of a large group, from meeting pair by pair.
+    Two like sets overlap only from their rarest shared shingle on, so both have enough ``remaining`` there for a link
+    to the list's smallest set. This is what spares templated texts, or the fringe of a large group, most meetings.
     """
     holders = members.select("id", "component").distinct().join(sets, "id")
     shingles = holders.select("id", "component", "size", F.explode("shingles").alias("value"))
-    contested = shingles.groupBy("value").agg(F.expr("min(component) < max(component) AS crosses")).where("crosses")
-    shared = lookup(shingles, contested, ["value"], "inner").groupBy("id", "size").count()
-    hopeful = materialize(members.join(shared.where(f"100 * count >= {similarity.percent} * size"), "id"), "hopeful")
+    listed = shingles.groupBy("value").agg(
+        F.expr("min(component) < max(component) AS crosses"),
+        F.expr("count(*) AS count"),
+        F.expr("bit_xor(xxhash64(id)) AS pivot"),
+    )
+    shared = lookup(shingles, listed.where("crosses"), ["value"], "inner")
+    per_list = shared.groupBy("id", "size", "component", "count", "pivot")
+    remaining = F.sum(F.count("*")).over(Window.partitionBy("id", "size").orderBy(F.desc("count"), "pivot"))
+    entries = per_list.agg(remaining.alias("remaining")).where(f"100 * remaining >= {similarity.percent} * size")
+    hopeful = materialize(entries, "hopeful")
     smallest = hopeful.groupBy("pivot").agg(F.min("size").alias("smallest"))
-    is_viable = f"100 * count >= {similarity.percent} * (size + smallest - count)"
-    return lookup(hopeful, smallest, ["pivot"]).where(is_viable).select("pivot", "id", "component")
+    is_viable = f"100 * remaining >= {similarity.percent} * (size + smallest - remaining)"
+    return lookup(hopeful, smallest, ["pivot"]).where(is_viable).select("pivot", "id", "component").distinct()
 
 
-def _sides(probes: DataFrame, listed: DataFrame) -> DataFrame:
-    return probes.withColumn("is_probe", F.lit(True)).unionByName(listed.withColumn("is_probe", F.lit(False)))
+def _meetings(undecided: DataFrame) -> DataFrame:
+    """Make probes of the members outside a list's largest component, and tell each member its ``earlier`` lists."""
+    before = Window.partitionBy("id").orderBy("pivot").rowsBetween(Window.unboundedPreceding, -1)
+    marks = F.expr("component != largest AS is_probe"), F.collect_list("pivot").over(before).alias("earlier")
+    return undecided.select("pivot", "id", "component", *marks)
 
 
-def _links(sides: DataFrame, sets: DataFrame, similarity: Similarity, tile_size: int) -> DataFrame:
-    """Links between the components of each pivot's probes and those of its other sets.
+def _links(members: DataFrame, sets: DataFrame, similarity: Similarity, tile_size: int) -> DataFrame:
+    """Links between the components of each pivot's probes and those of all its other members.
 
-    Both sides are dealt into blocks, and each block of probes meets each block of the others in a tile.
+    The probes are dealt into the first blocks and the others into the last. A block of probes meets itself and each
+    later block in a tile.
     """
 
     def blocks(on_side: Column) -> Column:
-        return F.ceil(F.sum(F.when(on_side, F.col("size") + similarity.sketch_size)) / tile_size)
-
-    def compare(tile: pa.Table) -> pa.Table:
-        # The order decides which links are left out, and a task that is run again must leave out the same.
-        tile = tile.sort_by("id")
-        values, offsets = flat_items(tile["shingles"].combine_chunks())
-        components = tile["component"].combine_chunks()
-        labels = components.dictionary_encode().indices.to_numpy()
-        found = spanning_links(values.to_numpy(), offsets, tile["is_probe"].to_numpy(), labels, similarity)
-        sources, targets = np.array(list(found), np.int64).reshape(-1, 2).T
-        return pa.table({"source": components.take(sources), "target": components.take(targets)})
-
-    loaded, is_probe = sides.join(sets, "id"), F.col("is_probe")
-    shapes = loaded.groupBy("pivot").agg(blocks(is_probe).alias("rows"), blocks(~is_probe).alias("columns"))
-    dealt = lookup(sides, shapes, ["pivot"], "inner").selectExpr(
+        return F.ceil(F.sum(F.when(on_side, F.col("size") + similarity.sketch_size).otherwise(0)) / tile_size)
+
+    is_probe = F.col("is_probe")
+    sizes = blocks(is_probe).alias("rows"), blocks(~is_probe).alias("columns"), F.count_if(is_probe).alias("probes")
+    dealt = lookup(members, members.join(sets, "id").groupBy("pivot").agg(*sizes), ["pivot"], "inner").selectExpr(
         "*",
-        "pmod(xxhash64(id), if(is_probe, rows, columns)) AS own",
-        "explode(sequence(0, if(is_probe, columns, rows) - 1)) AS other",
+        "if(is_probe, pmod(xxhash64(id), rows), rows + pmod(xxhash64(id), columns)) AS own",
+        "explode(sequence(0, if(is_probe, rows + columns, rows) - 1)) AS other",
     )
-    tile = F.expr("if(is_probe, own * columns + other, other * columns + own) AS tile")
-    tiles = dealt.select("pivot", tile, "id", "component", "is_probe").join(sets.drop("size"), "id")
-    fields = sides.selectExpr("component AS source", "component AS target").schema.toNullable()
-    return tiles.groupBy("pivot", "tile").applyInArrow(compare, fields)
+    tile = "least(own, other) * (rows + columns) + greatest(own, other) AS tile"
+    roles = "own <= other AS asks", "own >= other AS answers"
+    tiles = dealt.where("own != other OR probes > 1").selectExpr("pivot", tile, *roles, "id", "component", "earlier")
+    fields = members.selectExpr("component AS source", "component AS target").schema.toNullable()
+    grouped = tiles.join(sets.drop("size"), "id").groupBy("pivot", "tile")
+    return grouped.applyInArrow(lambda rows: _compare(rows, similarity), fields)
+
+
+def _compare(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    # The order decides which links are left out, and a task that is run again must leave out the same.
+    tile = tile.sort_by("id")
+    sides = [np.flatnonzero(tile[side].to_numpy()) for side in ("asks", "answers")]
+    places, is_probe = np.concatenate(sides), np.repeat([True, False], list(map(len, sides)))
+    meets_itself, tile = len(places) > len(tile), tile.take(places)
+    values, offsets = flat_items(tile["shingles"].combine_chunks())
+    earlier, bounds = flat_items(tile["earlier"].combine_chunks())
+    earlier, holders = earlier.to_numpy(), owners_of(np.diff(bounds))
+
+    def meets_elsewhere(probe: int) -> np.ndarray:
+        is_met = (places <= places[probe]) & meets_itself
+        is_met[holders[np.isin(earlier, earlier[bounds[probe] : bounds[probe + 1]])]] = True
+        return is_met
+
+    components = tile["component"].combine_chunks()
+    labels = components.dictionary_encode().indices.to_numpy()
+    found = spanning_links(values.to_numpy(), offsets, is_probe, labels, similarity, meets_elsewhere)
+    sources, targets = np.array(list(found), np.int64).reshape(-1, 2).T
+    return pa.table({"source": components.take(sources), "target": components.take(targets)})

@@ -6,7 +6,7 @@ A set is its sorted 64-bit shingle hashes, so its sketch is simply its first k v
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -66,12 +66,17 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
 
 
 def spanning_links(
-    values: np.ndarray, offsets: np.ndarray, is_probe: np.ndarray, labels: np.ndarray, similarity: Similarity
+    values: np.ndarray,
+    offsets: np.ndarray,
+    is_probe: np.ndarray,
+    labels: np.ndarray,
+    similarity: Similarity,
+    meets_elsewhere: Callable[[int], np.ndarray] = lambda probe: np.False_,
 ) -> Iterator[tuple[int, int]]:
     """Enough pairs of a probe and a like set that is no probe to connect all ``labels`` that such pairs connect.
 
     Inverted lists of the sketches give a probe's overlaps, the sketch of each union filters them, and the full sets
-    decide. Sets whose label is already connected to the probe's are skipped.
+    decide. Sets whose label is already connected to the probe's are skipped, like those that it ``meets_elsewhere``.
     """
     sizes, retained = np.diff(offsets), np.minimum(np.diff(offsets), similarity.sketch_size)
     # A sketch holds all of its set's values up to this one.
@@ -89,7 +94,8 @@ def spanning_links(
         within = np.bincount(owners[: entries.searchsorted(horizons[probe], "right")], minlength=len(sizes))
         sampled = within + sketch.searchsorted(horizons, "right") - overlaps
         needed = similarity.least_overlap(sampled, (sizes + len(own)) / (1 + similarity.percent / 100))
-        likely = np.flatnonzero((overlaps >= np.maximum(needed, 1)) & (labels != labels[probe]))
+        is_open = (labels != labels[probe]) & ~meets_elsewhere(probe)
+        likely = np.flatnonzero(is_open & (overlaps >= np.maximum(needed, 1)))
         if not len(likely):
             continue
         theirs = values[spans_of(offsets[likely], sizes[likely])]

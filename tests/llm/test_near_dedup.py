@@ -1,12 +1,13 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from seriesmill.llm import queries
+from seriesmill.llm import near_dedup, queries
 from seriesmill.llm.near_dedup import near_duplicates
 from seriesmill.llm.sketches import Similarity, spanning_links
 from tests.llm.corpus import bag, documents, odd_texts, prose, stored, words_of
@@ -67,6 +68,29 @@ def test_chains_borderline_groups_and_boilerplate_in_small_tiles(spark):
     assert bag(near_duplicates(documents(spark, rows), tile_size=4000)) == brute_force(rows)
 
 
+def test_templated_texts_are_compared_once_at_most_and_lose_no_link(spark, monkeypatch):
+    # Every fifteenth word takes one of twenty values. Some texts agree with an earlier one in about enough of them.
+    draw, slots = random.Random(1), []
+    for number in range(240):
+        slots.append([draw.randrange(20) for _ in range(20)])
+        for slot in draw.sample(range(20), 11 * (number % 4 == 3)):
+            slots[-1][slot] = slots[number // 2][slot]
+    rows = [*enumerate(" ".join(f"w{at}_{own[at // 15] * (at % 15 == 7)}" for at in range(300)) for own in slots)]
+    lists, meetings = defaultdict(list), near_dedup._meetings
+
+    def noting(undecided):
+        for member in meetings(undecided).collect():
+            lists[member.pivot].append(member)
+        return meetings(undecided)
+
+    monkeypatch.setattr(near_dedup, "_meetings", noting)
+    found = bag(near_duplicates(documents(spark, rows), tile_size=2000))
+    assert found == brute_force(rows) and 10 < sum(not kept for *_, kept in found) < 60
+    met = [pair for members in lists.values() for pair in combinations(members, 2)]
+    compared = [frozenset((left.id, right.id)) for left, right in met if not set(left.earlier) & set(right.earlier)]
+    assert len(set(compared)) == len(compared) and len(met) < 0.3 * len(rows) ** 2
+
+
 def test_sketches_never_turn_away_pairs_at_the_threshold():
     similarity, draw = Similarity(), np.random.default_rng(0)
     for union in [*range(4, 1200, 4), *[4000] * 200]:
