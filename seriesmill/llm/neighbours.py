@@ -1,16 +1,22 @@
 """Approximate nearest neighbours by cosine, from forests of random-projection trees.
 
-The vectors are dealt into shards of bounded size, each with a forest of its own, so neither a task's memory nor the
-recall depends on the size of the table. Queries meet the shards in blocks. For each query, one priority queue holds the
-unexplored branches of all the trees and always opens the one that lies least far on the wrong side of its splits. The
-vectors in the leaves so reached are reranked by their exact cosine, and the shards' best are merged.
+The trees' top levels are fitted on a bounded sample and cut the space into cells. A cell's vectors form a shard, or
+several if they are too many, and each shard has the lower levels of a whole forest, so no task's memory depends on
+the size of the table. A query travels only to the cells that it opens in the top levels. There one priority queue holds
+the unexplored branches of all the trees and always opens the one that lies least far on the wrong side of its splits.
+The vectors in the leaves so reached are reranked by their exact cosine, and the shards' best are merged.
+
+How far queries must look is measured on the sample. Among clustered vectors they open a cell or two; among vectors
+without any structure no split tells much, and they open most cells rather than lose recall.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +24,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seriesmill.llm.arrays import lists, spans_of
-from seriesmill.llm.frames import named, schema_of
+from seriesmill.llm.arrays import lists, slices, spans_of
+from seriesmill.llm.frames import lasting, named, schema_of
+from seriesmill.llm.routing import Router
 
 # Projections are rounded to this many bits. Equal vectors then tie exactly, and three numbers fit one sort key.
 _PROJECTION_BITS = 21
 _MAX_SHARD_SIZE = 1 << 20
+# Vectors are routed this many components at a time, as each may open every cell.
+_ROUTED_COMPONENTS = 1 << 13
 
 
 @dataclass(frozen=True)
@@ -46,10 +55,11 @@ class TreeShape:
 
 @dataclass(frozen=True)
 class Forest:
-    """``table`` has a row per shard and vector length. Write it and read it back to search it more than once."""
+    """``table`` has a row per vector length, cell and shard, and ``cells`` has each cell's number of ``shards``."""
 
     table: DataFrame
-    shards: int
+    cells: DataFrame
+    routers: dict[int, Router]
     shape: TreeShape
 
 
@@ -59,20 +69,32 @@ def build_forest(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     shard_size: int = 16_384,
+    sample_size: int = 16_384,
+    coverage: float = 0.99,
 ) -> Forest:
     """Index every usable row: one with an id, whose vector isn't null or zero and has only finite components.
 
-    Repeated rows count once, vectors may be of any length, and other columns are ignored.
+    The top levels are fitted on at most ``sample_size`` distinct vectors, and lead queries to the cells of ``coverage``
+    of their neighbours. Repeated rows count once, vectors may be of any length, and other columns are ignored.
     """
     if not 0 < shard_size <= _MAX_SHARD_SIZE or shape.leaf_size < 2 or shape.trees < 1:
         raise ValueError(f"shard_size must be within 1 to {_MAX_SHARD_SIZE}, leaf_size above 1, and trees positive")
     vectors = _usable(rows, id_column, vector_column)
-    shards = rows.count() // shard_size + 1
+    share = min(1.0, sample_size / max(rows.count(), 1))
+    drawn = vectors.where(F.xxhash64("vector") / 2.0**64 + 0.5 <= share).select("length", "vector").distinct()
+    sample = drawn.orderBy(F.xxhash64("vector")).limit(sample_size).toArrow()
+    routers = {
+        length: Router.fit(_unit(_matrix(alike)), share * shard_size, coverage, shape.seed)
+        for length, alike in _by_length(sample)
+    }
+    placed = lasting(_routed(vectors, routers, searching=False), "placed-vectors")
+    shards = F.ceil(F.count("*") / shard_size).alias("shards")
+    cells = lasting(placed.groupBy("length", "cell").agg(shards), "cells")
+    dealt = placed.join(cells, ["length", "cell"]).withColumn("shard", F.expr("pmod(xxhash64(id, vector), shards)"))
     ids = vectors.select(F.array("id").alias("ids"))
-    fields = schema_of(ids, "ids", "length int, shard long, vectors binary, splits binary, leaves binary")
-    dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("id", "vector"), F.lit(shards)))
-    table = dealt.groupBy("length", "shard").applyInArrow(lambda shard: _grow(shard, shape), fields)
-    return Forest(table, shards, shape)
+    fields = schema_of(ids, "ids", "length int, cell long, shard long, vectors binary, splits binary, leaves binary")
+    table = dealt.groupBy("length", "cell", "shard").applyInArrow(lambda shard: _grow(shard, shape), fields)
+    return Forest(table, cells, routers, shape)
 
 
 def nearest_neighbours(
@@ -86,21 +108,21 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each query's ``count`` nearest found, as ``query_id``, ``rank`` from 1, the neighbour's id and the ``score``.
 
-    The score is the cosine in double precision, and ties go to the smaller id. A query meets every indexed vector of
-    its own length but those with its own id; in each shard it opens ``leaves`` leaves, which trades time for recall.
+    The score is the cosine in double precision, and ties go to the smaller id. A query can find any indexed vector of
+    its own length but those with its own id; in a shard it opens ``leaves`` leaves, which trades time for recall.
     Queries must be usable like indexed rows, and repeated ones count once. Empty tables give no rows.
     """
     shape, vectors = forest.shape, _usable(queries, id_column, vector_column)
-    blocks = queries.count() // block_size + 1
-    asked = vectors.select(
-        "*",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(forest.shards - 1))).alias("shard"),
-        F.pmod(F.xxhash64("id", "vector"), F.lit(blocks)).alias("block"),
+    cell, visits = ["length", "cell"], lasting(_routed(vectors, forest.routers, searching=True), "visits")
+    blocks = visits.groupBy(cell).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    visited = lasting(forest.cells.join(blocks, cell), "visited-cells")
+    asked = visits.join(visited, cell).selectExpr(
+        *visits.columns, "explode(sequence(0L, shards - 1)) AS shard", "pmod(xxhash64(id, vector), blocks) AS block"
     )
-    offered = forest.table.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1))))
+    offered = forest.table.join(visited, cell).withColumn("block", F.expr("explode(sequence(0L, blocks - 1))"))
     query_id, found_id = vectors.schema["id"].dataType, forest.table.schema["ids"].dataType.elementType
     fields = StructType().add("query_id", query_id).add("id", found_id).add("score", "double")
-    keys = ("length", "shard", "block")
+    keys = (*cell, "shard", "block")
     together = offered.groupBy(*keys).cogroup(asked.groupBy(*keys))
     found = together.applyInArrow(lambda shard, block: _search(shard, block, shape, count, leaves), fields)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
@@ -115,6 +137,24 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return vectors.where(is_usable).distinct().withColumn("length", F.size("vector"))
 
 
+def _routed(vectors: DataFrame, routers: dict[int, Router], searching: bool) -> DataFrame:
+    """Each vector with its own ``cell`` or, ``searching``, with each that it opens. Unsampled lengths have one."""
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for length, alike in chain.from_iterable(map(_by_length, slices(batches, "vector", _ROUTED_COMPONENTS))):
+            rows, cells = np.arange(len(alike)), np.zeros(len(alike), np.int64)
+            if router := routers.get(length):
+                rows, cells, _ = router.visits(_unit(_matrix(pa.table(alike))), router.reach if searching else -1.0)
+            yield alike.take(rows).append_column("cell", pa.array(cells))
+
+    return vectors.mapInArrow(route, StructType(vectors.schema.toNullable().fields).add("cell", "long"))
+
+
+def _by_length[Rows: (pa.Table, pa.RecordBatch)](vectors: Rows) -> Iterator[tuple[int, Rows]]:
+    lengths = vectors["length"].to_numpy()
+    return ((length, vectors.filter(lengths == length)) for length in np.unique(lengths).tolist())
+
+
 def _matrix(rows: pa.Table) -> np.ndarray:
     """The vectors, each scaled by a power of two, which changes no cosine and keeps the squares from overflowing."""
     vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
@@ -147,7 +187,7 @@ def _grow(shard: pa.Table, shape: TreeShape) -> pa.Table:
         leaves[tree] = order
     parts = {"vectors": [vectors.tobytes()], "splits": [splits.tobytes()], "leaves": [leaves.tobytes()]}
     ids = lists(shard["id"].combine_chunks(), [0, size])
-    return pa.table({"ids": ids, "length": shard["length"][:1], "shard": shard["shard"][:1], **parts})
+    return pa.table({"ids": ids, **{key: shard[key][:1] for key in ("length", "cell", "shard")}, **parts})
 
 
 def _search(shard: pa.Table, block: pa.Table, shape: TreeShape, count: int, budget: int) -> pa.Table:

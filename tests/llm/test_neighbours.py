@@ -51,6 +51,29 @@ def test_recall_on_a_full_shard_without_structure_and_with_many_copies(spark):
     assert recall(nearest_neighbours(forest, asked, leaves=8).collect(), exact) < 0.6
 
 
+def test_among_clusters_a_query_visits_few_shards_however_many_there_are(spark):
+    draw, reranked = np.random.default_rng(2), []
+    for size in (3000, 12_000):
+        vectors = draw.normal(size=(size // 100, 32))[draw.integers(size // 100, size=size)]
+        vectors += 0.2 * draw.normal(size=vectors.shape)
+        rows = list(enumerate(vectors.tolist()))
+        table = embeddings(spark, rows)
+        forest = build_forest(table, TreeShape(trees=8), shard_size=500)
+        found = nearest_neighbours(forest, table.where("vec_id % 50 = 0")).collect()
+        assert recall(found, brute_force(rows, range(0, size, 50))) >= 0.9
+        router, units = forest.routers[32], vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        reranked.append(np.bincount(router.visits(units)[1])[router.visits(units[::50], router.reach)[1]].sum())
+    assert reranked[1] < 6 * reranked[0] and reranked[1] < 0.1 * size * size / 50
+
+
+def test_recall_over_several_shards_without_structure(spark):
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(4000, 32)).tolist()))
+    table = embeddings(spark, rows)
+    forest = build_forest(table, TreeShape(trees=8), shard_size=500, sample_size=1000)
+    found = nearest_neighbours(forest, table.where("vec_id % 50 = 0")).collect()
+    assert forest.cells.count() >= 8 and recall(found, brute_force(rows, range(0, 4000, 50))) >= 0.9
+
+
 def test_empty_tables(spark):
     nothing, something = embeddings(spark, []), embeddings(spark, [(0, [1.0, 2.0])])
     for indexed, asked in ((nothing, something), (something, nothing), (something, something)):
