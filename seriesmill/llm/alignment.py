@@ -18,7 +18,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesmill.llm.arrays import binaries, flat_bytes, flat_items, offsets_of, owners_of, run_heads, run_lengths, slices
+from seriesmill.llm.arrays import (
+    binaries,
+    flat_bytes,
+    flat_items,
+    offsets_of,
+    owners_of,
+    run_heads,
+    run_lengths,
+    slices,
+)
 from seriesmill.llm.encoders import Encoder, with_space
 from seriesmill.llm.frames import lasting, named, text_of, workspace
 from seriesmill.llm.mapping import map_column

@@ -48,11 +48,13 @@ def context_signs(words: Words, at: np.ndarray, cues: Cues, folding: np.ndarray)
     since = np.where(earlier < first, words.text_places[texts], words.stops.take(earlier, mode="clip"))
     until = np.where(later >= stop, words.text_places[texts + 1], words.starts.take(later, mode="clip"))
     quoted = _between_quotes(words, at, since, until, folding) | _in_quoted_line(words, at, words.text_places[texts])
-    reported, negated, addressed = has_cue(cues.reporting, 0), has_cue(cues.negation, 0), has_cue(cues.address, cues.window)
-    return np.column_stack([quoted, reported, negated, addressed])
+    reported, negated = has_cue(cues.reporting, 0), has_cue(cues.negation, 0)
+    return np.column_stack([quoted, reported, negated, has_cue(cues.address, cues.window)])
 
 
-def _between_quotes(words: Words, at: np.ndarray, since: np.ndarray, until: np.ndarray, folding: np.ndarray) -> np.ndarray:
+def _between_quotes(
+    words: Words, at: np.ndarray, since: np.ndarray, until: np.ndarray, folding: np.ndarray
+) -> np.ndarray:
     """Whether the last mark before a word opens a quotation and the next one closes it, both within the bounds."""
     points = words.points
     marks = np.flatnonzero(_is_any(points, _QUOTES + _SINGLE_QUOTES))
@@ -61,7 +63,8 @@ def _between_quotes(words: Words, at: np.ndarray, since: np.ndarray, until: np.n
     precedes &= ~np.isin(marks + 1, words.text_places)
     is_apostrophe = follows & precedes & _is_any(points[marks], _SINGLE_QUOTES)
     opens = (~follows & (precedes | _is_any(points[marks], _SPACED_OPENERS)))[~is_apostrophe]
-    marks, opens = np.concatenate([[-1], marks[~is_apostrophe], [len(points)]]), np.concatenate([[False], opens, [True]])
+    marks = np.concatenate([[-1], marks[~is_apostrophe], [len(points)]])
+    opens = np.concatenate([[False], opens, [True]])
     after = np.searchsorted(marks, words.starts[at])
     return opens[after - 1] & (marks[after - 1] >= since) & ~opens[after] & (marks[after] < until)
 

@@ -94,7 +94,7 @@ class ByteLevelEncoder:
         return type(self), (self.definition, self.token_bytes)
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Words are encoded in strings of many. One that ends in white space must end its string, as it did its text."""
+        """Words are encoded in strings of many. One that ends in white space ends its string, as it did its text."""
         data, offsets = flat_bytes(words)
         cuts = np.arange(len(offsets)) % _WORDS_PER_CALL == 0
         cuts[1:] |= _ends_in_space(words)

@@ -1,8 +1,8 @@
 """Find the terms of a lexicon among words that may be misspelled, by accident or to slip past a filter.
 
 The terms form a trie. A word's Levenshtein automaton has one bit mask per number of edits, whose bit i says that the
-letters read so far are that close to the word's first i letters. Walking down the trie feeds the automaton, and a branch
-is left as soon as no state is alive. All words of a slice walk together, one level at a time.
+letters read so far are that close to the word's first i letters. Walking down the trie feeds the automaton, and a
+branch is left as soon as no state is alive. All words of a slice walk together, one level at a time.
 """
 
 from __future__ import annotations

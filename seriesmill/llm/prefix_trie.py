@@ -90,7 +90,8 @@ def build_prefix_trie(
         blocks = _sorted_blocks(materialize(paths, "paths"), block_size)
         parts = lasting(blocks.groupBy("block").applyInArrow(_block_nodes, _PART_SCHEMA), "trie-parts")
         sums = [F.min("conv_id").alias("conv_id"), *[F.sum(name).alias(name) for name in _SUMS]]
-        spanning = lasting(parts.where("key IS NOT NULL").groupBy("key", "parent_key", "depth").agg(*sums), "trie-spans")
+        at_edges = parts.where("key IS NOT NULL")
+        spanning = lasting(at_edges.groupBy("key", "parent_key", "depth").agg(*sums), "trie-spans")
 
     def named_by(rows: DataFrame, key: str, name: str) -> DataFrame:
         smallest = spanning.select(F.col("key").alias("spanning"), F.col("conv_id").alias("smallest"))

@@ -33,5 +33,6 @@ class SparseTable:
         starts = stops.astype(np.int64)
         for level in reversed(range(self.size.bit_length())):
             earlier = starts - (1 << level)
-            starts = np.where((earlier >= 0) & (self.levels[level].take(earlier, mode="clip") >= floors), earlier, starts)
+            fits = (earlier >= 0) & (self.levels[level].take(earlier, mode="clip") >= floors)
+            starts[fits] -= 1 << level
         return starts

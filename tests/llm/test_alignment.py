@@ -4,7 +4,7 @@ import hashlib
 import os
 import random
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, count
 
 import pytest
 import sentencepiece
@@ -45,7 +45,7 @@ def plain_groups(texts):
         if not text or not b"".join(a_bytes) == b"".join(b_bytes) == f" {text}".encode():
             yield []
             continue
-        a_ends, b_ends = ({end: n + 1 for n, end in enumerate(accumulate(map(len, side)))} for side in (a_bytes, b_bytes))
+        a_ends, b_ends = (dict(zip(accumulate(map(len, side)), count(1))) for side in (a_bytes, b_bytes))
         cuts = [(0, 0), *[(a_ends[end], b_ends[end]) for end in a_ends if end in b_ends]]
         yield [(a_ids[i:j], b_ids[k:m]) for (i, k), (j, m) in zip(cuts, cuts[1:])]
 
@@ -54,8 +54,8 @@ def plain_alignment(rows):
     groups = list(plain_groups(text for _, text in rows))
     links = [[(a[-1], b[-1]) for a, b in of_text] for of_text in groups]
     counts, highest = Counter(link for of_text in links for link in of_text), Counter()
-    for (_, b), count in counts.items():
-        highest[b] = max(highest[b], count)
+    for (_, b), number in counts.items():
+        highest[b] = max(highest[b], number)
     measures = [
         (
             doc_id,
@@ -69,7 +69,7 @@ def plain_alignment(rows):
         )
         for (doc_id, _), grouped, linked in zip(rows, groups, links)
     ]
-    return measures, [(a, b, count, count == highest[b]) for (a, b), count in counts.items()]
+    return measures, [(a, b, number, number == highest[b]) for (a, b), number in counts.items()]
 
 
 def test_odd_texts_equal_the_libraries_on_whole_texts(spark, encoders):

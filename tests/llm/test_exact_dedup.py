@@ -1,5 +1,9 @@
 from __future__ import annotations
 
+import hashlib
+import re
+from collections import defaultdict
+
 import duckdb
 import pytest
 
@@ -21,10 +25,20 @@ def by_sql(docs):
     return connection.sql(queries.sql_of("exact_duplicates")).fetchall()
 
 
+def by_dict(rows):
+    groups = defaultdict(list)
+    for doc_id, text in rows:
+        groups[re.sub(r"[\x20\x09-\x0D]+", " ", text or "")].append(doc_id)
+    for text, ids in groups.items():
+        ids.sort(key=lambda doc_id: (doc_id is None, doc_id))
+        digest = hashlib.sha256(text.encode()).hexdigest()
+        yield from [(doc_id, ids[0], len(ids), place == 0, digest) for place, doc_id in enumerate(ids)]
+
+
 @pytest.mark.parametrize("ranges", [1, 16])
 def test_odd_rows_long_common_prefixes_and_a_group_over_many_ranges(spark, ranges):
     docs = documents(spark, ROWS)
-    assert bag(exact_duplicates(docs, ranges=ranges)) == bag(by_sql(docs))
+    assert bag(exact_duplicates(docs, ranges=ranges)) == bag(by_sql(docs)) == bag(by_dict(ROWS))
 
 
 def test_dropping_keeps_one_unchanged_row_of_each_group(spark):

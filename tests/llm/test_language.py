@@ -4,9 +4,10 @@ import random
 import zlib
 
 import numpy as np
+import pytest
 
 from seriesmill.llm import queries
-from seriesmill.llm.language import identify_languages, train_language_model
+from seriesmill.llm.language import LanguageModel, _descend, identify_languages, train_language_model
 from tests.llm.corpus import bag, documents, odd_texts, stored
 
 # Three languages made up for the tests.
@@ -18,6 +19,44 @@ def speech(language, seed, words):
     return " ".join("".join(draw.choices(SYLLABLES[language], k=draw.randint(1, 4))) for _ in range(words))
 
 
+def plain_chances(embeddings, weights, buckets, temperature=1.0):
+    powers = np.exp(weights @ np.mean([embeddings[bucket] for bucket in buckets], axis=0) / temperature)
+    return powers / powers.sum()
+
+
+def test_predictions_equal_a_plain_forward_pass(spark):
+    def buckets(text):
+        for word in (f" {word} " for word in text.lower().split()):
+            for subword in (word[at : at + n] for n in range(1, 5) for at in range(len(word) - n + 1)):
+                hashed = 0
+                for letter in subword:
+                    hashed = (hashed + ord(letter)) * 0x9E3779B97F4A7C15 % 2**64
+                yield from [hashed >> 47] * (subword != " ")
+
+    draw = np.random.default_rng(0)
+    model = LanguageModel(tuple(SYLLABLES), draw.normal(size=(2**17 + 1, 4)), draw.normal(size=(3, 4)), 0.3)
+    model.embeddings[-1] = 0
+    texts = [speech(language, n, 1 + n).title() for language in SYLLABLES for n in range(10)]
+    for row in identify_languages(documents(spark, enumerate(texts)), model).collect():
+        chances = plain_chances(model.embeddings, model.weights, buckets(texts[row.doc_id]), model.temperature)
+        assert (row.lang_pred, row.score) == (model.languages[chances.argmax()], pytest.approx(chances.max()))
+
+
+def test_a_training_step_goes_against_the_gradient():
+    draw, excerpt = np.random.default_rng(1), np.array([0, 2, 2, 5])
+    before = draw.normal(size=(6, 4)), draw.normal(size=(3, 4))
+    after = [values.copy() for values in before]
+    _descend(*after, excerpt, 1, 0.1)
+    for old, new in zip(before, after):
+        gradient = np.zeros_like(old)
+        for cell in np.ndindex(old.shape):
+            for nudge in (1e-6, -1e-6):
+                old[cell] += nudge
+                gradient[cell] -= np.log(plain_chances(*before, excerpt)[1]) / (2 * nudge)
+                old[cell] -= nudge
+        assert (old - new) / np.linalg.norm(old - new) == pytest.approx(gradient / np.linalg.norm(gradient), abs=1e-5)
+
+
 def test_odd_rows_whole_texts_and_rejection(spark):
     labelled = [(n, speech(language, n, 30), language) for language in SYLLABLES for n in range(60)]
     training = documents(spark, [*labelled, *labelled[:20], *odd_texts(), (1, None, "dd"), (2, "12 + 3", "dd")])

@@ -2,8 +2,10 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
-from tests.llm.corpus import bag, documents, odd_texts, stored
+from tests.llm.corpus import bag, documents, odd_texts, stored, words_of
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tiny_dir):
@@ -33,6 +35,23 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tiny_dir):
     assert bag((row.doc_id, row.token_ids[-1]) for row in tokens) == bag((row[0], 2) for row in after.elements())
 
 
+@pytest.mark.parametrize(
+    ("name", "dropped"), [("exact_dedup", [(9002, 0), (None, 0), (9005, 70)]), ("near_dedup", [(9005, 70)])]
+)
+def test_odd_rows_given_straight_to_deduplication(spark, tiny_dir, name, dropped):
+    docs = documents(spark, odd_texts())
+    kept = bag(dict(corpus_pipeline.STAGES)[name](spark, docs, tiny_dir))
+    assert kept <= bag(docs)
+    assert bag((row[0], len(words_of(row[1]))) for row in (bag(docs) - kept).elements()) == bag(dropped)
+
+
+def test_odd_rows_given_straight_to_the_mix_and_the_tokenizer(spark, tiny_dir):
+    docs, stages = documents(spark, odd_texts()), dict(corpus_pipeline.STAGES)
+    assert bag(docs) <= bag(stages["mix"](spark, docs, tiny_dir)) <= bag(docs) + bag(docs)
+    tokens = stages["tokenise"](spark, docs, tiny_dir).selectExpr("doc_id", "size(token_ids) > 1")
+    assert bag(tokens) == bag((doc_id, bool(text)) for doc_id, text in odd_texts())
+
+
 def test_an_empty_corpus_runs_through(spark, tiny_dir, tmp_path):
     for name in ("documents", "labels"):
         spark.read.parquet(f"{tiny_dir}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))

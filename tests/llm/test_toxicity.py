@@ -12,6 +12,7 @@ import pytest
 from seriesmill.llm import queries
 from seriesmill.llm.lexicon import NO_TERM, LexiconTrie, allowed_edits
 from seriesmill.llm.toxicity import Training, score_toxicity, train_toxicity_model
+from tests.conftest import given_tables
 from tests.llm.corpus import CLASHING, bag, documents, odd_texts, prose, stored, table_of, with_clashes
 
 
@@ -48,7 +49,8 @@ def test_the_automata_find_what_comparing_every_word_with_every_term_finds():
     trie = LexiconTrie([term.encode("utf-32-le") for term in terms])
     found = list(zip(*trie.nearest(pa.array([word.encode("utf-32-le") for word in words]))))
     for word, (term, edits) in zip(words, found):
-        near = [(d, n) for n, other in enumerate(terms) if (d := plain_distance(word, other)) <= allowed_edits(len(other))]
+        distances = [(plain_distance(word, other), n) for n, other in enumerate(terms)]
+        near = [(distance, n) for distance, n in distances if distance <= allowed_edits(len(terms[n]))]
         assert (edits, term) == min(near, default=(0, NO_TERM)), word
     assert {edits for term, edits in found if term != NO_TERM} == {0, 1, 2}
 
@@ -118,10 +120,12 @@ def test_without_both_labels_nothing_is_learned(spark, marks):
     assert not model.terms and scored(spark, model, ["some words"])[0].score < 0.1
 
 
-def test_accuracy_on_held_out_labels(spark, small_dir):
-    result = {row.doc_id: row for row in queries.document_toxicity(spark, small_dir).collect()}
-    assert len(result) == len(stored(small_dir, "documents", "doc_id"))
+def test_accuracy_on_held_out_labels(spark):
+    # The smaller tables have too few toxic texts in some languages for any of their terms to occur twice.
+    folder = given_tables("sf0.1")
+    result = {row.doc_id: row for row in queries.document_toxicity(spark, folder).collect()}
+    assert len(result) == len(stored(folder, "documents", "doc_id"))
     assert all(row.held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2) for doc_id, row in result.items())
-    marks = stored(small_dir, "labels", "doc_id", "toxic")
+    marks = stored(folder, "labels", "doc_id", "toxic")
     predicted, toxic = np.array([(result[n].predicted, mark) for n, mark in marks if result[n].held_out]).T
-    assert predicted[toxic == 1].mean() >= 0.75 and predicted[toxic == 0].mean() <= 0.03
+    assert predicted[toxic == 1].mean() >= 0.9 and predicted[toxic == 0].mean() <= 0.01
