@@ -65,6 +65,12 @@ def has_entries(spark: SparkSession, path: str) -> bool:
     return any(not status.getPath().getName().startswith(_HIDDEN) for status in statuses)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    system, located = locate(spark, path)
+    return system.getContentSummary(located).getLength()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The full addresses of the paths that match a glob pattern."""
     system, located = locate(spark, pattern)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,13 +12,20 @@ class Table:
     """A table's name and column types.
 
     ``key`` names the columns by which a new row replaces an old one; a table without a key is only appended to.
-    ``layout`` holds the SQL expressions that its files are sorted by, so that Parquet statistics can skip them.
+    The former is bucketed by its key, or by the part of it in ``bucket_by``. The latter has a folder for each value of
+    its ``partitions``. Those are SQL expressions, like the ``layout`` that its files are sorted by.
     """
 
     name: str
     types: dict[str, str]
     key: tuple[str, ...] = ()
     layout: tuple[str, ...] = ()
+    bucket_by: tuple[str, ...] = ()
+    partitions: dict[str, str] = field(default_factory=dict)
+
+    @property
+    def bucket_columns(self) -> tuple[str, ...]:
+        return self.bucket_by or self.key
 
     @property
     def columns(self) -> list[str]:
@@ -115,13 +122,15 @@ SERIES_VALUES = Table(
     "series_values",
     {"series_id": "string", "date": "date", "value": "double"},
     key=("series_id", "date"),
-    # A file then covers one year of a narrow range of ids, so filters on either column skip most files.
+    # A filter by series opens one bucket, and a filter by date skips the other years within each.
     layout=("year(date)", "series_id", "date"),
+    bucket_by=("series_id",),
 )
 UPDATE_LOG = Table(
     "update_log",
     {"id": "bigint", "timestamp": "timestamp_ntz", **_strings("series_id", "action", "status", "message")},
     layout=("timestamp", "id"),
+    partitions={"day": "to_date(timestamp)"},
 )
 STORE_TABLES = (SERIES_METADATA, SERIES_VALUES, UPDATE_LOG)
 

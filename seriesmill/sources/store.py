@@ -6,6 +6,7 @@ import hashlib
 import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -41,11 +42,20 @@ class Store(VersionedTables):
         return self.read(UPDATE_LOG)
 
     def recent_log(self, as_of: datetime, days: float) -> DataFrame:
-        """The log from ``days`` before ``as_of`` on. Where it is kept in a folder per day, no older one is opened."""
+        """The log from ``days`` before ``as_of`` on. The store keeps it in a folder per day, and opens no older one."""
         is_recent_day = F.col("day") >= (as_of - timedelta(days=days)).date()
-        parts = [rows.where(is_recent_day) if "day" in rows.columns else rows for rows in self._scans(UPDATE_LOG)]
+        scans = self.parts(UPDATE_LOG).scans()
+        parts = [rows.where(is_recent_day) if ("day", "date") in rows.dtypes else rows for rows in scans]
         return stacked(*[rows.select(UPDATE_LOG.columns) for rows in parts]).where(is_recent(as_of, days))
 
+    def is_present(self, table: Table) -> bool:
+        """False if one of the table's paths is gone or holds no file."""
+        return all(files.has_entries(self.spark, path) for path in self.paths(table))
+
+    def columns_present(self, table: Table) -> list[str] | None:
+        """The columns that the table's oldest files really have, or None for an absent table."""
+        return self.spark.read.parquet(self.paths(table)[0]).columns if self.is_present(table) else None
+
     def is_empty(self, *tables: Table) -> bool:
         return reduce(DataFrame.union, (self.read(table).select("series_id") for table in tables)).isEmpty()
 
@@ -67,16 +77,6 @@ class Store(VersionedTables):
 
         self.apply_once("load", work)
 
-    def compact(self) -> None:
-        """Rewrite each table that runs have added files to as one sorted folder."""
-        scattered = [table for table in STORE_TABLES if len(self.paths(table)) > 1]
-
-        def work() -> Changes:
-            return Changes(replace={table: self.read(table) for table in scattered})
-
-        if scattered:
-            self.apply_once(f"compact-{self.version}", work)
-
     def new_log_rows(self, as_of: datetime, *entries: DataFrame) -> DataFrame:
         """Log entries as rows at ``as_of``, with ids above all present ones that rise from one argument to the next.
 
@@ -116,9 +116,10 @@ class Store(VersionedTables):
             self.apply_once(_run_id("failure", as_of, files.unique_name()), lambda: logged)
 
     def _last_log_id(self) -> int:
-        """Ids rise from commit to commit, so the large first folder is only scanned while the others hold no row."""
-        last_ids = (rows.agg(F.max("id")).first()[0] for rows in reversed(self._scans(UPDATE_LOG)))
-        return next((last for last in last_ids if last is not None), 0)
+        """Ids rise from commit to commit, so only the last folder is scanned."""
+        parts = self.parts(UPDATE_LOG)
+        newest = replace(parts, plain=None, folders=parts.folders[-1:]) if parts.folders else parts
+        return newest.rows().agg(F.max("id")).first()[0] or 0
 
 
 def _run_id(job: str, as_of: datetime, *inputs: object) -> str:

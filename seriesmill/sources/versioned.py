@@ -1,15 +1,15 @@
-"""Parquet tables that change together, exactly once per run, without ever being overwritten.
+"""Tables that change together, exactly once per run, without ever being overwritten.
 
-Plain Parquet has neither ``MERGE`` nor a commit that spans tables. So a run writes into new folders, and then publishes
-one small file that lists the folders and files of every table::
+Spark has no commit that spans tables. So a run writes into new folders, and then publishes one small file that names
+the folders of every table::
 
-    <location>/<table>.parquet                    a table before its first commit
-    <location>/runs/<run id>/<attempt>/<table>    what one attempt of a run wrote
-    <location>/commits/<version>.json             the paths that make up each table
+    <location>/<table>.parquet                  a table before its first commit
+    <location>/tables/<table>/part=<attempt>    the rows that one attempt of a run added or changed
+    <location>/runs/<run id>/<attempt>          its receipt
+    <location>/commits/<version>.json           the folders that make up each table
 
-Reading a table is a plain scan of those paths. An upsert adds its new keys, and rewrites the files that hold a key
-whose row it changes. An attempt that dies before its commit is never listed, so readers keep seeing the former version.
-One job writes at a time; a second one fails at its commit instead of overwriting the first.
+An attempt that dies before its commit is never named, so readers keep seeing the former version. One job writes at a
+time; a second one fails at its commit instead of overwriting the first.
 """
 
 from __future__ import annotations
@@ -19,21 +19,15 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Self
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from seriesmill.operators.keyed import stacked
 from seriesmill.session import concurrently
 from seriesmill.sources import files
+from seriesmill.sources.parts import Parts
 from seriesmill.sources.schemas import Table
-from seriesmill.sources.scratch import materialize_measuring, temporary_tables
-
-_RECEIPT = "receipt"
-# Up to this many revised keys are broadcast, so that the other rows of their files are copied without a shuffle.
-BROADCAST_REVISIONS = 1_000_000
+from seriesmill.sources.scratch import temporary_tables
 
 
 @dataclass
@@ -41,12 +35,14 @@ class Changes:
     """What one run does.
 
     ``merge`` upserts rows into a table with a key, where they must be unique and are read twice, and appends them to
-    one without. ``replace`` gives a table new contents. ``receipt`` is the run's result, which a repeated run returns.
+    one without. ``replace`` gives a table new contents. ``receipt`` is the run's result, which a repeated run returns,
+    and ``note`` is a little JSON for the next run.
     """
 
     merge: dict[Table, DataFrame] = field(default_factory=dict)
     replace: dict[Table, DataFrame] = field(default_factory=dict)
     receipt: DataFrame | None = None
+    note: dict = field(default_factory=dict)
 
 
 class VersionedTables:
@@ -68,27 +64,26 @@ class VersionedTables:
         self._known_version = version
         return version
 
+    @property
+    def note(self) -> dict:
+        return self._commit(self.version).get("note", {})
+
+    def parts(self, table: Table, version: int | None = None) -> Parts:
+        """The table as it is now, or as it was at an earlier version."""
+        named = self._commit(self.version if version is None else version)["tables"].get(table.name)
+        if named is None:
+            path = table.path_in(self.location)
+            return Parts(self.spark, table, path if table in self.required or files.exists(self.spark, path) else None)
+        # Own paths are named relative to the location, so that the whole can be moved; shared ones in full.
+        plain, *folders = [path and (path if ":/" in path else f"{self.location}/{path}") for path in named["paths"]]
+        return Parts(self.spark, table, plain, tuple(folders), named["buckets"])
+
     def paths(self, table: Table) -> list[str]:
-        """The folders and files that hold the table's rows, oldest first."""
-        listed = self._listing(self.version).get(table.name)
-        if listed is None:
-            has_rows = table in self.required or files.exists(self.spark, table.path_in(self.location))
-            listed = [table.file_name] * has_rows
-        # Own paths are listed relative to the location, so that the whole can be moved; shared ones in full.
-        return [path if ":/" in path else f"{self.location}/{path}" for path in listed]
+        return self.parts(table).paths
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows. Later commits don't affect the result."""
-        return stacked(*[rows.select(table.columns) for rows in self._scans(table)])
-
-    def is_present(self, table: Table) -> bool:
-        """False if the table was never written, or if one of its paths is gone or holds no file."""
-        paths = self.paths(table)
-        return bool(paths) and all(files.has_entries(self.spark, path) for path in paths)
-
-    def columns_present(self, table: Table) -> list[str] | None:
-        """The columns that the table's oldest files really have, or None for an absent table."""
-        return self.spark.read.parquet(self.paths(table)[0]).columns if self.is_present(table) else None
+        return self.parts(table).rows()
 
     def has_applied(self, run_id: str) -> bool:
         return self._commit_of(run_id) is not None
@@ -97,80 +92,61 @@ class VersionedTables:
         """Commit what ``work`` returns, all or nothing, unless ``run_id`` is committed already; give its receipt."""
         with temporary_tables(self.spark):
             commit = self._commit_of(run_id) or self._apply(run_id, work)
-        if not commit[_RECEIPT]:
+        if "receipt" not in commit:
             return None
-        return self._scan([f"{self.location}/{commit['attempt']}/{_RECEIPT}"], StructType.fromJson(commit[_RECEIPT]))
+        reader = self.spark.read.schema(StructType.fromJson(commit["receipt"]))
+        return reader.parquet(f"{self._run_folder(run_id)}/{commit['attempt']}/receipt")
+
+    def compact(self, *tables: Table) -> None:
+        """Fold each of the tables, by default the required ones, into one folder in the library's own layout."""
+        loose = [parts for parts in map(self.parts, tables or self.required) if parts.plain or parts.folders[1:]]
+        if loose:
+            self.apply_once(f"compact-{self.version}", lambda: Changes(replace={p.table: p.rows() for p in loose}))
 
     def branch(self, location: str) -> Self:
         """A copy of the required tables that can be changed freely. It shares their files, so no data is moved."""
         copy = type(self)(self.spark, location)
-        shared = {table.name: self.paths(table) for table in self.required}
-        copy._publish(1, {"attempt": None, "tables": shared, _RECEIPT: None})
+        copy._publish(1, {"tables": {table.name: copy._named(self.parts(table)) for table in self.required}})
         return copy
 
     def unused_folders(self) -> list[str]:
         """The table folders of failed attempts and earlier versions. Older readers and branches may still use them."""
-        listed = [f"{self.location}/{path}" for paths in self._listing(self.version).values() for path in paths]
-        in_use = {*listed, *[path.rpartition("/")[0] for path in listed]}
-        written = files.matching(self.spark, f"{self.location}/runs/*/*/*")
-        return [path for path in written if path not in in_use and not path.endswith(f"/{_RECEIPT}")]
+        tables = self._commit(self.version)["tables"].values()
+        in_use = {f"{self.location}/{path}" for named in tables for path in named["paths"]}
+        return [path for path in files.matching(self.spark, f"{self.location}/tables/*/*") if path not in in_use]
 
     def _apply(self, run_id: str, work: Callable[[], Changes]) -> dict:
         version = self.version + 1
-        attempt = f"{_run_folder(run_id)}/{version}-{files.unique_name()}"
-        commit = {"attempt": attempt, "tables": self._listing(version - 1), _RECEIPT: None}
-        changes = work()
-
-        def write(table: Table, rows: DataFrame, kept: list[str]) -> None:
-            rows, folder = table.conform(rows), f"{self.location}/{attempt}/{table.name}"
-            if table.key and kept:
-                rows, kept = self._upserted(table, rows, kept)
-            elif table.key or table in changes.replace:
-                rows = _in_ranges(rows, table)
-            if rows is not None:
-                _in_order(rows, table).write.parquet(folder)
-                commit["tables"][table.name] = [path.removeprefix(f"{self.location}/") for path in (*kept, folder)]
-
-        writes = [partial(write, table, rows, []) for table, rows in changes.replace.items()]
-        writes += [partial(write, table, rows, self.paths(table)) for table, rows in changes.merge.items()]
+        attempt, changes = f"{version:010d}-{files.unique_name()}", work()
+        commit = {"attempt": attempt, "tables": self._commit(version - 1)["tables"], "note": changes.note}
+        files.make_folder(self.spark, own_folder := f"{self._run_folder(run_id)}/{attempt}")
+
+        def write(before: Parts, rows: DataFrame) -> None:
+            after = before.with_rows(rows, f"{self.location}/tables/{before.table.name}/part={attempt}")
+            commit["tables"][before.table.name] = self._named(after)
+
+        writes = [partial(write, Parts(self.spark, table), rows) for table, rows in changes.replace.items()]
+        writes += [partial(write, self.parts(table, version - 1), rows) for table, rows in changes.merge.items()]
         if changes.receipt is not None:
-            writes.append(partial(changes.receipt.write.parquet, f"{self.location}/{attempt}/{_RECEIPT}"))
-            commit[_RECEIPT] = changes.receipt.schema.jsonValue()
+            writes.append(partial(changes.receipt.write.parquet, f"{own_folder}/receipt"))
+            commit["receipt"] = changes.receipt.schema.jsonValue()
         concurrently(self.spark, *writes)
         self._publish(version, commit)
         return commit
 
-    def _upserted(self, table: Table, rows: DataFrame, paths: list[str]) -> tuple[DataFrame | None, list[str]]:
-        """The rows that an upsert must write, None if it changes nothing, and the paths that stay as they are."""
-        key, stored = list(table.key), self._scan(paths, table.ddl)
-        old = stored.select(*key, _exact_row(table).alias("_row"), F.col("_metadata.file_path").alias("_file"))
-        compared = rows.join(old.join(rows.select(key[0]).distinct(), key[0], "left_semi").hint("merge"), key, "left")
-        differing = compared.where(~_exact_row(table).eqNullSafe(F.col("_row"))).drop("_row")
-        figures = F.count("*"), F.count("_file"), F.collect_set("_file")
-        differing, (count, revisions, addresses) = materialize_measuring(differing, table.name, *figures)
-        changed, outdated = differing.select(table.columns), set(map(_plain_path, addresses))
-        if not outdated:
-            return _in_ranges(changed, table) if count else None, paths
-        former, revised = self._scan(sorted(outdated), table.ddl), differing.where("_file IS NOT NULL").select(key)
-        if revisions <= BROADCAST_REVISIONS:
-            rewritten = stacked(_in_ranges(changed, table), former.join(F.broadcast(revised), key, "left_anti"))
-        else:
-            rewritten = _in_ranges(stacked(changed, former.join(revised.hint("merge"), key, "left_anti")), table)
-        return rewritten, sorted(set(map(_plain_path, stored.inputFiles())) - outdated)
+    def _named(self, parts: Parts) -> dict:
+        paths = [path and path.removeprefix(f"{self.location}/") for path in (parts.plain, *parts.folders)]
+        return {"paths": paths, "buckets": parts.buckets}
 
     def _commit_of(self, run_id: str) -> dict | None:
-        run_folder = _run_folder(run_id)
-        for attempt in files.names_in(self.spark, f"{self.location}/{run_folder}"):
+        for attempt in files.names_in(self.spark, self._run_folder(run_id)):
             version = int(attempt.partition("-")[0])
-            if version <= self.version and (commit := self._commit(version))["attempt"] == f"{run_folder}/{attempt}":
+            if version <= self.version and (commit := self._commit(version)).get("attempt") == attempt:
                 return commit
         return None
 
-    def _listing(self, version: int) -> dict:
-        return self._commit(version)["tables"] if version else {}
-
     def _commit(self, version: int) -> dict:
-        return json.loads(files.read_text(self.spark, self._commit_path(version)))
+        return json.loads(files.read_text(self.spark, self._commit_path(version))) if version else {"tables": {}}
 
     def _publish(self, version: int, commit: dict) -> None:
         files.write_text(self.spark, self._commit_path(version), json.dumps(commit, indent=1))
@@ -178,34 +154,5 @@ class VersionedTables:
     def _commit_path(self, version: int) -> str:
         return f"{self.location}/commits/{version:010d}.json"
 
-    def _scan(self, paths: list[str], schema: str | StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _scans(self, table: Table) -> list[DataFrame]:
-        """The first path is read apart: another writer may have given it partition folders, which the others lack."""
-        paths = self.paths(table)
-        return [self._scan(part, table.ddl) for part in (paths[:1], paths[1:]) if part] or [table.empty(self.spark)]
-
-
-def _run_folder(run_id: str) -> str:
-    return f"runs/{files.file_name(run_id)}"
-
-
-def _plain_path(address: str) -> str:
-    return unquote(address).replace(":///", ":/", 1)
-
-
-def _exact_row(table: Table) -> Column:
-    """The columns beside the key, for comparison. Zero and minus zero are equal, but the one replaces the other."""
-    values = [f"`{name}`" for name in table.columns if name not in table.key]
-    signs = [f"if(`{name}` = 0, string(`{name}`), NULL)" for name, kind in table.types.items() if kind == "double"]
-    return F.expr(f"struct({', '.join(values + signs)})")
-
-
-def _in_ranges(rows: DataFrame, table: Table) -> DataFrame:
-    """Give each file a range of the table's layout. That costs a shuffle, and keeps a later upsert to few files."""
-    return rows.repartitionByRange(*map(F.expr, table.layout)) if table.layout else rows
-
-
-def _in_order(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.sortWithinPartitions(*map(F.expr, table.layout)) if table.layout else rows
+    def _run_folder(self, run_id: str) -> str:
+        return f"{self.location}/runs/{files.file_name(run_id)}"

@@ -28,7 +28,13 @@ from seriesmill.sources.landing import Landing
 from seriesmill.sources.schemas import UPDATE_LOG, Table
 from seriesmill.sources.scratch import materialize
 from seriesmill.sources.versioned import Changes, VersionedTables
-from seriesmill.streaming.runner import commit_batches, run_to_end, with_kept_rows, with_state_partitions
+from seriesmill.streaming.runner import (
+    commit_batches,
+    run_to_end,
+    with_kept_rows,
+    with_state_off_heap,
+    with_state_partitions,
+)
 
 WINDOW_HOURS = 24
 
@@ -100,18 +106,27 @@ def watch_error_windows(landing: Landing, output: str, threshold: int = ALERT_TH
 
 
 def track_retry_counts(landing: Landing, output: str, retry_limit: int = RETRY_LIMIT) -> DataFrame:
-    """Keep each series' errors and retries per day, and whether it is ``clear``, ``eligible`` or ``exhausted``."""
+    """Keep each series' errors and retries per day, and whether it is ``clear``, ``eligible`` or ``exhausted``.
+
+    The state has a row for each failing series and day, and is never trimmed, so it is kept off the heap.
+    """
     tables = VersionedTables(landing.spark, output)
     has_retries_left = F.col("retries") < retry_limit
     state = F.when(F.col("errors") == 0, "clear").when(has_retries_left, "eligible").otherwise("exhausted")
     counts = (
-        landing.stream(UPDATE_LOG)
+        replace(landing, spark=with_state_off_heap(landing.spark))
+        .stream(UPDATE_LOG)
         .where(is_about_series() & (is_error() | is_retry()))
         .groupBy("series_id", log_day().alias("day"))
         .agg(F.count_if(is_error()).alias("errors"), F.count_if(is_retry()).alias("retries"))
         .withColumn("state", state)
     )
-    commit_batches(counts, tables, RETRY_COUNTS.name, lambda changed: Changes({RETRY_COUNTS: changed}), "update")
+
+    def changes_of(changed: DataFrame) -> Changes:
+        # Reading the batch a second time would load and commit its state again.
+        return Changes({RETRY_COUNTS: materialize(changed, "counts")})
+
+    commit_batches(counts, tables, RETRY_COUNTS.name, changes_of, "update")
     return tables.read(RETRY_COUNTS)
 
 

@@ -14,6 +14,14 @@ from seriesmill.sources.schemas import Table
 from seriesmill.sources.scratch import materialize
 from seriesmill.sources.versioned import Changes, VersionedTables
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_OFF_HEAP_STATE = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # All stores of an executor then share one budget of memory, and keep the rest on its disk.
+    f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
+}
+
 
 def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process the files that have landed since the checkpoint, then stop; a scheduler starts the next pass."""
@@ -30,8 +38,15 @@ def commit_batches(
     """Commit the changes that each batch of the stream ``name`` causes.
 
     The checkpoint lies with the tables, so batch numbers and commits can't part ways. After a stop Spark may hand the
-    last batch over again; its commit is then found and nothing is applied twice.
+    last batch over again; its commit is then found and nothing is applied twice. A table that has grown
+    by half through its batches is folded when the pass ends.
     """
+    merged: set[Table] = set()
+
+    def work(batch: DataFrame) -> Changes:
+        changes = changes_of(batch)
+        merged.update(changes.merge)
+        return changes
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         run_id = f"{name}-batch-{batch_id}"
@@ -39,10 +54,12 @@ def commit_batches(
             # Spark advances a stream's state only while the batch is being read.
             batch.write.format("noop").mode("append").save()
         else:
-            tables.apply_once(run_id, lambda: changes_of(batch))
+            tables.apply_once(run_id, lambda: work(batch))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit)
     run_to_end(writer, f"{tables.location}/checkpoints/{name}")
+    if overgrown := [table for table in merged if tables.parts(table).is_overgrown()]:
+        tables.compact(*overgrown)
 
 
 def spread_batch(batch: DataFrame) -> DataFrame:
@@ -64,8 +81,20 @@ def with_kept_rows(arrived: DataFrame, tables: VersionedTables, table: Table) ->
 
 def with_state_partitions(spark: SparkSession, partitions: int) -> SparkSession:
     """A copy of the session whose streams keep their state in that many partitions, each a file per batch."""
+    return _session_with(spark, {"spark.sql.shuffle.partitions": str(partitions)})
+
+
+def with_state_off_heap(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose streams keep their state in RocksDB, and checkpoint only a batch's changes to it.
+
+    A stream that was started otherwise keeps the state store that its checkpoint names.
+    """
+    return _session_with(spark, _OFF_HEAP_STATE)
+
+
+def _session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     copy = spark.newSession()
-    for name, value in {**spark.conf.getAll, "spark.sql.shuffle.partitions": partitions}.items():
+    for name, value in {**spark.conf.getAll, **settings}.items():
         if copy.conf.get(name, None) != value:
             # Spark refuses settings that belong to the whole application, which the copy shares anyway.
             with suppress(AnalysisException):

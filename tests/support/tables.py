@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import random
 from collections.abc import Iterable
@@ -152,6 +154,12 @@ def run_sql(sql: str, tables: dict[str, list[dict]]) -> list[dict]:
         return pa.table(database.sql(sql)).to_pylist()
 
 
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import random
-import re
 import shutil
 from datetime import date
 
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from seriesmill.plans import ingest
 from seriesmill.plans.inspection import check_integrity
-from seriesmill.sources import files, scratch, versioned
+from seriesmill.sources import files, scratch
 from seriesmill.sources.schemas import (
     INCOMING_POINTS,
     INCOMING_SERIES,
@@ -102,14 +101,14 @@ def test_deliveries_replace_upsert_quarantine_and_log(store, deliveries, points)
     assert logged == [(NOW, "UPDATE", "SUCCESS", "Stored 1 points"), (NOW, "UPDATE", "SUCCESS", "Stored 3 points")]
 
 
-@pytest.mark.parametrize("broadcast_revisions", [0, 1])
-def test_a_revision_keeps_the_other_rows_of_its_file(spark, store, monkeypatch, broadcast_revisions):
-    monkeypatch.setattr(versioned, "BROADCAST_REVISIONS", broadcast_revisions)
+@pytest.mark.parametrize("is_bucketed", [False, True])
+def test_a_revision_keeps_all_other_rows(spark, store, is_bucketed):
+    if is_bucketed:
+        store.compact()
     changed, others = [("A", FEB, None), ("A", MAR, 5.0)], [("A", JAN, 1.0), ("B", JAN, 3.0)]
     store.apply_once("revise", lambda: Changes({SERIES_VALUES: frame(spark, SERIES_VALUES, [*changed, others[0]])}))
     assert tuples_of(store.values()) == [others[0], *changed, others[1]]
-    if broadcast_revisions:
-        assert others in [tuples_of(spark.read.parquet(path)) for path in store.values().inputFiles()]
+    assert tuples_of(spark.read.parquet(store.paths(SERIES_VALUES)[-1]), *SERIES_VALUES.columns) == changed
 
 
 def test_a_failed_write_leaves_the_store_as_it_was_and_logs_an_error(store, deliveries, points):
@@ -160,18 +159,20 @@ def test_a_point_revises_a_stored_one_unless_they_are_identical(spark, tmp_path)
     assert repr([value for *_, value in tuples_of(store.values())]) == repr(delivered)
 
 
-def test_an_upsert_rewrites_only_the_files_in_which_it_changes_a_row(spark, tmp_path):
-    tables = VersionedTables(spark, str(tmp_path / "with space and 100%"))
+def test_an_upsert_writes_only_the_rows_that_it_changes(spark, tmp_path):
+    tables = VersionedTables(spark, str(tmp_path / "with space, 'quotes' and 100%"))
 
-    def files_after(*rows) -> set[str]:
+    def written_for(*rows) -> list[tuple]:
+        before = tables.parts(SERIES_VALUES)
         tables.apply_once(f"run {tables.version}", lambda: Changes({SERIES_VALUES: frame(spark, SERIES_VALUES, rows)}))
-        return set(tables.read(SERIES_VALUES).inputFiles())
+        return tuples_of(tables.parts(SERIES_VALUES).since(before).rows())
 
-    with_a = files_after(("A", JAN, 1.0), ("A", FEB, None))
-    with_both = files_after(("A", JAN, 1.0), ("B", JAN, 2.0), ("B", FEB, 3.0))
-    assert with_a < with_both == files_after(("A", FEB, None), ("B", JAN, 2.0))
-    assert files_after(("A", JAN, 1.0), ("B", JAN, 4.0)) & with_both == with_a
+    assert written_for(("A", JAN, 1.0), ("A", FEB, None)) == [("A", JAN, 1.0), ("A", FEB, None)]
+    assert written_for(("A", JAN, 1.0), ("B", JAN, 2.0), ("B", FEB, 3.0)) == [("B", JAN, 2.0), ("B", FEB, 3.0)]
+    assert written_for(("A", FEB, None), ("B", JAN, 2.0)) == []
+    assert written_for(("A", JAN, 1.0), ("B", JAN, 4.0)) == [("B", JAN, 4.0)]
     assert [row[2] for row in tuples_of(tables.read(SERIES_VALUES))] == [1.0, None, 4.0, 3.0]
+    assert written_for(("A", JAN, 9.0)) + written_for(("A", JAN, 1.0)) == [("A", JAN, 9.0), ("A", JAN, 1.0)]
 
 
 def test_a_branch_leaves_its_origin_untouched(store, points, tmp_path):
@@ -180,7 +181,7 @@ def test_a_branch_leaves_its_origin_untouched(store, points, tmp_path):
     assert set((tmp_path / "store").rglob("*")) == files_before
 
 
-def test_after_many_merges_the_latest_wins_and_a_read_is_a_plain_scan(spark, tmp_path, capsys):
+def test_after_many_merges_the_latest_wins_and_a_read_exchanges_nothing(spark, tmp_path, capsys):
     dice, tables, expected = random.Random(8), VersionedTables(spark, str(tmp_path)), {}
     for run in range(1, 12):
         rows = [(series, JAN, float(run)) for series in dice.sample("ABCDEFGHIJKL", 3)]
@@ -189,7 +190,8 @@ def test_after_many_merges_the_latest_wins_and_a_read_is_a_plain_scan(spark, tmp
         expected |= {row[0]: row for row in rows}
     assert tuples_of(tables.read(SERIES_VALUES)) == sorted(expected.values())
     tables.read(SERIES_VALUES).explain()
-    assert not re.search("Join|Exchange|Aggregate", capsys.readouterr().out)
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and plan.count("FileScan") == 3
 
 
 def test_compacting_or_copying_a_store_keeps_its_rows(store, deliveries, points, tmp_path):
@@ -199,7 +201,7 @@ def test_compacting_or_copying_a_store_keeps_its_rows(store, deliveries, points,
     copy = Store(store.spark, str(shutil.copytree(tmp_path / "store", tmp_path / "copy")))
     assert contents(copy) == before
     assert all(len(copy.paths(table)) == 1 for table in STORE_TABLES)
-    assert [path.rpartition("/")[2] for path in copy.unused_folders()] == ["update_log"]
+    assert [path.split("/")[-2] for path in copy.unused_folders()] == [table.name for table in STORE_TABLES]
     assert all("/copy/" in path for path in copy.values().inputFiles())
 
 
@@ -217,6 +219,14 @@ def test_a_sound_store_passes_the_integrity_check(store):
     assert tuples_of(check_integrity(store)) == [([], True, 2, 3)]
 
 
+def test_a_lost_revision_is_reported_and_never_read_as_empty(store, points):
+    ingest.upsert_values(store, points, NOW)
+    files.move(store.spark, store.paths(SERIES_VALUES)[-1], f"{store.location}/elsewhere")
+    assert tuples_of(check_integrity(store)) == [(["missing table series_values"], False, 2, 0)]
+    with pytest.raises(FileNotFoundError):
+        store.values()
+
+
 def test_missing_tables_and_columns_are_reported_in_order(spark, tmp_path):
     metadata = arrow_table(SERIES_METADATA, [("A",)]).drop_columns(["units", "notes"])
     pq.write_table(metadata.rename_columns({"title": "Title"}), SERIES_METADATA.path_in(str(tmp_path)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -10,13 +11,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from seriesmill.queries import sql_of
+from seriesmill.sources import parts
 from seriesmill.sources.landing import Landing
-from seriesmill.sources.schemas import REJECTED_PAYLOADS, SERIES_CATALOGUE
+from seriesmill.sources.schemas import REJECTED_PAYLOADS, SERIES_CATALOGUE, SERIES_METADATA
 from seriesmill.sources.store import Store
 from seriesmill.sources.versioned import VersionedTables
 from seriesmill.streaming import fetches, log
 from tests.support import plain_queries
 from tests.support.faults import stop_at_call
+from tests.support.portal import series_page
 from tests.support.tables import NOW, ago, assert_same_rows, read_tables, run_sql, tuples_of, write_tables
 
 
@@ -56,9 +59,19 @@ def test_error_windows_and_each_alert_once(spark, disturbed, tables, output):
     assert alerts and alerts == tuples_of(windows.where("alert"), "window_start")
 
 
-def test_retry_counts(disturbed, tables, output):
+def test_retry_counts_with_their_state_off_the_heap(disturbed, tables, output):
     counts = disturbed(lambda landing: log.track_retry_counts(landing, output), "update_log")
     assert_same_rows(counts, run_sql(sql_of("stream_retry_counts"), tables))
+    state_files = {path.suffix for path in Path(output).glob("checkpoints/*/state/*/*/*")}
+    assert ".changelog" in state_files and ".delta" not in state_files
+
+
+def test_a_table_that_batches_have_overgrown_is_folded(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(parts, "_FOLDERS_TO_FOLD", 2)
+    pages = [(n, "A", ago(days=n), series_page(stamp=f"stamp {n}")) for n in range(3)]
+    landing = Landing(spark, write_tables(tmp_path / "landing", files=3, series_pages=pages), files_per_batch=1)
+    assert fetches.queue_changed_series(landing, SERIES_METADATA.empty(spark), output).count() == 3
+    assert len(VersionedTables(spark, output).paths(fetches.DOWNLOAD_QUEUE)) == 1
 
 
 def test_series_health(disturbed, tables, output):
