@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesmill.operators.keyed import earliest, lookup
+from seriesmill.operators.keyed import earliest, lookup, stacked
 from seriesmill.operators.ordering import numbered
-from seriesmill.session import concurrently
 from seriesmill.sources import files
 from seriesmill.sources.scratch import materialize, materialize_measuring, saved, temporary_tables, written
 
@@ -18,6 +16,10 @@ logger = logging.getLogger(__name__)
 
 # A walk advances this many levels in one job before it saves them and renumbers its frontier.
 LEVELS_PER_STRIDE = 6
+# A leap follows chains of any length, and up to this many other edges in a row.
+SIDE_EDGES_PER_LEAP = 12
+# Longer chains are followed in stretches of this many nodes, so that no task holds more.
+CHAIN_STRETCH = 100_000
 
 # A walk's columns, and their values for the target of a followed edge and for a node that was reached before.
 _FIELDS = "node, depth, turn, parent, head, steps, is_frontier"
@@ -33,7 +35,7 @@ def breadth_first(start: DataFrame, edges: DataFrame, folder: str) -> DataFrame:
     kept; a turn is the number of a recent ancestor and the few hops since, so it doesn't grow with the depth.
 
     Edges where ``continues`` is true form chains, and a node lies ``steps`` such edges behind its chain's ``head``.
-    Where the walk only follows chains, it leaps along them. Progress is saved in ``folder``, where a walk takes it up.
+    Once a chain proves longer than a stride, the walk leaps. Progress is saved in ``folder``, where a walk takes it up.
     """
     spark = edges.sparkSession
     origin = start.selectExpr(f"stack(1, node, 0, '', string(NULL), node, 0, true) AS ({_FIELDS})")
@@ -41,8 +43,8 @@ def breadth_first(start: DataFrame, edges: DataFrame, folder: str) -> DataFrame:
     newest = saved(origin, snapshots[0])
     while True:
         visited = reader.parquet(*snapshots)
-        ends, heads, depth = newest.selectExpr("count_if(is_frontier)", "count_if(steps = 0)", "max(depth)").first()
-        if not ends:
+        depth, steps = newest.where("is_frontier").selectExpr("max(depth)", "max(steps)").first()
+        if depth is None:
             return visited.drop("is_frontier")
         snapshots.append(f"{folder}/beyond-{depth:09d}")
         if not files.exists(spark, snapshots[-1]):
@@ -50,7 +52,11 @@ def breadth_first(start: DataFrame, edges: DataFrame, folder: str) -> DataFrame:
             unspent = edges.join(visited, F.expr("target = node"), "left_anti")
             with temporary_tables(spark):
                 frontier = _renumbered(newest.where("is_frontier")) if depth else newest
-                written((_stride if heads else _leap)(frontier, unspent), snapshots[-1])
+                if steps <= LEVELS_PER_STRIDE:
+                    written(_stride(frontier, unspent), snapshots[-1])
+                else:
+                    ahead = _saved_chains(edges, folder).join(visited.where(f"depth < {depth}"), "node", "left_anti")
+                    written(_leap(frontier, unspent, ahead).where(f"depth > {depth}"), snapshots[-1])
         newest = reader.parquet(snapshots[-1])
 
 
@@ -77,36 +83,73 @@ def _stride(frontier: DataFrame, unspent: DataFrame) -> DataFrame:
     return reached
 
 
-def _leap(frontier: DataFrame, unspent: DataFrame) -> DataFrame:
-    """Presume that the walk only follows the frontier's chains, and keep the levels up to the first where it doesn't.
+def _leap(frontier: DataFrame, unspent: DataFrame, chains: DataFrame) -> DataFrame:
+    """Shortest paths in which any part of a chain is one weighted edge, so side links don't hold the walk up.
 
-    Until then the presumed nodes are the true ones, so the edges out of them give that level rightly too.
+    Each pass takes one edge from the nodes whose path has just improved, and then runs along the chains. A turn leaves
+    the chain's own hops out and still sorts as the full path would: a path that is still on its chain ends in 1; one
+    that left it by an earlier link than the chain's has 0 there, and one that left by a later link 2, each followed by
+    the place where it left, counted up or down. Levels up to the shallowest improvement are final.
     """
-    unspent = materialize(unspent, "unspent")
-    presumed = _along_chains(frontier, earliest(unspent.where("continues"), ["source"], ["hop"]))
-    arrivals = materialize(_next_level(presumed, unspent), "arrivals")
-    foreseen = presumed.selectExpr("node AS due_node", "depth AS due_depth", "turn AS due_turn")
-    as_foreseen = F.expr("node = due_node AND depth = due_depth AND startswith(turn, due_turn)")
-    last_level = arrivals.join(foreseen, as_foreseen, "left_anti").agg(F.min("depth")).first()[0]
-    if last_level is None:
-        return arrivals.withColumn("is_frontier", F.lit(False))
-    return arrivals.where(F.col("depth") <= last_level).withColumn("is_frontier", F.col("depth") == last_level)
-
-
-def _along_chains(nodes: DataFrame, successors: DataFrame) -> DataFrame:
-    """The nodes and all that follow them, each with the turn of its first node; by pointer doubling."""
-    jumps, span, count_before, count = successors.select("source", "target"), 1, -1, 0
-    while count > count_before:
-        moved = {"node": F.col("target"), "depth": F.col("depth") + span, "steps": F.col("steps") + span}
-        further = nodes.join(jumps, F.expr("node = source")).withColumns(moved).select(nodes.columns)
-        twice = jumps.toDF("source", "halfway").join(jumps.toDF("halfway", "target"), "halfway").drop("halfway")
-        count_before, span = count, 2 * span
-        (nodes, (count,)), jumps = concurrently(
-            nodes.sparkSession,
-            partial(materialize_measuring, _first_arrivals(nodes.union(further)), "chains", F.count("*")),
-            partial(materialize, twice, "jumps"),
-        )
-    return nodes
+    unspent, chains = materialize(unspent, "unspent"), materialize(chains, "chains")
+    fork = "if(hop < onward, '0' || lpad(hex(place), 8, '0'), '2' || right(hex(~place), 8))"
+    turn = F.expr(f"left(turn, len(turn) - 1) || {fork}")
+    found = frontier.withColumn("turn", F.expr("turn || '1'"))
+    for _ in range(SIDE_EDGES_PER_LEAP + 1):
+        shallowest = F.min(F.when(F.col("is_frontier"), F.col("depth")))
+        known, (unsettled,) = materialize_measuring(_along_chains(found, chains), "leap", shallowest)
+        if unsettled is None:
+            return known.select(frontier.columns)
+        followed = known.where("is_frontier").join(unspent, F.expr("node = source")).withColumn("turn", turn)
+        arrivals = followed.selectExpr(f"stack(1, {_ARRIVAL}) AS ({_FIELDS})").withColumn("turn", F.expr("turn || '1'"))
+        found = known.where("is_entry").select(frontier.columns).withColumn("is_frontier", F.lit(False)).union(arrivals)
+    settled = known.select(frontier.columns).where(F.col("depth") <= unsettled)
+    return settled.withColumn("is_frontier", F.col("depth") == unsettled)
+
+
+def _along_chains(found: DataFrame, chains: DataFrame) -> DataFrame:
+    """Give each node the best of the paths found to it or to a node before it in its chain, as a running minimum."""
+    path = F.min(F.struct("depth", "turn", "is_frontier", "parent", "head", "steps")).alias("path")
+    placed = found.groupBy("node").agg(path).join(chains, "node", "full").fillna(0, "place")
+    stretch = Window.partitionBy(F.coalesce("chain", "node"), F.expr(f"place DIV {CHAIN_STRETCH}")).orderBy("place")
+    entry = F.expr("if(path IS NULL, NULL, struct(path.depth - place AS lead, path.turn, path, place))")
+    reached = placed.withColumn("best", F.min(entry).over(stretch)).where("best IS NOT NULL")
+    return reached.selectExpr(
+        "node",
+        "best.lead + place AS depth",
+        "best.turn",
+        "if(place = best.place, best.path.parent, before) AS parent",
+        "best.path.head",
+        "best.path.steps + place - best.place AS steps",
+        "best.path.is_frontier",
+        "place = best.place AS is_entry",
+        "place",
+        "onward",
+    )
+
+
+def _saved_chains(edges: DataFrame, folder: str) -> DataFrame:
+    """Each ``node`` of a chain with its ``place`` in it, the node ``before`` it and the hop ``onward``.
+
+    Where chains fork or merge, one edge stays part of the chain. Pointer doubling finds each chain's first node, which
+    in a cycle is the least one, and names the ``chain`` after it.
+    """
+    spark, path = edges.sparkSession, f"{folder}/chains"
+    if files.exists(spark, path):
+        return spark.read.parquet(path)
+    links = earliest(earliest(edges.where("continues"), ["source"], ["hop"]), ["target"], ["source"])
+    ends = stacked(links.selectExpr("source AS node", "hop"), links.selectExpr("target AS node", "source"))
+    nodes = ends.groupBy("node").agg(F.max("source").alias("before"), F.max("hop").alias("onward"))
+    first = "struct(before IS NOT NULL AS is_inner, node AS chain, 0 AS place) AS first"
+    nodes, span, moved = materialize(nodes.selectExpr("*", "before AS jump", first), "chains"), 1, True
+    while moved:
+        shifted = F.col("first").withField("place", F.col("first.place") + span)
+        earlier = nodes.select("node", "jump", shifted).toDF("jump", "further", "offer")
+        joined = nodes.drop("is_moved").join(earlier, "jump", "left").withColumn("is_moved", F.expr("offer < first"))
+        doubled = joined.withColumns({"jump": F.col("further"), "first": F.least("first", "offer")})
+        nodes, (moved,) = materialize_measuring(doubled.drop("further", "offer"), "chains", F.count_if("is_moved"))
+        span *= 2
+    return written(nodes.select("node", "first.chain", "first.place", "before", "onward"), path)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
