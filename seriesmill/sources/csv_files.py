@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seriesmill.operators.ordering import numbered
+from seriesmill.session import concurrently
 from seriesmill.sources import files
 from seriesmill.sources.schemas import CATALOGUE_FIELDS, SERIES_CATALOGUE
 
@@ -20,6 +23,12 @@ WRITE_OPTIONS = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWh
 # Spark reads a quoted empty field as null unless the null marker is a text that never occurs.
 READ_OPTIONS = {**_DIALECT, "multiLine": True, "nullValue": "\ufdd0null\ufdd0"}
 
+# A line that is a whole record. One of only white space isn't taken for one, since Spark would skip it.
+_FIELD = '(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_WHOLE_RECORD = rf"\A(?![\x00- ]++\z){_FIELD}(?:,{_FIELD})*+\z"
+# Files are told apart by a hash of this many values, which bounds what is collected about them.
+_FILE_HASHES = 1 << 16
+
 
 def write_csv(rows: DataFrame, folder: str) -> DataFrame:
     """Write a new folder of CSV files that appears whole or not at all, and return it read back."""
@@ -38,6 +47,21 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | st
     return spark.read.options(**READ_OPTIONS).csv(path, schema=schema)
 
 
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of CSV files as text, each with a ``_place`` that sorts in the order of file names and records.
+
+    Spark can't cut a file whose records may span lines, and gives all of it to one task. So the lines are looked at
+    first, and only the files in which one leaves a quote open are read that way. All others are cut into pieces.
+    """
+    file = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(_FILE_HASHES))
+    broken_lines = spark.read.text(path).where(~F.col("value").rlike(_WHOLE_RECORD))
+    (uncut,), whole = concurrently(spark, broken_lines.agg(F.collect_set(file)).first, lambda: read_csv(spark, path))
+    cut = spark.read.options(**READ_OPTIONS).option("multiLine", False).csv(path, schema=whole.schema)
+    scans = [cut.where(~file.isin(uncut)), whole.where(file.isin(uncut))] if uncut else [cut]
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    return reduce(DataFrame.union, [scan.withColumn("_place", place) for scan in scans])
+
+
 def id_column(columns: list[str]) -> str:
     """The column with the series ids: ``series_id``, else the first with "id" in its name, in any case."""
     candidates = [name for name in columns if name == "series_id"] or [name for name in columns if "id" in name.lower()]
@@ -49,10 +73,10 @@ def id_column(columns: list[str]) -> str:
 def read_listed_series(spark: SparkSession, path: str) -> DataFrame:
     """The ``CATALOGUE_FIELDS`` of a CSV file, or of a folder of files with the same header, as text.
 
-    Only an ``id_column`` is needed; the other fields are null if absent. A column ``line_no`` is kept too.
+    Only an ``id_column`` is needed; the other fields are null if absent. The ``_place`` and any ``line_no`` are kept.
     """
-    lines = read_csv(spark, path)
-    fields = [*CATALOGUE_FIELDS, *{"line_no"}.intersection(lines.columns)]
+    lines = read_records(spark, path)
+    fields = [*CATALOGUE_FIELDS, "_place", *{"line_no"}.intersection(lines.columns)]
     source = {name: name for name in lines.columns} | {"series_id": id_column(lines.columns)}
     quoted = {field: f"`{name.replace('`', '``')}`" for field, name in source.items()}
     return lines.selectExpr(*[f"{quoted.get(field, 'string(NULL)')} AS {field}" for field in fields])
@@ -68,9 +92,7 @@ def read_series_list(spark: SparkSession, path: str) -> DataFrame:
     lines = read_listed_series(spark, path)
     if "line_no" in lines.columns:
         return SERIES_CATALOGUE.conform(lines)
-    # One task reads a file from start to end, as its records may span lines, so the ids rise in file order.
-    place = {"file": F.col("_metadata.file_path"), "record": F.monotonically_increasing_id()}
-    return numbered(lines.withColumns(place), list(place), "line_no").select(SERIES_CATALOGUE.columns)
+    return numbered(lines, ["_place"], "line_no").select(SERIES_CATALOGUE.columns)
 
 
 def read_list_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import csv
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from seriesmill.operators.catalogue import file_records
 from seriesmill.plans import extract
 from seriesmill.plans.catalogue import read_lists
-from seriesmill.sources.csv_files import id_column, read_list_files, write_csv
+from seriesmill.sources.csv_files import id_column, read_list_files, read_records, read_series_list, write_csv
 from seriesmill.sources.landing import Landing
 from seriesmill.sources.schemas import CATALOGUE_FILES, SERIES_CATALOGUE
 from tests.support import plain_queries
@@ -63,6 +65,23 @@ def test_any_text_survives_being_written_as_csv_and_read_back(spark, tmp_path):
         write_csv(rows, str(tmp_path / "list"))
 
 
+def test_a_large_list_is_read_by_several_tasks_unless_a_record_spans_lines(spark, tmp_path):
+    names = {"a.csv": 'Rates, "real"', "b.csv": "two\nlines", "c.csv": "ž"}
+    lists = {file: [(f"{file}{n * 7919 % 3000}", name) for n in range(3000)] for file, name in names.items()}
+    for file, records in lists.items():
+        with (tmp_path / file).open("w", newline="", encoding="utf-8") as text:
+            csv.writer(text).writerows([("id", "name"), *records])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+
+    tasks = read_records(session, str(tmp_path)).select("name", F.spark_partition_id()).distinct()
+    is_split = dict(tasks.groupBy("name").agg(F.count("*") > 1).collect())
+    assert is_split == {name: "\n" not in name for name in names.values()}
+    in_order = [record for records in lists.values() for record in records]
+    lines = tuples_of(read_series_list(session, str(tmp_path)), "line_no", "series_id", "name")
+    assert lines == [(number, *record) for number, record in enumerate(in_order, 1)]
+
+
 def test_the_id_column_is_series_id_or_else_the_first_with_id():
     assert id_column(["guide", "series_id"]) == "series_id"
     assert id_column(["name", "Series ID", "id"]) == "Series ID"
