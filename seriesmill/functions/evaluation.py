@@ -10,7 +10,41 @@ from pyspark.sql import functions as F
 
 def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed a single time, however often ``use`` mentions it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+    # A fold over nothing hands its start to ``use``. Unlike ``transform``, it doesn't copy the result.
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: use(bound))
+
+
+def runs_of(items: Column) -> Column:
+    """An array that is cheap to mention, such as a lambda's argument, cut into runs about as long as they are many.
+
+    Spark copies a fold's state at every step. A state that grows is therefore kept per run, and joined between runs.
+    """
+    count = F.array_size(items)
+    length = F.sqrt(count).cast("int") + 64
+
+    def run(first: Column) -> Column:
+        return F.slice(items, first, length)
+
+    return F.transform(F.sequence(F.lit(1), F.greatest(count, F.lit(1)), length), run)
+
+
+def running_sums(numbers: Column) -> Column:
+    """For each of an array's whole numbers, the sum of those before it; and then the sum of all."""
+
+    def progress(total: Column, written: Column) -> Column:
+        return F.struct(total.alias("total"), written.alias("written"))
+
+    def after_number(before: Column, number: Column) -> Column:
+        return progress(before["total"] + number, F.concat(before["written"], F.lit(" "), before["total"] + number))
+
+    def after_run(before: Column, run: Column) -> Column:
+        def joined(end: Column) -> Column:
+            return progress(end["total"], F.concat(before["written"], end["written"]))
+
+        return F.aggregate(run, progress(before["total"], F.lit("")), after_number, joined)
+
+    start = progress(F.lit(0).cast("long"), F.lit("0"))
+    return F.split(F.aggregate(evaluated_once(numbers, runs_of), start, after_run)["written"], " ").cast("array<long>")
 
 
 def fenced(value: Column) -> Column:

@@ -2,8 +2,9 @@
 
 A page first goes through ``clean_markup``. In its result every ``<`` starts a real tag, comments and scripts have
 become the empty node ``<>``, and every element has its end tag. A page that had to be balanced for that, or that nests
-deeper than a pattern can follow, also gets numbered tags: ``<7 div class=x>text</7 div>``. So an element's end is found
-at any depth. A ``Selector`` then describes elements, the finders return them as such text, and ``text_of`` and
+deeper than a pattern can follow, gets tags numbered by depth, and each element starts with a copy of its own text
+nodes: ``<7 div class=x><:one|two>one<8 br><:></8 >two</7 >``. So an element's end and its own text are found at any
+depth. A ``Selector`` then describes elements, the finders return them as such text, and ``text_of`` and
 ``attribute_of`` read them.
 
 Every repeated group is possessive, so matching uses no stack and doesn't backtrack however long a page is.
@@ -12,45 +13,49 @@ Every repeated group is possessive, so matching uses no stack and doesn't backtr
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from seriesmill.functions.entities import RARE_ENTITY, decode_common_entities, decode_rare_entities
-from seriesmill.functions.evaluation import evaluated_once
+from seriesmill.functions.evaluation import evaluated_once, running_sums
+from seriesmill.functions.nesting import BLOCKS, HEADINGS, TABLE_PARTS, nested_tags
+from seriesmill.functions.tags import COMMENT, NAME, NAME_ENDS, RAW_TEXT_TAGS, REST_OF_TAG, VALUE, VOID_TAGS, raw_text
 from seriesmill.functions.text import squeeze_spaces
 
-_VOID_TAGS = "area|base|br|col|embed|hr|img|input|link|meta|param|source|track|wbr"
-# Where a page omits end tags of these, each ends an open one of its name, unless a list or table has begun inside that.
-_SELF_ENDING_TAGS = ("a", "dd", "dt", "li", "option", "p", "td", "th", "tr")
-_CONTAINER_TAGS = "dl|ol|select|table|ul"
-
 # Numbering takes longer than reading a page, so balanced pages up to this depth are read without numbers.
 _PLAIN_DEPTH = 20
 _NUMBER = r"(?:\d++ )?+"
-_NAME = r"[A-Za-z][^\s/<>]*+"
-_NAME_ENDS = r"(?=[\s/>])"
-_VALUE = r"""(?>"[^"]*"|'[^']*'|(?!["'])[^\s>]*)"""
-_REST_OF_TAG = rf"(?:[^<>=]+|=\s*+{_VALUE})*+>"
 
 # What follows the "<" of a comment, a declaration or a script; they hold neither elements nor text.
-_HIDDEN = (
-    r"!--(?:-?>|(?:[^-]+|-(?!->))*+(?:-->)?)|[!?][^>]*>?"
-    rf"|(?i:script{_NAME_ENDS}(?:[^<]+|<(?!/script\s*>))*+(?:</script\s*>)?)"
-)
+_HIDDEN = rf"{COMMENT}|(?i:script{NAME_ENDS}(?:[^<]+|<(?!/script\s*>))*+(?:</script\s*>)?)"
+_RAW_START = rf"(?<raw>(?i:{RAW_TEXT_TAGS})){NAME_ENDS}{REST_OF_TAG}"
 _DOCTYPE = "(?i:<!doctype)[^>]*>"
 
 # Separates the pieces that one pass cuts out of a page. As in a browser, cleaned markup never contains it.
 _CUT = "\0"
 
+# Tags that balance may still nest otherwise in a browser. After one of the first tags here, and before any of the
+# second, one of the third may be such a case; the page is then nested tag by tag.
+_DOUBTFUL_NESTINGS = (
+    ("p", "/p", BLOCKS),
+    ("li|/ol|/ul", "/li|ol|ul", "li"),
+    ("dd|dt|/dl", "/dd|/dt|dl", "dd|dt"),
+    ("td|th|/table", "/td|/th|table", TABLE_PARTS),
+    ("tr", "/tr|table", "tr"),
+    ("option", "/option", "optgroup|option"),
+    *[(names, f"/(?:{names})", names) for names in ("a", "button", "form", HEADINGS, "optgroup", "rp|rt")],
+)
+
 
 @dataclass(frozen=True)
 class Selector:
     """Describes elements; conditions that are left out don't apply.
 
     ``css_class`` is one of the element's classes, ``class_part`` any part of its class attribute, and ``says`` a part
-    of the first text node among its own children. Tag names ignore case; the conditions don't.
+    of the first text node among its own children, without any of ``<>=|``. Tag names ignore case; the conditions don't.
     """
 
     tag: str | None = None
@@ -60,21 +65,21 @@ class Selector:
 
     def start(self, group: str) -> str:
         """A pattern for what follows the ``<`` of such an element, as far as is needed to recognise it."""
-        pattern = _NUMBER + (f"(?i:{self.tag}){_NAME_ENDS}" if self.tag else _NAME)
+        pattern = _NUMBER + (f"(?i:{self.tag}){NAME_ENDS}" if self.tag else NAME)
         if self.css_class:
             pattern += _class_holds(rf"""(?<=[\s"'=]){re.escape(self.css_class)}(?=[\s"'>])""")
         if self.class_part:
             pattern += _class_holds(re.escape(self.class_part))
         if self.says:
-            own_text = f"(?:{_node(f'{group}Child')})*+[^<]*?{re.escape(self.says)}"
-            pattern = f"(?={pattern}{_REST_OF_TAG}{own_text})"
+            own_text = rf"(?:{_node(f'{group}Child')})*+(?:[^<]*?|<:\|*+[^|>]*?){re.escape(self.says)}"
+            pattern = f"(?={pattern}{REST_OF_TAG}{own_text})"
         return pattern
 
 
 def _up_to_attribute(name: str) -> str:
     """From the end of a tag's name to the start of its first attribute called ``name``."""
     wanted = rf"(?i:{name})[\s/>=]"
-    return rf"(?:[\s/]*+(?!{wanted})[^\s/>=]++(?:\s*+=\s*+{_VALUE})?+)*+(?=[\s/]*+{wanted})"
+    return rf"(?:[\s/]*+(?!{wanted})[^\s/>=]++(?:\s*+=\s*+{VALUE})?+)*+(?=[\s/]*+{wanted})"
 
 
 def _attribute(name: str) -> str:
@@ -121,10 +126,11 @@ def clean_markup(html: Column) -> Column:
     """The page in the form that the finders expect; see the module's description.
 
     One pass serves most pages. It ends with an empty node unless it stops at a stray "<", at markup inside an
-    attribute value or at a rare entity; only such pages are tidied the long way.
+    attribute value or raw text, or at a rare entity; only such pages are tidied the long way.
     """
+    raw_markup = rf"(?=[INSTXinstx]){_RAW_START}[^<]*+<(?!/(?i:\k<raw>){NAME_ENDS})"
     regular = (
-        rf"""(?:[^<=&\x00]+|<(?=/[A-Za-z]|(?!(?i:script){_NAME_ENDS})[A-Za-z])"""
+        rf"""(?:[^<=&\x00]+|<(?=/[A-Za-z]|(?!(?i:script){NAME_ENDS}|{raw_markup})[A-Za-z])"""
         rf"""|=(?!\s*(?>"[^"<]*|'[^'<]*)<)|(?!{RARE_ENTITY})&)*+"""
     )
     pattern = rf"\G(?:\A\s*{_DOCTYPE})?+({regular})(?:\z|(?!{_DOCTYPE})<(?:{_HIDDEN}))"
@@ -134,85 +140,80 @@ def clean_markup(html: Column) -> Column:
 
 def _tidied(html: Column) -> Column:
     # A tag with markup inside an attribute value keeps only the two attributes that are ever read.
-    quotes_markup = rf"""(?=(?:[^<>=]+|=\s*+(?:"[^"<]*"?|'[^'<]*'?)?)*+<)({_NAME})"""
-    kept = "".join(f"(?={_up_to_attribute(name)}({_attribute(name)}{_VALUE})|)" for name in ("class", "href"))
-    escaped = F.regexp_replace(F.regexp_replace(html, "<(?![!?]|/?[A-Za-z])", "&lt;"), _DOCTYPE, "")
-    tags_only = F.regexp_replace(escaped, f"<(?:{_HIDDEN}|{quotes_markup}{kept}{_REST_OF_TAG})", "<$1$2$3>")
-    pieces = F.regexp_extract_all(tags_only, F.lit(f"<(?:{_REST_OF_TAG})?|[^<]+"), 0)
+    quotes_markup = rf"""(?=(?:[^<>=]+|=\s*+(?:"[^"<]*"?|'[^'<]*'?)?)*+<)({NAME})"""
+    kept = "".join(f"(?={_up_to_attribute(name)}({_attribute(name)}{VALUE})|)" for name in ("class", "href"))
+    as_text = _with_raw_text_escaped(F.replace(html, F.lit(_CUT), F.lit("\N{REPLACEMENT CHARACTER}")))
+    escaped = F.regexp_replace(F.regexp_replace(as_text, "<(?![!?]|/?[A-Za-z])", "&lt;"), _DOCTYPE, "")
+    tags_only = F.regexp_replace(escaped, f"<(?:{_HIDDEN}|{quotes_markup}{kept}{REST_OF_TAG})", "<$1$2$3>")
+    pieces = F.regexp_extract_all(tags_only, F.lit(f"<(?:{REST_OF_TAG})?|[^<]+"), 0)
     decoded = F.transform(pieces, lambda piece: decode_rare_entities(piece, is_tag=piece.startswith("<")))
-    return F.replace(F.array_join(decoded, ""), F.lit(_CUT), F.lit("\N{REPLACEMENT CHARACTER}"))
+    return F.array_join(decoded, "")
 
 
-def _balanced(page: Column) -> Column:
-    is_empty = rf"""(?=(?i:{_VOID_TAGS}){_NAME_ENDS}|{_NAME}(?:/>|{_REST_OF_TAG}(?<=[\s"']/>)))"""
-    with_ends = F.regexp_replace(page, f"<{is_empty}({_NAME}){_REST_OF_TAG}", "$0</$1>")
-    content = "(?:[^<]++|<>)*+"
-    for depth in range(_PLAIN_DEPTH):
-        content = rf"(?:[^<]++|<(?>>|(?<n{depth}>{_NAME}){_REST_OF_TAG}{content}</(?i:\k<n{depth}>)\s*+>))*+"
-    is_plain = rf"\A{content}\z"
-    return evaluated_once(with_ends, lambda ended: F.when(ended.rlike(is_plain), ended).otherwise(_numbered(ended)))
+def _with_raw_text_escaped(html: Column) -> Column:
+    is_raw = rf"(?i:{RAW_TEXT_TAGS}){NAME_ENDS}{REST_OF_TAG}"
+    before = rf"(?:[^<]++|<(?!{is_raw})(?:{_HIDDEN}|{NAME}{REST_OF_TAG})?+)*+"
+    cut = F.regexp_replace(html, rf"\G({before}<{_RAW_START})({raw_text('raw')})", f"$1{_CUT}$3{_CUT}")
+    return _inside_cuts(cut, lambda text: F.replace(text, F.lit("<"), F.lit("&lt;")))
 
 
-def _numbered(page: Column) -> Column:
-    """Number the elements and balance their tags, in one pass over the tags with a stack of the end tags still due.
+def _inside_cuts(page: Column, change: Callable[[Column], Column]) -> Column:
+    """Change what lies between each pair of cuts, and remove them."""
+    pieces = F.transform(F.split(page, _CUT), lambda piece, at: F.when(at % 2 == 1, change(piece)).otherwise(piece))
+    return F.array_join(pieces, "")
 
-    An end tag closes the nearest open element of its name and all inside it, or is dropped if there is none. Whatever
-    is open at the end of the page ends there. The output is gathered in runs, so that it isn't copied at every tag.
-    """
-    # A space ends every name, and a tag that is cut off goes. The text before the first tag follows a stray end tag.
-    spaced = F.regexp_replace(page, f"(</?{_NAME})(?={_REST_OF_TAG})|<(?!>)[^<]*", "$1 ")
-    tags = F.transform(F.split(F.concat(F.lit("/ >"), spaced), "<(?!>)"), _described_tag)
-
-    def if_left_open(name: str) -> Column:
-        starts, ends = (F.regexp_count(page, F.lit(f"(?i)<{slash}{name}{_NAME_ENDS}")) for slash in ("", "/"))
-        return F.when(starts > ends, f" {name}>")
 
-    def balanced(known: Column) -> Column:
-        described = known["tags"]
-        run_length = F.sqrt(F.size(described)).cast("int") + 16
-
-        def after_tag(before: Column, tag: Column) -> Column:
-            return _after_tag(before, tag, known["left_open"])
+def _balanced(page: Column) -> Column:
+    is_empty = rf"""(?=(?i:{VOID_TAGS}){NAME_ENDS}|{NAME}(?:/>|{REST_OF_TAG}(?<=[\s"']/>)))"""
+    with_ends = F.regexp_replace(page, f"<{is_empty}({NAME}){REST_OF_TAG}", "$0</$1>")
+    content = "(?:[^<]++|<>)*+"
+    for depth in range(_PLAIN_DEPTH):
+        content = rf"(?:[^<]++|<(?>>|(?<n{depth}>{NAME}){REST_OF_TAG}{content}</(?i:\k<n{depth}>)\s*+>))*+"
+    doubtful = "|".join(
+        f"(?:{after}){NAME_ENDS}(?:[^<]++|<(?!(?:{before}|{tags}){NAME_ENDS}))*+<(?:{tags}){NAME_ENDS}"
+        for after, before, tags in _DOUBTFUL_NESTINGS
+    )
 
-        def after_run(before: Column, start: Column) -> Column:
-            def appended(run: Column) -> Column:
-                return _progress(F.concat(before["output"], run["output"]), run["due"])
+    def balanced(ended: Column) -> Column:
+        # Like the end of a table, the start of the page is a place where no cell belongs.
+        is_plain = ended.rlike(rf"\A{content}\z") & ~F.concat(F.lit("</table>"), ended).rlike(f"<(?i:{doubtful})")
+        return F.when(is_plain, ended).otherwise(_numbered(ended))
 
-            run_tags = F.slice(described, start, run_length)
-            return F.aggregate(run_tags, _progress("", before["due"]), after_tag, appended)
+    return evaluated_once(with_ends, balanced)
 
-        starts = F.sequence(F.lit(1), F.array_size(described), run_length)
-        return F.aggregate(starts, _progress("", ""), after_run, lambda end: F.concat(end["output"], end["due"]))
 
-    left_open = F.concat_ws("", *map(if_left_open, _SELF_ENDING_TAGS))
-    return evaluated_once(F.struct(tags.alias("tags"), left_open.alias("left_open")), balanced)
+def _numbered(page: Column) -> Column:
+    """The page with the tags of the elements that a browser makes of it, numbered by their depth.
 
+    Sorting the pieces of the result brings the copies of each element's text nodes forward to its start tag.
+    """
+    # A tag that is cut off goes.
+    cut = F.regexp_replace(page, f"<(?!>|/?{NAME}{REST_OF_TAG})[^<]*", " ")
+    cut = F.regexp_replace(cut, f"(</?{NAME})({REST_OF_TAG})", f"$1{_CUT}$2{_CUT}")
 
-def _described_tag(tag_and_text: Column, number: Column) -> Column:
-    """What a tag writes, the end tag that it makes due, and how the due end tag of an element of its name ends."""
-    is_end = tag_and_text.startswith("/")
-    name = F.lower(F.substring_index(F.substring_index(tag_and_text, " ", 1), "/", -1))
-    text = F.substr(tag_and_text, F.instr(tag_and_text, ">") + 1)
-    return F.struct(
-        F.when(is_end, text).otherwise(F.concat(F.lit("<"), number, F.lit(" "), tag_and_text)).alias("output"),
-        F.when(~is_end, F.concat(F.lit("</"), number)).alias("opens"),
-        F.concat(F.lit(" "), name, F.lit(">")).alias("ending"),
-    )
+    def end_tags(deepest: Column, floor: Column) -> Column:
+        numbers = F.array_join(F.sequence(deepest, floor + 1).cast("array<string>"), " ></")
+        return F.when(deepest > floor, F.concat(F.lit("</"), numbers, F.lit(" >"))).otherwise("")
 
+    def piece(place: Column, order: Column | int, *texts: Column) -> Column:
+        return F.struct(place.alias("place"), F.lit(order).alias("order"), F.concat_ws("", *texts).alias("text"))
 
-def _after_tag(before: Column, tag: Column, left_open: Column) -> Column:
-    output, due, ending = before["output"], before["due"], tag["ending"]
-    inner = F.call_function("substring_index", due, ending, F.lit(1))
-    ends_its_kind = left_open.contains(ending) & ~inner.rlike(f" (?:{_CONTAINER_TAGS})>")
-    opened = F.coalesce(F.concat(tag["opens"], ending), F.lit(""))
-    outer = F.substr(due, F.instr(due, ending) + F.length(ending))
-    closing = _progress(F.concat(output, inner, ending, tag["output"]), F.concat(opened, outer))
-    passing = _progress(F.concat(output, tag["output"]), F.concat(opened, due))
-    return F.when(due.contains(ending) & (tag["opens"].isNull() | ends_its_kind), closing).otherwise(passing)
+    def pieces(tag: Column, at: Column) -> Column:
+        starts, ends = tag["depth"] > tag["floor"], tag["was"] > tag["floor"]
+        start_tag = F.concat(F.lit("<"), tag["depth"], F.lit(" "), tag["name"], F.lit(" "), tag["rest"], F.lit("<:"))
+        nodes = F.replace(F.regexp_replace(tag["text"], "[=|]|(?<!<)>", " "), F.lit("<>"), F.lit("|"))
+        copy = F.concat_ws("", F.when(ends, "|"), nodes)
+        return F.array(
+            piece(at, -1, end_tags(tag["was"], tag["floor"]), F.when(starts, start_tag)),
+            piece(F.when(starts, at).otherwise(tag["parent"]), at, F.when(tag["depth"] > 0, copy)),
+            piece(at, 1 << 30, F.when(starts, ">"), tag["text"]),
+        )
 
+    def written(tags: Column) -> Column:
+        in_order = F.sort_array(F.flatten(F.transform(tags, pieces)))
+        return F.concat(F.array_join(in_order["text"], ""), end_tags(F.element_at(tags, -1)["depth"], F.lit(0)))
 
-def _progress(output: Column | str, due: Column | str) -> Column:
-    return F.struct(F.lit(output).alias("output"), F.lit(due).alias("due"))
+    return evaluated_once(nested_tags(cut), written)
 
 
 def first_element(markup: Column, *selectors: Selector) -> Column:
@@ -259,29 +260,60 @@ def texts_with_sibling(markup: Column, selector: Selector, sibling: Selector) ->
 def mark_inside(markup: Column, container: Selector) -> Column:
     """The page with a mark on such elements and on all elements inside them, which ``is_marked`` recognises."""
     pattern = rf"\G({_up_to_element(container)})(?:{_FOUND}|(?s:.*))"
-    outside_and_inside = F.split(F.regexp_replace(markup, pattern, f"$1{_CUT}${{found}}{_CUT}"), _CUT)
-
-    def marked(piece: Column, at: Column) -> Column:
-        return F.when(at % 2 == 1, F.regexp_replace(piece, f"<{_NUMBER}{_NAME}", f"$0 {_CUT}")).otherwise(piece)
-
-    return F.array_join(F.transform(outside_and_inside, marked), "")
+    cut = F.regexp_replace(markup, pattern, f"$1{_CUT}${{found}}{_CUT}")
+    return _inside_cuts(cut, lambda inside: F.regexp_replace(inside, f"<{_NUMBER}{NAME}", f"$0 {_CUT}"))
 
 
 def is_marked(element: Column) -> Column:
-    return element.contains(_CUT) & element.rlike(rf"\A<{_NUMBER}{_NAME} \x00")
+    return element.contains(_CUT) & element.rlike(rf"\A<{_NUMBER}{NAME} \x00")
 
 
 def text_of(element: Column) -> Column:
     """An element's content without tags, with entities decoded and white space squeezed."""
-    return decode_common_entities(squeeze_spaces(F.regexp_replace(element, f"<{_REST_OF_TAG}", "")))
+    return decode_common_entities(squeeze_spaces(F.regexp_replace(element, f"<{REST_OF_TAG}", "")))
+
+
+def short_texts(markup: Column, limit: int) -> Column:
+    """The ``text_of`` every element whose text has fewer than ``limit`` characters, in no particular order.
+
+    No longer text is ever copied. A running sum over the tags gives each its depth and its place in the page's text, in
+    the upper and lower half of one number; in the order of those numbers, every start tag is followed by its end tag.
+    """
+    # Of a tag only "<" and one character stay, and of white space only what ``text_of`` might keep.
+    marks = F.regexp_replace(markup, rf"\A(?:[^<]++|<>)++|<(?::[^>]*+)?>|(<[/\w]){REST_OF_TAG}", "$1")
+    squeezed = F.regexp_replace(squeeze_spaces(marks), "(?<= )((?:<.)++) ", "$1")
+    level, most_bytes = 1 << 32, len("&quot;") * (limit + 1)
+
+    def step(tag: Column) -> Column:
+        return F.when(tag.startswith("/"), -level).otherwise(level) + F.octet_length(tag) - 1
+
+    def placed(tags: Column) -> Column:
+        sums = running_sums(F.transform(tags, step))
+        return F.zip_with(tags, sums, lambda tag, before: before + F.when(tag.startswith("/"), 0).otherwise(level))
+
+    def measured(page: Column) -> Column:
+        tags = F.array_remove(F.split(page, "<"), "")
+        places = evaluated_once(tags, lambda known: F.sort_array(F.slice(placed(known), 1, F.array_size(known))))
+        return F.struct(places.alias("places"), F.regexp_replace(page, "<.", "").cast("binary").alias("text"))
+
+    def texts(page: Column) -> Column:
+        def text(end: Column, at: Column) -> Column:
+            start = page["places"][at - 1]
+            content = F.substring(page["text"], (start % level + 1).cast("int"), (end - start).cast("int"))
+            is_short = (at % 2 == 1) & (end - start <= most_bytes)
+            return F.when(is_short, decode_common_entities(F.trim(content.cast("string"))))
+
+        return F.filter(F.transform(page["places"], text), lambda found: F.length(found) < limit)
+
+    return evaluated_once(evaluated_once(squeezed, measured), texts)
 
 
 def has_attribute(element: Column, name: str) -> Column:
-    return element.rlike(rf"\A<{_NUMBER}{_NAME}{_up_to_attribute(name)}")
+    return element.rlike(rf"\A<{_NUMBER}{NAME}{_up_to_attribute(name)}")
 
 
 def attribute_of(element: Column, name: str) -> Column:
     """The decoded value of an element's attribute; empty if it has none."""
     value = r"""["']?+((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
-    pattern = rf"\A<{_NUMBER}{_NAME}{_up_to_attribute(name)}{_attribute(name)}{value}"
+    pattern = rf"\A<{_NUMBER}{NAME}{_up_to_attribute(name)}{_attribute(name)}{value}"
     return decode_common_entities(F.regexp_extract(element, pattern, 1))

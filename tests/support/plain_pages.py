@@ -5,11 +5,24 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 from functools import cache
+from html import unescape
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
 ROOT = "https://stats.example/categories/"
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+# Groups of elements from the HTML standard.
+HEADINGS = {f"h{level}" for level in range(1, 7)}
+ENDS_PARAGRAPH = HEADINGS | set(
+    "address article aside blockquote dd details div dl dt fieldset figure footer form header hr li main nav ol p pre "
+    "section table ul".split()
+)
+ROW_GROUPS = {"thead", "tbody", "tfoot"}
+TABLE_PARTS = ROW_GROUPS | {"caption", "col", "colgroup", "td", "th", "tr"}
+SCOPES = {"caption", "object", "table", "td", "th"}
+SPECIAL = ENDS_PARAGRAPH | SCOPES | {"button", "select"}
+FORMATTING = {"a", "b", "code", "em", "font", "i", "small", "strong", "u"}
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "title"}
 
 
 @dataclass(eq=False)
@@ -42,31 +55,121 @@ class Element:
 
 
 class _TreeBuilder(HTMLParser):
+    CDATA_CONTENT_ELEMENTS = ("script", "style", "textarea", "title")
+
     def __init__(self):
         super().__init__()
         self.current = Element("", {}, None)
         self.elements = []
 
-    def handle_starttag(self, tag, attrs):
+    def innermost(self, tags, barriers=()) -> Element | None:
+        element = self.current
+        while element and element.tag not in tags and element.tag not in barriers:
+            element = element.parent
+        return element if element and element.tag in tags else None
+
+    def end(self, tags, barriers):
+        if element := self.innermost(tags, barriers):
+            self.current = element.parent
+
+    def start(self, tag, attrs=()):
         element = Element(tag, {name: value or "" for name, value in reversed(attrs)}, self.current)
         self.current.children.append(element)
         self.elements.append(element)
         if tag not in VOID:
             self.current = element
 
+    def start_in_table(self, tag, attrs):
+        def holder():
+            return self.innermost(TABLE_PARTS | {"table"}).tag
+
+        if tag in ("td", "th", "tr"):
+            self.end({"caption", "colgroup"} | ({"tr"} if tag == "tr" else {"td", "th"}), {"table"})
+            if holder() == "table":
+                self.start("tbody")
+            if tag != "tr" and holder() in ROW_GROUPS:
+                self.start("tr")
+        elif tag != "col":
+            self.end(ROW_GROUPS | {"caption", "colgroup"}, {"table"})
+        elif holder() == "table":
+            self.start("colgroup")
+        self.start(tag, attrs)
+
+    def handle_starttag(self, tag, attrs):
+        if tag in TABLE_PARTS:
+            if self.innermost({"table"}):
+                self.start_in_table(tag, attrs)
+            return
+        before = self.current
+        if tag in ("li", "dd", "dt"):
+            self.end({"li"} if tag == "li" else {"dd", "dt"}, SPECIAL - {"address", "div", "p"})
+        if tag in ENDS_PARAGRAPH:
+            self.end({"p"}, SCOPES | {"button"})
+        if tag in HEADINGS and before.tag in HEADINGS:
+            self.current = before.parent
+        if tag in ("a", "button"):
+            self.end({tag}, SCOPES)
+        if tag in ("option", "optgroup"):
+            self.end({"option"}, {"select"})
+            self.end({tag}, {"select"})
+        if tag == "table" and before is self.current:
+            self.end({"table"}, {"caption", "td", "th"})
+        self.start(tag, attrs)
+
+    def handle_startendtag(self, tag, attrs):
+        self.handle_starttag(tag, attrs)
+        if tag not in VOID:
+            self.handle_endtag(tag)
+
     def handle_endtag(self, tag):
-        closed = next((element for element in [self.current, *self.current.ancestors()] if element.tag == tag), None)
-        self.current = closed.parent if closed else self.current
+        if tag == "br" or (tag == "p" and not self.innermost({"p"}, SCOPES | {"button"})):
+            self.start(tag)
+        if tag in TABLE_PARTS or tag == "table":
+            self.end({tag}, {"table"})
+        elif tag in SPECIAL | FORMATTING:
+            self.end(HEADINGS if tag in HEADINGS else {tag}, SCOPES | ({"ol", "ul"} if tag == "li" else set()))
+        else:
+            self.end({tag}, SPECIAL)
 
     def handle_comment(self, data):
         self.current.children.append(Element("comment", {}, self.current))
 
     def handle_data(self, data):
         children = self.current.children
+        data = unescape(data) if self.current.tag in self.CDATA_CONTENT_ELEMENTS else data
         if self.current.tag != "script":
             children.append(children.pop() + data if children and isinstance(children[-1], str) else data)
 
 
+class _BodyBuilder(_TreeBuilder):
+    """Its root is the body, and its elements are those within that."""
+
+    in_body = False
+
+    def handle_starttag(self, tag, attrs):
+        self.in_body |= tag not in IN_HEAD | {"html", "head"}
+        if self.in_body and tag not in ("html", "head", "body"):
+            super().handle_starttag(tag, attrs)
+
+    def handle_startendtag(self, tag, attrs):
+        self.handle_starttag(tag, attrs)
+        if self.innermost({"svg", "math"}):
+            self.handle_endtag(tag)
+
+    def handle_endtag(self, tag):
+        self.in_body |= tag in ("body", "br", "html", "p")
+        super().handle_endtag(tag)
+
+    def handle_data(self, data):
+        self.in_body |= bool(data.strip(" \t\n\r\f")) and not self.cdata_elem
+
+
+def layout(html: str) -> str:
+    builder = _BodyBuilder()
+    builder.feed(html)
+    return " ".join(sorted({f"{element.parent.tag or 'body'}>{element.tag}" for element in builder.elements}))
+
+
 @cache
 def elements(html: str) -> list[Element]:
     builder = _TreeBuilder()
