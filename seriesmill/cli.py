@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from seriesmill.functions.log import ALERT_THRESHOLD, RETRY_LIMIT
 from seriesmill.operators.monitoring import store_statistics
 from seriesmill.operators.refresh import tally
-from seriesmill.plans import catalogue, extract, ingest, inspection, monitor, refresh
+from seriesmill.plans import catalogue, extract, ingest, inspection, layouts, monitor, refresh
+from seriesmill.plans.archive import file_fetches, refile
+from seriesmill.plans.replica import sync_replica
 from seriesmill.portal import ROOT_URL
 from seriesmill.queries import all_queries
 from seriesmill.session import build_session
+from seriesmill.sources.archive import Archive
 from seriesmill.sources.csv_files import read_list_files, read_series_list
 from seriesmill.sources.landing import Landing
 from seriesmill.sources.schemas import INCOMING_POINTS, INCOMING_SERIES
@@ -31,8 +34,10 @@ _SHOWN_ROWS = 100
 
 # Every option, under the name of the job parameter that it fills.
 _OPTIONS = {
-    "landing": dict(required=True, help="folder with the landed tables"),
+    "landing": dict(required=True, help="folder with the landed tables; jobs that refresh also take an archive"),
     "store": dict(required=True, help="the store's folder"),
+    "replica": dict(required=True, help="the folder of the store's second copy"),
+    "archive": dict(required=True, help="the archive's folder"),
     "output": dict(required=True, help="folder for the job's output and progress"),
     "series_list": dict(required=True, help="a CSV list of series, or a series_catalogue.parquet table"),
     "lists": dict(required=True, help="folder with CSV lists of series"),
@@ -78,6 +83,25 @@ def land_files(spark: SparkSession, landing: Landing, saved: str) -> None:
     landing.add_files(saved)
 
 
+@_job("landing", "archive")
+def archive_fetches(spark: SparkSession, **job) -> None:
+    """File newly landed series pages and payloads in an archive, by day."""
+    file_fetches(**job)
+
+
+@_job("archive")
+def refile_archive(spark: SparkSession, archive: Archive) -> None:
+    """Rewrite an archive with its superseded texts apart, and list the folders that it no longer uses."""
+    refile(archive)
+    print(*archive.unused_folders(), sep="\n")
+
+
+@_job("landing", "output")
+def audit_layouts(spark: SparkSession, **job) -> None:
+    """Group the series pages by layout, and save those whose frequency can't be found."""
+    _show(layouts.audit_layouts(**job).orderBy("default_frequency", "no_stamp", ascending=False))
+
+
 @_job("landing", "output", "start_url")
 def crawl(spark: SparkSession, landing: Landing, output: str, start_url: str) -> None:
     """Walk the landed category pages and write the catalogue of series."""
@@ -122,11 +146,17 @@ def statistics(spark: SparkSession, store: Store) -> None:
 
 @_job("store")
 def compact(spark: SparkSession, store: Store) -> None:
-    """Rewrite the store's tables as few sorted files, and list the folders that it no longer uses."""
+    """Fold the store's revisions into its tables and its log into days, and list the folders no longer used."""
     store.compact()
     print(*store.unused_folders(), sep="\n")
 
 
+@_job("store", "replica", "as_of")
+def sync(spark: SparkSession, store: Store, replica: Store, as_of: datetime) -> None:
+    """Send a new or existing second copy of the store the rows that it lacks."""
+    _show(sync_replica(store, replica.create(), as_of).groupBy().sum("values_added", "values_revised", "log_rows"))
+
+
 @_job("store", "landing", "output", "as_of", "start_url")
 def initial_load(spark: SparkSession, output: str, **job) -> None:
     """Crawl the catalogue and fill a new store with its series."""
@@ -215,6 +245,11 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str) -> bool:
     return True
 
 
+def _landed(spark: SparkSession, folder: str) -> Landing | Archive:
+    archive = Archive(spark, folder)
+    return archive if archive.exists() else Landing(spark, folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="seriesmill", epilog="@FILE reads arguments from a file, one per line.")
     parser.fromfile_prefix_chars = "@"
@@ -233,7 +268,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("seriesmill").setLevel(logging.INFO)
     spark = build_session()
-    for name, opened in (("landing", Landing), ("store", Store)):
+    for name, opened in (("landing", _landed), ("store", Store), ("replica", Store), ("archive", Archive)):
         if name in options:
             options[name] = opened(spark, options[name])
     if "as_of" in options:

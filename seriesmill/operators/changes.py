@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from seriesmill.functions.times import moment
 from seriesmill.operators.deliveries import DELIVERY_ORDER, checked_points, valid_points, winning_points
+from seriesmill.operators.fetch_choice import FETCH_ORDER, newest_fetches
 from seriesmill.operators.keyed import spread, stacked
 from seriesmill.operators.pages import newest_pages, with_labels
 from seriesmill.operators.payloads import parsed_lines, valid_lines
-from seriesmill.operators.screening import FETCH_ORDER, newest_fetches, usable_markup
+from seriesmill.operators.screening import usable_markup
 from seriesmill.operators.timeline import HotKeys, Timeline, runs
 from seriesmill.sources.scratch import materialize
 

@@ -12,15 +12,16 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.functions.frequency import is_frequent
 from seriesmill.functions.times import moment
+from seriesmill.operators.fetch_choice import FETCH_ORDER, choice_of, newest_fetches, read_chosen
 from seriesmill.operators.keyed import latest, stacked
 from seriesmill.operators.pages import newest_pages, with_labels
 from seriesmill.operators.payloads import with_observations
-from seriesmill.operators.screening import FETCH_ORDER, is_usable, newest_fetches, with_markup
+from seriesmill.operators.screening import is_usable, with_markup
 from seriesmill.session import concurrently
 from seriesmill.sources.schemas import DESCRIPTION_FIELDS, REJECTED_PAYLOADS
 from seriesmill.sources.scratch import materialize
@@ -52,11 +53,13 @@ class Fetches:
         status = F.col("status")
         page_fault = F.when(F.expr("has_page IS NOT TRUE"), "no_page")
         page_status = page_fault.when(~is_frequent(F.col("frequency")), "infrequent").otherwise("ok")
-        decided = materialize(rows.withColumn("status", F.when(wanted, page_status)), "decided")
-        parsed = self._observations(decided.where(status == "ok")).select("series_id", "fetch_id", *_PAYLOAD_FIELDS)
-        copy = F.row_number().over(Window.partitionBy("series_id").orderBy("fetch_id"))
-        once = parsed.withColumn("copy", copy).where("copy = 1").drop("copy")
-        return decided.join(once.hint("merge"), "series_id", "left").withColumns(
+        # The payloads are chosen in the job that reads the pages.
+        choices = self.payloads.groupBy("series_id").agg(choice_of(self.payloads)).hint("merge")
+        judged = rows.withColumn("status", F.when(wanted, page_status)).join(choices, "series_id", "left")
+        if_needed = F.when(status == "ok", F.col("choice"))
+        decided, payloads = read_chosen(self.payloads, judged.withColumn("choice", if_needed))
+        parsed = self._observations(payloads).select("series_id", "fetch_id", *_PAYLOAD_FIELDS)
+        return decided.join(parsed.hint("merge"), "series_id", "left").withColumns(
             {
                 "status": F.when((status == "ok") & F.col("data").isNull(), "no_data").otherwise(status),
                 "points": F.array_size("data").cast("long"),
@@ -85,8 +88,8 @@ class Fetches:
     def _labels(self, series: DataFrame, fields: Sequence[str]) -> DataFrame:
         return newest_pages(self.pages, series, with_labels, *fields)
 
-    def _observations(self, series: DataFrame) -> DataFrame:
-        return with_observations(newest_fetches(self.payloads, series))
+    def _observations(self, chosen: DataFrame) -> DataFrame:
+        return with_observations(chosen)
 
 
 class ParsedFetches(Fetches):
@@ -96,8 +99,8 @@ class ParsedFetches(Fetches):
         newest = latest(self.pages.join(series, "series_id", "left_semi"), ["series_id"], FETCH_ORDER)
         return newest.where("is_usable").select("series_id", *fields)
 
-    def _observations(self, series: DataFrame) -> DataFrame:
-        return newest_fetches(self.payloads, series)
+    def _observations(self, chosen: DataFrame) -> DataFrame:
+        return chosen
 
 
 def downloads(fetches: Fetches, series: DataFrame | None = None) -> DataFrame:

@@ -28,9 +28,10 @@ from seriesmill.functions.log import (
 )
 from seriesmill.functions.text import null_if_empty
 from seriesmill.functions.times import seconds_between
+from seriesmill.operators.fetch_choice import FETCH_ORDER
 from seriesmill.operators.keyed import stacked
 from seriesmill.operators.refresh import OUTCOMES
-from seriesmill.operators.screening import FETCH_ORDER, fetch_state
+from seriesmill.operators.screening import fetch_state
 from seriesmill.operators.timeline import Timeline, nearest_match, runs
 from seriesmill.sources.scratch import materialize
 

@@ -13,17 +13,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.functions.frequency import is_frequent
+from seriesmill.functions.layout import page_layout
 from seriesmill.functions.markup import (
     Selector,
     all_elements,
     first_element,
     first_sibling,
+    short_texts,
     text_of,
     texts_with_sibling,
 )
 from seriesmill.functions.text import first_contained, has_text, null_if_empty
+from seriesmill.operators.fetch_choice import FETCH_ORDER, newest_fetches
 from seriesmill.operators.keyed import lookup
-from seriesmill.operators.screening import is_usable, newest_fetches, with_markup
+from seriesmill.operators.screening import is_usable, with_markup
 from seriesmill.operators.steps import Steps, column_steps
 from seriesmill.portal import SOURCE_NAME
 from seriesmill.sources.schemas import DESCRIPTION_FIELDS
@@ -71,9 +74,8 @@ def with_frequency() -> Steps:
     labelled, in_text, in_source = F.col("_labelled"), F.col("_in_text"), F.col("_in_source")
     yield {"_labelled": null_if_empty(_text_beside("Frequency:"))}
 
-    texts = F.transform(all_elements(F.col("markup"), Selector()), text_of)
-    short_texts = F.filter(texts, lambda text: F.length(text) < SHORT_TEXT_LENGTH)
-    yield {"_short_texts": F.when(labelled.isNull(), F.array_join(short_texts, "\n"))}
+    texts = short_texts(F.col("markup"), SHORT_TEXT_LENGTH)
+    yield {"_short_texts": F.when(labelled.isNull(), F.array_join(texts, "\n"))}
     yield {"_in_text": first_contained(F.col("_short_texts"), FREQUENCIES_IN_TEXT)}
 
     patterns = [(form.format(name), name) for name in FREQUENCIES_IN_SOURCE for form in FREQUENCY_SOURCE_FORMS]
@@ -151,12 +153,36 @@ def with_labels() -> Steps:
     yield {"stamp": F.when(has_text(stamp), stamp).otherwise(in_item)}
 
 
+@column_steps
+def with_layout() -> Steps:
+    """Add the ``layout`` of ``html``."""
+    yield {"layout": page_layout(F.col("html"))}
+
+
+def layout_summary(pages: DataFrame) -> DataFrame:
+    """Per ``layout`` of pages with their ``tier`` and ``stamp``: when it occurs, and how often each is missed.
+
+    Repeated rows count once. ``example_fetch_id`` is the layout's newest fetch.
+    """
+    misses = "tier = 'default' AS is_defaulted", "stamp IS NULL AS is_unstamped"
+    fetches = pages.selectExpr("layout", "series_id", *FETCH_ORDER, *misses).distinct()
+    return fetches.groupBy("layout").agg(
+        F.count("*").alias("fetches"),
+        F.count_distinct("series_id").alias("series"),
+        F.count_if("is_defaulted").alias("default_frequency"),
+        F.count_if("is_unstamped").alias("no_stamp"),
+        F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"),
+        F.max(F.struct(*FETCH_ORDER))["fetch_id"].alias("example_fetch_id"),
+    )
+
+
 def newest_pages(
     series_pages: DataFrame, series: DataFrame, read: Callable[[DataFrame], DataFrame], *columns: str
 ) -> DataFrame:
     """Each ``series_id`` of ``series`` whose newest fetch is usable, with the ``columns`` that ``read`` finds on it."""
     usable = newest_fetches(series_pages, series).where(is_usable())
-    return read(with_markup(usable)).select("series_id", *columns).distinct()
+    return read(with_markup(usable)).select("series_id", *columns)
 
 
 def inventory(lines: DataFrame, series_pages: DataFrame, frequent_only: bool) -> DataFrame:

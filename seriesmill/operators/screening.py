@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -10,14 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesmill.functions.markup import clean_markup
+from seriesmill.operators.fetch_choice import FETCH_ORDER
 from seriesmill.operators.keyed import latest, spread
 from seriesmill.operators.steps import Steps, column_steps
 from seriesmill.portal import REFUSAL_PHRASES
-from seriesmill.sources.scratch import materialize_measuring
-
-FETCH_ORDER = ("fetched_at", "fetch_id")
-# Up to this many ids of chosen fetches are broadcast, so that no text is shuffled to find them.
-BROADCAST_FETCHES = 5_000_000
 
 
 def is_refusal() -> Column:
@@ -33,21 +28,6 @@ def fetch_state() -> Column:
     return F.when(F.col("html").isNull(), "failed").when(is_refusal(), "blocked").otherwise("usable")
 
 
-def newest_fetches(fetches: DataFrame, series: DataFrame | None = None, per: Sequence[str] = ()) -> DataFrame:
-    """The rows of the newest fetch of each of ``series``, or of all, and each value of ``per``. Repeated rows stay.
-
-    The choice is made on narrow columns alone, so the texts of the other fetches are neither sorted nor parsed.
-    """
-    times = fetches.select("series_id", *per, *FETCH_ORDER)
-    if series is not None:
-        times = times.join(series.select("series_id"), "series_id", "left_semi")
-    newest = latest(times, ["series_id", *per], FETCH_ORDER).select("fetch_id")
-    chosen, (count,) = materialize_measuring(newest, "newest", F.count("*"))
-    strategy = "broadcast" if count <= BROADCAST_FETCHES else "shuffle_hash"
-    rows = fetches.join(chosen.hint(strategy), "fetch_id", "left_semi")
-    return spread(rows, like=fetches)
-
-
 @column_steps
 def with_markup() -> Steps:
     """Add the cleaned ``markup`` of ``html``. Where that is null, so is all that is read from it, at no cost."""

@@ -46,12 +46,12 @@ def extract_metadata(
         lines = numbered(lines, ["line_no"], "position")
         positions = _positions(lines, skip, limit)
         lines = lines.where(F.col("position").between(positions.start, positions.stop - 1)).drop("position")
-    return _write_unless_empty(inventory(lines, landing.read(SERIES_PAGES), frequent_only), output)
+    return _write_unless_empty(inventory(lines, landing.fetches(SERIES_PAGES), frequent_only), output)
 
 
 def extract_series(landing: Landing, series_id: str, output: str) -> Extract:
     """Write one series' metadata to ``<output>/<id>_metadata.csv``; fails if it is published less than quarterly."""
-    pages = landing.read(SERIES_PAGES).where(F.col("series_id") == series_id)
+    pages = landing.fetches(SERIES_PAGES).where(F.col("series_id") == series_id)
     line = landing.spark.range(1, numPartitions=1).select(fenced(F.lit(series_id)).alias("series_id"))
     target = f"{output}/{files.file_name(series_id)}_metadata.csv"
     return _write_unless_empty(inventory(line, pages, frequent_only=True), target)
@@ -97,7 +97,7 @@ def extract_in_batches(
     pending = [number for number, name in batches.items() if name not in finished]
 
     pending_lines = lines.where(F.col("batch_no").between(min(pending, default=0), max(pending, default=-1)))
-    rows = inventory(pending_lines, landing.read(SERIES_PAGES), frequent_only)
+    rows = inventory(pending_lines, landing.fetches(SERIES_PAGES), frequent_only)
     if len(pending) > BATCHES_PER_JOB:
         rows = materialize(rows.repartitionByRange("batch_no"), "metadata")
     for numbers in batched(pending, BATCHES_PER_JOB):

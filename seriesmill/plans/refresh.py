@@ -2,7 +2,7 @@
 
 Each run parses its fetches once into a table of download records, derives all of its writes from that table and
 commits them together. A run is named by its ``as_of``, its landing folder and its parameters: repeating it returns the
-same result and changes nothing.
+same result and changes nothing. All but the first load also take an archive in place of the landing folder.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from seriesmill.plans.catalogue import catalogue_path, crawl_catalogue
 from seriesmill.plans.inspection import integrity_issues
 from seriesmill.portal import ROOT_URL
 from seriesmill.sources.csv_files import read_listed_series, read_series_list
-from seriesmill.sources.landing import Landing
+from seriesmill.sources.landing import FetchSource, Landing
 from seriesmill.sources.schemas import (
     REJECTED_PAYLOADS,
     SERIES_METADATA,
@@ -54,11 +54,11 @@ def _download_changes(records: DataFrame, as_of: datetime, *other_metadata: Data
     }
 
 
-def landed_fetches(landing: Landing) -> Fetches:
-    return Fetches(landing.read(SERIES_PAGES), landing.read(SERIES_PAYLOADS))
+def landed_fetches(landing: FetchSource, since: datetime | None = None) -> Fetches:
+    return Fetches(landing.fetches(SERIES_PAGES, since), landing.fetches(SERIES_PAYLOADS, since))
 
 
-def _download(landing: Landing, series: DataFrame) -> DataFrame:
+def _download(landing: FetchSource, series: DataFrame) -> DataFrame:
     return materialize(downloads(landed_fetches(landing), series), "downloads")
 
 
@@ -98,7 +98,7 @@ def _with_spans(series: DataFrame, store: Store) -> DataFrame:
     return series.join(spans, "series_id", "left").fillna(0, "values_count")
 
 
-def onboard_new_series(store: Store, landing: Landing, series_list: str, as_of: datetime) -> DataFrame:
+def onboard_new_series(store: Store, landing: FetchSource, series_list: str, as_of: datetime) -> DataFrame:
     """Download and store the listed series that the store lacks, so that the nightly refresh takes them over.
 
     ``series_list`` is the path of a CSV list or a ``series_catalogue`` table. Returns each such series as ``added``,
@@ -119,7 +119,7 @@ def onboard_new_series(store: Store, landing: Landing, series_list: str, as_of:
     return _with_spans(described, store).drop("first_date")
 
 
-def daily_refresh(store: Store, landing: Landing, as_of: datetime, limit: int | None = None) -> DataFrame:
+def daily_refresh(store: Store, landing: FetchSource, as_of: datetime, limit: int | None = None) -> DataFrame:
     """Check the frequently published series, store those that changed, and log each outcome and a summary.
 
     A ``limit`` takes only the most urgent series; zero or None takes all. Returns each candidate's ``rank`` under
@@ -130,7 +130,7 @@ def daily_refresh(store: Store, landing: Landing, as_of: datetime, limit: int |
     return _refresh(store, landing, fetches, as_of, limit or _NO_LIMIT)
 
 
-def _refresh(store: Store, landing: Landing, fetches: Fetches, as_of: datetime, limit: int) -> DataFrame:
+def _refresh(store: Store, landing: FetchSource, fetches: Fetches, as_of: datetime, limit: int) -> DataFrame:
     def work() -> Changes:
         records = materialize(refresh.refresh_records(store.metadata(), fetches, as_of, limit), "refresh")
         merge = _download_changes(records, as_of, refresh.confirmed_metadata(records, as_of))
@@ -142,7 +142,7 @@ def _refresh(store: Store, landing: Landing, fetches: Fetches, as_of: datetime,
         return store.run_once(work, _REFRESH, as_of, landing.address, limit)
 
 
-def catch_up(store: Store, landing: Landing, first: date, last: date, run_time: time = time(12)) -> DataFrame:
+def catch_up(store: Store, landing: FetchSource, first: date, last: date, run_time: time = time(12)) -> DataFrame:
     """Replay the refreshes of the days ``first`` to ``last``, each seeing only what had been fetched by its time.
 
     Days that are committed aren't run again, so a stopped replay resumes at the first unfinished one.
@@ -154,7 +154,7 @@ def catch_up(store: Store, landing: Landing, first: date, last: date, run_time:
     outcomes = []
     with temporary_tables(store.spark):
         with store.logging_failure(DAILY_UPDATE, min(unfinished or run_times)):
-            fetches = landed_fetches(landing)
+            fetches = landed_fetches(landing, min(unfinished or run_times))
             if len(unfinished) > 1:
                 fetches = fetches.parsed_for(unfinished)
         for as_of in run_times:
@@ -192,7 +192,7 @@ class Retries:
 
 def retry_failed(
     store: Store,
-    landing: Landing,
+    landing: FetchSource,
     as_of: datetime,
     days: int = 1,
     retry_limit: int = RETRY_LIMIT,

@@ -41,5 +41,5 @@ def series_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the newest downloads would change in the store: added dates, revised values and withdrawn dates."""
-    fetched = Landing(spark, data_dir).read(SERIES_PAYLOADS)
+    fetched = Landing(spark, data_dir).fetches(SERIES_PAYLOADS)
     return changes.pending_value_changes(Store(spark, data_dir).values(), fetched)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seriesmill.functions.times import moment
 from seriesmill.operators import refresh
 from seriesmill.plans import refresh as jobs
+from seriesmill.plans.replica import sync_replica
 from seriesmill.queries.standard import AS_OF, FIRST_DAY, LAST_DAY, OVERDUE_DAYS, RUN_LIMIT, working_store
 from seriesmill.sources.landing import Landing
 from seriesmill.sources.schemas import SERIES_CATALOGUE, SERIES_PAGES
@@ -29,7 +30,7 @@ def refresh_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every stored or listed series, whether it needs a download and why."""
     landing, metadata = Landing(spark, data_dir), Store(spark, data_dir).metadata()
-    return refresh.refresh_plan(metadata, landing.read(SERIES_CATALOGUE), landing.read(SERIES_PAGES), AS_OF)
+    return refresh.refresh_plan(metadata, landing.read(SERIES_CATALOGUE), landing.fetches(SERIES_PAGES), AS_OF)
 
 
 def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +82,8 @@ def refresh_log_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     at_run_time = F.col("timestamp") == moment(AS_OF)
     earlier = Store(spark, data_dir).log().where(at_run_time)
     return store.log().where(at_run_time).join(earlier, "id", "left_anti").drop("id")
+
+
+def store_replica_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, what a second copy of the store is sent after the nightly run, and the observations it then has."""
+    return sync_replica(_refreshed_store(spark, data_dir), working_store(spark, data_dir), AS_OF)

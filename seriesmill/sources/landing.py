@@ -4,12 +4,40 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from datetime import datetime
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seriesmill.sources import files
 from seriesmill.sources.schemas import SERIES_PAGES, SERIES_PAYLOADS, Table
 
+# The columns that say where a fetch lies: its day's folder, and its file's name hashed to a bounded number of shelves.
+PLACES = ("day", "shelf")
+_SHELVES = 1 << 16
+# The column that tells the repeated rows of a fetch apart.
+COPY = "copy"
+
+
+class FetchSource(Protocol):
+    """Where jobs find series pages and payloads: a landing folder or an archive."""
+
+    @property
+    def address(self) -> str: ...
+
+    def fetches(self, landed: Table, since: datetime | None = None) -> DataFrame:
+        """``with_places``, at least the fetches that are the newest now or were at some time from ``since`` on."""
+
+
+def with_places(scan: DataFrame, table: Table) -> DataFrame:
+    """The table's columns in a scan of files, with the ``COPY`` and those ``PLACES`` that the files have."""
+    return scan.selectExpr(
+        *table.columns,
+        *["day"] * (("day", "date") in scan.dtypes),
+        f"pmod(xxhash64(_metadata.file_name), {_SHELVES}) AS shelf",
+        f"xxhash64(_metadata.file_path, _metadata.row_index) AS {COPY}",
+    )
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -29,6 +57,10 @@ class Landing:
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.ddl).parquet(table.path_in(self.folder))
 
+    def fetches(self, landed: Table, since: datetime | None = None) -> DataFrame:
+        """All fetches ``with_places``; a landing folder doesn't know which of them are superseded."""
+        return with_places(self.read(landed), landed)
+
     def stream(self, table: Table) -> DataFrame:
         reader = self.spark.readStream.schema(table.ddl)
         if self.files_per_batch:

@@ -16,10 +16,11 @@ from seriesmill.functions.text import has_text
 from seriesmill.functions.times import moment
 from seriesmill.operators import payloads
 from seriesmill.operators.catalogue import listed_ids
+from seriesmill.operators.fetch_choice import FETCH_ORDER
 from seriesmill.operators.keyed import earliest, latest, stacked
 from seriesmill.operators.links import LINK_ORDER, series_links
 from seriesmill.operators.pages import with_labels
-from seriesmill.operators.screening import FETCH_ORDER, is_usable, usable_markup
+from seriesmill.operators.screening import is_usable, usable_markup
 from seriesmill.operators.timeline import nearest_match
 from seriesmill.sources.landing import Landing
 from seriesmill.sources.schemas import (
@@ -58,7 +59,13 @@ DOWNLOAD_QUEUE = Table(
     },
     key=("series_id", "stamp"),
 )
-APPLIED_DATES = Table("applied_dates", {**_FETCH_TYPES, "date": "date"}, key=SERIES_VALUES.key, layout=("series_id",))
+APPLIED_DATES = Table(
+    "applied_dates",
+    {**_FETCH_TYPES, "date": "date"},
+    key=SERIES_VALUES.key,
+    layout=("series_id",),
+    bucket_by=SERIES_VALUES.bucket_by,
+)
 PAGE_PAIRS = Table(
     "page_pairs",
     {

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter, defaultdict, deque
 from datetime import datetime, timedelta
@@ -252,6 +253,45 @@ def upstream_stamps(tables):
     return [{**pick(row, "fetch_id", "series_id", "fetched_at"), "stamp": page.stamp(row["html"])} for row in fetches]
 
 
+def page_layout_audit(tables):
+    layouts = defaultdict(list)
+    for fetch in _usable(tables["series_pages"]):
+        layouts[page.layout(fetch["html"])].append(fetch)
+    return [
+        {
+            "layout": layout,
+            "fetches": len(fetches),
+            "series": len({fetch["series_id"] for fetch in fetches}),
+            "default_frequency": sum(page.frequency(fetch["html"])["tier"] == "default" for fetch in fetches),
+            "no_stamp": sum(page.stamp(fetch["html"]) is None for fetch in fetches),
+            "first_seen": fetches[0]["fetched_at"],
+            "last_seen": fetches[-1]["fetched_at"],
+            "example_fetch_id": fetches[-1]["fetch_id"],
+        }
+        for layout, fetches in layouts.items()
+    ]
+
+
+def landing_archive(tables):
+    rows = []
+    for kind, column in (("page", "html"), ("payload", "payload")):
+        following = {}
+        for fetch in reversed(_fetches(tables[f"series_{kind}s"])):
+            text = None if fetch[column] is None else fetch[column].encode()
+            rows.append(
+                {
+                    "kind": kind,
+                    **pick(fetch, "fetch_id", "series_id", "fetched_at"),
+                    "day": fetch["fetched_at"].date(),
+                    "superseded_at": following.get(fetch["series_id"]),
+                    "bytes": None if text is None else len(text),
+                    "checksum": None if text is None else hashlib.sha256(text).hexdigest(),
+                }
+            )
+            following[fetch["series_id"]] = fetch["fetched_at"]
+    return rows
+
+
 def _inventory(series: str, pages: dict[str, str]) -> dict:
     fields = {**dict.fromkeys(LABELS, ""), "frequency": "Monthly", "series_id": series, "source": "PORTAL"}
     if series in pages:
@@ -526,6 +566,24 @@ def refresh_log_entries(tables):
     return store.log[len(tables["update_log"]) :]
 
 
+def store_replica_sync(tables):
+    before, after = PlainStore(tables), PlainStore(tables)
+    after.refresh()
+    logged = Counter(row["series_id"] for row in after.log[len(before.log) :])
+    rows = []
+    for series in {*after.metadata, *logged}:
+        old, new = before.values[series], after.values[series]
+        sent = {
+            "metadata_sent": before.metadata.get(series) != after.metadata.get(series),
+            "values_added": len(new) - len(old),
+            "values_revised": sum(old[day] != new[day] and old[day] is not new[day] for day in old),
+            "log_rows": logged[series],
+        }
+        if any(sent.values()):
+            rows.append({"series_id": series, **sent, "values_count": len(new)})
+    return rows
+
+
 def initial_load(tables):
     downloads, rows = PlainStore(tables).downloads(), []
     for series in [row["series_id"] for row in catalogue_crawl(tables) if row["series_id"]]:

@@ -7,7 +7,7 @@ import pytest
 from seriesmill.cli import main
 from seriesmill.sources.store import Store
 from tests.support import plain_queries
-from tests.support.tables import read_tables
+from tests.support.tables import assert_same_rows, read_tables
 
 
 @pytest.fixture
@@ -48,6 +48,17 @@ def test_an_imported_store_takes_deliveries_and_streams(run, tmp_path):
     assert run("query --name stale_series --data-dir {tmp}/store --output {tmp}/stale") == 0
 
 
+def test_an_archive_feeds_the_refresh_and_a_replica_follows(spark, run, tmp_path):
+    assert run("create-store --store {tmp}/store --load-from {data}") == 0
+    assert run("archive-fetches --landing {data} --archive {tmp}/archive") == 0
+    assert run("daily-refresh --store {tmp}/store --landing {tmp}/archive") == 0
+    assert run("sync --store {tmp}/store --replica {tmp}/replica") == 0
+    assert run("audit-layouts --landing {data} --output {tmp}/audit") == 0
+    assert_same_rows(*[Store(spark, str(tmp_path / name)).values() for name in ("replica", "store")])
+    defaults = spark.read.parquet(str(tmp_path / "audit" / "layouts")).groupBy().sum("default_frequency").first()[0]
+    assert spark.read.parquet(str(tmp_path / "audit" / "defaulted")).where("html IS NOT NULL").count() == defaults > 0
+
+
 def test_failures_set_the_exit_code(run):
     assert run("monitor-store --store {tmp}/absent --landing {data} --output {tmp}/monitor --stages check") == 1
     assert run("extract-metadata --landing {data} --series-list {list} --output {tmp}/x --skip 999") == 1

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import html
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
+from seriesmill.functions.layout import page_layout
 from seriesmill.functions.markup import Selector, all_elements, clean_markup, text_of
 from seriesmill.functions.urls import resolve_url
 from seriesmill.queries import all_queries
@@ -39,6 +41,9 @@ EXTRAS = [
     *["<br>", "<img src=x alt='Source: none'>", "<hr/>", "<!-- <a href='/series/OLD'>Next</a> -->", "<!DOCTYPE html>"],
     "<script>if (a<b) row = '<div>Units:</div><div>none</div>';</script>",
     *["</br>", "</p>", "</td>", "</span>", "</div>", "<i>", "<span/>"],
+    *["<p>", "<p>", "<li>", "<dl><dt>", "<dd>", "</dl>", "<table><td>", "<tr>", "<th>", "<tfoot>", "</table>", "<h2>"],
+    *["<select><optgroup><option>Daily<option>", "<option>", "<button>", "<table><col><caption>", "<style>a{}</style>"],
+    *["<textarea><h1>Weekly</h1><!-- &amp;</textarea>", "<TITLE>Source: <b></title >", "<svg><g><path/><g/></g></svg>"],
 ]
 
 
@@ -77,7 +82,8 @@ def random_pages(tmp_path_factory):
 
 @pytest.mark.parametrize(
     "name",
-    "series_links category_links page_frequency page_units page_descriptors page_labels upstream_stamps".split(),
+    "series_links category_links page_frequency page_units page_descriptors page_labels upstream_stamps "
+    "page_layout_audit".split(),
 )
 def test_random_pages_read_like_their_element_trees(spark, random_pages, name):
     folder, tables = random_pages
@@ -120,7 +126,7 @@ def test_values_are_read_at_any_depth(spark, tmp_path):
 
 
 def test_numbered_and_plain_pages_read_alike(spark, tmp_path):
-    pages = [f"<a href=/series/A>{'<a>(' * depth}<br>{')</a>' * depth}!</a>after" for depth in range(16, 24)]
+    pages = [f"<a href=/series/A>{'<i>(' * depth}<br>{')</i>' * depth}!</a>after" for depth in range(16, 24)]
     names = [link[2] for link in read(spark, tmp_path, "series_links", *pages, *[f"</b>{page}" for page in pages])]
     assert names == [f"{'(' * depth}{')' * depth}!" for depth in range(16, 24)] * 2
 
@@ -131,6 +137,51 @@ def test_end_tags_that_close_nothing_are_ignored(spark, tmp_path):
     assert read(spark, tmp_path, "page_labels", page)[0][1] == "Daily"
 
 
+def test_omitted_end_tags_and_raw_text_give_a_browsers_values(spark, tmp_path):
+    sources = [
+        "<p>Source: Bureau<div>footer</div>",
+        "<p>Source: Bureau<div>footer</div></p>",
+        "<dl><dt>Source: Bureau<dd>other text</dl>",
+        "<table><tr><th>Source: Bureau<td>other text<tr><td>more</table>",
+        "<ul><li>Source: <ul><li>Bureau</li></ul><li>next</li></li></ul>",
+        "<div>Sour</span>ce: Bureau</div>",
+        "<title><p>no</title><style>p:after{content:'<i>'}</style><p>Source: Bureau",
+    ]
+    assert {row[2] for row in read(spark, tmp_path / "sources", "page_descriptors", *sources)} == {"Bureau"}
+    titles = ["<textarea><h1>no</h1></textarea><h1>Real</h1>", "<title><!--</title><h1>Real<h2>Sub</h2>"]
+    titles += ["<!-- <textarea> --><i title='<title>'></i><h1>Real</h1>"]
+    assert {row[0] for row in read(spark, tmp_path / "titles", "page_descriptors", *titles)} == {"Real"}
+    assert read(spark, tmp_path, "page_units", "<div>Units:</div><p>note<div>Euros</div>") == [("Euros", None)]
+    assert texts(spark, "<textarea><b>1 &lt; 2</b></textarea>", Selector()) == ["<b>1 < 2</b>"]
+    assert texts(spark, "<a>one<a>two</a>three</a>", Selector(tag="a")) == ["one", "two"]
+
+
+def test_layouts_are_those_of_a_browser(spark):
+    layouts = {
+        "": "",
+        "<!DOCTYPE html><title><p></title><meta charset=x><noscript><link></noscript>only text": "",
+        "<head><script><b></script></head><script></script><BODY class=x><P>a<DIV>b</div>": "body>div body>p",
+        "text<meta><script>'<i>'</script></body></html><hr>": "body>hr body>meta body>script",
+        "<table><td><ul><li>a<li><p>b<td></table>": "body>table li>p table>tbody tbody>tr td>ul tr>td ul>li",
+        "<div></p><!-- <i> --><textarea><b></textarea></div>": "body>div div>p div>textarea",
+        "<div/><svg><path/><g></g></svg><a href='<b>'": "body>div div>svg svg>g svg>path",
+        "<span><div></span><i>": "body>span div>i span>div",
+    }
+    pages = spark.createDataFrame([(page,) for page in layouts], "html string")
+    assert dict(pages.select("html", page_layout(F.col("html"))).collect()) == layouts
+
+
+def test_unclosed_tags_cost_time_in_proportion_to_their_number(spark, tmp_path):
+    def seconds(tags: int) -> float:
+        page = f"{'<b>xy' * (tags // 2)}{'<b><i>' * (tags // 4)}Source: Weekly"
+        started = time.perf_counter()
+        assert read(spark, tmp_path / str(tags), "page_frequency", page) == [("Weekly", "text")]
+        assert read(spark, tmp_path / str(tags), "page_descriptors", page) == [("", None, "Weekly")]
+        return time.perf_counter() - started
+
+    assert 8 * seconds(65_000) > seconds(260_000)
+
+
 def test_the_first_sibling_in_the_document_wins_over_that_of_the_first_label(spark, tmp_path):
     page = "<div>Frequency: <div>Frequency:</div><div>Daily</div></div><div>Annual</div>"
     assert read(spark, tmp_path, "page_frequency", page) == [("Daily", "label")]

@@ -6,11 +6,18 @@ from datetime import date
 
 import pytest
 
-from seriesmill.operators import monitoring, screening
+from seriesmill.operators import downloads, fetch_choice, monitoring
 from seriesmill.operators.refresh import refresh_plan
 from seriesmill.plans import monitor, refresh
 from seriesmill.sources.landing import Landing
-from seriesmill.sources.schemas import REJECTED_PAYLOADS, SERIES_CATALOGUE, SERIES_METADATA, SERIES_PAGES, UPDATE_LOG
+from seriesmill.sources.schemas import (
+    REJECTED_PAYLOADS,
+    SERIES_CATALOGUE,
+    SERIES_METADATA,
+    SERIES_PAGES,
+    SERIES_VALUES,
+    UPDATE_LOG,
+)
 from seriesmill.sources.store import Store
 from tests.support.faults import Stopped, cancel_at_call, stop_at_call
 from tests.support.portal import REFUSAL, category_fetches, listing, series_page, stored_series
@@ -97,16 +104,18 @@ def test_the_refresh_stores_touches_quarantines_and_logs(store, landing):
 
 
 def test_fetches_are_chosen_without_their_text_and_only_where_needed(store, landing, monkeypatch):
-    choose, choices = screening.latest, []
+    read_chosen, choices = fetch_choice.read_chosen, []
 
-    def noting(times, *by):
-        choices.append((times.columns, {series for (series,) in tuples_of(times, "series_id")}))
-        return choose(times, *by)
+    def noting(fetches, rows):
+        written, texts = read_chosen(fetches, rows)
+        assert not {"html", "payload"} & {*rows.columns, *rows.select("choice.*").columns}
+        choices.append({series for (series,) in tuples_of(texts, "series_id")})
+        return written, texts
 
-    monkeypatch.setattr(screening, "latest", noting)
+    for module in (fetch_choice, downloads):
+        monkeypatch.setattr(module, "read_chosen", noting)
     refresh.daily_refresh(store, landing, NOW)
-    narrow, due = ["series_id", "fetched_at", "fetch_id"], {"CHANGED", "UNCHANGED", "REFUSED", "NOW_RARE", "EMPTY"}
-    assert choices == [(narrow, due), (narrow, {"CHANGED", "EMPTY"})]
+    assert choices == [{"CHANGED", "UNCHANGED", "REFUSED", "NOW_RARE", "EMPTY"}, {"CHANGED", "EMPTY"}]
 
 
 def test_onboarding_adds_only_unknown_series_and_only_once(spark, landing, tmp_path):
@@ -174,10 +183,10 @@ def test_retries_take_a_limit_and_can_spare_recovered_series(store, landing):
 
 def test_other_retry_parameters_are_a_new_run_that_rewrites_no_unchanged_history(store, landing):
     refresh.retry_failed(store, landing, NOW)
-    observations = set(store.values().inputFiles())
+    observations = store.paths(SERIES_VALUES)
     again = refresh.retry_failed(store, landing, NOW, days=30, retry_limit=99)
     assert tuples_of(again.retried) == [("RECENT", "SUCCESS", 2), ("SPENT", "ERROR", None)]
-    assert set(store.values().inputFiles()) == observations
+    assert store.paths(SERIES_VALUES) == observations
 
 
 def test_a_stopped_first_load_goes_on_after_its_crawl(spark, landing, tmp_path):
