@@ -78,6 +78,8 @@ def test_landed_files_with_only_superseded_fetches_arent_read_for_text(spark, tm
     monkeypatch.setattr(fetch_choice, "BROADCAST_FETCHES", broadcast_fetches)
     landing = Landing(spark, land(tmp_path, (1, "A", ago(days=9)), (3, "B", NOW), (3, "B", NOW)))
     for table in LANDED:
+        (newest,) = Path(table.path_in(landing.folder)).iterdir()
+        newest.rename(newest.with_name("an awkward 100%é name.parquet"))
         # Damaged on purpose: reading this file's text would fail, as it holds numbers.
         superseded = arrow_table(table, [(2, "B", ago(days=5))]).set_column(3, table.columns[3], pa.array([7]))
         pq.write_table(superseded, f"{table.path_in(landing.folder)}/superseded.parquet")

@@ -67,7 +67,18 @@ def test_without_company_statuses_light_words_and_known_causes_decide(spark):
 
 
 def test_the_workers_many_messages_come_down_to_few_causes(spark, small_dir):
-    found = tuples_of(all_queries()["worker_error_causes"](spark, small_dir), "cause_rank", "errors")
+    causes = all_queries()["worker_error_causes"](spark, small_dir)
+    cause_of = dict(tuples_of(causes, "message", "cause"))
+    faults = [
+        ("HTTP 403", "Request refused with status 403", "No permission to access this page"),
+        ("HTTP 429", "Request quota exceeded"),
+        ("Store is busy", "Store is locked by another writer", "Úložiště je zamčené"),
+        ("Page load gave up after 30 s", "Deadline exceeded while waiting for the page", "Vypršel čas čekání"),
+        ("Disk quota exceeded",),
+    ]
+    filed = [frozenset(cause_of[wording] for wording in wordings) for wordings in faults]
+    assert set(map(len, filed)) == {1} and len(set(filed)) == len(faults)
+    found = tuples_of(causes, "cause_rank", "errors")
     total = sum(errors for _, errors in found)
     assert sum(errors for rank, errors in found if rank <= 15) > 0.9 * total
     assert sum(errors for rank, errors in found if rank == 1) < 0.4 * total

@@ -66,7 +66,7 @@ def test_any_text_survives_being_written_as_csv_and_read_back(spark, tmp_path):
 
 
 def test_a_large_list_is_read_by_several_tasks_unless_a_record_spans_lines(spark, tmp_path):
-    names = {"a.csv": 'Rates, "real"', "b.csv": "two\nlines", "c.csv": "ž"}
+    names = {"a.csv": 'Rates, "real"', "b 100%é.csv": "two\nlines", "c.csv": "ž"}
     lists = {file: [(f"{file}{n * 7919 % 3000}", name) for n in range(3000)] for file, name in names.items()}
     for file, records in lists.items():
         with (tmp_path / file).open("w", newline="", encoding="utf-8") as text:
