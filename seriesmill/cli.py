@@ -245,11 +245,6 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str) -> bool:
     return True
 
 
-def _landed(spark: SparkSession, folder: str) -> Landing | Archive:
-    archive = Archive(spark, folder)
-    return archive if archive.exists() else Landing(spark, folder)
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="seriesmill", epilog="@FILE reads arguments from a file, one per line.")
     parser.fromfile_prefix_chars = "@"
@@ -268,9 +263,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("seriesmill").setLevel(logging.INFO)
     spark = build_session()
-    for name, opened in (("landing", _landed), ("store", Store), ("replica", Store), ("archive", Archive)):
+    for name, opened in (("landing", Landing), ("store", Store), ("replica", Store), ("archive", Archive)):
         if name in options:
             options[name] = opened(spark, options[name])
+    if run in (onboard_series, daily_refresh, catch_up, monitor_store, nightly_cycle):
+        archive = Archive(spark, options["landing"].folder)
+        options["landing"] = archive if archive.exists() else options["landing"]
     if "as_of" in options:
         options["as_of"] = options["as_of"] or datetime.now().replace(microsecond=0)
         logger.info("Running as of %s", options["as_of"].isoformat())

@@ -17,7 +17,7 @@ from seriesmill.operators.refresh import tally
 from seriesmill.plans.inspection import integrity_issues, read_if_present
 from seriesmill.plans.refresh import Retries, daily_refresh, retry_failed
 from seriesmill.sources import files
-from seriesmill.sources.landing import Landing
+from seriesmill.sources.landing import FetchSource
 from seriesmill.sources.schemas import STORE_TABLES, UPDATE_LOG
 from seriesmill.sources.scratch import materialize
 from seriesmill.sources.store import Store
@@ -102,7 +102,7 @@ class Monitoring:
 
 def run_monitoring(
     store: Store,
-    landing: Landing,
+    landing: FetchSource,
     output: str,
     as_of: datetime,
     stages: Collection[str] = STAGES,
@@ -138,7 +138,7 @@ def run_monitoring(
 
 def nightly_cycle(
     store: Store,
-    landing: Landing,
+    landing: FetchSource,
     output: str,
     as_of: datetime,
     limit: int | None = None,

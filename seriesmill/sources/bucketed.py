@@ -12,6 +12,7 @@ import hashlib
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ MAX_BUCKETS = 100_000
 # Up to this many series are looked up by name, which lets the scan skip the buckets and row groups of all others.
 NAMED_SERIES = 1_000
 
+# Spark tests whether a table exists and creates it in two steps.
+_catalog_lock = Lock()
+
 
 def bucket_count(spark: SparkSession, rows: int = 0) -> int:
     return min(max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_BUCKET)), MAX_BUCKETS)
@@ -49,12 +53,13 @@ def read_buckets(spark: SparkSession, table: Table, folders: Sequence[str], buck
         raise FileNotFoundError(lost[0])
     root, parts = folders[-1].rpartition("/")[0], {folder.rpartition("=")[2]: folder for folder in folders}
     name = f"seriesmill_{table.name}_{hashlib.sha256(f'{root} {buckets}'.encode()).hexdigest()[:16]}"
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}, part string) USING parquet PARTITIONED BY (part)"
-        f" CLUSTERED BY ({', '.join(table.bucket_columns)}) INTO {buckets} BUCKETS LOCATION {_quoted(root)}"
-    )
     partitions = [f"PARTITION (part = '{part}') LOCATION {_quoted(folder)}" for part, folder in parts.items()]
-    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
+    with _catalog_lock:
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}, part string) USING parquet PARTITIONED BY (part)"
+            f" CLUSTERED BY ({', '.join(table.bucket_columns)}) INTO {buckets} BUCKETS LOCATION {_quoted(root)}"
+        )
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
     return spark.table(name).where(F.col("part").isin(*parts))
 
 
