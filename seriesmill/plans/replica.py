@@ -40,7 +40,9 @@ def sync_replica(store: Store, replica: Store, as_of: datetime) -> DataFrame:
             return materialize(replica.parts(table).revised().differing(rows, signed_zeros=False), "unsent")
 
         sent = dict(zip(STORE_TABLES, concurrently(store.spark, *[partial(unsent, table) for table in STORE_TABLES])))
-        return Changes(sent, receipt=_tally(sent), note={store.location: version})
+        # The first rows of an empty replica are its base, in buckets sized for them, and no revision.
+        merge, replace = ({}, sent) if known is None and replica.is_empty(*STORE_TABLES) else (sent, {})
+        return Changes(merge, replace, receipt=_tally(sent), note={store.location: version})
 
     tally = replica.run_once(work, "sync", as_of, store.location, version)
     counts = replica.values().groupBy("series_id").agg(F.count("*").alias("values_count"))

@@ -80,6 +80,7 @@ def test_a_later_sync_reads_only_what_the_store_has_written_since(store, replica
 def test_a_new_replica_gets_everything_and_a_compacted_store_only_adds_its_changes(spark, store, tmp_path):
     replica = Store(spark, str(tmp_path / "new")).create()
     assert tuples_of(sync_replica(store, replica, NOW))[0] == ("A", True, 6, 0, 2, 6)
+    assert replica.parts(SERIES_VALUES).revised().is_bucketed
     change(store, {SERIES_METADATA: [stored_series("C")]}).compact()
     assert tuples_of(sync_replica(store, replica, NOW)) == [("C", True, 0, 0, 0, 0)]
     assert_alike(replica, store)
