@@ -1,17 +1,19 @@
 """Stupid-backoff scores (Brants et al., "Large Language Models in Machine Translation", 2007) as count joins.
 
 Documents are exploded into n-grams, which are counted in a table partitioned by hash, joined to their counts in the
-same partitions, and summed per document.
+same partitions, and summed per document. Three things keep the rows few:
 
-A Spark row for every n-gram would cost more than all the rest, so the rows travel in bundles. Documents are packed into
-blocks of a few megabytes. A block sends each shard of the count table its distinct n-grams with their partial counts,
-which also leaves the commonest n-gram one entry per block, and gets the corpus's counts back in the same order.
+- Documents are packed into blocks of a few megabytes, and a block has one row for each distinct n-gram, with its
+  partial count. So even the commonest n-gram has only one row per block.
+- An n-gram that no two blocks share needs no row in the count table, since its block knows its count.
+- Short n-grams are counted first. A longer one is exploded only if both its start and its end were met elsewhere.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -19,18 +21,25 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from seriesmill.llm.arrays import binaries, flat_bytes, lists, offsets_of, owners_of, run_heads, run_lengths, slices
+from seriesmill.llm.arrays import lists, owners_of, slices
 from seriesmill.llm.frames import lasting, named, schema_of, text_of, workspace
 from seriesmill.llm.words import marked_words, ngrams
 from seriesmill.operators.keyed import spread, stacked
 from seriesmill.sources.scratch import materialize
 
 _BLOCK_BYTES = 3 << 20
-# A row holds a whole block or bundle, so few are read at a time.
+# A row holds a whole block or all its counts, so few are read at a time.
 _LARGE_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": "8"}
-# Nearly all counts are below this and travel in one byte. The others have it in their place, and follow in full.
-_LARGE_COUNT = 255
+# The hashes are worked through in this many parts, one job each, so that only a part is in shuffle files at a time.
+_PARTS = 2
+# Nearly every word is met elsewhere, so looking that up would spare few bigrams.
+_PRUNED_FROM = 3
+# Beyond this the shards grow instead, and are joined by sorting, which can spill.
+_MAX_SHARDS = 1 << 17
+# A ``tally`` has the n-gram's slot among those of its block in the high half, and its count there in the low one.
+_EXPLODED = "gram long, block long, tally long"
 
 
 def backoff_scores(
@@ -64,130 +73,194 @@ def backoff_scores(
 
     with workspace(docs.sparkSession, _LARGE_ROWS):
         blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
-        tokens = blocks.where("is_counted").agg(F.sum("tokens")).first()[0] or 0
-        # Each length is a job of its own, so that only one length's n-grams are on disk at a time.
-        shards = (blocks.agg(F.sum("tokens")).first()[0] or 0) // shard_size + 1
-        counts = [materialize(_joined_counts(blocks, length, shards), "counts") for length in range(order, 0, -1)]
-        scored, counts = (rows.repartition(shards, "block") for rows in (blocks.where("is_scored"), stacked(*counts)))
-        together = scored.groupBy("block").cogroup(counts.groupBy("block"))
-        scores = together.applyInArrow(
-            lambda block, bundles: _score_block(block, bundles, order, alpha, tokens),
-            schema_of(texts, "id", "n_tokens long, n_unknown long, log10_score double"),
-        )
+        sizes = blocks.selectExpr("sum(tokens)", "sum(tokens) FILTER (WHERE is_counted)").first()
+        tokens, corpus_tokens = (size or 0 for size in sizes)
+        shards, found = tokens // (shard_size * _PARTS) + 1, []
+        for length in range(1, order + 1):
+            parts = [_exploded(blocks, found, length, part, shards) for part in range(_PARTS)]
+            found += [materialize(_by_block(joined_counts(grams, shards), length, shards), "found") for grams in parts]
+        if corpus is not None:
+            blocks = blocks.where("is_scored")
+            found = [stacked(*found).join(blocks.select("block"), "block", "left_semi")]
+        schema = schema_of(texts, "id", "n_tokens long, n_unknown long, log10_score double")
+        scores = _with_found(blocks, found, partial(_score_block, order, alpha, corpus_tokens), schema, shards)
         scores = lasting(scores.withColumn("mean_log10_score", F.expr("log10_score / n_tokens")), "scores")
     return scores.withColumnRenamed("id", id_column)
 
 
+def joined_counts(exploded: DataFrame, shards: int) -> DataFrame:
+    """Count the ``exploded`` n-grams and join them to their counts: ``block``, ``slot`` and the count ``elsewhere``.
+
+    Both sides of the join use all three columns, so Spark shuffles the n-grams once for the two.
+    """
+    sharded, in_block = exploded.repartition(min(shards, _MAX_SHARDS), "gram"), F.expr("tally & 4294967295")
+    count_table = (
+        sharded.groupBy("gram")
+        .agg(F.sum(in_block).alias("count"), (F.min("block") != F.max("block")).alias("is_shared"))
+        .where("is_shared")
+        .select("gram", "count")
+    )
+    joined = sharded.join(count_table.hint("shuffle_hash" if shards <= _MAX_SHARDS else "merge"), "gram")
+    return joined.select("block", F.expr("int(tally >> 32) AS slot"), (F.col("count") - in_block).alias("elsewhere"))
+
+
 def _blocks(texts: DataFrame) -> DataFrame:
     ids = texts.select(F.array("id").alias("ids"))
     fields = schema_of(ids, "ids", "offsets binary, words binary, codes binary, tokens long")
     return spread(texts).mapInArrow(_pack, fields)
 
 
+def _exploded(blocks: DataFrame, found: list[DataFrame], length: int, part: int, shards: int) -> DataFrame:
+    """One part of every block's distinct n-grams of one length. ``found`` has the counts of the shorter ones."""
+    explode = partial(_explode, length, part)
+    if length >= _PRUNED_FROM:
+        return _with_found(blocks.drop("ids"), found[(_PRUNED_FROM - 2) * _PARTS :], explode, _EXPLODED, shards)
+
+    def explode_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            yield from explode(_Block.of(block)).to_batches()
+
+    return blocks.drop("ids").mapInArrow(explode_each, _EXPLODED)
+
+
+def _by_block(joined: DataFrame, length: int, shards: int) -> DataFrame:
+    """One row per block, with the counts in the order of their slots. A block's size bounds them."""
+
+    def gather(rows: pa.Table) -> pa.Table:
+        slots = rows["slot"].to_numpy()
+        counts = np.zeros(slots.max() + 1, "<i8")
+        counts[slots] = rows["elsewhere"].to_numpy()
+        kind = np.min_scalar_type(counts.max())
+        packed = {"length": [length], "kind": [kind.str], "elsewhere": [_planes(counts.astype(kind))]}
+        return pa.table({"block": rows["block"][:1], **packed})
+
+    by_block = joined.repartition(min(shards, _MAX_SHARDS), "block").groupBy("block")
+    return by_block.applyInArrow(gather, "block long, length long, kind string, elsewhere binary")
+
+
+def _with_found(
+    blocks: DataFrame, found: list[DataFrame], work: Callable[[_Block], pa.Table], schema: StructType | str, shards: int
+) -> DataFrame:
+    left, right = (rows.repartition(min(shards, _MAX_SHARDS), "block") for rows in (blocks, stacked(*found)))
+    together = left.groupBy("block").cogroup(right.groupBy("block"))
+    return together.applyInArrow(lambda block, counts: work(_Block.of(block, counts.to_pylist())), schema)
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """Small numbers byte plane by plane, which compresses well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _from_planes(data: bytes, kind: str) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.stack(planes, axis=1).view(kind).ravel()
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A block has its distinct words and their codes. These are stored byte plane by plane, which compresses well."""
+    """A block has its distinct words, and for each token the code of its word."""
     for batch in slices(batches, "text", _BLOCK_BYTES):
         marked, offsets = marked_words(batch["text"])
         codes, words = pd.factorize(marked)
-        parts = {"offsets": offsets, "words": words, "codes": codes.astype("<i4").view(np.uint8).reshape(-1, 4).T}
-        packed = {name: [values.tobytes()] for name, values in parts.items()}
+        packed = {"offsets": [offsets.tobytes()], "words": [words.tobytes()], "codes": [_planes(codes.astype("<i4"))]}
         ids = lists(batch["id"], [0, len(batch)])
         yield pa.record_batch({"ids": ids, **packed, "tokens": [len(codes) - len(batch)]})
 
 
-def _unpack(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The marked words of a block's documents, and their offsets."""
-    kinds = {"offsets": np.int64, "words": np.uint64, "codes": np.uint8}
-    offsets, words, codes = (np.frombuffer(block[name][0].as_py(), kind) for name, kind in kinds.items())
-    return words[codes.reshape(4, -1).T.ravel().view("<i4")], offsets
+@dataclass(frozen=True)
+class _Grams:
+    """A block's n-grams of one length. Those worth counting end at ``places``, and are ``distinct[slots]``."""
+
+    length: int
+    is_whole: np.ndarray
+    places: np.ndarray
+    slots: np.ndarray
+    distinct: np.ndarray
+    in_block: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Block:
+    """A block's row, its documents' marked words and their offsets, and what the joins have ``found`` so far."""
+
+    row: pa.RecordBatch | pa.Table
+    words: np.ndarray
+    offsets: np.ndarray
+    is_counted: bool
+    found: list[dict]
+
+    @classmethod
+    def of(cls, row: pa.RecordBatch | pa.Table, found: list[dict] | None = None) -> _Block:
+        words, codes, offsets, is_counted = (row[n][0].as_py() for n in ("words", "codes", "offsets", "is_counted"))
+        words = np.frombuffer(words, np.uint64).take(_from_planes(codes, "<i4"))
+        return cls(row, words, np.frombuffer(offsets, np.int64), is_counted, found or [])
 
+    def grams(self, shortest: int, longest: int) -> Iterator[_Grams]:
+        grams = None
+        for length, (hashes, is_whole) in enumerate(ngrams(self.words, self.offsets, longest), 1):
+            if length >= shortest:
+                places = self._extensions(grams) if length >= _PRUNED_FROM else np.flatnonzero(is_whole)
+                slots, distinct = pd.factorize(hashes[places])
+                grams = _Grams(length, is_whole, places, slots, distinct, np.bincount(slots) * self.is_counted)
+                yield grams
 
-def _joined_counts(blocks: DataFrame, length: int, shards: int) -> DataFrame:
-    """For each scored block and shard, the corpus's counts of the block's distinct n-grams in order of hash."""
-    exploded = blocks.drop("ids").mapInArrow(
-        partial(_explode, length, shards), "block long, shard int, is_scored boolean, grams binary, counts binary"
+    def totals(self, grams: _Grams) -> np.ndarray:
+        """The corpus's count for each of the places."""
+        totals = grams.in_block.copy()
+        for part in self.found:
+            if part["length"] == grams.length:
+                elsewhere = _from_planes(part["elsewhere"], part["kind"])
+                totals[: len(elsewhere)] += elsewhere.astype(np.int64)
+        return totals[grams.slots]
+
+    def _extensions(self, shorter: _Grams) -> np.ndarray:
+        """Where two overlapping n-grams end that the corpus has; at other places too, if it is scored by itself."""
+        left_out = self.is_counted and self.row["is_scored"][0].as_py()
+        met = shorter.places[self.totals(shorter) > left_out]
+        return met[1:][np.diff(met) == 1]
+
+
+def _explode(length: int, part: int, block: _Block) -> pa.Table:
+    *_, grams = block.grams(min(length, _PRUNED_FROM - 1), length)
+    slots = np.flatnonzero(grams.distinct % _PARTS == part)
+    return pa.table(
+        {
+            "gram": grams.distinct[slots].view(np.int64),
+            "block": pa.repeat(block.row["block"][0], len(slots)),
+            "tally": slots << 32 | grams.in_block[slots],
+        }
     )
-    sharded = exploded.repartitionById(shards, F.col("shard")).groupBy("shard")
-    joined = sharded.applyInArrow(_count_and_join, "block long, shard int, small binary, large binary")
-    return joined.withColumn("length", F.lit(length))
-
-
-def _explode(length: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-        *_, (grams, is_whole) = ngrams(*_unpack(block), length)
-        grams = np.sort(grams[is_whole])
-        heads = run_heads(grams)
-        grams, counts = grams[heads], run_lengths(heads).astype(np.int32) * block["is_counted"][0].as_py()
-        shard_numbers = ((grams >> 32) * shards >> 32).astype(np.int32)
-        firsts = run_heads(shard_numbers)
-        offsets = offsets_of(run_lengths(firsts))
-        yield pa.record_batch(
-            {
-                "block": pa.repeat(block["block"][0], len(offsets) - 1),
-                "shard": shard_numbers[firsts],
-                "is_scored": pa.repeat(block["is_scored"][0], len(offsets) - 1),
-                "grams": binaries(grams, offsets),
-                "counts": binaries(counts, offsets),
-            }
-        )
-
-
-def _count_and_join(shard: pa.Table) -> pa.Table:
-    """Merge a shard's sorted bundles, sum each n-gram's partial counts, and give every entry its n-gram's sum."""
-    grams, offsets = flat_bytes(shard["grams"].combine_chunks())
-    grams, counts = grams.view(np.uint64), flat_bytes(shard["counts"].combine_chunks())[0].view(np.int32)
-    merged = np.argsort(grams, kind="stable")
-    heads = run_heads(grams[merged])
-    count_table = np.add.reduceat(counts[merged].astype(np.int64), np.flatnonzero(heads))
-    joined = np.empty(len(grams), np.int64)
-    joined[merged] = count_table[np.cumsum(heads) - 1]
-    firsts, large = offsets // grams.itemsize, np.flatnonzero(joined >= _LARGE_COUNT)
-    answers = {
-        "small": binaries(np.minimum(joined, _LARGE_COUNT).astype(np.uint8), firsts),
-        "large": binaries(joined[large], np.searchsorted(large, firsts)),
-    }
-    return pa.table({"block": shard["block"], "shard": shard["shard"], **answers}).filter(shard["is_scored"])
-
-
-def _score_block(block: pa.Table, bundles: pa.Table, order: int, alpha: float, corpus_tokens: int) -> pa.Table:
-    words, offsets = _unpack(block)
-    owners, tokens, is_counted = owners_of(np.diff(offsets)), np.diff(offsets) - 1, block["is_counted"][0].as_py()
-    contexts = np.maximum(corpus_tokens - tokens * is_counted, 1)[owners]
-    scores = -np.log10(contexts)
-    for length, (grams, is_whole) in enumerate(ngrams(words, offsets, order), 1):
-        received = bundles.filter(bundles["length"].to_numpy() == length).sort_by("shard")
-        small, large = (flat_bytes(received[name].combine_chunks())[0] for name in ("small", "large"))
-        totals = small.astype(np.int64)
-        totals[small == _LARGE_COUNT] = large.view(np.int64)
-        counts = _place_counts(grams, np.flatnonzero(is_whole), totals, owners if is_counted else None)
+
+
+def _score_block(order: int, alpha: float, corpus_tokens: int, block: _Block) -> pa.Table:
+    starts, tokens, owners = block.offsets[:-1], np.diff(block.offsets) - 1, owners_of(np.diff(block.offsets))
+    others = np.maximum(corpus_tokens - tokens * block.is_counted, 1)
+    contexts, scores = others[owners], -np.log10(others)[owners]
+    for grams in block.grams(1, order):
+        counts = np.zeros(len(owners), np.int64)
+        counts[grams.places] = block.totals(grams) - _own_counts(grams, owners)
         seen = np.flatnonzero(counts > 0)
-        scores += is_whole * math.log10(alpha)
+        scores += grams.is_whole * math.log10(alpha)
         scores[seen] = np.log10(counts[seen] / contexts[seen])
         contexts = np.roll(counts, 1)
-        if length == 1:
+        if grams.length == 1:
             is_unknown = counts == 0
     # The begin mark is only context.
-    scores[offsets[:-1]] = is_unknown[offsets[:-1]] = 0
+    scores[starts] = is_unknown[starts] = 0
     return pa.table(
         {
-            "id": block["ids"][0].values,
+            "id": block.row["ids"][0].values,
             "n_tokens": tokens,
-            "n_unknown": np.add.reduceat(is_unknown, offsets[:-1], dtype=np.int64),
-            "log10_score": np.add.reduceat(scores, offsets[:-1]),
+            "n_unknown": np.add.reduceat(is_unknown, starts, dtype=np.int64),
+            "log10_score": np.add.reduceat(scores, starts),
         }
     )
 
 
-def _place_counts(grams: np.ndarray, places: np.ndarray, totals: np.ndarray, owners: np.ndarray | None) -> np.ndarray:
-    """Spread the totals of the sorted distinct n-grams over their places, less what each place's owner gave itself."""
-    places = places[np.argsort(grams[places])]
-    heads = run_heads(grams[places])
-    ranks = np.cumsum(heads) - 1
-    found = totals[ranks]
-    if owners is not None:
-        places = np.sort(ranks << 32 | places) & 0xFFFFFFFF
-        own = run_lengths(heads | run_heads(owners[places]))
-        found -= np.repeat(own, own)
-    counts = np.zeros(len(grams), np.int64)
-    counts[places] = found
-    return counts
+def _own_counts(grams: _Grams, owners: np.ndarray) -> np.ndarray:
+    """For each of the places, what its own document has added to the count of its n-gram."""
+    own = grams.in_block[grams.slots]
+    repeated = np.flatnonzero(own > 1)
+    documents = owners[grams.places[repeated]].astype(np.int64)
+    pairs, _ = pd.factorize(documents * len(grams.distinct) + grams.slots[repeated])
+    own[repeated] = np.bincount(pairs)[pairs]
+    return own

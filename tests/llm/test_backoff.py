@@ -3,8 +3,10 @@ from __future__ import annotations
 import math
 from collections import Counter
 
-from seriesmill.llm import queries
-from seriesmill.llm.backoff import backoff_scores
+import pytest
+
+from seriesmill.llm import backoff, queries
+from seriesmill.llm.backoff import backoff_scores, joined_counts
 from tests.llm.corpus import bag, documents, odd_texts, prose, stored, words_of
 
 
@@ -50,6 +52,17 @@ def test_a_separate_corpus_and_other_parameters(spark):
     assert rounded(scores) == bag(brute_force(rows, corpus, 4, 0.3))
 
 
+@pytest.mark.parametrize(("shards", "join"), [(3, "ShuffledHashJoin"), (5, "SortMergeJoin")])
+def test_one_shuffle_serves_the_count_table_and_the_join(spark, monkeypatch, shards, join):
+    monkeypatch.setattr(backoff, "_MAX_SHARDS", 4)
+    rows = [(70, 1, 0, 2), (70, 2, 1, 3), (70, 3, 0, 0), (80, 1, 1, 9), (90, 2, 0, 1)]
+    tallies = [(gram, block, slot << 32 | count) for gram, block, slot, count in rows]
+    joined = joined_counts(spark.createDataFrame(tallies, "gram long, block long, tally long"), shards)
+    assert bag(joined.collect()) == bag([(1, 0, 3), (2, 1, 2), (3, 0, 5)])
+    plan = joined._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert join in plan and "ReusedExchange" in plan and plan.count("+- Exchange") == 1
+
+
 def test_empty_tables(spark):
     rows = [(1, None), (2, "")]
     assert backoff_scores(documents(spark, [])).isEmpty()
