@@ -48,7 +48,10 @@ def write_buckets(rows: DataFrame, table: Table, folder: str, buckets: int) -> N
 
 
 def read_buckets(spark: SparkSession, table: Table, folders: Sequence[str], buckets: int) -> DataFrame:
-    """The rows of folders named ``part=<part>`` that ``write_buckets`` has filled, each row with its ``part``."""
+    """The rows of folders named ``part=<part>`` that ``write_buckets`` has filled.
+
+    A row's ``part`` is its folder's place among ``folders``. Names give no order, as a branch numbers its runs anew.
+    """
     if lost := [folder for folder in folders if not files.has_entries(spark, folder)]:
         raise FileNotFoundError(lost[0])
     root, parts = folders[-1].rpartition("/")[0], {folder.rpartition("=")[2]: folder for folder in folders}
@@ -60,7 +63,8 @@ def read_buckets(spark: SparkSession, table: Table, folders: Sequence[str], buck
             f" CLUSTERED BY ({', '.join(table.bucket_columns)}) INTO {buckets} BUCKETS LOCATION {_quoted(root)}"
         )
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
-    return spark.table(name).where(F.col("part").isin(*parts))
+    place = F.array_position(F.lit(list(parts)), F.col("part"))
+    return spark.table(name).where(F.col("part").isin(*parts)).withColumn("part", place)
 
 
 def last_revisions(revisions: DataFrame, table: Table) -> DataFrame:
