@@ -151,6 +151,13 @@ def compact(spark: SparkSession, store: Store) -> None:
     print(*store.unused_folders(), sep="\n")
 
 
+@_job("store")
+def maintain(spark: SparkSession, store: Store) -> None:
+    """Fold only those of the store's folders that are worth it, and list the folders no longer used."""
+    store.maintain()
+    print(*store.unused_folders(), sep="\n")
+
+
 @_job("store", "replica", "as_of")
 def sync(spark: SparkSession, store: Store, replica: Store, as_of: datetime) -> None:
     """Send a new or existing second copy of the store the rows that it lacks."""
@@ -202,7 +209,7 @@ def monitor_store(spark: SparkSession, **job) -> bool:
 
 @_job("store", "landing", "output", "as_of", "limit", "threshold")
 def nightly_cycle(spark: SparkSession, **job) -> None:
-    """Refresh the store, then monitor it."""
+    """Refresh the store, then monitor and maintain it."""
     _show(monitor.nightly_cycle(**job))
 
 

@@ -30,7 +30,7 @@ _ORIGIN_FILE = "_origin"
 
 
 def _origin(store: Store, as_of: datetime) -> str:
-    return f"{store.location} at version {store.version} as of {as_of.isoformat()}"
+    return f"{store.location} at version {store.last_change} as of {as_of.isoformat()}"
 
 
 def _is_current(store: Store, folder: str, as_of: datetime) -> bool:
@@ -144,7 +144,7 @@ def nightly_cycle(
     limit: int | None = None,
     threshold: int = ALERT_THRESHOLD,
 ) -> DataFrame:
-    """Refresh, then monitor the refreshed store, so that tonight's failures are retried at once.
+    """Refresh, then monitor the refreshed store, so that tonight's failures are retried at once; then ``maintain`` it.
 
     Returns one row with the night's counts. A restart with the same ``as_of`` skips the stages that are finished.
     """
@@ -152,6 +152,7 @@ def nightly_cycle(
     done = run_monitoring(store, landing, output, as_of, threshold=threshold)
     if done.issues:
         raise RuntimeError(f"the store is unsound: {', '.join(done.issues)}")
+    store.maintain()
     sizes = [
         F.max(F.when(F.col("item") == item, F.col("value"))).cast("long").alias(item)
         for item in ("series_count", "values_count")

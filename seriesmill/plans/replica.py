@@ -20,7 +20,7 @@ def sync_replica(store: Store, replica: Store, as_of: datetime) -> DataFrame:
     """Send the replica the rows of the store's three tables that it lacks or holds otherwise, in one commit.
 
     The replica notes which version of the store it has, so the next sync reads only what the store has written since.
-    All rows are compared at the first sync, and after either side was compacted or the replica was changed. Values
+    All rows are compared at the first sync, and after unsent folders were expired or the replica was changed. Values
     compare as numbers, null equals null and NaN equals NaN. No row is ever removed; a replica whose log has another
     entry under one of the store's ids has a history of its own, and is refused.
 
@@ -33,8 +33,7 @@ def sync_replica(store: Store, replica: Store, as_of: datetime) -> DataFrame:
         known = replica.note.get(store.location)
 
         def unsent(table: Table) -> DataFrame:
-            parts = store.parts(table, version)
-            rows = (parts if known is None else parts.since(store.parts(table, known))).rows()
+            rows = store.parts(table, version).rows() if known is None else store.written_since(table, known, version)
             if table is UPDATE_LOG:
                 return _unsent_entries(rows, replica)
             return materialize(replica.parts(table).revised().differing(rows, signed_zeros=False), "unsent")

@@ -15,6 +15,8 @@ from seriesmill.sources.schemas import Table
 
 # Fewer folders than this cost a read too little to be worth folding.
 _FOLDERS_TO_FOLD = 8
+# Spark's default limit for a broadcast. With larger revisions, every read would shuffle a base that isn't bucketed.
+_BROADCAST_BYTES = 10 << 20
 
 
 @dataclass(frozen=True)
@@ -52,18 +54,35 @@ class Parts:
         base = self._bucketed_rows(first) if is_bucketed else self._plain_rows().select(self.table.columns)
         return Revised(self.table, base, is_bucketed, self._bucketed_rows(later) if later else None)
 
+    def extends(self, earlier: Parts) -> bool:
+        return self.plain == earlier.plain and self.folders[: len(earlier.folders)] == earlier.folders
+
     def since(self, earlier: Parts) -> Parts:
         """What was added to an earlier version; everything, if the table has been rewritten since."""
-        if self.plain != earlier.plain or self.folders[: len(earlier.folders)] != earlier.folders:
+        if not self.extends(earlier):
             return self
         return replace(self, plain=None, folders=self.folders[len(earlier.folders) :])
 
-    def is_overgrown(self) -> bool:
-        """True once rewriting the table costs at most three times what has been added since it last was."""
-        if len(self.paths) <= _FOLDERS_TO_FOLD:
-            return False
-        first, *later = (files.size_of(self.spark, path) for path in self.paths)
-        return 2 * sum(later) >= first
+    def worth_folding(self) -> int:
+        """How many of the last paths to fold: those from the oldest on that is at most twice the size of all after it.
+
+        The sizes of what is left fall geometrically, so the folders, and the times that a row is rewritten, are
+        logarithmically many.
+        """
+        is_crowded, lacks_buckets = len(self.paths) > _FOLDERS_TO_FOLD, bool(self.plain and self.buckets)
+        sizes = [files.size_of(self.spark, path) for path in self.paths] if is_crowded or lacks_buckets else []
+        if lacks_buckets and sum(sizes[1:]) > _BROADCAST_BYTES:
+            return len(sizes)
+        outgrown = (place for place, size in enumerate(sizes[:-1]) if size <= 2 * sum(sizes[place + 1 :]))
+        return len(sizes) - next(outgrown, len(sizes)) if is_crowded else 0
+
+    def folded(self, count: int, folder: str) -> Parts:
+        """Rewrite the last ``count`` paths as one new folder. If that is all of them, the buckets are sized anew."""
+        if count >= len(self.paths):
+            return Parts(self.spark, self.table).with_rows(self.rows(), folder)
+        last = replace(self, plain=None, folders=self.folders[-count:])
+        united = replace(last, folders=()).with_rows(last.rows(), folder)
+        return replace(self, folders=self.folders[:-count] + united.folders)
 
     def with_rows(self, rows: DataFrame, folder: str) -> Parts:
         """Write what ``rows`` add or change to a new folder, and return the version that includes it."""

@@ -21,10 +21,13 @@ from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from seriesmill.operators.keyed import stacked
 from seriesmill.session import concurrently
 from seriesmill.sources import files
+from seriesmill.sources.bucketed import last_revisions
 from seriesmill.sources.parts import Parts
 from seriesmill.sources.schemas import Table
 from seriesmill.sources.scratch import temporary_tables
@@ -36,13 +39,14 @@ class Changes:
 
     ``merge`` upserts rows into a table with a key, where they must be unique and are read twice, and appends them to
     one without. ``replace`` gives a table new contents. ``receipt`` is the run's result, which a repeated run returns,
-    and ``note`` is a little JSON for the next run.
+    and ``note`` is a little JSON for the next run. A run that does nothing else may ``fold`` tables' last folders.
     """
 
     merge: dict[Table, DataFrame] = field(default_factory=dict)
     replace: dict[Table, DataFrame] = field(default_factory=dict)
     receipt: DataFrame | None = None
     note: dict = field(default_factory=dict)
+    fold: dict[Table, int] = field(default_factory=dict)
 
 
 class VersionedTables:
@@ -64,9 +68,14 @@ class VersionedTables:
         self._known_version = version
         return version
 
+    @property
+    def last_change(self) -> int:
+        """The last version that did more than fold, which leaves all rows as they are."""
+        return next(version for version in range(self.version, -1, -1) if "folded" not in self._commit(version))
+
     @property
     def note(self) -> dict:
-        return self._commit(self.version).get("note", {})
+        return self._commit(self.last_change).get("note", {})
 
     def parts(self, table: Table, version: int | None = None) -> Parts:
         """The table as it is now, or as it was at an earlier version."""
@@ -85,6 +94,23 @@ class VersionedTables:
         """The table's current rows. Later commits don't affect the result."""
         return self.parts(table).rows()
 
+    def written_since(self, table: Table, earlier: int, version: int | None = None) -> DataFrame:
+        """The rows that were added or changed after the version ``earlier``, as they are now or at ``version``.
+
+        They are read from the folders that the runs wrote, even where those have been folded since. If one of them has
+        been expired, or the table was given new contents, all its rows are returned.
+        """
+        version = self.version if version is None else version
+        folds = [at for at in range(earlier + 1, version + 1) if table.name in self._commit(at).get("folded", ())]
+        bounds = zip([earlier, *folds], [*folds, version + 1])
+        spans = [(self.parts(table, start), self.parts(table, end - 1)) for start, end in bounds]
+        added = [last.since(first) for first, last in spans if last.extends(first)]
+        is_expired = not all(files.has_entries(self.spark, path) for parts in added for path in parts.paths)
+        if is_expired or len(added) < len(spans):
+            return self.parts(table, version).rows()
+        rows = stacked(*[parts.rows().withColumn("part", F.lit(place)) for place, parts in enumerate(added)])
+        return last_revisions(rows, table) if table.key and folds else rows.drop("part")
+
     def has_applied(self, run_id: str) -> bool:
         return self._commit_of(run_id) is not None
 
@@ -99,9 +125,11 @@ class VersionedTables:
 
     def compact(self, *tables: Table) -> None:
         """Fold each of the tables, by default the required ones, into one folder in the library's own layout."""
-        loose = [parts for parts in map(self.parts, tables or self.required) if parts.plain or parts.folders[1:]]
-        if loose:
-            self.apply_once(f"compact-{self.version}", lambda: Changes(replace={p.table: p.rows() for p in loose}))
+        self._fold(tables, lambda parts: len(parts.paths) if parts.plain or parts.folders[1:] else 0)
+
+    def maintain(self, *tables: Table) -> None:
+        """Fold only what is worth it: mostly nothing, else the recent small folders, and seldom a whole table."""
+        self._fold(tables, Parts.worth_folding)
 
     def branch(self, location: str) -> Self:
         """A copy of the required tables that can be changed freely. It shares their files, so no data is moved."""
@@ -115,18 +143,26 @@ class VersionedTables:
         in_use = {f"{self.location}/{path}" for named in tables for path in named["paths"]}
         return [path for path in files.matching(self.spark, f"{self.location}/tables/*/*") if path not in in_use]
 
+    def _fold(self, tables: tuple[Table, ...], count_of: Callable[[Parts], int]) -> None:
+        if counts := {table: count for table in tables or self.required if (count := count_of(self.parts(table)))}:
+            self.apply_once(f"compact-{self.version}", lambda: Changes(fold=counts))
+
     def _apply(self, run_id: str, work: Callable[[], Changes]) -> dict:
         version = self.version + 1
         attempt, changes = f"{version:010d}-{files.unique_name()}", work()
         commit = {"attempt": attempt, "tables": self._commit(version - 1)["tables"], "note": changes.note}
         files.make_folder(self.spark, own_folder := f"{self._run_folder(run_id)}/{attempt}")
 
-        def write(before: Parts, rows: DataFrame) -> None:
-            after = before.with_rows(rows, f"{self.location}/tables/{before.table.name}/part={attempt}")
-            commit["tables"][before.table.name] = self._named(after)
+        def write(table: Table, step: Callable[..., Parts], argument: DataFrame | int) -> None:
+            after = step(argument, f"{self.location}/tables/{table.name}/part={attempt}")
+            commit["tables"][table.name] = self._named(after)
 
-        writes = [partial(write, Parts(self.spark, table), rows) for table, rows in changes.replace.items()]
-        writes += [partial(write, self.parts(table, version - 1), rows) for table, rows in changes.merge.items()]
+        steps = [(table, Parts(self.spark, table).with_rows, rows) for table, rows in changes.replace.items()]
+        steps += [(table, self.parts(table, version - 1).with_rows, rows) for table, rows in changes.merge.items()]
+        steps += [(table, self.parts(table, version - 1).folded, count) for table, count in changes.fold.items()]
+        writes = [partial(write, *step) for step in steps]
+        if changes.fold:
+            commit["folded"] = [table.name for table in changes.fold]
         if changes.receipt is not None:
             writes.append(partial(changes.receipt.write.parquet, f"{own_folder}/receipt"))
             commit["receipt"] = changes.receipt.schema.jsonValue()

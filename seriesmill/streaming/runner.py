@@ -38,8 +38,8 @@ def commit_batches(
     """Commit the changes that each batch of the stream ``name`` causes.
 
     The checkpoint lies with the tables, so batch numbers and commits can't part ways. After a stop Spark may hand the
-    last batch over again; its commit is then found and nothing is applied twice. A table that has grown
-    by half through its batches is folded when the pass ends.
+    last batch over again; its commit is then found and nothing is applied twice. When the pass ends, the folders that
+    the batches have left are folded where that is worth it.
     """
     merged: set[Table] = set()
 
@@ -58,8 +58,8 @@ def commit_batches(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit)
     run_to_end(writer, f"{tables.location}/checkpoints/{name}")
-    if overgrown := [table for table in merged if tables.parts(table).is_overgrown()]:
-        tables.compact(*overgrown)
+    if merged:
+        tables.maintain(*merged)
 
 
 def spread_batch(batch: DataFrame) -> DataFrame:

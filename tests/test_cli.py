@@ -31,6 +31,7 @@ def test_first_load_then_nightly_runs(spark, run, tiny_dir, tmp_path, capsys):
     assert run(f"catch-up {job} --first 2024-01-28 --last 2024-01-28") == 0
     assert run(f"daily-refresh {job} --limit 5 --as-of 2024-01-29T12:00:00") == 0
     assert run(f"nightly-cycle {job} --output {{tmp}}/monitor --as-of 2024-01-30T12:00:00") == 0
+    assert run("maintain --store {tmp}/store") == 0
     assert run("compact --store {tmp}/store") == run("statistics --store {tmp}/store") == 0
     assert store.log().where("action = 'DAILY_UPDATE' AND status = 'SUCCESS'").count() == 3
     assert "frequency_distribution" in capsys.readouterr().out
