@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmill.llm.frames import document_key, lasting, named, text_of, with_key, workspace
-from seriesmill.llm.kneser_ney import NgramModel, log_likelihoods, train_ngram_model
-from seriesmill.operators.keyed import stacked
+from seriesmill.llm.kneser_ney import NgramModel, log_likelihoods, temporary_ngram_model, train_ngram_model
+from seriesmill.operators.keyed import lookup, stacked
 from seriesmill.session import concurrently
 from seriesmill.sources.scratch import materialize, materialize_measuring
 
@@ -21,6 +21,8 @@ logger = logging.getLogger(__name__)
 _DECIMALS = 3
 # A quartile of n normally distributed values varies about like one of them does, times this and divided by n.
 _QUANTILE_VARIANCE = 2.0
+# Families are ranked within ranges of min-hashes that share this many leading bits, so no task sorts a whole language.
+_RANGE_BITS = 12
 
 
 @dataclass(frozen=True)
@@ -34,7 +36,8 @@ class Cut:
     So the limit moves down to an estimate from the better half of all the language's texts: all the way with one
     trusted text or none, and half as far with each further one.
 
-    Set no whisker to reject a fixed share instead: what lies above the ``upper`` quantile of all texts.
+    Set no whisker to reject a fixed share instead: what lies above the ``upper`` quantile of all texts that the model
+    wasn't trained on. A language without such texts then has no limit.
     """
 
     lower: float = 0.25
@@ -45,7 +48,7 @@ class Cut:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The n-gram model, each ``id`` of the bounded sample that it was trained on, and each ``id`` that is trusted."""
+    """The n-gram model, each ``id`` that it was trained on (its ``sample``), and each ``id`` that is trusted."""
 
     ngrams: NgramModel
     sample: DataFrame
@@ -55,22 +58,28 @@ class QualityModel:
 def train_quality_model(
     docs: DataFrame,
     trusted: DataFrame,
-    sample_size: int = 2000,
+    sample_size: int | None = None,
     order: int = 3,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> QualityModel:
-    """A model of the whole texts of at most ``sample_size`` of the ``docs`` whose ids ``trusted`` lists.
+    """A model of the whole texts of all the ``docs`` whose ids ``trusted`` lists.
 
-    The sample is that of the least hashes of ids, so it doesn't depend on partitioning. A null id is never trusted,
-    and an id listed twice counts once. Every row of a sampled id is learned from, repeated ones too. Empty tables give
-    a model of nothing, to which all words are equally unknown.
+    A null id is never trusted, and an id listed twice counts once. Every row of a trusted id is learned from, repeated
+    ones too. Empty tables give a model of nothing, to which all words are equally unknown.
+
+    Nothing is sampled unless a ``sample_size`` is given. That takes the ids with the least hashes, so it doesn't depend
+    on partitioning.
     """
     texts = docs.select(named(id_column).alias("id"), text_of(text_column).alias("text"))
     listed = trusted.select(named(id_column).alias("id"))
     ids = listed.join(texts, "id", "left_semi").distinct()
-    sample = lasting(ids.orderBy(F.xxhash64("id"), "id").limit(sample_size), "trusted-sample")
-    return QualityModel(train_ngram_model(texts.join(F.broadcast(sample), "id", "left_semi"), order), sample, listed)
+    if sample_size is not None:
+        ids = ids.orderBy(F.xxhash64("id"), "id").limit(sample_size)
+    with workspace(docs.sparkSession):
+        ids = lasting(ids, "learned-ids")
+        learned = materialize(texts.join(ids, "id", "left_semi").select("text"), "learned-texts")
+        return QualityModel(train_ngram_model(learned, order), ids, listed)
 
 
 def classify_quality(
@@ -84,7 +93,7 @@ def classify_quality(
     """One row per row of ``docs``: its id, ``lang``, ``n_words``, ``perplexity``, its ``threshold`` and ``kept``.
 
     A language's quantiles are exact, and taken over all its trusted rows in ``docs`` that have words. Those that the
-    model knows by heart from training are scored for this by a model of the other half of the sample. Texts that share
+    model knows by heart from training are scored for this by a model of the other half of them. Texts that share
     their min-hash, as repeated rows, copies and most near copies do, count as one with their greatest perplexity, or a
     large group of them would set the threshold by itself. Null is a language like any other.
 
@@ -139,10 +148,10 @@ def _scored(texts: DataFrame, ngrams: NgramModel) -> DataFrame:
 
 def _limits(texts: DataFrame, scored: DataFrame, model: QualityModel, cut: Cut) -> DataFrame:
     worded, same_id = scored.where("level IS NOT NULL"), F.col("document.id") == F.col("id")
-    unseen = worded.join(F.broadcast(model.sample), same_id, "left_anti")
+    unseen = worded.join(model.sample, same_id, "left_anti")
     if not cut.whisker:
         return _limit(_quantiles(_histogram(_families(unseen)), cut), cut, 0.0).withColumn("anchored", F.lit(False))
-    seen = materialize(worded.join(F.broadcast(model.sample), same_id, "left_semi").distinct(), "seen")
+    seen = materialize(worded.join(model.sample, same_id, "left_semi").distinct(), "seen")
     held_out = unseen.join(model.trusted, same_id, "left_semi")
     anchors = materialize(_histogram(_anchors(texts, seen, held_out, model.ngrams)), "anchors")
     trusted = materialize(_quantiles(anchors, cut), "trusted-quantiles")
@@ -170,20 +179,28 @@ def _limits(texts: DataFrame, scored: DataFrame, model: QualityModel, cut: Cut)
 def _anchors(texts: DataFrame, seen: DataFrame, held_out: DataFrame, ngrams: NgramModel) -> DataFrame:
     """Families of trusted texts, each at its level under a model that was trained on none of its members."""
     spare = _families(held_out).join(seen.select("min_hash"), "min_hash", "left_anti")
-    # The bounded sample is dealt out family by family, so copies stay on one side and each language gets to both.
-    by_family = seen.withColumn("first", F.min("group").over(Window.partitionBy("min_hash")))
-    turn = F.dense_rank().over(Window.partitionBy("first").orderBy("min_hash"))
-    sides = by_family.select("document", (turn % 2 == 0).alias("side"))
-    sample = materialize(texts.join(F.broadcast(sides), "document"), "halved-sample")
-    halves = [sample.where("side"), sample.where("NOT side")]
+    halved = materialize(texts.join(materialize(_sides(seen), "sides"), "document"), "halved-texts")
+    halves = [halved.where("side"), halved.where("NOT side")]
 
     def crossed(scored: DataFrame, learned: DataFrame) -> DataFrame:
-        return _scored(scored, train_ngram_model(learned, ngrams.order, vocabulary=ngrams.vocabulary))
+        with temporary_ngram_model(learned, ngrams.order, vocabulary=ngrams.vocabulary) as half:
+            return _scored(scored, half)
 
     both_ways = partial(crossed, *halves), partial(crossed, *reversed(halves))
     return stacked(spare, _families(stacked(*concurrently(texts.sparkSession, *both_ways))))
 
 
+def _sides(seen: DataFrame) -> DataFrame:
+    """Deal each language's families out in turn by min-hash, so copies stay on one ``side`` and it gets to both."""
+    families = seen.groupBy("min_hash").agg(F.min("group").alias("first"))
+    families = families.withColumn("range", F.shiftright("min_hash", 64 - _RANGE_BITS))
+    earlier = F.sum("count").over(Window.partitionBy("first").orderBy("range")) - F.col("count")
+    ranges = families.groupBy("first", "range").count().withColumn("earlier", earlier)
+    turn = F.col("earlier") + F.row_number().over(Window.partitionBy("first", "range").orderBy("min_hash"))
+    sides = families.join(ranges, ["first", "range"]).select("min_hash", (turn % 2 == 0).alias("side"))
+    return lookup(seen, sides, ["min_hash"], "inner").select("document", "side")
+
+
 def _families(scored: DataFrame) -> DataFrame:
     return scored.groupBy("group", "min_hash").agg(F.max("level").alias("level"))
 

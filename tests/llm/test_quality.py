@@ -11,7 +11,7 @@ from seriesmill.llm import queries
 from seriesmill.llm.kneser_ney import log_likelihoods, train_ngram_model
 from seriesmill.llm.quality import Cut, classify_quality, train_quality_model
 from seriesmill.llm.words import marked_words, min_hashes
-from tests.llm.corpus import bag, documents, odd_texts, prose, stored, words_of
+from tests.llm.corpus import bag, documents, odd_texts, prose, stored, table_of, words_of
 
 
 class PlainKneserNey:
@@ -169,6 +169,31 @@ def test_the_query_equals_a_plain_version(spark, tiny_dir):
         assert judged[row[0]].kept == (level(row) <= limits[row[2]])
 
 
+def test_the_query_learns_from_every_trusted_text(spark, tmp_path):
+    # Made up for the test: each text has a word of its own, so leaving out any one of them shows.
+    texts = [f"{prose(n, 12, 300)} own{n}" for n in range(2500)]
+    documents(spark, [(n, text, "xx") for n, text in enumerate(texts)]).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = table_of(spark, [(n, 1, 0) for n in range(len(texts))], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    judged = sorted(queries.document_quality(spark, str(tmp_path)).collect())
+
+    def entropy(text: str, scorer: PlainKneserNey) -> float:
+        return -np.mean([math.log(scorer.chance(gram)) for gram in scorer.grams(text)])
+
+    whole = PlainKneserNey(texts, 3)
+    assert [math.log(row.perplexity) for row in judged] == pytest.approx([entropy(text, whole) for text in texts])
+
+    families = min_hashes(*marked_words(pa.array(texts)), 8)
+    sides = np.unique(families, return_inverse=True)[1] % 2
+    halves = [PlainKneserNey(np.array(texts)[sides != side], 3, len(whole.following[()])) for side in (0, 1)]
+    levels = defaultdict(float)
+    for text, family, side in zip(texts, families, sides):
+        levels[family] = max(levels[family], round(entropy(text, halves[side]), 3))
+    lower, upper = np.quantile(list(levels.values()), [0.25, 0.75])
+    (threshold,) = {row.threshold for row in judged}
+    assert math.log(threshold) == pytest.approx(upper + 2 * (upper - lower) * (1 + 2 / len(levels)) ** 0.5, abs=0.001)
+
+
 def test_trusted_copies_of_the_sample_lower_no_threshold(spark):
     trusted = [(n, prose(n % 40, 150, 300)) for n in range(240)]
     docs = documents(spark, trusted + [(n, prose(n, 150, 300)) for n in range(1000, 1040)])
