@@ -4,15 +4,13 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmill.llm.frames import document_key, lasting, named, text_of, with_key, workspace
 from seriesmill.llm.kneser_ney import NgramModel, log_likelihoods, temporary_ngram_model, train_ngram_model
 from seriesmill.operators.keyed import lookup, stacked
-from seriesmill.session import concurrently
 from seriesmill.sources.scratch import materialize, materialize_measuring
 
 logger = logging.getLogger(__name__)
@@ -23,6 +21,8 @@ _DECIMALS = 3
 _QUANTILE_VARIANCE = 2.0
 # Families are ranked within ranges of min-hashes that share this many leading bits, so no task sorts a whole language.
 _RANGE_BITS = 12
+# Trusted texts are picked from this many parts of the corpus in turn, so that only one part is shuffled at a time.
+_PARTS = 3
 
 
 @dataclass(frozen=True)
@@ -78,7 +78,8 @@ def train_quality_model(
         ids = ids.orderBy(F.xxhash64("id"), "id").limit(sample_size)
     with workspace(docs.sparkSession):
         ids = lasting(ids, "learned-ids")
-        learned = materialize(texts.join(ids, "id", "left_semi").select("text"), "learned-texts")
+        picked = [part.join(ids, "id", "left_semi").select("text") for part in _parts(texts, F.col("id"))]
+        learned = stacked(*[materialize(part, "learned-texts") for part in picked])
         return QualityModel(train_ngram_model(learned, order), ids, listed)
 
 
@@ -179,15 +180,21 @@ def _limits(texts: DataFrame, scored: DataFrame, model: QualityModel, cut: Cut)
 def _anchors(texts: DataFrame, seen: DataFrame, held_out: DataFrame, ngrams: NgramModel) -> DataFrame:
     """Families of trusted texts, each at its level under a model that was trained on none of its members."""
     spare = _families(held_out).join(seen.select("min_hash"), "min_hash", "left_anti")
-    halved = materialize(texts.join(materialize(_sides(seen), "sides"), "document"), "halved-texts")
+    sides = materialize(_sides(seen), "sides")
+    picked = [part.join(sides, "document") for part in _parts(texts, F.col("document.id"))]
+    halved = stacked(*[materialize(part, "halved-texts") for part in picked])
     halves = [halved.where("side"), halved.where("NOT side")]
 
     def crossed(scored: DataFrame, learned: DataFrame) -> DataFrame:
         with temporary_ngram_model(learned, ngrams.order, vocabulary=ngrams.vocabulary) as half:
             return _scored(scored, half)
 
-    both_ways = partial(crossed, *halves), partial(crossed, *reversed(halves))
-    return stacked(spare, _families(stacked(*concurrently(texts.sparkSession, *both_ways))))
+    # One half's model is gone before the other's is trained.
+    return stacked(spare, _families(stacked(crossed(*halves), crossed(*reversed(halves)))))
+
+
+def _parts(texts: DataFrame, ids: Column) -> list[DataFrame]:
+    return [texts.where(F.pmod(F.xxhash64(ids), F.lit(_PARTS)) == part) for part in range(_PARTS)]
 
 
 def _sides(seen: DataFrame) -> DataFrame:

@@ -2,13 +2,14 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from seriesmill.llm import queries
-from seriesmill.llm.kneser_ney import log_likelihoods, train_ngram_model
+from seriesmill.llm.kneser_ney import log_likelihoods, temporary_ngram_model, train_ngram_model
 from seriesmill.llm.quality import Cut, classify_quality, train_quality_model
 from seriesmill.llm.words import marked_words, min_hashes
 from tests.llm.corpus import bag, documents, odd_texts, prose, stored, table_of, words_of
@@ -201,6 +202,22 @@ def test_trusted_copies_of_the_sample_lower_no_threshold(spark):
     assert all(row.kept and row.threshold for row in classify_quality(docs, model).collect())
 
 
+def test_only_one_half_model_is_on_disk_at_a_time(spark, monkeypatch):
+    steps = []
+
+    @contextmanager
+    def watched(*arguments, **options):
+        steps.append("made")
+        with temporary_ngram_model(*arguments, **options) as half:
+            yield half
+        steps.append("removed")
+
+    monkeypatch.setattr("seriesmill.llm.quality.temporary_ngram_model", watched)
+    docs = documents(spark, [(n, prose(n, 50, 300)) for n in range(20)])
+    assert classify_quality(docs, train_quality_model(docs, docs)).count() == 20
+    assert steps == ["made", "removed"] * 2
+
+
 def test_empty_tables(spark):
     nothing = documents(spark, [])
     model = train_quality_model(nothing, nothing)
