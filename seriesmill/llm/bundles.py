@@ -11,7 +11,6 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
 from seriesmill.llm.arrays import run_heads
@@ -20,28 +19,43 @@ from seriesmill.llm.words import GOLDEN, scramble
 BUNDLE_FIELDS = "shard int, bundle binary"
 # A task works on about this many records at a time.
 _HELD_RECORDS = 1 << 19
+# Numbers from this one on are large, and take all their eight bytes.
+_LARGE = 2**32 - 1
 
 
-def pack(records: np.ndarray) -> bytes:
-    """The distinct numbers, and their codes byte plane by plane, which compresses well."""
-    codes, values = pd.factorize(records.ravel(), size_hint=records.size // 4 + 1)
-    planes = codes.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
-    sizes = np.array([*records.shape, len(values)], np.uint64)
-    return sizes.tobytes() + values.tobytes() + pa.compress(planes, "zstd", asbytes=True)
+def pack(records: np.ndarray, stepwise: bool = False) -> bytes:
+    """The small numbers byte plane by plane, which compresses well, and then the large ones.
 
-
-def unpack(bundle: bytes) -> np.ndarray:
-    fields, size, distinct = np.frombuffer(bundle, np.uint64, 3).tolist()
-    planes = pa.decompress(bundle[8 * (3 + distinct) :], 4 * fields * size, "zstd")
-    codes = np.stack(list(np.frombuffer(planes, np.uint8).reshape(4, -1)), axis=1).view("<u4")
-    return np.frombuffer(bundle, np.uint64, distinct, 24).take(codes.reshape(fields, size))
+    A record takes about the same room however few share its bundle. ``stepwise`` stores the last field as differences,
+    for one that mostly rises in small steps.
+    """
+    if stepwise:
+        records = np.vstack([records[:-1], np.diff(records[-1], prepend=np.uint64(0))])
+    numbers = records.ravel()
+    # Adding one wraps around, so zero stands for a large number.
+    codes = np.minimum(numbers, _LARGE).astype("<u4") + 1
+    large = numbers.take(np.flatnonzero(codes == 0))
+    body = codes.view(np.uint8).reshape(-1, 4).T.tobytes() + large.tobytes()
+    return np.array([*records.shape, len(large), stepwise], "<u4").tobytes() + pa.compress(body, "zstd", asbytes=True)
 
 
-def dealt(records: np.ndarray, shards: np.ndarray) -> dict[str, pa.Array]:
+def unpack(bundle: bytes) -> np.ndarray:
+    fields, size, large, stepwise = np.frombuffer(bundle, "<u4", 4).tolist()
+    body = np.frombuffer(pa.decompress(bundle[16:], 4 * fields * size + 8 * large, "zstd"), np.uint8)
+    codes = np.stack(list(body[: 4 * fields * size].reshape(4, -1)), axis=1).view("<u4").ravel()
+    numbers = np.subtract(codes, 1, dtype=np.uint64)
+    numbers[np.flatnonzero(codes == 0)] = body[4 * fields * size :].view(np.uint64)
+    records = numbers.reshape(fields, size)
+    if stepwise:
+        records[-1] = np.cumsum(records[-1])
+    return records
+
+
+def dealt(records: np.ndarray, shards: np.ndarray, stepwise: bool = False) -> dict[str, pa.Array]:
     """The columns of one bundle for each shard that gets records, which keep their order."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
     firsts = np.flatnonzero(run_heads(shards[order]))
-    bundles = [pack(records.take(part, axis=1)) for part in np.split(order, firsts[1:])]
+    bundles = [pack(records.take(part, axis=1), stepwise) for part in np.split(order, firsts[1:])]
     return {"shard": pa.array(shards[order[firsts]], pa.int32()), "bundle": pa.array(bundles, pa.binary())}
 
 

@@ -186,7 +186,7 @@ def _anchors(texts: DataFrame, seen: DataFrame, held_out: DataFrame, ngrams: Ngr
     halves = [halved.where("side"), halved.where("NOT side")]
 
     def crossed(scored: DataFrame, learned: DataFrame) -> DataFrame:
-        with temporary_ngram_model(learned, ngrams.order, vocabulary=ngrams.vocabulary) as half:
+        with temporary_ngram_model(learned, ngrams.order, "text", ngrams.vocabulary, ngrams.codebook) as half:
             return _scored(scored, half)
 
     # One half's model is gone before the other's is trained.
