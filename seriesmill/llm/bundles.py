@@ -35,7 +35,7 @@ def pack(records: np.ndarray, stepwise: bool = False) -> bytes:
     # Adding one wraps around, so zero stands for a large number.
     codes = np.minimum(numbers, _LARGE).astype("<u4") + 1
     large = numbers.take(np.flatnonzero(codes == 0))
-    body = codes.view(np.uint8).reshape(-1, 4).T.tobytes() + large.tobytes()
+    body = b"".join([*[(codes >> bits).astype(np.uint8) for bits in (0, 8, 16, 24)], large])
     return np.array([*records.shape, len(large), stepwise], "<u4").tobytes() + pa.compress(body, "zstd", asbytes=True)
 
 
