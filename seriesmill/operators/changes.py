observation_changes: shuffle each observation once

Symptom: observation_changes wrote and read 146 MB of shuffle for 39 MB of input.
Evidence: Stored rows were shuffled by series for the join (35 MB), then again with the downloaded rows by series and date (107 MB), as wide partial aggregates that merged almost nothing.
Fix: Partition both sides alike by series so the comparison reuses the join's shuffle, compare by sorting, and cut hot series into slices by month.
Effect: at 1 GB of input CPU 656 -> 515 s, shuffle 1.82 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.61 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 504 -> 302 MB; at 6 GB of input CPU 2092 -> 1633 s, shuffle 10.66 -> 4.82 GB, spill 4.92 -> 2.37 GB, read 3.69 -> 3.74 GB, longest task 44 -> 38 s, peak JVM execution memory of a task 1443 -> 839 MB; with hot keys, at 1 GB of input CPU 459 -> 530 s, shuffle 1.82 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.61 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 504 -> 302 MB.

@@ -19,26 +19,47 @@ from seriesmill.sources.scratch import materialize
 
 # The fields that describe a series. The update stamp changes with every release and isn't one of them.
 DESCRIBING_FIELDS = ("title", "frequency", "units", "seasonal_adjustment", "data_source")
+# Each slice of a hot series adds a row to a join, so there are far fewer than such a series has observations.
+_MAX_SLICES = 256
 
 
 def pending_value_changes(values: DataFrame, payloads: DataFrame) -> DataFrame:
-    """The observations that each series' newest readable download has ``added``, ``revised`` or ``withdrawn``."""
+    """The observations that each series' newest readable download has ``added``, ``revised`` or ``withdrawn``.
+
+    Stored and published rows are partitioned alike by series, so one shuffle of each serves both the join and the
+    comparison. A series that is more than one task's share is cut into slices by month.
+    """
+    # A task holds its share of both sides, so there are twice as many tasks as for one table.
+    partitions = 2 * int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = HotKeys.find(values, ["series_id"], partitions)
+    slices = F.when(hot.condition, min(hot.slices, _MAX_SLICES)).otherwise(1)
+    slice_no = F.pmod(F.hash(F.trunc("date", "month")), slices)
+    key = ["series_id", "slice"] if hot.slices else ["series_id"]
+
     lines = materialize(parsed_lines(newest_fetches(payloads)).drop(*FETCH_ORDER), "lines")
+    published = valid_lines(lines).withColumn("slice", slice_no).repartition(partitions, *key)
     # Every download that isn't rejected whole has a first line, valid or not.
-    stored = values.join(lines.where("line_no = 1"), "series_id", "left_semi")
+    readable = lines.where("line_no = 1").withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    stored = (
+        values.select("series_id", "date", "value", slice_no.alias("slice"))
+        .join(readable.repartition(partitions, *key), key, "left_semi")
+        # Spark skips this where the join has shuffled the rows already.
+        .repartition(partitions, *key)
+    )
+    is_stored = F.col("line_no").isNull()
     compared = (
-        stacked(valid_lines(lines), stored.selectExpr("series_id", "date", "value AS stored", "true AS is_stored"))
-        .groupBy("series_id", "date")
+        stacked(published, stored)
+        .groupBy(*key, "date")
+        # The greatest struct is found by sorting, which takes less memory than hash tables of all observations.
         .agg(
-            F.max("is_stored").isNotNull().alias("is_stored"),
-            F.max("line_no").isNotNull().alias("is_published"),
-            F.max("stored").alias("old_value"),
-            F.max_by("value", "line_no").alias("new_value"),
+            F.max(F.when(is_stored, F.struct("value"))).alias("old"),
+            F.max(F.when(~is_stored, F.struct("line_no", "value"))).alias("new"),
         )
+        .withColumns({"old_value": F.col("old.value"), "new_value": F.col("new.value")})
     )
     change = (
-        F.when(~F.col("is_stored"), "added")
-        .when(~F.col("is_published"), "withdrawn")
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("new").isNull(), "withdrawn")
         .when(~F.col("old_value").eqNullSafe(F.col("new_value")), "revised")
     )
     judged = compared.select("series_id", "date", change.alias("change"), "old_value", "new_value")

@@ -37,12 +37,15 @@ class HotKeys:
     slices: int
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Count the rows in a fixed number of hash buckets, which bounds both the shuffle and the result."""
+    def find(cls, rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> HotKeys:
+        """Count the rows in a fixed number of hash buckets, which bounds both the shuffle and the result.
+
+        With ``tasks``, a key is held against the share of one of that many tasks instead of one core's.
+        """
         bucket = F.shiftrightunsigned(F.xxhash64(*keys), 64 - _BUCKET_BITS)
         sizes = rows.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("rows"))
         total = sizes.agg(F.sum("rows")).scalar()
-        share = total / rows.sparkSession.sparkContext.defaultParallelism
+        share = total / (tasks or rows.sparkSession.sparkContext.defaultParallelism)
         allowed = F.greatest(F.least(share, F.lit(HOT_ROWS_AT_MOST)), F.lit(HOT_ROWS_AT_LEAST))
         stands_out = F.col("rows") - total / (1 << _BUCKET_BITS) > allowed
         slices = F.ceil(_SLICES_PER_SHARE * F.col("rows") / allowed)
