series_profiles: shuffle one row per series and task

Symptom: series_profiles wrote and read 98 MB of shuffle for 17 MB of input.
Evidence: The distinct count shuffled 2.4 million rows, one per series and number and each carrying all the other aggregates (76 MB), and then shuffled again by series (22 MB).
Fix: Gather each series' distinct numbers in a set within the same aggregation and take its size; one row per date bounds the set.
Effect: at 1 GB of input CPU 268 -> 172 s, shuffle 1.18 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 386 -> 0 MB; at 6 GB of input CPU 1031 -> 390 s, shuffle 9.29 -> 0.84 GB, spill 3.37 -> 1.91 GB, read 0.99 -> 0.99 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 906 -> 0 MB; with hot keys, at 1 GB of input CPU 214 -> 152 s, shuffle 1.18 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 386 -> 0 MB.

@@ -71,7 +71,11 @@ def inconsistencies(metadata: DataFrame, values: DataFrame, log: DataFrame, as_o
 
 
 def profiles(values: DataFrame) -> DataFrame:
-    """Per series its span, range and latest figure. Null, NaN and infinite values count as missing."""
+    """Per series its span, range and latest figure. Null, NaN and infinite values count as missing.
+
+    Distinct numbers are gathered in a set, which the calendar bounds, so a task shuffles one row per series. With
+    ``count_distinct`` it would shuffle one per number, each carrying all the other aggregates.
+    """
     number = F.col("number")
     return (
         values.withColumn("number", F.when(is_finite(F.col("value")), F.col("value")))
@@ -81,7 +85,8 @@ def profiles(values: DataFrame) -> DataFrame:
             F.count_if(number.isNull()).alias("missing"),
             F.min("date").alias("first_date"),
             F.max("date").alias("last_date"),
-            F.count_distinct(number).alias("distinct_values"),
+            # Adding zero turns minus zero into zero.
+            F.size(F.collect_set(number + 0.0)).cast("bigint").alias("distinct_values"),
             F.min(number).alias("min_value"),
             F.max(number).alias("max_value"),
             F.max_by(number, F.when(number.isNotNull(), F.col("date"))).alias("latest_value"),

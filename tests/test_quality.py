@@ -34,6 +34,30 @@ def lookalikes(spark):
     )
 
 
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_a_profile_counts_each_finite_number_once(spark, partitions):
+    values = daily(spark, A=[2.0, 0.0, -1.0, -0.0, 2.0, math.nan, math.inf, None], blank=[None, -math.inf])
+    assert tuples_of(quality.profiles(values.repartition(partitions))) == [
+        ("A", 8, 3, date(2020, 1, 1), date(2020, 1, 8), 3, -1.0, 2.0, 2.0),
+        ("blank", 2, 2, date(2020, 1, 1), date(2020, 1, 2), 0, None, None, None),
+    ]
+
+
+def test_profiles_take_null_keys_and_repeated_rows_as_they_come(spark):
+    day = date(2020, 1, 1)
+    rows = [(None, day, 1.0), (None, day, 1.0), ("", None, 2.0), ("A", None, 3.0), ("A", day, 4.0)]
+    assert tuples_of(quality.profiles(frame(spark, SERIES_VALUES, rows))) == [
+        (None, 2, 0, day, day, 1, 1.0, 1.0, 1.0),
+        ("", 1, 0, None, None, 1, 2.0, 2.0, None),
+        ("A", 2, 0, day, day, 2, 3.0, 4.0, 4.0),
+    ]
+
+
+def test_an_empty_store_has_no_profiles(spark):
+    profiles = quality.profiles(daily(spark))
+    assert profiles.isEmpty() and ("distinct_values", "bigint") in profiles.dtypes
+
+
 def test_duplicates_need_the_same_dates_and_numbers(lookalikes):
     assert tuples_of(quality.duplicates(lookalikes)) == [("A", "A", 2), ("B", "A", 2)]
 
